@@ -18,7 +18,7 @@ def moment_terms(x: Column, y: Column) -> dict[str, Column]:
 
 def cosine() -> Column:
     """Σxy / √(Σx²·Σy²) over the co-ratings alone; 0 where that is undefined."""
-    return _ratio(F.col("sum_xy"), F.sqrt(F.col("sum_xx") * F.col("sum_yy")))
+    return _ratio(F.col("sum_xy"), F.sqrt("sum_xx") * F.sqrt("sum_yy"))
 
 
 def pearson() -> Column:

@@ -8,8 +8,8 @@ from corate.functions.numbers import is_finite
 ASCII_SPACE = " \t\n\x0b\f\r"
 
 # Spark's casts are more lenient than the file formats: they accept '4f', '0x1p2' and 'NaN'.
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
+_DECIMAL = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 _EPOCH_SECONDS = r"\A[0-9]{1,10}\z"
 
 
@@ -20,15 +20,13 @@ def strip(text: Column) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """A signed 64-bit integer in ASCII digits, padding allowed; otherwise null."""
-    digits = strip(text)
-    return F.when(digits.rlike(_INTEGER), digits.try_cast("long"))
+    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
 
 
 def parse_decimal(text: Column) -> Column:
     """A finite number with optional sign, point and exponent, padding allowed; otherwise null."""
-    digits = strip(text)
-    number = digits.try_cast("double")
-    return F.when(digits.rlike(_DECIMAL) & is_finite(number), number)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
 
 
 def parse_epoch_seconds(text: Column) -> Column:

@@ -24,9 +24,6 @@ from corate.operators.skew import lookup, pinned
 
 log = logging.getLogger(__name__)
 
-# Factors, λ and iterations; the last changes fastest.
-DEFAULT_GRID = tuple(AlsSettings(*setting) for setting in product((8, 12), (0.1, 10.0), (10, 20)))
-
 # Ids are numbered within hash buckets. A prime count spreads the numbers evenly over the solver's blocks.
 _ID_BUCKETS = 4099
 _MAX_NUMBER = 2**31 - 1
@@ -117,6 +114,19 @@ def model_errors(model: FactorModel, tallied: DataFrame) -> Row:
     return model.predict(tallied).agg(*error_figures()).first()
 
 
+@dataclass(frozen=True)
+class Grid:
+    """The values to try for each of the ``AlsSettings`` of the same name."""
+
+    factors: Sequence[int] = (8, 12)
+    reg: Sequence[float] = (0.1, 10.0)
+    iterations: Sequence[int] = (10, 20)
+
+    def settings(self) -> list[AlsSettings]:
+        """Every combination, the iterations changing fastest."""
+        return [AlsSettings(*values) for values in product(self.factors, self.reg, self.iterations)]
+
+
 @dataclass(frozen=True)
 class Trial:
     """One fitted setting and its ``error_figures`` on the validation set."""
@@ -125,7 +135,7 @@ class Trial:
     errors: Row
 
 
-def grid_search(training: DataFrame, validation: DataFrame, grid: Sequence[AlsSettings]) -> tuple[list[Trial], Trial]:
+def grid_search(training: DataFrame, validation: DataFrame, grid: Grid) -> tuple[list[Trial], Trial]:
     """Fit all settings side by side. Returns every trial and the winner: lowest ``rmse``, then earliest."""
     trainer = Trainer(training)
     held_out = checkpoint(tally(validation))
@@ -134,7 +144,7 @@ def grid_search(training: DataFrame, validation: DataFrame, grid: Sequence[AlsSe
         model = trainer.fit(settings)
         return Trial(model, model_errors(model, held_out))
 
-    trials = concurrently(trainer.spark, *(partial(run, settings) for settings in grid))
+    trials = concurrently(trainer.spark, *(partial(run, settings) for settings in grid.settings()))
     for trial in trials:
         log.info("Validation RMSE %s with %s", trial.errors.rmse, trial.model.settings)
     return trials, min(trials, key=lambda trial: math.inf if trial.errors.rmse is None else trial.errors.rmse)

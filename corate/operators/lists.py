@@ -24,10 +24,10 @@ def cap_groups(ratings: DataFrame, owner: str, cap: int = DEFAULT_CAP, seed: int
 
 
 def count_up(rows: DataFrame, last: Column, name: str) -> DataFrame:
-    """Each row once for every number from 1 to ``last`` (at least 1), without building a huge array."""
+    """Each row once for every number from 1 to ``last`` (at least 1). A long count is shared among tasks."""
     runs = rows.withColumn("_start", F.explode(F.sequence(F.lit(1), last, F.lit(_RUN_LENGTH))))
     numbers = F.sequence("_start", F.least(F.col("_start") + (_RUN_LENGTH - 1), last))
-    return runs.withColumn(name, F.explode(numbers)).drop("_start")
+    return runs.repartition(*runs.columns).withColumn(name, F.explode(numbers)).drop("_start")
 
 
 def paged_lists(ratings: DataFrame, owner: str, member: str, page_size: int) -> DataFrame:
@@ -40,11 +40,12 @@ def paged_lists(ratings: DataFrame, owner: str, member: str, page_size: int) ->
     start, end, page = F.col("position") - F.col("n"), F.col("position"), F.col("page")
     pages = F.sequence(floor_div(start, page_size) + 1, floor_div(end - 1, page_size) + 1)
     copies = F.least(end, page * page_size) - F.greatest(start, (page - 1) * page_size)
-    entries = F.array_repeat(F.struct(member, "rating"), copies.cast("int"))
+    page_runs = sorted_entries(F.struct(member, "rating").alias("entry"), copies.cast("int").alias("copies"))
+    entries = F.flatten(F.transform(page_runs, lambda run: F.array_repeat(run["entry"], run["copies"])))
     return (
         runs.withColumn("page", F.explode(pages))
         .groupBy(owner, "page", F.col("group_total").alias("n_ratings"))
-        .agg(F.sort_array(F.flatten(F.collect_list(entries))).alias("entries"))
+        .agg(entries.alias("entries"))
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.cluster import shuffle_partitions
-from corate.functions.numbers import six_decimals
+from corate.functions.numbers import is_finite, six_decimals
 from corate.operators.ranking import top_k
 from corate.operators.ratings import PAIR
 
@@ -42,7 +42,7 @@ def count_ballots(ballots: DataFrame, top_n: int, explain: bool = False) -> Data
     if explain:
         strongest = F.min(F.struct(-F.col("weight") * F.col("total"), "source_id"))
         figures.append(strongest["source_id"].alias("because_id"))
-    scores = ballots.select("*", F.inline("votes")).groupBy(*PAIR).agg(*figures).where(F.col("score").isNotNull())
+    scores = ballots.select("*", F.inline("votes")).groupBy(*PAIR).agg(*figures).where(is_finite(F.col("score")))
     return top_k(scores, ["user_id"], [F.desc("score"), F.desc("item_id")], top_n)
 
 
@@ -54,7 +54,7 @@ def spread_pairs(pairs: DataFrame) -> DataFrame:
 def predictions_from(votes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The unrounded ``prediction`` of each pair with unpacked votes, per combination of the ``by`` columns."""
     predicted = votes.groupBy(*PAIR, *by).agg(_weighted_mean().alias("prediction"))
-    return predicted.where(F.col("prediction").isNotNull())
+    return predicted.where(is_finite(F.col("prediction")))
 
 
 def blend_rankings(by_users: DataFrame, by_items: DataFrame, top_n: int) -> DataFrame:

@@ -14,10 +14,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file."""
+def names_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a pattern that matches files, rather than a folder or nothing."""
     system, located = _locate(spark, path)
-    return system.exists(located) and system.getFileStatus(located).isFile()
+    matches = system.globStatus(located)
+    return bool(matches) and matches[0].isFile()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -83,9 +83,10 @@ CATALOG = LineFormat(
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """Every line of an input, with its typed fields and the ``reason`` it is malformed, if it is."""
+    """An input as it came, and its ``lines`` with their typed fields and the ``reason`` of any fault."""
 
     source: str
+    unparsed: DataFrame
     lines: DataFrame
 
     @property
@@ -134,19 +135,19 @@ def parse_lines(lines: DataFrame, layout: LineFormat) -> ParsedLines:
     # Each generator yields exactly one row. It keeps later filters from repeating the parsing.
     split = lines.select("line_no", "line", F.explode(F.array(texts)).alias("texts"))
     typed = split.select("*", F.inline(F.array(F.struct(*values))))
-    return ParsedLines(layout.table, typed.withColumn("reason", reason).drop("texts"))
+    return ParsedLines(layout.table, lines, typed.withColumn("reason", reason).drop("texts"))
 
 
 def read_lines(spark: SparkSession, location: str, layout: LineFormat) -> ParsedLines:
     """Read and parse one raw input.
 
-    ``location`` is the input file itself, or a data folder that holds it under one of the format's
-    two names, as a file or as a folder of part files.
+    ``location`` is the input itself, as a file or a pattern like ``export/part-*``, or else a data folder
+    that holds it under one of the format's two names.
     """
-    candidates = [table_path(location, layout.table), f"{location}/{layout.file_name}"]
-    if files.is_file(spark, location):
-        candidates = [location]
-    path = next((path for path in candidates if files.exists(spark, path)), None)
+    path = location
+    if not files.names_files(spark, location):
+        inside = (table_path(location, layout.table), f"{location}/{layout.file_name}")
+        path = next((path for path in inside if files.exists(spark, path)), None)
     if path is None:
         raise InputError(f"{location} is no file and has no {layout.table}.parquet or {layout.file_name}.")
     if path.endswith(".parquet"):

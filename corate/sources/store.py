@@ -7,6 +7,7 @@ writes only the changed rows, which keeps the cost of a batch independent of the
 A store expects one writer at a time.
 """
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterator, Sequence
@@ -25,6 +26,12 @@ from corate.sources.sinks import write_table
 MAX_CHANGE_SETS = 8
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A batch name that depends on the rows' content alone, not on their order or their files."""
+    digest = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()
+    return hashlib.sha256(repr(tuple(digest)).encode()).hexdigest()[:16]
+
+
 class Store:
     """A folder of named tables that change together."""
 
@@ -117,6 +124,10 @@ class Commit:
         """The table with this commit's changes so far."""
         return self.store.assemble(self.manifest["tables"][table])
 
+    def find(self, table: str) -> DataFrame | None:
+        """Like ``read``, but None if the table doesn't exist yet."""
+        return self.read(table) if table in self.manifest["tables"] else None
+
     def record(self, **properties) -> None:
         """Keep JSON values, such as settings, with the tables."""
         self.manifest["properties"].update(properties)

@@ -37,7 +37,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
     path = table_path(data_dir, name)
-    if files.is_file(spark, path):
+    if files.names_files(spark, path):
         # A file stream takes a folder or a pattern, so name the single file by a pattern.
         path = table_path(data_dir, f"{{{name}}}")
     return reader.parquet(path)
