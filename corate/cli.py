@@ -25,6 +25,7 @@ from corate.plans import (
     profiling,
     serving,
 )
+from corate.session import job_session
 from corate.sources.lines import InputError
 from corate.streaming import models, ratings
 
@@ -104,8 +105,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("corate").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"corate {arguments.job}").config("spark.ui.enabled", "false")
-    with builder.getOrCreate() as spark:
+    with job_session() as spark:
         try:
             run(spark, arguments)
         except InputError as error:

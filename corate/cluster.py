@@ -68,7 +68,8 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of settings or figures as a local table, which takes no job and no Python worker to read."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.table([pa.array(column) for column in zip(*rows)], names=fields.names), fields)
+    columns = list(zip(*rows)) or [()] * len(fields)
+    return spark.createDataFrame(pa.table([pa.array(column) for column in columns], names=fields.names), fields)
 
 
 def shard_rows(spark: SparkSession) -> int:
@@ -93,9 +94,9 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, min(wanted, most))
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Submit independent chains of Spark jobs together and return their results in order."""
+def concurrently(spark: SparkSession, *steps: Callable[[], object], at_once: int | None = None) -> list:
+    """Submit independent chains of Spark jobs together, by default all at once. Returns their results in order."""
     shared_folder(spark)
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

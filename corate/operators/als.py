@@ -12,7 +12,7 @@ from functools import partial
 from itertools import product
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corate.cluster import checkpoint, concurrently, shard_rows
@@ -40,7 +40,10 @@ class Trainer:
         self.users, self.items = concurrently(
             self.spark, lambda: _number_ids(ratings, "user"), lambda: _number_ids(ratings, "item")
         )
-        self.blocks = self._count_blocks()
+        ids = self.users.select("n_ratings", "user").union(self.items.select("n_ratings", "item"))
+        counted_twice, heaviest, largest = ids.agg(total("n_ratings"), F.max("n_ratings"), F.max("user")).first()
+        self.n_ratings = counted_twice // 2
+        self.blocks = _count_blocks(self.spark, self.n_ratings, heaviest, largest)
         if self.blocks:
             numbered = lookup(ratings, self.items.drop("n_ratings"), ["item_id"])
             numbered = lookup(numbered, self.users.drop("n_ratings"), ["user_id"])
@@ -53,17 +56,6 @@ class Trainer:
         users, items = self._fit_in_blocks(settings) if self.blocks else self._fit_by_sums(settings)
         return FactorModel(settings, users, items)
 
-    def _count_blocks(self) -> int | None:
-        """How many blocks Spark ML's solver should use, or None if the data don't suit it."""
-        ids = self.users.select("n_ratings", "user").union(self.items.select("n_ratings", "item"))
-        n_ratings, heaviest, largest = ids.agg(total("n_ratings") / 2, F.max("n_ratings"), F.max("user")).first()
-        shard = shard_rows(self.spark)
-        block = _MAX_SHARDS_PER_BLOCK * shard
-        if not 0 < n_ratings <= _MAX_BLOCKS * block or heaviest > block or largest > _MAX_NUMBER:
-            return None
-        to_use_all_cores = min(self.spark.sparkContext.defaultParallelism, _MAX_BLOCKS, math.ceil(n_ratings / shard))
-        return max(_MIN_BLOCKS, to_use_all_cores, math.ceil(n_ratings / block))
-
     def _fit_in_blocks(self, settings: AlsSettings) -> list[DataFrame]:
         fitted = ALS(
             rank=settings.factors,
@@ -89,12 +81,28 @@ class Trainer:
         draws = [F.xxhash64(F.lit(settings.seed), F.lit(i), "user_id") / 2.0**63 for i in range(settings.factors)]
         users = self.users.select("user_id", F.array(*draws).alias("features"))
         with pinned(self.prepared, "user_id") as with_users, pinned(self.prepared, "item_id") as with_items:
-            for _ in range(settings.iterations):
+            for _ in range(settings.iterations if self.n_ratings else 1):
                 items = checkpoint(solve_vectors(with_users(users), "item_id", settings, users).drop("squared_error"))
                 users = checkpoint(solve_vectors(with_items(items), "user_id", settings, items).drop("squared_error"))
         return [users, items]
 
 
+def _count_blocks(spark: SparkSession, n_ratings: int, heaviest_id: int, largest_number: int) -> int | None:
+    """How many blocks Spark ML's solver should use, or None if the data don't suit it."""
+    shard = shard_rows(spark)
+    block = _MAX_SHARDS_PER_BLOCK * shard
+    if not 0 < n_ratings <= _MAX_BLOCKS * block or heaviest_id > block or largest_number > _MAX_NUMBER:
+        return None
+    to_use_all_cores = min(spark.sparkContext.defaultParallelism, _MAX_BLOCKS, math.ceil(n_ratings / shard))
+    return max(_MIN_BLOCKS, to_use_all_cores, math.ceil(n_ratings / block))
+
+
+def fits_at_once(spark: SparkSession, n_ratings: int) -> int:
+    """How many fits of this size may run side by side: small ones leave cores idle, large ones fill the memory."""
+    room = spark.sparkContext.defaultParallelism * _MAX_SHARDS_PER_BLOCK * shard_rows(spark)
+    return max(1, room // max(1, n_ratings))
+
+
 def _number_ids(ratings: DataFrame, kind: str) -> DataFrame:
     """Each id with its ``n_ratings`` and, in a column named ``kind``, a distinct and nearly dense number."""
     key = f"{kind}_id"
@@ -136,7 +144,7 @@ class Trial:
 
 
 def grid_search(training: DataFrame, validation: DataFrame, grid: Grid) -> tuple[list[Trial], Trial]:
-    """Fit all settings side by side. Returns every trial and the winner: lowest ``rmse``, then earliest."""
+    """Fit all settings. Returns every trial and the winner: lowest ``rmse``, then earliest."""
     trainer = Trainer(training)
     held_out = checkpoint(tally(validation))
 
@@ -144,7 +152,8 @@ def grid_search(training: DataFrame, validation: DataFrame, grid: Grid) -> tuple
         model = trainer.fit(settings)
         return Trial(model, model_errors(model, held_out))
 
-    trials = concurrently(trainer.spark, *(partial(run, settings) for settings in grid.settings()))
+    fits = [partial(run, settings) for settings in grid.settings()]
+    trials = concurrently(trainer.spark, *fits, at_once=fits_at_once(trainer.spark, trainer.n_ratings))
     for trial in trials:
         log.info("Validation RMSE %s with %s", trial.errors.rmse, trial.model.settings)
     return trials, min(trials, key=lambda trial: math.inf if trial.errors.rmse is None else trial.errors.rmse)

@@ -89,13 +89,13 @@ def solve_vectors(joined: DataFrame, key: str, settings: AlsSettings, others: Da
     if settings.alpha is not None:
         weight, target = f"{settings.alpha!r}D * total", f"(n + {settings.alpha!r}D * total)"
         background = others.selectExpr(*(f"coalesce(sum({product}), 0D)" for product in products)).first()
-    upper = ", ".join(f"coalesce(sum({weight} * {product}), 0D) + {base!r}D" for product, base in zip(products, background))
-    targets = ", ".join(f"coalesce(sum({target} * features[{i}]), 0D)" for i in span)
+    upper = [f"coalesce(sum({weight} * {product}), 0D) + {base!r}D" for product, base in zip(products, background)]
+    targets = [f"coalesce(sum({target} * features[{i}]), 0D)" for i in span]
     equations = joined.groupBy(key).agg(
         F.sum("n").alias("n_ratings"),
         F.sum("squares").alias("squares"),
-        F.expr(f"array({upper})").alias("upper"),
-        F.expr(f"array({targets})").alias("target"),
+        F.expr(f"array({', '.join(upper)})").alias("upper"),
+        F.expr(f"array({', '.join(targets)})").alias("target"),
     )
     solve = F.arrow_udf(kernels.solve_ridge, "features array<float>, explained double")
     solved = equations.withColumn("solution", solve("upper", "target", F.col("n_ratings") * float(settings.reg)))

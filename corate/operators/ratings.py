@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corate.cluster import checkpoint
 from corate.functions.numbers import is_finite
 
 PAIR = ["user_id", "item_id"]
@@ -28,6 +29,11 @@ def timed(rows: DataFrame) -> DataFrame:
     return usable(rows, "ts").where(F.col("ts").isNotNull())
 
 
+def distinct_ids(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct values of one id column, checkpointed."""
+    return checkpoint(rows.select(key).distinct())
+
+
 def tally(rows: DataFrame) -> DataFrame:
     """Distinct rows with their number of copies ``n``. No hash can spread copies, so fold them first."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("n"))

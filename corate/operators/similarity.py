@@ -10,7 +10,6 @@ rest of its basket packed in an array. There the pairs are unpacked, summed and
 shuffle. Members found in very many baskets take the usual route of partial sums; see ``KeyLoad.reduce``.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,7 +20,7 @@ from corate.functions import measures
 from corate.functions.arrays import sorted_entries
 from corate.operators.lists import DEFAULT_CAP, DEFAULT_SEED, cap_groups
 from corate.operators.ranking import top_k
-from corate.operators.skew import KeyLoad, lookup
+from corate.operators.skew import KeyLoad, Step
 
 
 @dataclass(frozen=True)
@@ -84,24 +83,24 @@ def pair_similarities(baskets: DataFrame, measure: str) -> DataFrame:
     return pair_moments(baskets).select("id", "neighbor_id", sim.alias("sim"), "n_common")
 
 
-def nearest_neighbors(baskets: DataFrame, settings: Neighborhood, only: DataFrame | None = None) -> DataFrame:
+def nearest_neighbors(baskets: DataFrame, settings: Neighborhood, only: Step | None = None) -> DataFrame:
     """Each member's ``k`` most similar others, ties going to the smaller id.
 
     Returns ``id``, ``neighbor_id``, ``weight`` (the similarity in millionths), ``n_common`` and ``rank``.
-    ``only`` is a checkpointed table of the ids whose lists are wanted; by default all are.
+    ``only`` is a filter on ``id`` that picks the members whose lists are wanted; by default all are.
     """
     return neighbors_by_support(baskets, settings, [settings.min_common], only).drop("min_common")
 
 
 def neighbors_by_support(
-    baskets: DataFrame, settings: Neighborhood, thresholds: list[int], only: DataFrame | None = None
+    baskets: DataFrame, settings: Neighborhood, thresholds: list[int], only: Step | None = None
 ) -> DataFrame:
     """``nearest_neighbors`` for several values of ``min_common``, from one pass over the co-ratings."""
     if settings.first_pair_only:
         baskets = baskets.withColumn("members", F.slice("members", 1, 2))
     anchors = _anchors(baskets, both_ways=settings.symmetric)
     if only is not None:
-        anchors = lookup(anchors, only, ["id"], "left_semi")
+        anchors = only(anchors)
     threshold = F.explode(F.lit(thresholds)) if len(thresholds) > 1 else F.lit(thresholds[0])
 
     def nearest(moments: DataFrame) -> DataFrame:
@@ -122,7 +121,7 @@ def _anchors(baskets: DataFrame, both_ways: bool) -> DataFrame:
     )
 
 
-def _per_member(anchors: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _per_member(anchors: DataFrame, finish: Step) -> DataFrame:
     """Sum the co-ratings of each pair and apply ``finish``, which may only regroup within an ``id``."""
     sums = [F.sum(term).alias(name) for name, term in measures.moment_terms(F.col("x"), F.col("y")).items()]
 

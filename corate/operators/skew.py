@@ -20,6 +20,8 @@ MAX_SHARDS_PER_PARTITION = 4
 SAMPLES_PER_SHARD = 100
 SHARDS_PER_BROADCAST = 5
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class KeyLoad:
@@ -78,8 +80,13 @@ class KeyLoad:
         return rows.limit(0) if self.hot is None else rows.join(F.broadcast(self.hot), [*self.keys], "left_semi")
 
     def scatter(self, rows: DataFrame, name: str = "_shard") -> DataFrame:
-        """Put each row in one shard of its key. A hash decides, so a retried task decides the same."""
-        return self._with_shard(rows, name, lambda shards: F.pmod(F.xxhash64(*rows.columns), shards))
+        """Put each row in one shard of its key.
+
+        A retried task must decide the same, so a hash decides. It leaves out floats, since the last bits
+        of a sum can differ between attempts.
+        """
+        exact = [column for column, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+        return self._with_shard(rows, name, lambda shards: F.pmod(F.xxhash64(*exact), shards))
 
     def replicate(self, rows: DataFrame, name: str = "_shard") -> DataFrame:
         """Put a copy of each row in every shard of its key."""
@@ -89,7 +96,7 @@ class KeyLoad:
         """Shuffle join of the measured ``rows`` with a ``table`` that has few rows per key."""
         return self.scatter(rows).join(self.replicate(table).hint("merge"), self.shard_keys, how).drop("_shard")
 
-    def reduce(self, packed: DataFrame, unpack_and_reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def reduce(self, packed: DataFrame, unpack_and_reduce: Step) -> DataFrame:
         """Apply a step that unpacks arrays and then aggregates and ranks within each key.
 
         Ordinary keys are brought together first, while their rows are still packed, and the step then
@@ -123,6 +130,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return KeyLoad.measure(rows, keys).join(rows, table, how)
 
 
+def among(keys: DataFrame) -> Step:
+    """A filter that keeps the rows whose key is in ``keys``, a stored or checkpointed table of distinct keys."""
+    return lambda rows: lookup(rows, keys, keys.columns, "left_semi")
+
+
 @contextmanager
 def pinned(rows: DataFrame, key: str) -> Iterator[Callable[..., DataFrame]]:
     """Shard, partition and cache ``rows`` by ``key`` for a loop that joins them with changing values.
@@ -131,10 +143,12 @@ def pinned(rows: DataFrame, key: str) -> Iterator[Callable[..., DataFrame]]:
     or written before the block ends.
     """
     load = KeyLoad.measure(rows, [key])
-    placed = load.scatter(rows).repartition(tasks_for(rows.sparkSession, load.total), *load.shard_keys).persist()
+    tasks = tasks_for(rows.sparkSession, load.total)
+    placed = load.scatter(rows).repartition(tasks, *load.shard_keys).persist()
 
     def attach(values: DataFrame, how: str = "inner") -> DataFrame:
-        return placed.join(load.replicate(values).hint("shuffle_hash"), load.shard_keys, how).drop("_shard")
+        alongside = load.replicate(values).repartition(tasks, *load.shard_keys)
+        return placed.join(alongside.hint("shuffle_hash"), load.shard_keys, how).drop("_shard")
 
     try:
         yield attach

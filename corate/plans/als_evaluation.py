@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.cluster import checkpoint, concurrently, small_table
+from corate.functions.dates import SECONDS_PER_DAY
 from corate.functions.numbers import floor_div, total
 from corate.operators import als
 from corate.operators.baselines import mean_rating, with_mean
@@ -24,6 +25,25 @@ from corate.sources.tables import read_table
 N_FOLDS = 5
 BLENDED = ("user_mean", "item_mean", "als")
 
+# Which ratings to train on, and which to score.
+Split = tuple[Column, Column]
+
+
+def _score_splits(ratings: DataFrame, key: str, splits: dict[object, Split], settings: AlsSettings) -> DataFrame:
+    """Fit and score one model per split. ``key`` declares the column that names the splits."""
+    spark = ratings.sparkSession
+
+    def score(name: object) -> tuple:
+        training, held_out = (ratings.where(condition) for condition in splits[name])
+        n_training, mean = training.agg(F.count("*"), F.avg("rating")).first()
+        scored = als.fit(training, settings).predict(tally(held_out.select(*RATING)))
+        return name, n_training, *errors_beside_mean(scored, mean).first()
+
+    at_once = als.fits_at_once(spark, ratings.count())
+    rows = concurrently(spark, *(partial(score, name) for name in splits), at_once=at_once)
+    figures = "n_training long, n_total long, n_scored long, rmse_scored double, baseline_rmse double"
+    return small_table(spark, rows, f"{key}, {figures}")
+
 
 def als_cross_validation(spark: SparkSession, data_dir: str, *, settings: AlsSettings = AlsSettings()) -> DataFrame:
     """Show how stable the model's error is by holding out each of five folds in turn.
@@ -31,18 +51,25 @@ def als_cross_validation(spark: SparkSession, data_dir: str, *, settings: AlsSet
     A rating's fold is half the last digit of its timestamp. ``baseline_rmse`` is the error of the training
     mean on the rows that the model could score.
     """
-    ratings = timed(read_table(spark, data_dir, "movie_ratings"))
     fold_of = floor_div(F.pmod("ts", F.lit(2 * N_FOLDS)), 2)
+    splits = {fold: (fold_of != fold, fold_of == fold) for fold in range(N_FOLDS)}
+    return _score_splits(timed(read_table(spark, data_dir, "movie_ratings")), "fold long", splits, settings)
 
-    def hold_out(fold: int) -> tuple:
-        training, held_out = ratings.where(fold_of != fold), ratings.where(fold_of == fold)
-        n_training, mean = training.agg(F.count("*"), F.avg("rating")).first()
-        scored = als.fit(training, settings).predict(tally(held_out.select(*RATING)))
-        return fold, n_training, *errors_beside_mean(scored, mean).first()
 
-    rows = concurrently(spark, *(partial(hold_out, fold) for fold in range(N_FOLDS)))
-    schema = "fold long, n_training long, n_total long, n_scored long, rmse_scored double, baseline_rmse double"
-    return small_table(spark, rows, schema)
+def als_rolling_backtest(
+    spark: SparkSession, data_dir: str, *, settings: AlsSettings = AlsSettings(), periods: int = 3, days: int = 30
+) -> DataFrame:
+    """Measure the error as it would be in service: predict each of the latest periods from the ratings before it.
+
+    The usual holdout mixes past and future, which hides the cost of new users and of an ageing model. Periods
+    are runs of ``days`` counted from 1970; ``period_start`` is in epoch seconds. Other columns are as for
+    ``als_cross_validation``.
+    """
+    ratings, length = timed(read_table(spark, data_dir, "movie_ratings")), days * SECONDS_PER_DAY
+    period_of = floor_div(F.col("ts"), length)
+    latest = ratings.select(period_of.alias("period")).distinct().orderBy(F.desc("period")).take(periods)
+    splits = {period * length: (period_of < period, period_of == period) for (period,) in latest}
+    return _score_splits(ratings, "period_start long", splits, settings)
 
 
 def als_error_by_activity(
@@ -106,7 +133,7 @@ def predictor_blend(spark: SparkSession, data_dir: str, *, settings: AlsSettings
 
     weights = _least_squares(rows.where(F.col("split") == "validation"), BLENDED)
     intercept = F.lit(weights[-1]).cast("double")
-    rows = rows.withColumn("blend", sum((F.lit(weight) * F.col(name) for name, weight in zip(BLENDED, weights)), intercept))
+    rows = rows.withColumn("blend", intercept + sum(F.col(name) * weight for name, weight in zip(BLENDED, weights)))
     names = [*BLENDED, "blend"]
     (n_validation, *validation), (n_test, *test) = (
         rows.where(F.col("split") == split).agg(total("n"), *(rmse(F.col(name)) for name in names)).first()

@@ -59,7 +59,8 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     predictors = ["global_mean", "user_mean", "item_mean"]
     test = tally(holdout.test).withColumn("global_mean", F.lit(mean_rating(known)).cast("double"))
     test = with_mean(with_mean(test, known, "item_id", "item_mean"), known, "user_id", "user_mean")
-    errors = test.unpivot(["rating", "n"], predictors, "predictor", "prediction").groupBy("predictor").agg(*error_figures())
+    scored = test.unpivot(["rating", "n"], predictors, "predictor", "prediction")
+    errors = scored.groupBy("predictor").agg(*error_figures())
     errors = small_table(spark, zip(predictors), "predictor string").join(errors, "predictor", "left")
     overall = F.max(F.when(F.col("predictor") == "global_mean", F.col("rmse"))).over(Window.partitionBy())
     return errors.fillna(0, ["n_total", "n_scored"]).withColumn("improvement_pct", gain_pct(overall, F.col("rmse")))
@@ -129,9 +130,22 @@ def item_cf_tuning(
     return grid.join(errors, setting, "left").fillna(0, ["n_scored"]).withColumn("best", best)
 
 
-def item_cf_ranking_metrics(spark: SparkSession, data_dir: str, *, settings: Neighborhood = Neighborhood()) -> DataFrame:
+def _top_10_quality(model: ItemBased | UserBased, test: DataFrame) -> DataFrame:
+    quality = ranking_quality(model.recommend(10, exclude_seen=True), test, 10)
+    return quality.drop("ndcg").withColumnsRenamed({"precision": "precision_at_10", "recall": "recall_at_10"})
+
+
+def item_cf_ranking_metrics(
+    spark: SparkSession, data_dir: str, *, settings: Neighborhood = Neighborhood()
+) -> DataFrame:
     """Measure, per user, how many of the test items that they rated 4 or more the item-based top 10 finds."""
     holdout = movie_holdout(spark, data_dir)
-    best = ItemBased.fit(holdout.training, settings).recommend(10, exclude_seen=True)
-    quality = ranking_quality(best, holdout.test, 10)
-    return quality.drop("ndcg").withColumnsRenamed({"precision": "precision_at_10", "recall": "recall_at_10"})
+    return _top_10_quality(ItemBased.fit(holdout.training, settings), holdout.test)
+
+
+def user_cf_ranking_metrics(
+    spark: SparkSession, data_dir: str, *, settings: Neighborhood = Neighborhood()
+) -> DataFrame:
+    """Measure, per user, how many of the test items that they rated 4 or more the user-based top 10 finds."""
+    holdout = movie_holdout(spark, data_dir)
+    return _top_10_quality(UserBased.fit(holdout.training, settings), holdout.test)

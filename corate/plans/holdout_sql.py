@@ -75,11 +75,18 @@ ITEM_CF_TUNING = sql.statement(
     errors=f"FROM ({' UNION ALL '.join(_validation_error(k, least) for k in (10, 20, 50) for least in (1, 3, 5))})",
 )
 
-ITEM_CF_RANKING_METRICS = sql.statement(
-    """SELECT user_id, count(*) AS n_relevant, count(rank) AS n_hits,
-        count(rank) / 10 AS precision_at_10, count(rank) / count(*) AS recall_at_10
-    FROM relevant LEFT JOIN picks USING (user_id, item_id) GROUP BY user_id""",
-    **sql.item_model(sql.TRAINING),
-    picks=sql.best(sql.ITEM_VOTES, 10, "ratings"),
-    relevant=f"SELECT DISTINCT user_id, item_id FROM ({sql.TEST}) WHERE rating >= 4",
-)
+
+def _top_10_quality(model: dict[str, str], votes: str) -> str:
+    return sql.statement(
+        """SELECT user_id, count(*) AS n_relevant, count(rank) AS n_hits,
+            count(rank) / 10 AS precision_at_10, count(rank) / count(*) AS recall_at_10
+        FROM relevant LEFT JOIN picks USING (user_id, item_id) GROUP BY user_id""",
+        **model,
+        picks=sql.best(votes, 10, "ratings"),
+        relevant=f"SELECT DISTINCT user_id, item_id FROM ({sql.TEST}) WHERE rating >= 4",
+    )
+
+
+ITEM_CF_RANKING_METRICS = _top_10_quality(sql.item_model(sql.TRAINING), sql.ITEM_VOTES)
+
+USER_CF_RANKING_METRICS = _top_10_quality(sql.user_model(sql.TRAINING), sql.USER_VOTES)

@@ -24,6 +24,20 @@ ITEM_NEIGHBORS = sql.statement(
     **sql.item_model(sql.SONGS),
 )
 
+_CAPS = (20, 100, 500)
+
+NEIGHBOR_OVERLAP_BY_CAP = sql.statement(
+    " UNION ALL ".join(
+        f"""SELECT {cap}::BIGINT AS cap, count(*) AS n_entries, count(b.weight) AS n_shared,
+            count(b.weight) / (SELECT nullif(count(*), 0) FROM lists_500) AS recall,
+            avg(abs(a.weight - b.weight)) / 1e6 AS mean_sim_error
+        FROM lists_{cap} a LEFT JOIN lists_500 b USING (id, neighbor_id)"""
+        for cap in _CAPS
+    ),
+    **{f"kept_{cap}": sql.capped(sql.SONGS, "user_id", cap) for cap in _CAPS},
+    **{f"lists_{cap}": sql.nearest(sql.weights("item_id", kept=f"kept_{cap}")) for cap in _CAPS},
+)
+
 SIMILAR_TITLES = sql.statement(
     """SELECT a.item_id, a.title, neighbor_id, b.title AS neighbor_title, weight / 1e6 AS sim, n_common, rank
     FROM neighbors JOIN movies a ON a.item_id = id JOIN movies b ON b.item_id = neighbor_id""",

@@ -1,15 +1,26 @@
-"""A Spark session for running the jobs on one machine. On a cluster, ``spark-submit`` makes the session."""
+"""Spark sessions for the command line. The jobs themselves run in whatever session they are given."""
+
+import os
 
 from pyspark.sql import SparkSession
 
+_LOCAL_DEFAULTS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -> SparkSession:
-    """Start a local session, or return the running one. ``settings`` are further Spark settings."""
-    defaults = {
-        "spark.driver.memory": memory,
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    return SparkSession.builder.master(f"local[{cores}]").appName("corate").config(map=defaults | settings).getOrCreate()
+    """Start a session on this machine, or return the running one. ``settings`` are further Spark settings."""
+    settings = _LOCAL_DEFAULTS | {"spark.driver.memory": memory} | settings
+    return SparkSession.builder.master(f"local[{cores}]").appName("corate").config(map=settings).getOrCreate()
+
+
+def job_session() -> SparkSession:
+    """The session that ``spark-submit`` has configured, or a local one if Python was started directly."""
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        return local_session()
+    return SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()

@@ -2,7 +2,7 @@
 
 A commit writes new folders and then one small manifest that names the folders making up each table.
 Readers follow the newest manifest, so a run that stops halfway changes nothing they see. An upsert
-writes only the changed rows, which keeps the cost of a batch independent of the size of the table.
+writes only the changed rows, not the whole table.
 
 A store expects one writer at a time.
 """
@@ -10,7 +10,7 @@ A store expects one writer at a time.
 import hashlib
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from urllib.parse import quote, unquote
@@ -25,6 +25,12 @@ from corate.sources.sinks import write_table
 # Reading merges a table's change sets; this many of them are folded into a new base.
 MAX_CHANGE_SETS = 8
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def fingerprint(rows: DataFrame) -> str:
     """A batch name that depends on the rows' content alone, not on their order or their files."""
@@ -83,10 +89,10 @@ class Store:
         final = f"{self.path}/manifests/{version}-{quote(batch, safe='')}.json"
         files.publish_text(self.spark, json.dumps(commit.manifest, indent=1), draft, final)
 
-    def assemble(self, entry: dict) -> DataFrame:
+    def assemble(self, entry: dict, only: KeyFilter = _all_rows) -> DataFrame:
         """The rows that a manifest entry describes: its base, overlaid with each key's last change."""
         schema = StructType.fromJson(entry["schema"])
-        base = self.spark.read.schema(schema).parquet(f"{self.path}/{entry['base']}")
+        base = only(self.spark.read.schema(schema).parquet(f"{self.path}/{entry['base']}"))
         if not entry["changes"]:
             return base
         keys = entry["keys"]
@@ -95,7 +101,7 @@ class Store:
             reader.parquet(f"{self.path}/{folder}").withColumn("_age", F.lit(age))
             for age, folder in enumerate(reversed(entry["changes"]))
         ]
-        changes = reduce(DataFrame.unionByName, change_sets)
+        changes = only(reduce(DataFrame.unionByName, change_sets))
         untouched = base.join(changes.select(*keys), keys, "left_anti")
         if len(change_sets) > 1:
             newest = F.min_by(F.struct(*changes.drop(*keys).columns), "_age").alias("newest")
@@ -120,13 +126,17 @@ class Commit:
         self.folder = folder
         self.manifest = manifest
 
-    def read(self, table: str) -> DataFrame:
-        """The table with this commit's changes so far."""
-        return self.store.assemble(self.manifest["tables"][table])
+    def has_table(self, table: str) -> bool:
+        """Whether this commit or an earlier one has written the table."""
+        return table in self.manifest["tables"]
+
+    def read(self, table: str, only: KeyFilter = _all_rows) -> DataFrame:
+        """The table with this commit's changes so far.
 
-    def find(self, table: str) -> DataFrame | None:
-        """Like ``read``, but None if the table doesn't exist yet."""
-        return self.read(table) if table in self.manifest["tables"] else None
+        ``only`` filters on key columns. It is applied before the base and the changes are merged, so that
+        picking a few keys from a large table takes a scan but no shuffle.
+        """
+        return self.store.assemble(self.manifest["tables"][table], only)
 
     def record(self, **properties) -> None:
         """Keep JSON values, such as settings, with the tables."""

@@ -1,10 +1,12 @@
 """What the streams in ``models`` hold once all input is read, in DuckDB SQL."""
 
 from corate.plans import shared_sql as sql
-from corate.plans.neighbors_sql import ITEM_COSINE
+from corate.plans.neighbors_sql import ITEM_COSINE, ITEM_NEIGHBORS
 
 SUPPORTED_ITEM_COSINE = f"SELECT * FROM ({ITEM_COSINE}) WHERE n_common >= 2"
 
+ITEM_NEIGHBOR_ENTRIES = f"SELECT item_id, neighbor_id, sim FROM ({ITEM_NEIGHBORS})"
+
 PERSONAL_TOP_ITEMS = sql.statement(
     sql.best("FROM votes", 10, "personal"),
     **sql.item_model(sql.MOVIES),

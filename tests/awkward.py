@@ -15,7 +15,7 @@ ODD_TEXT_IDS = ["", " u1", "U1", "007", "7", "é", "Ａ", "\U0001f3b5", "x" * 30
 WIDE_ID = 2**40 + 3
 
 # Deliberately damaged lines.
-BAD_SONG_LINES = ["", " \t", "u1|s1", "u1\ts1\t4", "user|item|rating", "u1|s1|NaN", "u1|s1|3,5", "u1|s1|4f", "a|b|1e999"]
+BAD_SONG_LINES = ["", " \t", "u1|s1", "u1\ts1\t4", "user|item|rating", "a|b|NaN", "a|b|3,5", "a|b|4f", "a|b|1e999"]
 ODD_SONG_LINES = ["u1|s2|+4", "u2|s2| .5 |soon", "||35e-1|1717200000|extra", "u3|s3|4.\r", "u3|s4|2| 17", "u3|s5|-0"]
 BAD_MOVIE_LINES = ["", "1::2::3", "1,2,3,4", "12.0::2::3::4", f"{2**63}::2::3::4", "1::2::good::4", "1::2::3::May"]
 ODD_MOVIE_LINES = [" 007 :: +2 :: 4. :: -3 \r", "3::4::2.5::18::and::more", f"{-(2**63)}::1::5::0"]
@@ -79,6 +79,7 @@ def tables() -> dict[str, list[tuple]]:
         f"{user}|{item}|{rating}|{int(rated.timestamp()) + n % 3 - 1 if rated else ''}"
         for n, (user, item, rating, rated, _) in enumerate(songs)
     ]
+    movie_lines = ["::".join(map(str, row)) for row in movies]
     catalog_lines = [f"{item}::Film {item}::Drama" for item in range(3, 80)]
     catalog_lines += ["1::Found", " +6 :: Padded ::x ", "7::", "8::A: B", "9:::Colon", "10::Old", "10::Néw\r"]
     return {
@@ -87,7 +88,7 @@ def tables() -> dict[str, list[tuple]]:
         "personal_ratings": personal,
         "movies": [(item, titles.get(item, f"Film {item}")) for item in [*range(1, 65), *range(2000, 3100)]],
         "song_rating_lines": numbered(song_lines + BAD_SONG_LINES + ODD_SONG_LINES),
-        "movie_rating_lines": numbered(["::".join(map(str, row)) for row in movies] + BAD_MOVIE_LINES + ODD_MOVIE_LINES),
+        "movie_rating_lines": numbered(movie_lines + BAD_MOVIE_LINES + ODD_MOVIE_LINES),
         "personal_lines": numbered(["::".join(map(str, row)) for row in personal]),
         "movie_lines": numbered([*catalog_lines, "", "11", "x::Bad id"]),
     }

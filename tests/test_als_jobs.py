@@ -71,20 +71,22 @@ def test_the_run_summary_describes_the_data_and_beats_the_mean(spark, medium_dir
 
 def test_the_whole_job_goes_from_text_files_to_numbered_titles(spark, awkward_dir, tmp_path):
     tables = awkward.tables()
-    for table, name in {"movie_rating_lines": "ratings.dat", "movie_lines": "movies.dat", "personal_lines": "mine"}.items():
+    file_names = {"movie_rating_lines": "ratings.dat", "movie_lines": "movies.dat", "personal_lines": "mine"}
+    for table, name in file_names.items():
         (tmp_path / name).write_text("".join(f"{line}\n" for _, line in tables[table]), encoding="utf-8")
-    best = als_training.als_recommend(
-        spark, str(tmp_path), f"{tmp_path}/out", personal_file=f"{tmp_path}/mine", grid=Grid(factors=[3], iterations=[2])
-    )
+    options = {"personal_file": f"{tmp_path}/mine", "grid": Grid(factors=[3], iterations=[2])}
+    best = als_training.als_recommend(spark, str(tmp_path), f"{tmp_path}/out", **options)
 
     users, items = check.saved_vectors(spark, tmp_path / "out" / "model")
     personal, titles = fetch(awkward_dir, sql.PERSONAL_LINES), dict(fetch(awkward_dir, sql.CATALOG).values)
-    targets, listed = {user: users[user] for user in personal.user_id}, {key: items[key] for key in items if key in titles}
+    targets = {user: users[user] for user in personal.user_id}
+    listed = {item: items[item] for item in items if item in titles}
     check.assert_best_matches(best, targets, listed, check.pairs_of(personal), 50)
-    for row in best.collect():
+    rows = best.collect()
+    for row in rows:
         assert row.title == titles[row.item_id]
         assert row.line == f"{row.rank:2}: {''.join(filter(str.isascii, row.title))}"
-    assert sorted(text_lines(tmp_path / "out" / "report")) == sorted(f"{row.user_id}\t{row.line}" for row in best.collect())
+    assert sorted(text_lines(tmp_path / "out" / "report")) == sorted(f"{row.user_id}\t{row.line}" for row in rows)
 
 
 @pytest.mark.parametrize("job", [als_training.als_recommend, als_training.als_run_summary])
@@ -153,6 +155,17 @@ def test_every_fold_beats_the_mean(spark, medium_dir):
         assert fold.rmse_scored < 0.9 * fold.baseline_rmse
 
 
+def test_a_backtest_learns_from_the_past_only_and_still_beats_the_mean(spark, medium_dir):
+    periods = als_evaluation.als_rolling_backtest(spark, medium_dir).orderBy("period_start").collect()
+    ratings, length = fetch(medium_dir, sql.HOLDOUT), 30 * 86_400
+    starts = ratings.ts // length * length
+    for start, period in zip(sorted(set(starts))[-3:], periods, strict=True):
+        held_out, training = ratings[starts == start], ratings[ratings.ts < start]
+        known = held_out.user_id.isin(training.user_id) & held_out.item_id.isin(training.item_id)
+        assert period[:4] == (start, len(training), len(held_out), known.sum())
+        assert period.rmse_scored < 0.9 * period.baseline_rmse
+
+
 def test_errors_are_banded_by_the_users_training_ratings(spark, medium_dir):
     bands = {row.band: row for row in als_evaluation.als_error_by_activity(spark, medium_dir).collect()}
     training, test = fetch(medium_dir, sql.TRAINING), fetch(medium_dir, sql.TEST)
@@ -174,7 +187,8 @@ def test_ranking_metrics_follow_from_the_listed_items(spark, awkward_dir, tmp_pa
     assert sorted(row.user_id for row in metrics) == list(relevant.index)
     for row in metrics:
         liked = relevant[row.user_id]
-        np.testing.assert_allclose([users[row.user_id] @ items[item] for item in row.item_ids], best.get(row.user_id, []))
+        scores = [users[row.user_id] @ items[item] for item in row.item_ids]
+        np.testing.assert_allclose(scores, best.get(row.user_id, []))
         hits = [gain for gain, item in zip(gains, row.item_ids) if item in liked]
         expected = (len(liked), len(hits), len(hits) / len(liked), sum(hits) / gains[: len(liked)].sum())
         assert (row.n_relevant, row.n_hits, row.recall_at_10, row.ndcg_at_10) == pytest.approx(expected)

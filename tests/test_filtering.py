@@ -136,7 +136,8 @@ def test_a_sample_ignores_row_order_and_can_be_extended(spark):
 def test_sparing_long_histories_changes_no_result(spark, tmp_path, shard_rows, exclude_seen):
     draw = random.Random(4)
     sizes = {0: 400, 1: 250, 2: 120} | {user: draw.randint(1, 8) for user in range(3, 80)}
-    rows = [(user, draw.randrange(300), draw.choice([-1, 0, 3.7, 4, 5]), 0) for user in sizes for _ in range(sizes[user])]
+    stars = [-1, 0, 3.7, 4, 5]
+    rows = [(user, draw.randrange(300), draw.choice(stars), 0) for user in sizes for _ in range(sizes[user])]
     data_dir = write_tables(tmp_path, movie_ratings=rows)
     shard_rows(1500)
 

@@ -57,7 +57,7 @@ def test_report_lines_are_padded_ascii(spark):
 
 
 def test_weeks_start_on_monday_in_utc(spark):
-    instants = [datetime(2024, 6, 2, 23, 59, tzinfo=UTC), datetime(2024, 6, 3, tzinfo=UTC), datetime(1970, 1, 1, tzinfo=UTC)]
+    instants = [datetime(*parts, tzinfo=UTC) for parts in [(2024, 6, 2, 23, 59), (2024, 6, 3), (1970, 1, 1)]]
     mondays = [date(2024, 5, 27), date(2024, 6, 3), date(1969, 12, 29)]
     assert apply(spark, dates.utc_week_start, instants, "timestamp") == mondays
 

@@ -17,6 +17,7 @@ STREAMS = {
     ratings.stream_item_stats: ("song_ratings", ratings_sql.ITEM_STATS),
     ratings.stream_weekly_top_items: ("song_ratings", ratings_sql.WEEKLY_TOP_ITEMS),
     models.stream_item_cosine: ("song_ratings", models_sql.SUPPORTED_ITEM_COSINE),
+    models.stream_item_neighbors: ("song_ratings", models_sql.ITEM_NEIGHBOR_ENTRIES),
     models.stream_personal_recommend: ("personal_ratings", models_sql.PERSONAL_TOP_ITEMS),
     models.stream_prediction_error: ("movie_ratings", models_sql.WEEKLY_PREDICTION_ERROR),
 }
