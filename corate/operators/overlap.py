@@ -5,11 +5,12 @@ Pairing all vectors that share a feature is quadratic in the most common feature
 rare to common, and call the length of what is left from a feature onward its *reach*. The features
 from there on add at most the product of two vectors' reaches to their cosine. So pairs are only formed
 while that product is large, which rules out common features unless they make up most of both vectors.
+A 64-bit outline of each vector rules out most chance pairs, and the rest are verified exactly.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.cluster import checkpoint, shard_rows, shuffle_partitions
@@ -32,7 +33,7 @@ def cosine_pairs(entries: DataFrame, threshold: float, min_energy: float = 0.0)
         raise ValueError(f"threshold must be above {_EVIDENCE} and at most 1.")
     threshold -= _FLOAT_SLACK
     vectors = _unit_vectors(checkpoint(entries), min_energy)
-    return _verify(_candidates(vectors, threshold - _EVIDENCE), vectors).where(F.col("sim") >= threshold)
+    return _verify(_candidates(vectors, threshold), vectors).where(F.col("sim") >= threshold)
 
 
 def jaccard_pairs(sets: DataFrame, threshold: float, min_size: int) -> DataFrame:
@@ -62,14 +63,27 @@ def _unit_vectors(entries: DataFrame, min_energy: float) -> DataFrame:
     )
 
 
-def _candidates(vectors: DataFrame, min_reach: float) -> DataFrame:
+def _prefixes(vectors: DataFrame, min_reach: float) -> DataFrame:
+    """The entries that pairs are formed on, each with its vector's ``smallest`` value and hashed feature ``bits``."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("feature"), F.lit(64)))
+    outlines = checkpoint(vectors.groupBy("id").agg(F.bit_or(bit).alias("bits"), F.min("value").alias("smallest")))
+    return lookup(vectors.where(F.col("reach") >= min_reach), outlines, ["id"])
+
+
+def _shareable(own: str, other: str) -> Column:
+    """The most of one vector's squared length that the other can share: a bit that it lacks is a feature it lacks."""
+    n_missing = F.bit_count(F.col(f"bits_{own}").bitwiseAND(F.bitwise_not(f"bits_{other}")))
+    return 1 - n_missing * F.col(f"smallest_{own}") * F.col(f"smallest_{own}")
+
+
+def _candidates(vectors: DataFrame, threshold: float) -> DataFrame:
     """Pairs with enough evidence on their rare features. A crowded feature is paired in square tiles."""
-    spark = vectors.sparkSession
-    prefixes = vectors.where(F.col("reach") >= min_reach)
+    spark, min_reach = vectors.sparkSession, threshold - _EVIDENCE
+    prefixes = _prefixes(vectors, min_reach)
     load = KeyLoad.measure(prefixes, ["feature"], limit=math.isqrt(shard_rows(spark)))
 
     def side(suffix: str, own_axis: str, other_axis: str) -> DataFrame:
-        renamed = prefixes.withColumnsRenamed({name: f"{name}_{suffix}" for name in ("id", "value", "reach", "energy")})
+        renamed = prefixes.withColumnsRenamed({name: f"{name}_{suffix}" for name in prefixes.drop("feature").columns})
         return load.replicate(load.scatter(renamed, own_axis), other_axis)
 
     left, right = side("a", "_row", "_column"), side("b", "_column", "_row")
@@ -78,6 +92,7 @@ def _candidates(vectors: DataFrame, min_reach: float) -> DataFrame:
         left.repartition(shuffle_partitions(spark), *tile)
         .join(right.hint("merge"), tile)
         .where((F.col("id_a") < F.col("id_b")) & (F.col("reach_a") * F.col("reach_b") >= min_reach))
+        .where(_shareable("a", "b") * _shareable("b", "a") >= threshold**2)
         .groupBy("id_a", "id_b", "energy_a", "energy_b")
         .agg(F.sum(F.col("value_a") * F.col("value_b")).alias("evidence"))
         .where(F.col("evidence") >= _EVIDENCE)

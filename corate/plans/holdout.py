@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corate.cluster import checkpoint, new_folder, small_table
-from corate.functions.numbers import gain_pct, total
+from corate.functions.numbers import gain_pct
 from corate.operators.baselines import BiasModel, mean_rating, with_mean
 from corate.operators.evaluation import error_figures, is_first, ranking_quality, squared_error
 from corate.operators.item_based import ItemBased, votes_for
@@ -113,21 +113,19 @@ def item_cf_tuning(
     votes = votes_for(holdout.validation, baskets, neighbors).withColumn("k", F.explode(F.lit(list(ks))))
     predictions = predictions_from(votes.where(F.col("rank") <= F.col("k")), setting)
 
-    grid = small_table(spark, product(ks, min_commons), "k long, min_common long")
-    every_setting = F.array(*(F.struct(F.lit(k), F.lit(least)) for k, least in product(ks, min_commons)))
-    cases = tally(holdout.validation).select("*", F.inline(every_setting).alias(*setting))
-    prediction, mean = F.col("prediction"), F.lit(mean_rating(holdout.training))
-    errors = (
-        cases.join(predictions, [*PAIR, *setting], "left")
+    # A setting's error is that of the mean, changed only where the setting has a prediction.
+    validation, mean = tally(holdout.validation), F.lit(mean_rating(holdout.training))
+    n_total, error_of_mean = validation.agg(F.sum("n"), squared_error(mean)).first()
+    changes = (
+        predictions.join(validation, PAIR)
         .groupBy(*setting)
-        .agg(
-            total(F.when(prediction.isNotNull(), F.col("n"))).alias("n_scored"),
-            F.sqrt(squared_error(F.coalesce(prediction, mean)) / F.sum("n")).alias("rmse"),
-        )
+        .agg(F.sum("n").alias("n_scored"), (squared_error(F.col("prediction")) - squared_error(mean)).alias("change"))
     )
+    grid = small_table(spark, product(ks, min_commons), "k long, min_common long")
+    rmse = F.sqrt(F.abs(F.col("change") + error_of_mean) / n_total)
+    errors = grid.join(changes, setting, "left").fillna(0).select(*setting, "n_scored", rmse.alias("rmse"))
     # Settings with equal predictions must tie, though their errors may have been summed in different orders.
-    best = is_first([F.round("rmse", 12).asc_nulls_last(), *setting])
-    return grid.join(errors, setting, "left").fillna(0, ["n_scored"]).withColumn("best", best)
+    return errors.withColumn("best", is_first([F.round("rmse", 12).asc_nulls_last(), *setting]))
 
 
 def _top_10_quality(model: ItemBased | UserBased, test: DataFrame) -> DataFrame:
