@@ -1,4 +1,4 @@
-"""What jobs need from the cluster: a shared folder, lineage cuts and task sizing."""
+"""What jobs need from the cluster: a shared folder, lineage cuts, and the sizing of tasks and broadcasts."""
 
 import math
 import tempfile
@@ -9,12 +9,16 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARD_ROWS_SETTING = "spark.corate.shardRows"
 DEFAULT_SHARD_ROWS = 100_000
 SHARDS_PER_TASK = 4
 MAX_TASKS_PER_PARTITION = 64
+MAX_TASKS = 200_000
+SHARDS_PER_BROADCAST = 5
+MAX_BROADCAST_BYTES = 32 * 2**20
 STEPS_PER_CHECKPOINT = 4
 
 
@@ -90,10 +94,21 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     be unpacked from arrays.
     """
     wanted = math.ceil(n_rows / (SHARDS_PER_TASK * shard_rows(spark)))
-    most = MAX_TASKS_PER_PARTITION * shuffle_partitions(spark)
+    most = min(MAX_TASKS_PER_PARTITION * shuffle_partitions(spark), MAX_TASKS)
     return max(spark.sparkContext.defaultParallelism, min(wanted, most))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table can be sent to every executor, going by its rows and by the bytes of its texts and arrays."""
+    if table.count() > SHARDS_PER_BROADCAST * shard_rows(table.sparkSession):
+        return False
+    unsized = [F.col(name).cast("string") for name, kind in table.dtypes if kind.startswith(("string", "array"))]
+    if not unsized:
+        return True
+    n_bytes = table.agg(F.sum(F.octet_length(F.concat_ws("", *unsized)))).first()[0] or 0
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object], at_once: int | None = None) -> list:
     """Submit independent chains of Spark jobs together, by default all at once. Returns their results in order."""
     shared_folder(spark)

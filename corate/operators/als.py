@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from corate.cluster import checkpoint, concurrently, shard_rows
 from corate.functions.numbers import total
 from corate.operators.evaluation import error_figures
-from corate.operators.factors import AlsSettings, FactorModel, solve_vectors
+from corate.operators.factors import AlsSettings, FactorModel
+from corate.operators.least_squares import alternation
 from corate.operators.ratings import RATING, cells, tally
-from corate.operators.skew import lookup, pinned
+from corate.operators.skew import lookup
 
 log = logging.getLogger(__name__)
 
@@ -80,10 +81,10 @@ class Trainer:
     def _fit_by_sums(self, settings: AlsSettings) -> list[DataFrame]:
         draws = [F.xxhash64(F.lit(settings.seed), F.lit(i), "user_id") / 2.0**63 for i in range(settings.factors)]
         users = self.users.select("user_id", F.array(*draws).alias("features"))
-        with pinned(self.prepared, "user_id") as with_users, pinned(self.prepared, "item_id") as with_items:
+        with alternation(self.prepared, settings) as (users_given, items_given):
             for _ in range(settings.iterations if self.n_ratings else 1):
-                items = checkpoint(solve_vectors(with_users(users), "item_id", settings, users).drop("squared_error"))
-                users = checkpoint(solve_vectors(with_items(items), "user_id", settings, items).drop("squared_error"))
+                items = checkpoint(items_given(users).drop("squared_error"))
+                users = checkpoint(users_given(items).drop("squared_error"))
         return [users, items]
 
 

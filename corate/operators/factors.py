@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from corate.cluster import concurrently
 from corate.functions.arrays import dot
-from corate.operators import kernels
 from corate.operators.skew import lookup
 from corate.sources.store import Store
 
@@ -72,41 +71,3 @@ class FactorModel:
         """The store's current model."""
         users, items = store.read("user_factors"), store.read("item_factors")
         return cls(AlsSettings(**store.properties()["als"]), users, items)
-
-
-def solve_vectors(joined: DataFrame, key: str, settings: AlsSettings, others: DataFrame | None = None) -> DataFrame:
-    """For each ``key``, the vector of least loss given the other kind's vectors.
-
-    ``joined`` holds rating cells with the other kind's ``features``; null counts as the zero vector.
-    Implicit feedback also needs the table of all those vectors, ``others``. Returns ``key``,
-    ``n_ratings``, ``features`` and, meaningful for explicit feedback, the remaining ``squared_error``.
-
-    The normal equations are plain sums, so an id with any number of ratings is added up across tasks.
-    """
-    span = range(settings.factors)
-    products = [f"double(features[{i}]) * features[{j}]" for i in span for j in span if i <= j]
-    weight, target, background = "n", "total", [0.0] * len(products)
-    if settings.alpha is not None:
-        weight, target = f"{settings.alpha!r}D * total", f"(n + {settings.alpha!r}D * total)"
-        background = others.selectExpr(*(f"coalesce(sum({product}), 0D)" for product in products)).first()
-    upper = [f"coalesce(sum({weight} * {product}), 0D) + {base!r}D" for product, base in zip(products, background)]
-    targets = [f"coalesce(sum({target} * features[{i}]), 0D)" for i in span]
-    equations = joined.groupBy(key).agg(
-        F.sum("n").alias("n_ratings"),
-        F.sum("squares").alias("squares"),
-        F.expr(f"array({', '.join(upper)})").alias("upper"),
-        F.expr(f"array({', '.join(targets)})").alias("target"),
-    )
-    solve = F.arrow_udf(kernels.solve_ridge, "features array<float>, explained double")
-    solved = equations.withColumn("solution", solve("upper", "target", F.col("n_ratings") * float(settings.reg)))
-    squared_error = F.greatest(F.col("squares") - F.col("solution.explained"), F.lit(0.0))
-    return solved.select(key, "n_ratings", "solution.features", squared_error.alias("squared_error"))
-
-
-def training_loss(given: DataFrame, solved: DataFrame, settings: AlsSettings) -> tuple[float | None, float | None]:
-    """The loss, penalties included, and the RMSE after ``solve_vectors`` has made ``solved`` from ``given``."""
-    features, n_ratings = F.col("features"), F.col("n_ratings")
-    penalty = F.sum(settings.reg * n_ratings * dot(features, features, settings.factors))
-    squared_error, n_rows = F.sum("squared_error"), F.sum(n_ratings) / 2
-    vectors = solved.unionByName(given, allowMissingColumns=True)
-    return tuple(vectors.agg(squared_error + penalty, F.sqrt(squared_error / n_rows)).first())

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.cluster import checkpoint, concurrently
+from corate.cluster import checkpoint, concurrently, fits_broadcast
 from corate.operators.ratings import PAIR
 from corate.operators.scoring import count_ballots, predictions_from, spread_pairs, with_vetoes
 from corate.operators.similarity import Neighborhood, kept_ratings, nearest_neighbors, user_baskets
@@ -50,20 +50,28 @@ def score_histories(
     history: DataFrame, neighbors: DataFrame, k: int, top_n: int, seen: DataFrame | None = None, explain: bool = False
 ) -> DataFrame:
     """The ``top_n`` for any rating ``cells``, against lists of up to ``k`` neighbours, without ``seen`` pairs."""
-    lists = neighbors.groupBy(F.col("id").alias("source_id")).agg(
-        F.collect_list(F.struct(F.col("neighbor_id").alias("item_id"), "weight")).alias("votes")
-    )
+    votes = F.collect_list(F.struct(F.col("neighbor_id").alias("item_id"), "weight")).alias("votes")
     sources = history.select("user_id", F.col("item_id").alias("source_id"), "n", "total")
     n_votes = history.select("user_id", F.lit(k).alias("n_votes"))
     if seen is not None:
         n_votes = n_votes.union(seen.select("user_id", F.lit(1)))
-    by_source, by_user = concurrently(
+    by_user, lists = concurrently(
         history.sparkSession,
-        lambda: KeyLoad.measure(sources, ["source_id"], F.lit(k)),
         lambda: KeyLoad.measure(n_votes, ["user_id"], F.col("n_votes")),
+        lambda: checkpoint(neighbors.groupBy(F.col("id").alias("source_id")).agg(votes)),
     )
-    ballots = with_vetoes(by_source.join(sources, lists), seen)
-    return by_user.reduce(ballots, partial(count_ballots, top_n=top_n, explain=explain))
+    count = partial(count_ballots, top_n=top_n, explain=explain)
+    if not fits_broadcast(lists):
+        ballots = KeyLoad.measure(sources, ["source_id"], F.lit(k)).join(sources, lists)
+        return by_user.reduce(with_vetoes(ballots, seen), count)
+
+    # With a small catalogue the ballots travel blank, and are filled in after the shuffle.
+    def fill_and_count(ballots: DataFrame) -> DataFrame:
+        filled = ballots.join(F.broadcast(lists.withColumnRenamed("votes", "listed")), "source_id", "left")
+        return count(filled.withColumn("votes", F.coalesce("votes", "listed")))
+
+    blank = sources.withColumn("votes", F.lit(None).cast(lists.schema["votes"].dataType))
+    return by_user.reduce(with_vetoes(blank, seen), fill_and_count)
 
 
 def votes_for(pairs: DataFrame, baskets: DataFrame, neighbors: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def cap_groups(ratings: DataFrame, owner: str, cap: int = DEFAULT_CAP, seed: int
     of a sample plus new rows equals the sample of all rows, which incremental jobs rely on.
     """
     lot = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("user_id").cast("string"), F.col("item_id").cast("string")))
-    return top_k(ratings, [owner], [lot, "rating"], cap).drop("rank")
+    return top_k(ratings, [owner], [F.unhex(lot), "rating"], cap).drop("rank")
 
 
 def count_up(rows: DataFrame, last: Column, name: str) -> DataFrame:

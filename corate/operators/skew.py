@@ -12,13 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.cluster import shard_rows, shuffle_partitions, tasks_for
+from corate.cluster import fits_broadcast, shard_rows, shuffle_partitions, tasks_for
 
 # Only this many of the heaviest keys are sharded; the rest are processed whole. Bounds a broadcast.
 MAX_HOT_KEYS = 100_000
 MAX_SHARDS_PER_PARTITION = 4
 SAMPLES_PER_SHARD = 100
-SHARDS_PER_BROADCAST = 5
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -96,16 +95,16 @@ class KeyLoad:
         """Shuffle join of the measured ``rows`` with a ``table`` that has few rows per key."""
         return self.scatter(rows).join(self.replicate(table).hint("merge"), self.shard_keys, how).drop("_shard")
 
-    def reduce(self, packed: DataFrame, unpack_and_reduce: Step) -> DataFrame:
-        """Apply a step that unpacks arrays and then aggregates and ranks within each key.
+    def reduce(self, rows: DataFrame, step: Step) -> DataFrame:
+        """Apply a step that first blows rows up, as by unpacking arrays, and then reduces them within each key.
 
-        Ordinary keys are brought together first, while their rows are still packed, and the step then
+        Ordinary keys are brought together beforehand, while their rows are still small, and the step then
         needs no shuffle. Hot keys stay where they are, so the step aggregates them partially in every
-        task and shuffles the results by its own, finer keys.
+        task and shuffles the results by its own keys.
         """
-        tasks = tasks_for(packed.sparkSession, self.total)
-        result = unpack_and_reduce(self.ordinary_rows(packed).repartition(tasks, *self.keys))
-        return result if self.hot is None else result.unionByName(unpack_and_reduce(self.hot_rows(packed)))
+        tasks = tasks_for(rows.sparkSession, self.total)
+        result = step(self.ordinary_rows(rows).repartition(tasks, *self.keys))
+        return result if self.hot is None else result.unionByName(step(self.hot_rows(rows)))
 
     def _with_shard(self, rows: DataFrame, name: str, choose: Callable[[Column], Column]) -> DataFrame:
         if self.hot is None:
@@ -114,16 +113,11 @@ class KeyLoad:
         return marked.select(*rows.columns, choose(F.coalesce("_shards", F.lit(1))).alias(name))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table has few enough rows to be sent to every executor. It is counted to find out."""
-    return table.count() <= SHARDS_PER_BROADCAST * shard_rows(table.sparkSession)
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join possibly skewed ``rows`` with a ``table`` that has few rows per key.
 
     A small table is broadcast; a large one is shuffled with the hot keys in shards. ``how`` is inner,
-    left, left_semi or left_anti. The table is read twice, so it should be stored or checkpointed.
+    left, left_semi or left_anti. The table is measured first, so it should be stored or checkpointed.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), [*keys], how)
@@ -135,22 +129,30 @@ def among(keys: DataFrame) -> Step:
     return lambda rows: lookup(rows, keys, keys.columns, "left_semi")
 
 
+@dataclass(frozen=True)
+class Pinned:
+    """Rows that stay in their partitions, and the ``load`` of the key that they are partitioned by."""
+
+    rows: DataFrame
+    load: KeyLoad
+    tasks: int
+
+    def join(self, values: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the rows with few ``values`` per key, shuffling only the values."""
+        alongside = self.load.replicate(values).repartition(self.tasks, *self.load.shard_keys)
+        return self.rows.join(alongside.hint("shuffle_hash"), self.load.shard_keys, how).drop("_shard")
+
+
 @contextmanager
-def pinned(rows: DataFrame, key: str) -> Iterator[Callable[..., DataFrame]]:
-    """Shard, partition and cache ``rows`` by ``key`` for a loop that joins them with changing values.
+def pinned(rows: DataFrame, key: str) -> Iterator[Pinned]:
+    """Shard, partition and cache ``rows`` by ``key``, for a loop that joins them with changing values.
 
-    Yields ``attach(values, how="inner")``, which shuffles only the values. Results must be checkpointed
-    or written before the block ends.
+    Results must be checkpointed or written before the block ends.
     """
     load = KeyLoad.measure(rows, [key])
     tasks = tasks_for(rows.sparkSession, load.total)
     placed = load.scatter(rows).repartition(tasks, *load.shard_keys).persist()
-
-    def attach(values: DataFrame, how: str = "inner") -> DataFrame:
-        alongside = load.replicate(values).repartition(tasks, *load.shard_keys)
-        return placed.join(alongside.hint("shuffle_hash"), load.shard_keys, how).drop("_shard")
-
     try:
-        yield attach
+        yield Pinned(placed, load, tasks)
     finally:
         placed.unpersist()

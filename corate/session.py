@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 _LOCAL_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.enabled": "false",

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from corate.cluster import fits_broadcast
 from corate.sources import files
 from corate.sources.sinks import write_table
 
@@ -63,7 +64,11 @@ class Store:
 
     def read(self, table: str, *, before: str | None = None, after: str | None = None) -> DataFrame:
         """The table's rows now, or as they were right ``before`` or ``after`` the named batch."""
-        n_commits = self.batches().index(before or after) + bool(after) if before or after else None
+        n_commits = None
+        if before:
+            n_commits = self.batches().index(before)
+        elif after:
+            n_commits = self.batches().index(after) + 1
         tables = self._manifest(n_commits)["tables"]
         if table not in tables:
             raise LookupError(f"{self.path} has no table {table!r}.")
@@ -102,7 +107,9 @@ class Store:
             for age, folder in enumerate(reversed(entry["changes"]))
         ]
         changes = only(reduce(DataFrame.unionByName, change_sets))
-        untouched = base.join(changes.select(*keys), keys, "left_anti")
+        # Keys compress so well that the size of their files is no guide to whether they can be broadcast.
+        changed = changes.select(*keys)
+        untouched = base.join(changed.hint("broadcast" if fits_broadcast(changed) else "merge"), keys, "left_anti")
         if len(change_sets) > 1:
             newest = F.min_by(F.struct(*changes.drop(*keys).columns), "_age").alias("newest")
             changes = changes.groupBy(*keys).agg(newest).select(*keys, "newest.*")

@@ -10,7 +10,7 @@ from corate.operators.item_based import ItemBased
 from corate.operators.lists import cap_groups
 from corate.operators.similarity import Neighborhood, item_baskets, nearest_neighbors, pair_similarities, user_baskets
 from corate.operators.user_based import UserBased, rank_neighbors_by_mean
-from corate.plans import filtering
+from corate.plans import filtering, filtering_sql
 from corate.plans import shared_sql as sql
 from corate.plans.inputs import movie_ratings
 from tests.support import assert_matches_sql, plan_of, rows_of, write_tables
@@ -148,6 +148,11 @@ def test_sparing_long_histories_changes_no_result(spark, tmp_path, shard_rows, e
     assert_matches_sql(model.recommend(5, exclude_seen), statement, data_dir)
 
 
+def test_item_lists_too_large_to_broadcast_give_the_same_result(spark, awkward_dir, shard_rows):
+    shard_rows(30)
+    assert_matches_sql(filtering.item_cf_explained(spark, awkward_dir), filtering_sql.ITEM_CF_EXPLAINED, awkward_dir)
+
+
 def test_co_ratings_are_summed_and_ranked_after_a_single_shuffle(matrix):
     assert plan_of(nearest_neighbors(user_baskets(matrix, TWO), TWO)).count("Exchange") == 1
 
