@@ -17,7 +17,11 @@ def dot(left: Column, right: Column, length: int) -> Column:
     return reduce(operator.add, (left[i].cast("double") * right[i] for i in range(length)))
 
 
-def unit_vector(vector: Column, length: int) -> Column:
+def norm(vector: Column) -> Column:
+    """Euclidean length in double precision."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda squares, value: squares + value.cast("double") * value))
+
+
+def unit_vector(vector: Column) -> Column:
     """``vector`` scaled to length 1. The zero vector stays as it is."""
-    norm = F.sqrt(dot(vector, vector, length))
-    return F.transform(vector, lambda value: F.coalesce(F.try_divide(value, norm), F.lit(0.0)))
+    return F.transform(vector, lambda value: F.coalesce(F.try_divide(value, norm(vector)), F.lit(0.0)))

@@ -43,6 +43,12 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Order, weight: Co
     return result.drop("_weight")
 
 
+def number_rows(rows: DataFrame, order: Order) -> DataFrame:
+    """A table of any size with each row's ``position`` from 1 in the given order, checkpointed."""
+    numbered = running_total(checkpoint(rows.withColumn("_table", F.lit(0))), ["_table"], order)
+    return checkpoint(numbered.drop("_table", "group_total"))
+
+
 def _accumulate(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy(*order)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)

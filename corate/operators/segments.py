@@ -18,7 +18,8 @@ def segment_vectors(rows: DataFrame, length: int, n_segments: int, seed: int) ->
     if rows.isEmpty():
         return rows.withColumn("segment", F.lit(0).cast("long"))
     points = rows.select(array_to_vector("features").alias("features"))
-    fitted = KMeans(k=n_segments, seed=seed, maxIter=25, tol=1e-3).fit(points)
+    # The default solver can fail when there are fewer distinct points than segments.
+    fitted = KMeans(k=n_segments, seed=seed, maxIter=25, tol=1e-3, solver="row").fit(points)
     centres = [centre.tolist() for centre in fitted.clusterCenters()]
     while True:
         segmented = rows.withColumn("segment", _nearest(centres)["segment"])

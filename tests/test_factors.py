@@ -15,7 +15,7 @@ from corate.operators.segments import segment_vectors
 from corate.plans import shared_sql as sql
 from corate.plans.inputs import song_ratings
 from tests import factor_checks as check
-from tests.support import fetch, rows_of
+from tests.support import fetch, plan_of, rows_of
 
 # With shards of 10 rows, the busiest ids have too many ratings for Spark ML's blocks.
 both_solvers = pytest.mark.parametrize(("shard_size", "in_blocks"), [(100_000, True), (10, False)])
@@ -89,6 +89,21 @@ def test_matches_are_merged_across_many_tiles(spark, shard_rows):
     check.assert_best_matches(best, users, items, barred, 7)
 
 
+def test_short_candidates_are_skipped_unless_a_query_needs_them(spark, shard_rows):
+    shard_rows(100)
+    items = {item: np.array([1.0, item % 3]) * (64 if item >= 180 else 1) for item in range(200)}
+    candidates, seen = table_of(spark, "item_id", items), small_table(spark, [(1, 182)], "user_id long, item_id long")
+
+    aligned = {1: np.array([1.0, 1.0])}
+    best = best_matches(table_of(spark, "user_id", aligned), candidates, seen, 3)
+    assert "FlatMapGroupsInArrow" not in plan_of(best), "only the first column should have been searched"
+    assert rows_of(best, "rank", "item_id") == [(1, 185), (2, 188), (3, 191)]
+
+    others = {2: np.array([-1.0, -1.0]), 3: np.zeros(2)}
+    best = best_matches(table_of(spark, "user_id", aligned | others), candidates, seen, 3)
+    assert [item for _, _, item in rows_of(best, "user_id", "rank", "item_id")] == [185, 188, 191, 0, 3, 6, 0, 1, 2]
+
+
 def test_a_zero_vector_is_equally_unlike_everything(spark):
     items = table_of(spark, "item_id", {1: [0, 0], 2: [3, 4], 3: [6, 8], 4: [-3, -4]})
     nearest = similar_items(FactorModel(AlsSettings(factors=2), items, items), 2).where("item_id <= 2")
@@ -108,8 +123,8 @@ def test_the_shortlist_grows_until_it_reaches_the_recall_and_leaves_nobody_short
     assert np.mean([listed[user] >= exact[user][-1] - 1e-9 for user in users]) >= 0.9
 
 
-@pytest.mark.parametrize("n_distinct", [3, 8])
+@pytest.mark.parametrize("n_distinct", [1, 3, 8])
 def test_segments_are_all_used_even_if_most_vectors_are_equal(spark, n_distinct):
-    vectors = {user: [1e-4 * user * (user < n_distinct), 1] for user in range(500)}
-    segmented = segment_vectors(table_of(spark, "user_id", vectors), 2, 8, seed=1)
+    vectors = {user: [1e-4 * user * (user < n_distinct)] + [0] * 7 for user in range(500)}
+    segmented = segment_vectors(table_of(spark, "user_id", vectors), 8, n_segments=8, seed=1)
     assert rows_of(segmented.select("features", "segment").distinct(), "segment") == list(zip(range(n_distinct)))

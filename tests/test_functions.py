@@ -63,7 +63,7 @@ def test_weeks_start_on_monday_in_utc(spark):
 
 
 def test_the_zero_vector_has_no_direction(spark):
-    units = apply(spark, lambda vector: arrays.unit_vector(vector, 2), [[3.0, 4.0], [0.0, 0.0]], "array<float>")
+    units = apply(spark, arrays.unit_vector, [[3.0, 4.0], [0.0, 0.0]], "array<float>")
     assert units == [[0.6, 0.8], [0.0, 0.0]]
 
 
