@@ -5,6 +5,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import PurePosixPath
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,13 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# A shard is the unit in which work is sized; see ``shard_rows``.
 SHARD_ROWS_SETTING = "spark.corate.shardRows"
 DEFAULT_SHARD_ROWS = 100_000
+
+# A task aims at a few shards, so that it neither spills nor idles, until there would be too many tasks.
 SHARDS_PER_TASK = 4
 MAX_TASKS_PER_PARTITION = 64
 MAX_TASKS = 200_000
+
+# The largest table that is broadcast.
 SHARDS_PER_BROADCAST = 5
 MAX_BROADCAST_BYTES = 32 * 2**20
+
 STEPS_PER_CHECKPOINT = 4
 
 
@@ -29,11 +37,14 @@ def shared_folder(spark: SparkSession) -> str:
     a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if f"{PurePosixPath(urlparse(configured).path)}/" not in (current or ""):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="corate-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="corate-"))
     return context.getCheckpointDir()
 
 
@@ -77,7 +88,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def shard_rows(spark: SparkSession) -> int:
-    """The most rows that one key may send to one task. All other size limits follow from it."""
+    """The most rows that one key may send to one task. The other row limits follow from it."""
     return int(spark.conf.get(SHARD_ROWS_SETTING, str(DEFAULT_SHARD_ROWS)))
 
 

@@ -39,6 +39,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def total_pairs(size: Column) -> Column:
+    """Aggregate: the number of pairs within groups of the given sizes; null if it needs more than 64 bits."""
+    return (total(size.cast("decimal(19, 0)") * (size - 1)) / 2).try_cast("long")
+
+
 def gain_pct(baseline: Column, error: Column) -> Column:
     """By how many percent ``error`` is below ``baseline``; null if the baseline is 0."""
     return F.try_divide(100 * (baseline - error), baseline)

@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 # Ids are numbered within hash buckets. A prime count spreads the numbers evenly over the solver's blocks.
 _ID_BUCKETS = 4099
 _MAX_NUMBER = 2**31 - 1
+# The solver routes ratings through blocks² pairs, and keeps each block in the memory of one task.
 _MIN_BLOCKS, _MAX_BLOCKS = 2, 2000
 _MAX_SHARDS_PER_BLOCK = 50
 

@@ -1,7 +1,7 @@
 """Joins and groupings that stay balanced when one key holds much of the data.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and it goes
-by shuffled bytes, not by the rows that a key fans out to. Neither holds for most joins on a rating
+by shuffled bytes, not by the rows that a key fans out to. That misses most joins on a rating
 table, so heavy keys are found beforehand and cut into shards.
 """
 
@@ -16,7 +16,9 @@ from corate.cluster import fits_broadcast, shard_rows, shuffle_partitions, tasks
 
 # Only this many of the heaviest keys are sharded; the rest are processed whole. Bounds a broadcast.
 MAX_HOT_KEYS = 100_000
+# More shards of one key than this would only add copies of the rows that it is joined with.
 MAX_SHARDS_PER_PARTITION = 4
+# Gives a load at the limit a standard error of a tenth.
 SAMPLES_PER_SHARD = 100
 
 Step = Callable[[DataFrame], DataFrame]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from corate.cluster import new_folder
 from corate.functions.dates import utc_date
-from corate.functions.numbers import is_finite, total
+from corate.functions.numbers import is_finite, total, total_pairs
 from corate.operators.ratings import by_kind, group_sizes, tally
 from corate.plans.inputs import song_ratings
 from corate.sources.sinks import write_table
@@ -83,11 +83,11 @@ def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_volume_by_cap(spark: SparkSession, data_dir: str, *, caps: Sequence[int] = (20, 100, 500, 2000)) -> DataFrame:
-    """Work out the ratings kept and the pairs formed under several sampling caps, without forming any."""
-    size = F.col("size")
+    """Work out the ratings kept and the pairs formed under several sampling caps, without forming any.
 
-    def n_pairs(n: Column) -> Column:
-        return F.shiftright(n * (n - 1), 1)
+    A number of pairs beyond 64 bits, as from one song with over four billion ratings, is given as null.
+    """
+    size = F.col("size")
 
     def figures(kind: str, cap: int) -> dict[str, Column]:
         of_kind, kept = F.col("kind") == kind, F.least(size, F.lit(cap))
@@ -97,8 +97,8 @@ def pair_volume_by_cap(spark: SparkSession, data_dir: str, *, caps: Sequence[int
             "n_groups": F.count_if(of_kind),
             "n_capped": F.count_if(of_kind & (size > cap)),
             "n_kept": total(F.when(of_kind, kept)),
-            "n_pairs": total(F.when(of_kind, n_pairs(kept))),
-            "n_pairs_uncapped": total(F.when(of_kind, n_pairs(size))),
+            "n_pairs": total_pairs(F.when(of_kind, kept)),
+            "n_pairs_uncapped": total_pairs(F.when(of_kind, size)),
         }
 
     rows = [figures(kind, cap) for kind in KINDS for cap in caps]

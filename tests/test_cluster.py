@@ -10,10 +10,27 @@ def test_working_files_go_to_the_configured_folder(spark):
     assert new_folder(spark, "job") != new_folder(spark, "job")
 
 
+def cluster_session(settings):
+    """A stand-in for a session on a cluster, and the checkpoint folders that get set on it."""
+    folders = [None]
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: folders[-1], setCheckpointDir=lambda path: folders.append(f"{path}/app")
+    )
+    return SimpleNamespace(sparkContext=context, conf=settings), folders
+
+
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session, _ = cluster_session({})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session)
+
+
+def test_the_folder_is_set_once_and_follows_the_setting():
+    session, folders = cluster_session({})
+    for configured in ("hdfs:///one", "hdfs:///one", "hdfs:///two"):
+        session.conf["spark.checkpoint.dir"] = configured
+        shared_folder(session)
+    assert folders == [None, "hdfs:///one/app", "hdfs:///two/app"]
 
 
 def test_tasks_grow_with_the_work_between_bounds(spark):

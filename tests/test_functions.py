@@ -32,6 +32,13 @@ def test_floor_division_is_exact_at_the_ends_of_the_range(spark):
     assert apply(spark, lambda value: numbers.floor_div(value, 7), values, "long") == [value // 7 for value in values]
 
 
+@pytest.mark.parametrize(
+    ("sizes", "expected"), [([], 0), ([1, 4], 6), ([4 * 10**9], 2 * 10**9 * (4 * 10**9 - 1)), ([10**11], None)]
+)
+def test_pair_counts_are_exact_or_null(spark, sizes, expected):
+    assert apply(spark, numbers.total_pairs, sizes, "long") == [expected]
+
+
 def test_integers_are_ascii_digits_within_64_bits(spark):
     good = {"007": 7, "-3": -3, "+4": 4, " \t12\r": 12, "0" * 30 + "1": 1, str(2**63 - 1): 2**63 - 1}
     bad = ["", "12.0", "1e3", "1 2", "12L", "٣", " 1", "\x001", "+", str(2**63), None]
