@@ -3,9 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corate.llm.hamming import as_hex
+from corate.llm.language_id import TextModel, identify_languages, identify_page_languages
+from corate.llm.lm_scoring import score_documents
+from corate.llm.mixing import mix_sources
+from corate.llm.near_dedup import near_duplicate_groups
 from corate.llm.substring_dedup import remove_repeated_words
 from corate.llm.suffix_dedup import remove_repeated_bytes
 from corate.llm.tables import read_corpus_table
+from corate.llm.tokenization import decode_documents, encode_documents, ids_sha256, load_tokenizer
+from corate.llm.vector_search import quantize, top_inner_products
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page and every document, with a text model trained on the labelled documents.
+
+    A row has a ``page_id`` or a ``doc_id``. Documents have no markup, and their source stands for the host.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model, verdict = TextModel.fit(documents), ["language", "language_confidence", "has_letters"]
+    of_pages = identify_page_languages(read_corpus_table(spark, data_dir, "pages"), model).select("page_id", *verdict)
+    of_documents = identify_languages(documents, model, address=F.col("source")).select("doc_id", *verdict)
+    return of_documents.unionByName(of_pages, allowMissingColumns=True).select("doc_id", "page_id", *verdict)
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,8 +34,41 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Per document, its number of tokens, and digests of their ids and of the text that they decode to."""
+    tokenizer = load_tokenizer(tokenizer_path)
+    decoded = decode_documents(encode_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    digests = [ids_sha256("token_ids").alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256")]
+    return decoded.select("doc_id", "n_tokens", *digests)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, shuffled and repeated so that each source's share follows the square root of its size."""
+    return mix_sources(read_corpus_table(spark, data_dir, "documents"), temperature=2.0)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in 35-word sequences that occur twice, and a digest of the others."""
     cut = remove_repeated_words(read_corpus_table(spark, data_dir, "documents"), window=35)
     single_spaced = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\t-\r]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others with the highest quantised inner product."""
+    vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"), scale=64)
+    return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model of nine tenths of the corpus, beside that of word counts alone."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    scored = score_documents(read_corpus_table(spark, data_dir, "documents"), training=~held_out)
+    scores = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select("doc_id", held_out.alias("held_out"), *scores)
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint of 3-word shingles, and the smallest id that steps of up to 3 bits lead to."""
+    grouped = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, radius=3)
+    return grouped.select("doc_id", as_hex("fingerprint").alias("fingerprint"), "component_id")

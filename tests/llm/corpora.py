@@ -48,3 +48,24 @@ def texts_with_repeats(seed: int) -> list[str | None]:
     twice = prose(rng, 50)
     texts += [f"{twice} between {twice}", twice.replace(" ", " \t\n"), "a" * 700, "ab " * 300, "x y z\r\n" * 11]
     return texts + [None, "", " \n ", "\x00" * 201, "𝄞é" * 20, " ".join(passage)]
+
+
+def signed(bits: int) -> int:
+    return (bits + 2**63) % 2**64 - 2**63
+
+
+def bits_apart(a: int, b: int) -> int:
+    return ((a ^ b) % 2**64).bit_count()
+
+
+def clustered_fingerprints(seed: int) -> list[int]:
+    """Ascending distinct fingerprints: a crowd around 0, and small clouds around -1 and random centres."""
+    rng = random.Random(seed)
+    centres = [0] * 40 + [-1] + [rng.getrandbits(64) for _ in range(60)]
+    flips = ((centre, rng.sample(range(64), rng.randint(0, 4))) for centre in centres for _ in range(5))
+    return sorted({signed(centre ^ sum(1 << bit for bit in bits)) for centre, bits in flips})
+
+
+def runs_python(rows) -> bool:
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return any(name in plan for name in ["Python", "Pandas", "Arrow"])
