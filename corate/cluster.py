@@ -10,9 +10,9 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField, StructType
 
 # A shard is the unit in which work is sized; see ``shard_rows``.
 SHARD_ROWS_SETTING = "spark.corate.shardRows"
@@ -111,13 +111,19 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table can be sent to every executor, going by its rows and by the bytes of its texts and arrays."""
-    if table.count() > SHARDS_PER_BROADCAST * shard_rows(table.sparkSession):
-        return False
-    unsized = [F.col(name).cast("string") for name, kind in table.dtypes if kind.startswith(("string", "array"))]
-    if not unsized:
-        return True
-    n_bytes = table.agg(F.sum(F.octet_length(F.concat_ws("", *unsized)))).first()[0] or 0
-    return n_bytes <= MAX_BROADCAST_BYTES
+    n_bytes = sum((F.coalesce(_value_bytes(field), F.lit(0)) for field in table.schema), F.lit(0).cast("long"))
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(n_bytes)).first()
+    return n_rows <= SHARDS_PER_BROADCAST * shard_rows(table.sparkSession) and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
+def _value_bytes(field: StructField) -> Column:
+    """The size of a column's values beyond the fixed slot that each has in its row."""
+    value, kind = F.col(field.name), field.dataType
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return 8 * F.size(value)
+    if isinstance(kind, StringType | BinaryType | ArrayType | StructType):
+        return F.octet_length(value.cast("string"))
+    return F.lit(0)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object], at_once: int | None = None) -> list:

@@ -40,8 +40,8 @@ def total(value: Column | str) -> Column:
 
 
 def total_pairs(size: Column) -> Column:
-    """Aggregate: the number of pairs within groups of the given sizes; null if it needs more than 64 bits."""
-    return (total(size.cast("decimal(19, 0)") * (size - 1)) / 2).try_cast("long")
+    """Aggregate: the number of pairs within groups of the given sizes, as a decimal since it can outgrow 64 bits."""
+    return (total(size.cast("decimal(19, 0)") * (size - 1)) / 2).cast("decimal(38, 0)")
 
 
 def gain_pct(baseline: Column, error: Column) -> Column:

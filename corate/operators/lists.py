@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from corate.functions.arrays import sorted_entries
 from corate.functions.numbers import floor_div
-from corate.operators.ranking import running_total, top_k
+from corate.operators.ranking import running_total, top_k, top_k_of_scan
 from corate.operators.ratings import by_kind, tally
 
 DEFAULT_CAP = 500
@@ -20,7 +20,7 @@ def cap_groups(ratings: DataFrame, owner: str, cap: int = DEFAULT_CAP, seed: int
     of a sample plus new rows equals the sample of all rows, which incremental jobs rely on.
     """
     lot = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("user_id").cast("string"), F.col("item_id").cast("string")))
-    return top_k(ratings, [owner], [F.unhex(lot), "rating"], cap).drop("rank")
+    return top_k_of_scan(ratings, [owner], [F.unhex(lot), "rating"], cap).drop("rank")
 
 
 def count_up(rows: DataFrame, last: Column, name: str) -> DataFrame:
@@ -55,7 +55,7 @@ def whole_lists(pages: DataFrame, owner: str) -> DataFrame:
     All sorting is done by then, but the row itself has to fit in a task, and in Spark's limit of 2 GB.
     """
     entries = F.flatten(sorted_entries("page", "entries")["entries"])
-    return pages.groupBy(owner, "n_ratings").agg(entries.alias("entries"))
+    return pages.groupBy(owner).agg(F.max("n_ratings").alias("n_ratings"), entries.alias("entries"))
 
 
 def first_pairs(ratings: DataFrame) -> DataFrame:

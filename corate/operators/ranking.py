@@ -1,15 +1,19 @@
 """Ranking and numbering within groups of any size."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corate.cluster import checkpoint, shuffle_partitions
-from corate.operators.skew import KeyLoad
+from corate.cluster import checkpoint, shard_rows, shuffle_partitions
+from corate.operators.skew import KeyLoad, lookup
 
 Order = Sequence[Column | str]
 
+# A scan may well have this many tasks per shuffle partition.
+_SCAN_TASKS_PER_PARTITION = 10
+
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group in the given order, with ``rank`` from 1.
@@ -24,6 +28,19 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFra
     return _first_rows(rows, keys, order, k).withColumn("rank", F.col("rank").cast("long"))
 
 
+def top_k_of_scan(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
+    """``top_k`` for rows that lie in any partition, so that a hot group can have ``k`` rows left in every task.
+
+    Where that could overfill one task, hot groups are first cut to ``k`` rows in each of several salted parts.
+    """
+    n_tasks = _SCAN_TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    if k * n_tasks > shard_rows(rows.sparkSession) and (load := KeyLoad.measure(rows, keys)).hot is not None:
+        salted = load.hot_rows(rows).withColumn("_salt", F.spark_partition_id() % math.isqrt(n_tasks))
+        thinned = top_k(salted, [*keys, "_salt"], order, k).drop("_salt", "rank")
+        rows = load.ordinary_rows(rows).unionByName(thinned).select(*rows.columns)
+    return top_k(rows, keys, order, k)
+
+
 def _first_rows(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
@@ -62,13 +79,10 @@ def _accumulate_in_ranges(rows: DataFrame, keys: Sequence[str], order: Order) ->
     ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
     piece = [*keys, "_range"]
 
-    # At most one row per hot key plus one per range boundary, so it is safe to broadcast.
     pieces = _accumulate(ranged.groupBy(*piece).agg(F.sum("_weight").alias("_weight")), keys, ["_range"])
     offsets = pieces.select(*piece, (F.col("position") - F.col("_weight")).alias("_offset"), "group_total")
     return (
-        _accumulate(ranged, piece, order)
-        .drop("group_total")
-        .join(F.broadcast(offsets), piece)
+        lookup(_accumulate(ranged, piece, order).drop("group_total"), checkpoint(offsets), piece)
         .withColumn("position", F.col("position") + F.col("_offset"))
         .drop("_range", "_offset")
     )

@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corate.cluster import fits_broadcast, shard_rows, shuffle_partitions, tasks_for
+from corate.cluster import MAX_BROADCAST_BYTES, checkpoint, fits_broadcast, shard_rows, shuffle_partitions, tasks_for
 
-# Only this many of the heaviest keys are sharded; the rest are processed whole. Bounds a broadcast.
-MAX_HOT_KEYS = 100_000
+# Up to this many hot keys are broadcast. If there are more, their table is joined by a shuffle.
+MAX_BROADCAST_KEYS = 100_000
 # More shards of one key than this would only add copies of the rows that it is joined with.
 MAX_SHARDS_PER_PARTITION = 4
 # Gives a load at the limit a standard error of a tenth.
@@ -29,13 +29,15 @@ class KeyLoad:
     """How the work on a table is spread over its keys.
 
     ``total`` is the estimated work in rows. ``hot`` lists the keys that need more than one shard, with
-    their ``_load`` and number of ``_shards``, or is None if there are none. The estimates only place
-    rows; no result depends on them.
+    their ``_load`` and number of ``_shards``, or is None if there are none. If they are too many to broadcast,
+    ``heaviest`` is the load of those that fit, and balances the join with the whole list. The estimates only
+    place rows; no result depends on them.
     """
 
     keys: tuple[str, ...]
     total: int
     hot: DataFrame | None
+    heaviest: "KeyLoad | None" = None
 
     @classmethod
     def measure(
@@ -54,31 +56,40 @@ class KeyLoad:
             .groupingSets([list(keys), []], *keys)
             .agg(F.sum(F.greatest("_weight", F.lit(unit))).alias("_load"), (F.grouping_id() > 0).alias("_all"))
         )
-        heaviest = (
-            loads.where(F.col("_all") | (F.col("_load") > limit))
-            .orderBy(F.desc("_all"), F.desc("_load"))
-            .limit(1 + MAX_HOT_KEYS)
-            .toArrow()
-        )
-        total = heaviest["_load"][0].as_py() if heaviest.num_rows else 0
-        if heaviest.num_rows <= 1:
-            return cls(tuple(keys), total, None)
         shards = F.least(F.ceil(F.col("_load") / limit), F.lit(MAX_SHARDS_PER_PARTITION * shuffle_partitions(spark)))
-        hot = spark.createDataFrame(heaviest.slice(1)).select(*keys, "_load", shards.alias("_shards"))
-        return cls(tuple(keys), total, hot)
+        loads = loads.where(F.col("_all") | (F.col("_load") > limit)).withColumn("_shards", shards)
+        leading = loads.orderBy(F.desc("_all"), F.desc("_load")).limit(2 + MAX_BROADCAST_KEYS).toArrow()
+        total, leading = leading["_load"][0].as_py() if len(leading) else 0, leading.slice(1).drop_columns("_all")
+        if not len(leading):
+            return cls(tuple(keys), total, None)
+        n_broadcast = MAX_BROADCAST_KEYS
+        while n_broadcast > 1 and leading.slice(0, n_broadcast).nbytes > MAX_BROADCAST_BYTES:
+            n_broadcast //= 2
+        heaviest = cls(tuple(keys), total, spark.createDataFrame(leading.slice(0, n_broadcast)))
+        if len(leading) <= n_broadcast:
+            return heaviest
+        return cls(tuple(keys), total, checkpoint(loads.where(~F.col("_all")).drop("_all")), heaviest)
 
     @property
     def shard_keys(self) -> list[str]:
         """The columns that identify a shard after ``scatter`` or ``replicate``."""
         return [*self.keys] if self.hot is None else [*self.keys, "_shard"]
 
+    def join_hot(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the rows with the list of ``hot`` keys, which must exist."""
+        if self.heaviest is None:
+            return rows.join(F.broadcast(self.hot), [*self.keys], how)
+        packed = self.hot.select(*self.keys, F.struct("_load", "_shards").alias("_entry"))
+        hot = self.heaviest.replicate(packed, "_salt").select(*self.keys, "_salt", "_entry.*").hint("merge")
+        return self.heaviest.scatter(rows, "_salt").join(hot, [*self.keys, "_salt"], how).drop("_salt")
+
     def ordinary_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of all keys but the hot ones."""
-        return rows if self.hot is None else rows.join(F.broadcast(self.hot), [*self.keys], "left_anti")
+        return rows if self.hot is None else self.join_hot(rows, "left_anti")
 
     def hot_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot keys."""
-        return rows.limit(0) if self.hot is None else rows.join(F.broadcast(self.hot), [*self.keys], "left_semi")
+        return rows.limit(0) if self.hot is None else self.join_hot(rows, "left_semi")
 
     def scatter(self, rows: DataFrame, name: str = "_shard") -> DataFrame:
         """Put each row in one shard of its key.
@@ -111,7 +122,7 @@ class KeyLoad:
     def _with_shard(self, rows: DataFrame, name: str, choose: Callable[[Column], Column]) -> DataFrame:
         if self.hot is None:
             return rows
-        marked = rows.join(F.broadcast(self.hot), [*self.keys], "left")
+        marked = self.join_hot(rows, "left")
         return marked.select(*rows.columns, choose(F.coalesce("_shards", F.lit(1))).alias(name))
 
 

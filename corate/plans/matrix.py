@@ -28,11 +28,11 @@ def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A history is one row. If a user may have many millions of ratings, use ``user_history_pages``.
     """
-    pages = paged_lists(song_ratings(spark, data_dir), "user_id", "item_id", PAGE_SIZE)
-    n_items = F.size(F.array_distinct("entries.item_id")).cast("long")
-    return whole_lists(pages, "user_id").select(
-        "user_id", "n_ratings", n_items.alias("n_items"), F.col("entries").alias("history")
-    )
+    ratings = song_ratings(spark, data_dir)
+    histories = whole_lists(paged_lists(ratings, "user_id", "item_id", PAGE_SIZE), "user_id")
+    n_items = ratings.groupBy("user_id").agg(F.count_distinct("item_id").alias("n_items"))
+    history = F.col("entries").alias("history")
+    return histories.join(n_items, "user_id").select("user_id", "n_ratings", "n_items", history)
 
 
 def user_history_pages(spark: SparkSession, data_dir: str, *, page_size: int = PAGE_SIZE) -> DataFrame:

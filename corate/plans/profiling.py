@@ -85,7 +85,7 @@ def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_volume_by_cap(spark: SparkSession, data_dir: str, *, caps: Sequence[int] = (20, 100, 500, 2000)) -> DataFrame:
     """Work out the ratings kept and the pairs formed under several sampling caps, without forming any.
 
-    A number of pairs beyond 64 bits, as from one song with over four billion ratings, is given as null.
+    ``n_pairs_uncapped`` is a decimal: one song with over four billion ratings takes it beyond 64 bits.
     """
     size = F.col("size")
 
@@ -97,7 +97,7 @@ def pair_volume_by_cap(spark: SparkSession, data_dir: str, *, caps: Sequence[int
             "n_groups": F.count_if(of_kind),
             "n_capped": F.count_if(of_kind & (size > cap)),
             "n_kept": total(F.when(of_kind, kept)),
-            "n_pairs": total_pairs(F.when(of_kind, kept)),
+            "n_pairs": total_pairs(F.when(of_kind, kept)).cast("long"),
             "n_pairs_uncapped": total_pairs(F.when(of_kind, size)),
         }
 

@@ -34,7 +34,7 @@ SELECT *, (SELECT count(*) FROM movie_ratings) AS n_total FROM (
 PAIR_VOLUME_BY_CAP = sql.statement(
     """SELECT kind, cap::BIGINT AS cap, count(n) AS n_groups, count(n) FILTER (n > cap) AS n_capped,
         coalesce(sum(k), 0)::BIGINT AS n_kept, coalesce(sum(k * (k - 1) // 2), 0)::BIGINT AS n_pairs,
-        coalesce(sum(n * (n - 1) // 2), 0)::BIGINT AS n_pairs_uncapped
+        coalesce(sum(n * (n - 1) // 2), 0)::DECIMAL(38, 0) AS n_pairs_uncapped
     FROM (SELECT *, CASE WHEN n > cap THEN cap ELSE n END AS k FROM grid LEFT JOIN sizes USING (kind))
     GROUP BY ALL""",
     ratings=sql.SONGS,

@@ -33,9 +33,10 @@ def test_floor_division_is_exact_at_the_ends_of_the_range(spark):
 
 
 @pytest.mark.parametrize(
-    ("sizes", "expected"), [([], 0), ([1, 4], 6), ([4 * 10**9], 2 * 10**9 * (4 * 10**9 - 1)), ([10**11], None)]
+    ("sizes", "expected"),
+    [([], 0), ([1, 4], 6), ([4 * 10**9], 2 * 10**9 * (4 * 10**9 - 1)), ([10**13, 3], 5 * 10**12 * (10**13 - 1) + 3)],
 )
-def test_pair_counts_are_exact_or_null(spark, sizes, expected):
+def test_pair_counts_are_exact_beyond_64_bits(spark, sizes, expected):
     assert apply(spark, numbers.total_pairs, sizes, "long") == [expected]
 
 
