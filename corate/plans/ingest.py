@@ -1,16 +1,21 @@
 """Jobs that turn raw lines into typed tables.
 
-``source`` is a data folder or the input file itself. Malformed lines go to ``quarantine/`` in the output
-folder, unless ``strict`` is set, which makes the first one an error.
+``source`` is a data folder or the input itself: a file, a folder of text files or a pattern. Malformed lines go to
+``quarantine/`` in the output folder, unless ``strict`` is set, which makes the first one an error.
 """
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corate.cluster import new_folder
+from corate.operators.ratings import RATING
 from corate.sources import lines
+from corate.sources.deliveries import Delivery, file_name
+from corate.sources.files import InputError
 from corate.sources.sinks import write_table
+from corate.sources.store import Commit, Store
 
 
 def ingest_song_ratings(
@@ -25,6 +30,43 @@ def ingest_song_ratings(
     return write_table(records.drop("rated_at"), f"{output_dir}/ratings")
 
 
+def ingest_rating_folder(
+    spark: SparkSession, folder: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Load the new files of a growing folder of ``user|item|rating`` text, each exactly once.
+
+    A file is known by its name, so it must be complete when it appears; empty files and names that start with
+    ``_`` or ``.`` are passed over. The store at ``output_dir`` gets the tables ``ratings``, ``quarantine`` and
+    ``ledger``, which has each file's ``n_good`` and ``n_malformed`` lines. All three change together, so a stopped
+    load can be run again. Returns all ratings so far with ``file_name``, ``file_line`` and ``load_no``, from 1.
+    """
+    store = Store(spark, output_dir or new_folder(spark, "rating-folder"))
+    delivery, is_first = Delivery.at(spark, folder), not store.has_table("ledger")
+    if not is_first:
+        delivery = delivery.without(Delivery.recorded(store.read("ledger"), folder))
+    if is_first or delivery.sizes:
+        with store.commit() as commit:
+            _load_files(commit, delivery, len(store.batches()) + 1, strict)
+    return store.read("ratings")
+
+
+def _load_files(commit: Commit, delivery: Delivery, load_no: int, strict: bool) -> None:
+    spark, is_good = delivery.spark, F.col("reason").isNull()
+    text = spark.read.text(delivery.path).where(delivery.holds_row())
+    parsed = lines.parse_text(text, lines.SONG_RATINGS, numbered_by=file_name(spark, delivery.path))
+    load = F.lit(load_no).cast("long").alias("load_no")
+    origin = ["file_name", F.col("line_no").alias("file_line"), load]
+    malformed = parsed.where(~is_good).select(*origin, "line", "reason")
+    if strict and (first := malformed.orderBy("file_name", "file_line").first()):
+        raise InputError(f"{first.file_name}, line {first.file_line}: {first.reason}: {first.line!r:.200}")
+
+    n_lines = F.count_if(is_good).alias("n_good"), F.count_if(~is_good).alias("n_malformed")
+    counts = parsed.groupBy("file_name").agg(*n_lines)
+    commit.append("ledger", delivery.table().join(counts, "file_name", "left").fillna(0).select("*", load))
+    commit.append("ratings", parsed.where(is_good).select(*origin, *RATING))
+    lines.log_skipped(delivery.path, commit.append("quarantine", malformed).count())
+
+
 def ingest_movie_ratings(
     spark: SparkSession, source: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
@@ -64,6 +106,5 @@ def malformed_line_report(spark: SparkSession, data_dir: str, output_dir: str |
     the first that applies of blank, too_few_fields, bad_id, bad_rating and bad_timestamp.
     """
     output_dir = output_dir or new_folder(spark, "malformed-lines")
-    layouts = (lines.SONG_RATINGS, lines.MOVIE_RATINGS, lines.PERSONAL_RATINGS, lines.CATALOG)
-    refused = reduce(DataFrame.union, (lines.read_lines(spark, data_dir, layout).malformed for layout in layouts))
+    refused = reduce(DataFrame.union, (lines.read_lines(spark, data_dir, layout).malformed for layout in lines.FORMATS))
     return write_table(refused, f"{output_dir}/malformed_lines").drop("line")

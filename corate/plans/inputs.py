@@ -1,10 +1,14 @@
-"""The cleaned views of a data folder that most jobs start from."""
+"""The cleaned views of a data folder, and the saved models, that most jobs start from."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from corate.functions.numbers import millionths
 from corate.operators.ratings import Holdout, positive, usable
+from corate.sources.files import InputError
+from corate.sources.sinks import is_complete
 from corate.sources.tables import read_table
 
 # Where jobs that build a table and then update it divide their input, unless told otherwise.
@@ -31,3 +35,12 @@ def movie_holdout(spark: SparkSession, data_dir: str, with_personal: bool = Fals
     """Movie ratings split by timestamp, optionally with the personal ratings added to training."""
     personal = read_table(spark, data_dir, "personal_ratings") if with_personal else None
     return Holdout.of(read_table(spark, data_dir, "movie_ratings"), personal)
+
+
+def saved_neighbors(spark: SparkSession, model_dir: str, kind: str) -> DataFrame:
+    """``id``, ``neighbor_id`` and ``weight`` from the table that ``user_neighbors`` or ``item_neighbors`` wrote."""
+    path = f"{model_dir}/{kind}_neighbors"
+    if not is_complete(spark, path):
+        raise InputError(f"{path} is missing or incomplete.")
+    weight = millionths(F.col("sim")).cast("int").alias("weight")
+    return spark.read.parquet(path).select(F.col(f"{kind}_id").alias("id"), "neighbor_id", weight)

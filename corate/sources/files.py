@@ -1,7 +1,16 @@
 """Small operations on any file system that Spark can read: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from corate.cluster import new_folder
+
+
+class InputError(ValueError):
+    """An input is missing or unusable."""
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -39,15 +48,45 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, text: str, draft: str, path: str) -> None:
-    """Write ``text`` to ``draft`` and rename that to ``path``, so that it appears whole or not at all."""
-    system, draft_path = _locate(spark, draft)
-    _, final_path = _locate(spark, path)
-    stream = system.create(draft_path, False)
+def write_text(spark: SparkSession, text: str, path: str) -> None:
+    """Write a small new UTF-8 file."""
+    system, located = _locate(spark, path)
+    stream = system.create(located, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, text: str, draft: str, path: str) -> None:
+    """Write ``text`` to ``draft`` and rename that to ``path``, so that it appears whole or not at all."""
+    write_text(spark, text, draft)
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    system, draft_path = _locate(spark, draft)
+    _, final_path = _locate(spark, path)
     system.mkdirs(final_path.getParent())
     if system.exists(final_path) or not system.rename(draft_path, final_path):
         raise OSError(f"Could not create {path}.")
+
+
+def url_path(spark: SparkSession, path: str) -> str:
+    """The absolute path as Spark writes it in the URLs of files, without scheme and host."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toUri().getRawPath()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new folder in the shared one, and remove it again when the block ends."""
+    path = new_folder(spark, label)
+    system, located = _locate(spark, path)
+    if system.exists(located) or not system.mkdirs(located):
+        raise OSError(f"Could not create {path}.")
+    try:
+        yield path
+    finally:
+        system.delete(located, True)

@@ -9,22 +9,21 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.cluster import checkpoint
+from corate.cluster import checkpoint_table
 from corate.functions.text import parse_decimal, parse_epoch_seconds, parse_integer, strip
+from corate.operators.ranking import running_total
+from corate.operators.skew import lookup
 from corate.sources import files
+from corate.sources.files import InputError
 from corate.sources.sinks import write_table
 from corate.sources.tables import LINE_SCHEMA, table_path
 
 log = logging.getLogger(__name__)
 
 
-class InputError(ValueError):
-    """A raw input is missing or unusable."""
-
-
 @dataclass(frozen=True)
 class Field:
     """One field of a line: how to read it, and the reason to give if that fails.
@@ -79,14 +78,14 @@ CATALOG = LineFormat(
     fields=(Field("item_id", parse_integer, "bad_id"), Field("title")),
     strip_line=True,
 )
+FORMATS = (SONG_RATINGS, MOVIE_RATINGS, PERSONAL_RATINGS, CATALOG)
 
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """An input as it came, and its ``lines`` with their typed fields and the ``reason`` of any fault."""
+    """The ``lines`` of an input with their typed fields, and for malformed ones the ``line`` and a ``reason``."""
 
     source: str
-    unparsed: DataFrame
     lines: DataFrame
 
     @property
@@ -103,8 +102,8 @@ class ParsedLines:
     def accept(self, strict: bool = False, output_dir: str | None = None) -> DataFrame:
         """Deal with the malformed lines and return ``records``.
 
-        With ``strict`` a malformed line raises ``InputError``. Otherwise, given an ``output_dir``,
-        they are written to ``quarantine/<source>`` inside it and their number is logged.
+        With ``strict`` a malformed line raises ``InputError``. Otherwise their number is logged and, given an
+        ``output_dir``, they are written to ``quarantine/<source>`` inside it.
         """
         if strict:
             first = self.malformed.orderBy("line_no").first()
@@ -112,14 +111,19 @@ class ParsedLines:
                 raise InputError(f"{self.source}, line {first.line_no}: {first.reason}: {first.line!r:.200}")
         elif output_dir:
             path = f"{output_dir}/quarantine/{self.source}"
-            skipped = write_table(self.malformed, path).count()
-            level = logging.WARNING if skipped else logging.INFO
-            log.log(level, "%s: skipped %d malformed lines, see %s", self.source, skipped, path)
+            log_skipped(f"{self.source} (see {path})", write_table(self.malformed, path).count())
+        else:
+            log_skipped(self.source, self.malformed.count())
         return self.records
 
 
+def log_skipped(source: str, n_lines: int) -> None:
+    """Report the number of malformed lines, as a warning if there are any."""
+    log.log(logging.WARNING if n_lines else logging.INFO, "%s: skipped %d malformed lines", source, n_lines)
+
+
 def parse_lines(lines: DataFrame, layout: LineFormat) -> ParsedLines:
-    """Split and type a batch or stream of ``line_no`` and ``line``. Later fields are ignored."""
+    """Split and type the ``line`` of a batch or stream, keeping its other columns. Later fields are ignored."""
     line = strip(F.col("line")) if layout.strip_line else F.col("line")
     texts = F.split(line, re.escape(layout.separator), len(layout.fields) + 1)
     values = [
@@ -133,51 +137,62 @@ def parse_lines(lines: DataFrame, layout: LineFormat) -> ParsedLines:
             reason = reason.when(F.col(field.name).isNull(), field.fault)
 
     # Each generator yields exactly one row. It keeps later filters from repeating the parsing.
-    split = lines.select("line_no", "line", F.explode(F.array(texts)).alias("texts"))
+    split = lines.select("*", F.explode(F.array(texts)).alias("texts"))
     typed = split.select("*", F.inline(F.array(F.struct(*values))))
-    return ParsedLines(layout.table, lines, typed.withColumn("reason", reason).drop("texts"))
+    judged = typed.withColumn("reason", reason).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    return ParsedLines(layout.table, judged.drop("texts"))
 
 
 def read_lines(spark: SparkSession, location: str, layout: LineFormat) -> ParsedLines:
-    """Read and parse one raw input.
+    """Read one raw input, parse it once, and keep the result in the shared folder.
 
-    ``location`` is the input itself, as a file or a pattern like ``export/part-*``, or else a data folder
-    that holds it under one of the format's two names.
+    ``location`` is the input itself, as a file, a folder of text files or a pattern like ``export/part-*``, or else
+    a data folder that holds it under one of the format's two names. Text lines are numbered from 1 through the
+    files in name order.
     """
-    path = location
-    if not files.names_files(spark, location):
-        inside = (table_path(location, layout.table), f"{location}/{layout.file_name}")
-        path = next((path for path in inside if files.exists(spark, path)), None)
-    if path is None:
-        raise InputError(f"{location} is no file and has no {layout.table}.parquet or {layout.file_name}.")
+    path = _locate_input(spark, location, layout)
     if path.endswith(".parquet"):
-        return parse_lines(spark.read.schema(LINE_SCHEMA).parquet(path), layout)
-    return parse_lines(read_text_lines(spark, path), layout)
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """UTF-8 text as ``line_no`` and ``line``, numbered from 1 through the files in name order.
-
-    Lines are numbered within each file split and moved up by the sizes of the splits before, so the
-    text is never shuffled. The checkpoint makes both passes see the same splits. The table of
-    offsets has one row per split, no more than Spark's own list of them.
+        lines = checkpoint_table(parse_lines(spark.read.schema(LINE_SCHEMA).parquet(path), layout).lines)
+    else:
+        lines = parse_text(spark.read.text(path), layout, numbered_by=F.lit("")).drop("file_name")
+    return ParsedLines(layout.table, lines)
+
+
+def _locate_input(spark: SparkSession, location: str, layout: LineFormat) -> str:
+    if files.names_files(spark, location):
+        return location
+    for path in (table_path(location, layout.table), f"{location}/{layout.file_name}"):
+        if files.exists(spark, path):
+            return path
+    # A folder with other inputs in it is a data folder that lacks this one.
+    names = [name for name in files.list_names(spark, location) if not name.startswith(("_", "."))]
+    others = {other.file_name for other in FORMATS}
+    if not names or any(name in others or name.endswith(".parquet") for name in names):
+        wanted = f"{layout.table}.parquet or {layout.file_name}"
+        raise InputError(f"{location} is no file or folder of text files and has no {wanted}.")
+    return location
+
+
+def parse_text(text: DataFrame, layout: LineFormat, numbered_by: Column) -> DataFrame:
+    """Parse a scan of UTF-8 text. ``line_no`` starts from 1 for each value of ``numbered_by``, kept as ``file_name``.
+
+    Lines are numbered within each file split and moved up by the sizes of the splits before, so they are never
+    sorted. The parsed lines are stored in between, so that counting and numbering see the same splits.
     """
-    lines = checkpoint(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("start"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
-    )
-    earlier = F.sum("size").over(Window.orderBy("file", "start")) - F.col("size")
-    offsets = (
-        lines.groupBy("file", "start")
-        .agg(F.count("*").alias("size"), F.min("serial").alias("first"))
-        .select("file", "start", (earlier - F.col("first") + 1).alias("offset"))
+    split = ["file_name", "file", "start"]
+    lines = text.select(
+        numbered_by.alias("file_name"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
     )
-    numbered = lines.join(F.broadcast(offsets), ["file", "start"])
-    return numbered.select((F.col("serial") + F.col("offset")).alias("line_no"), "line")
+    parsed = checkpoint_table(parse_lines(lines, layout).lines)
+    sizes = checkpoint_table(parsed.groupBy(*split).agg(F.count("*").alias("size"), F.max("line_no").alias("last")))
+    ends = running_total(sizes, ["file_name"], ["file", "start"], F.col("size"))
+    offsets = checkpoint_table(ends.select(*split, (F.col("position") - F.col("last")).alias("offset")))
+    numbered = lookup(parsed, offsets, split).withColumn("line_no", F.col("line_no") + F.col("offset"))
+    return numbered.drop("file", "start", "offset")
 
 
 def last_titles(entries: DataFrame) -> DataFrame:

@@ -1,14 +1,36 @@
-"""Write-once outputs. An existing path is an error, never overwritten; see ``store`` for updates."""
+"""Write-once outputs, which appear whole or not at all and are never overwritten; see ``store`` for updates.
 
-from collections.abc import Sequence
+Each attempt writes to a hidden folder of its own, which is renamed when it is complete. An output that already
+holds the same rows is left as it is, so a stopped job can run again into its folder. Any other is an error.
+"""
 
-from pyspark.sql import DataFrame
+import hashlib
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from corate.sources import files
+
+# Lists the files that an output had when it was finished.
+_CONTENTS = "_CONTENTS"
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A name that depends on the rows' content alone, not on their order or their files."""
+    digest = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()
+    return hashlib.sha256(repr(tuple(digest)).encode()).hexdigest()[:16]
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet and return them as read back."""
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+    def read() -> DataFrame:
+        return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+    _write_once(rows, path, rows.write.partitionBy(*partition_by).parquet, read)
+    return read()
 
 
 def write_report(report: DataFrame, path: str) -> None:
@@ -17,4 +39,33 @@ def write_report(report: DataFrame, path: str) -> None:
     A user's lines are consecutive in one file. A folder per user would mean millions of tiny files.
     """
     ordered = report.repartition("user_id").sortWithinPartitions("user_id", "rank")
-    ordered.selectExpr("concat_ws('\\t', user_id, line)").write.text(path)
+    lines = ordered.select(F.explode(F.split(F.concat_ws("\t", "user_id", "line"), "\n")).alias("value"))
+    _write_once(lines, path, lines.write.text, lambda: report.sparkSession.read.text(path, lineSep="\n"))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a finished output that has neither lost nor gained a file since."""
+    contents = f"{path}/{_CONTENTS}"
+    return files.exists(spark, contents) and files.read_text(spark, contents) == _listing(spark, path)
+
+
+def _listing(spark: SparkSession, folder: str) -> str:
+    return "".join(f"{name}\n" for name in files.list_names(spark, folder) if not name.startswith(("_", ".")))
+
+
+def _write_once(rows: DataFrame, path: str, write: Callable[[str], None], read: Callable[[], DataFrame]) -> None:
+    spark = rows.sparkSession
+    if not files.exists(spark, path):
+        folder, slash, name = path.rstrip("/").rpartition("/")
+        draft = f"{folder}{slash}_draft-{name}-{uuid.uuid4().hex[:12]}"
+        write(draft)
+        files.write_text(spark, _listing(spark, draft), f"{draft}/{_CONTENTS}")
+        files.publish(spark, draft, path)
+    elif not is_complete(spark, path) or _content(read()) != _content(rows):
+        raise FileExistsError(f"{path} already exists and holds something else.")
+
+
+def _content(rows: DataFrame) -> str:
+    """The fingerprint at single precision, since the last bits of a sum differ between runs."""
+    rounded = {name: rows[name].cast("float") for name, kind in rows.dtypes if kind == "double"}
+    return fingerprint(rows.withColumns(rounded))

@@ -7,7 +7,6 @@ writes only the changed rows, not the whole table.
 A store expects one writer at a time.
 """
 
-import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -21,7 +20,6 @@ from pyspark.sql.types import StructType
 
 from corate.cluster import fits_broadcast
 from corate.sources import files
-from corate.sources.sinks import write_table
 
 # Reading merges a table's change sets; this many of them are folded into a new base.
 MAX_CHANGE_SETS = 8
@@ -33,10 +31,12 @@ def _all_rows(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def fingerprint(rows: DataFrame) -> str:
-    """A batch name that depends on the rows' content alone, not on their order or their files."""
-    digest = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()
-    return hashlib.sha256(repr(tuple(digest)).encode()).hexdigest()[:16]
+def _batch_name(manifest_name: str) -> str:
+    return unquote(manifest_name.partition("-")[2].removesuffix(".json"))
+
+
+def _base_folders(entry: dict) -> list[str]:
+    return [entry["base"], *entry.get("appended", [])]
 
 
 class Store:
@@ -48,7 +48,7 @@ class Store:
 
     def batches(self) -> list[str]:
         """The names of the completed commits, oldest first."""
-        return [unquote(name.partition("-")[2].removesuffix(".json")) for name in self._history()]
+        return [_batch_name(name) for name in self._history()]
 
     def has_batch(self, batch: str) -> bool:
         """Whether a commit of that name has completed."""
@@ -82,11 +82,11 @@ class Store:
         """
         attempt = uuid.uuid4().hex[:12]
         batch = batch or attempt
-        if self.has_batch(batch):
-            raise ValueError(f"{self.path} already holds batch {batch!r}.")
         history = self._history()
+        if batch in map(_batch_name, history):
+            raise ValueError(f"{self.path} already holds batch {batch!r}.")
         version = f"{len(history):010d}"
-        commit = Commit(self, f"{version}-{attempt}", self._manifest())
+        commit = Commit(self, f"{version}-{attempt}", self._last_manifest(history))
         yield commit
         if self._history() != history:
             raise RuntimeError(f"Another writer changed {self.path}; batch {batch!r} was not applied.")
@@ -94,10 +94,26 @@ class Store:
         final = f"{self.path}/manifests/{version}-{quote(batch, safe='')}.json"
         files.publish_text(self.spark, json.dumps(commit.manifest, indent=1), draft, final)
 
+    def superseded_folders(self, keep: int = 1) -> list[str]:
+        """The data folders that none of the last ``keep`` versions needs, those of stopped attempts included.
+
+        The store deletes nothing itself; a retention job can remove these while no reader is on an older version.
+        """
+        if keep < 1:
+            raise ValueError("keep must be at least 1.")
+        history = self._history()
+        entries = [entry for name in history[-keep:] for entry in self._last_manifest([name])["tables"].values()]
+        needed = {folder for entry in entries for folder in [*_base_folders(entry), *entry["changes"]]}
+        # Names start with their version, so this spares the commit that may be under way.
+        commits = [name for name in files.list_names(self.spark, self.path) if "0" <= name < f"{len(history):010d}"]
+        folders = [f"{name}/{part}" for name in commits for part in files.list_names(self.spark, f"{self.path}/{name}")]
+        return [f"{self.path}/{folder}" for folder in folders if folder not in needed]
+
     def assemble(self, entry: dict, only: KeyFilter = _all_rows) -> DataFrame:
         """The rows that a manifest entry describes: its base, overlaid with each key's last change."""
         schema = StructType.fromJson(entry["schema"])
-        base = only(self.spark.read.schema(schema).parquet(f"{self.path}/{entry['base']}"))
+        paths = [f"{self.path}/{folder}" for folder in _base_folders(entry)]
+        base = only(self.spark.read.schema(schema).parquet(*paths))
         if not entry["changes"]:
             return base
         keys = entry["keys"]
@@ -119,7 +135,9 @@ class Store:
         return files.list_names(self.spark, f"{self.path}/manifests")
 
     def _manifest(self, n_commits: int | None = None) -> dict:
-        history = self._history()[:n_commits]
+        return self._last_manifest(self._history()[:n_commits])
+
+    def _last_manifest(self, history: list[str]) -> dict:
         if not history:
             return {"tables": {}, "properties": {}}
         return json.loads(files.read_text(self.spark, f"{self.path}/manifests/{history[-1]}"))
@@ -158,10 +176,18 @@ class Commit:
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         folder = f"{self.folder}/{table}"
-        written = write_table(rows, f"{self.store.path}/{folder}")
+        written = self._write(rows, folder)
         self.manifest["tables"][table] = {"schema": written.schema.jsonValue(), "base": folder, "changes": []}
         return written
 
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a table without keys, which is created if need be, and return them as written."""
+        if not self.has_table(table):
+            return self.replace(table, rows)
+        folder = f"{self.folder}/{table}"
+        self.manifest["tables"][table].setdefault("appended", []).append(folder)
+        return self._write(rows, folder)
+
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], delete_if: Column | None = None) -> DataFrame:
         """Put ``rows`` in place of the stored rows with the same ``keys``, and return them as written.
 
@@ -173,8 +199,12 @@ class Commit:
         if entry is None:
             return self.replace(table, rows.where(~deleted))
         folder = f"{self.folder}/{table}-changes"
-        written = write_table(rows.withColumn("_deleted", deleted), f"{self.store.path}/{folder}")
+        written = self._write(rows.withColumn("_deleted", deleted), folder)
         entry.update(keys=list(keys), changes=[*entry["changes"], folder])
         if len(entry["changes"]) >= MAX_CHANGE_SETS:
             self.replace(table, self.read(table))
         return written.drop("_deleted")
+
+    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+        rows.write.parquet(f"{self.store.path}/{folder}")
+        return self.store.spark.read.schema(rows.schema).parquet(f"{self.store.path}/{folder}")

@@ -5,8 +5,11 @@ import gzip
 import pytest
 
 from corate.plans import filtering, ingest
-from corate.sources.lines import InputError, read_text_lines
-from tests.support import fetch, rows_of
+from corate.sources import files
+from corate.sources.files import InputError
+from corate.sources.lines import SONG_RATINGS, read_lines
+from corate.sources.store import Store
+from tests.support import Stopped, fetch, rows_of
 
 
 def test_text_lines_are_numbered_across_splits_and_files(spark, tmp_path, configure):
@@ -14,7 +17,7 @@ def test_text_lines_are_numbered_across_splits_and_files(spark, tmp_path, config
     lines = [f"line {n}" if n % 7 else "" for n in range(1, 1501)]
     (tmp_path / "a.txt").write_text("\n".join(lines[:1000]) + "\n")
     (tmp_path / "b.txt.gz").write_bytes(gzip.compress("\r\n".join(lines[1000:]).encode()))
-    assert rows_of(read_text_lines(spark, str(tmp_path))) == list(enumerate(lines, 1))
+    assert rows_of(read_lines(spark, str(tmp_path), SONG_RATINGS).lines, "line_no", "line") == list(enumerate(lines, 1))
 
 
 def test_every_line_is_either_loaded_or_quarantined(spark, tmp_path, caplog):
@@ -86,3 +89,58 @@ def test_an_existing_output_is_never_overwritten(spark, tmp_path):
     with pytest.raises(Exception, match="already exists"):
         ingest.ingest_song_ratings(spark, str(tmp_path), f"{tmp_path}/out")
     assert earlier.exists()
+
+
+def test_a_stopped_job_runs_again_into_its_folder_but_replaces_no_other_result(spark, tmp_path, monkeypatch):
+    (tmp_path / "ratings.txt").write_text("u|s|4\nbroken\n")
+    publish = files.publish
+
+    def stop_at_ratings(session, draft, path):
+        if path.endswith("/ratings"):
+            raise Stopped
+        publish(session, draft, path)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "publish", stop_at_ratings)
+        ingest.ingest_song_ratings(spark, str(tmp_path), f"{tmp_path}/out")
+    assert not (tmp_path / "out" / "ratings").exists()
+    for _ in range(2):
+        assert rows_of(ingest.ingest_song_ratings(spark, str(tmp_path), f"{tmp_path}/out")) == [(1, "u", "s", 4.0)]
+
+    (tmp_path / "ratings.txt").write_text("u|s|5\nbroken\n")
+    with pytest.raises(FileExistsError):
+        ingest.ingest_song_ratings(spark, str(tmp_path), f"{tmp_path}/out")
+
+
+def test_a_job_without_an_output_folder_still_reports_skipped_lines(spark, tmp_path, caplog):
+    (tmp_path / "part-00000").write_text("u|s|4\nbroken\n")
+    filtering.hybrid_cf_recommend(spark, str(tmp_path))
+    assert "skipped 1 malformed lines" in caplog.text
+
+
+def test_each_file_of_a_growing_folder_is_loaded_once(spark, tmp_path, stop_at_commit):
+    inbox, store = tmp_path / "in box", Store(spark, f"{tmp_path}/store")
+    inbox.mkdir()
+    for name, text in {"z +é%41": "a|x|1\n\na|x|1\n", "_SUCCESS": "no|no|1\n", ".hidden": "no|no|1\n"}.items():
+        (inbox / name).write_text(text)
+    ingest.ingest_rating_folder(spark, str(inbox), store.path)
+
+    (inbox / "b").write_text("broken\nb|y|2\n")
+    with pytest.raises(InputError, match="b, line 1: too_few_fields"):
+        ingest.ingest_rating_folder(spark, str(inbox), store.path, strict=True)
+    stop_at_commit(1)
+    with pytest.raises(Stopped):
+        ingest.ingest_rating_folder(spark, str(inbox), store.path)
+    for _ in range(2):
+        assert rows_of(ingest.ingest_rating_folder(spark, str(inbox), store.path)) == [
+            ("b", 2, 2, "b", "y", 2.0),
+            ("z +é%41", 1, 1, "a", "x", 1.0),
+            ("z +é%41", 3, 1, "a", "x", 1.0),
+        ]
+    assert len(store.batches()) == 2
+    assert rows_of(store.read("ledger"), "file_name", "n_good", "n_malformed") == [("b", 1, 1), ("z +é%41", 2, 1)]
+    assert rows_of(store.read("quarantine"), "file_name", "file_line") == [("b", 1), ("z +é%41", 2)]
+
+    (inbox / "b").write_text("broken\nb|y|2\nb|z|3\n")
+    with pytest.raises(InputError, match="has changed"):
+        ingest.ingest_rating_folder(spark, str(inbox), store.path)

@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 
 from corate.cluster import small_table
 from corate.sources import store as store_module
-from corate.sources.store import Store, fingerprint
+from corate.sources.sinks import fingerprint
+from corate.sources.store import Store
 from tests.support import Stopped, rows_of
 
 
@@ -48,6 +49,19 @@ def test_a_stopped_commit_changes_no_table(store, table):
     assert not store.has_table("others") and not store.has_batch("second") and not store.properties()
 
 
+def test_only_folders_that_no_kept_version_needs_are_superseded(store, table):
+    for _ in range(2):
+        with store.commit() as commit:
+            commit.replace("numbers", table(("z", 0)))
+            commit.append("log", table(("entry", 1)))
+    assert rows_of(store.read("log")) == [("entry", 1)] * 2
+    with store.commit() as commit:
+        commit.replace("numbers", table(("under way", 0)))
+        superseded = [folder.removeprefix(f"{store.path}/") for folder in store.superseded_folders()]
+        assert [(int(folder[:10]), folder.split("/")[1]) for folder in superseded] == [(0, "numbers"), (1, "numbers")]
+        assert len(store.superseded_folders(keep=2)) == 1
+
+
 def test_a_batch_name_is_used_once(store):
     with pytest.raises(ValueError, match="already holds"), store.commit("first/1"):
         pass
