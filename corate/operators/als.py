@@ -1,7 +1,7 @@
 """Fitting and tuning factor models by alternating least squares (Zhou et al., AAIM 2008).
 
-Spark ML's solver does the work where it can. It needs 32-bit ids, and it holds all ratings of an id in
-the memory of one task. When the data break either limit, the same alternation runs as joins and sums.
+The settings name the solver, and it is saved with the model; the data never choose it. Spark ML's is the faster,
+but it holds all ratings of an id in the memory of one task. The other runs the same alternation as joins and sums.
 """
 
 import logging
@@ -15,12 +15,12 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corate.cluster import checkpoint, concurrently, shard_rows
+from corate.cluster import checkpoint, concurrently, small_table
 from corate.functions.numbers import total
 from corate.operators.evaluation import error_figures
 from corate.operators.factors import AlsSettings, FactorModel
 from corate.operators.least_squares import alternation
-from corate.operators.ratings import RATING, cells, tally
+from corate.operators.ratings import PAIR, RATING, cells, tally
 from corate.operators.skew import lookup
 
 log = logging.getLogger(__name__)
@@ -30,93 +30,108 @@ _ID_BUCKETS = 4099
 _MAX_NUMBER = 2**31 - 1
 # The solver routes ratings through blocks² pairs, and keeps each block in the memory of one task.
 _MIN_BLOCKS, _MAX_BLOCKS = 2, 2000
-_MAX_SHARDS_PER_BLOCK = 50
+_MIN_BLOCK_RATINGS, _MAX_BLOCK_RATINGS = 100_000, 5_000_000
 
 
-class Trainer:
-    """Ratings prepared once for any number of fits. Ids may be of any type."""
+class BlockTrainer:
+    """Ratings prepared once for any number of fits by Spark ML, which needs the ids as 32-bit numbers."""
 
     def __init__(self, ratings: DataFrame):
         self.spark = ratings.sparkSession
         ratings = ratings.select(*RATING)
-        self.users, self.items = concurrently(
-            self.spark, lambda: _number_ids(ratings, "user"), lambda: _number_ids(ratings, "item")
-        )
-        ids = self.users.select("n_ratings", "user").union(self.items.select("n_ratings", "item"))
-        counted_twice, heaviest, largest = ids.agg(total("n_ratings"), F.max("n_ratings"), F.max("user")).first()
-        self.n_ratings = counted_twice // 2
-        self.blocks = _count_blocks(self.spark, self.n_ratings, heaviest, largest)
-        if self.blocks:
-            numbered = lookup(ratings, self.items.drop("n_ratings"), ["item_id"])
-            numbered = lookup(numbered, self.users.drop("n_ratings"), ["user_id"])
-            self.prepared = checkpoint(numbered.select("user", "item", "rating"))
-        else:
-            self.prepared = checkpoint(cells(ratings))
+        users, items = concurrently(self.spark, *(partial(_number_ids, ratings, key) for key in PAIR))
+        ids = users.select("n_ratings", "number").union(items.select("n_ratings", "number"))
+        counted_twice, heaviest, largest = ids.agg(total("n_ratings"), F.max("n_ratings"), F.max("number")).first()
+        if (largest or 0) > _MAX_NUMBER:
+            raise ValueError("There are more ids than Spark ML can number; use the solver 'sums'.")
+        if (heaviest or 0) > _MAX_BLOCK_RATINGS:
+            log.warning("One id has %d ratings, which one task must hold; consider the solver 'sums'.", heaviest)
+        self.numbers, self.n_ratings = dict(zip(PAIR, (users, items))), counted_twice // 2
+        self.prepared = checkpoint(self.with_working_ids(ratings))
+
+    def with_working_ids(self, rows: DataFrame) -> DataFrame:
+        """The rows with numbers for ids, null for an id without ratings."""
+        for key, numbers in self.numbers.items():
+            rows = lookup(rows, numbers.drop("n_ratings"), [key], "left").drop(key).withColumnRenamed("number", key)
+        return rows
 
     def fit(self, settings: AlsSettings) -> FactorModel:
-        """A model in which the user vectors have been solved last."""
-        users, items = self._fit_in_blocks(settings) if self.blocks else self._fit_by_sums(settings)
-        return FactorModel(settings, users, items)
-
-    def _fit_in_blocks(self, settings: AlsSettings) -> list[DataFrame]:
+        """A model over the working ids, in which the user vectors have been solved last."""
+        if not self.n_ratings:
+            empty = (small_table(self.spark, [], f"{key} long, features array<float>") for key in PAIR)
+            return FactorModel(settings, *empty)
+        to_use_all_cores = min(self.spark.sparkContext.defaultParallelism, self.n_ratings / _MIN_BLOCK_RATINGS)
+        blocks = min(math.ceil(max(_MIN_BLOCKS, to_use_all_cores, self.n_ratings / _MAX_BLOCK_RATINGS)), _MAX_BLOCKS)
         fitted = ALS(
+            userCol="user_id",
+            itemCol="item_id",
             rank=settings.factors,
             regParam=settings.reg,
             maxIter=settings.iterations,
             implicitPrefs=settings.alpha is not None,
             alpha=settings.alpha or 0.0,
             seed=settings.seed,
-            numUserBlocks=self.blocks,
-            numItemBlocks=self.blocks,
+            numUserBlocks=blocks,
+            numItemBlocks=blocks,
         ).fit(self.prepared)
+        users, items = fitted.userFactors.toDF("user_id", "features"), fitted.itemFactors.toDF("item_id", "features")
+        return FactorModel(settings, users, items)
 
-        def under_own_ids(ids: DataFrame, factors: DataFrame, kind: str) -> DataFrame:
-            return checkpoint(ids.join(factors.withColumnRenamed("id", kind), kind).drop(kind))
+    def with_own_ids(self, model: FactorModel) -> FactorModel:
+        """A fitted model under the original ids."""
 
-        return concurrently(
-            self.spark,
-            lambda: under_own_ids(self.users, fitted.userFactors, "user"),
-            lambda: under_own_ids(self.items, fitted.itemFactors, "item"),
-        )
+        def renamed(key: str, vectors: DataFrame) -> DataFrame:
+            return checkpoint(self.numbers[key].join(vectors.withColumnRenamed(key, "number"), "number").drop("number"))
 
-    def _fit_by_sums(self, settings: AlsSettings) -> list[DataFrame]:
+        steps = (partial(renamed, key, vectors) for key, vectors in zip(PAIR, (model.users, model.items)))
+        return FactorModel(model.settings, *concurrently(self.spark, *steps))
+
+
+class SumTrainer:
+    """Ratings prepared once for any number of fits by joins and sums, which work on the ids as they are."""
+
+    def __init__(self, ratings: DataFrame):
+        self.prepared = checkpoint(cells(ratings))
+        self.n_ratings = self.prepared.agg(total("n")).first()[0]
+
+    def with_working_ids(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def fit(self, settings: AlsSettings) -> FactorModel:
+        """A model in which the user vectors have been solved last."""
         draws = [F.xxhash64(F.lit(settings.seed), F.lit(i), "user_id") / 2.0**63 for i in range(settings.factors)]
-        users = self.users.select("user_id", F.array(*draws).alias("features"))
+        users = self.prepared.select("user_id").distinct().withColumn("features", F.array(*draws))
         with alternation(self.prepared, settings) as (users_given, items_given):
             for _ in range(settings.iterations if self.n_ratings else 1):
                 items = checkpoint(items_given(users).drop("squared_error"))
                 users = checkpoint(users_given(items).drop("squared_error"))
-        return [users, items]
+        return FactorModel(settings, users, items)
+
+    def with_own_ids(self, model: FactorModel) -> FactorModel:
+        return model
 
 
-def _count_blocks(spark: SparkSession, n_ratings: int, heaviest_id: int, largest_number: int) -> int | None:
-    """How many blocks Spark ML's solver should use, or None if the data don't suit it."""
-    shard = shard_rows(spark)
-    block = _MAX_SHARDS_PER_BLOCK * shard
-    if not 0 < n_ratings <= _MAX_BLOCKS * block or heaviest_id > block or largest_number > _MAX_NUMBER:
-        return None
-    to_use_all_cores = min(spark.sparkContext.defaultParallelism, _MAX_BLOCKS, math.ceil(n_ratings / shard))
-    return max(_MIN_BLOCKS, to_use_all_cores, math.ceil(n_ratings / block))
+TRAINERS = {"blocks": BlockTrainer, "sums": SumTrainer}
 
 
 def fits_at_once(spark: SparkSession, n_ratings: int) -> int:
     """How many fits of this size may run side by side: small ones leave cores idle, large ones fill the memory."""
-    room = spark.sparkContext.defaultParallelism * _MAX_SHARDS_PER_BLOCK * shard_rows(spark)
+    room = spark.sparkContext.defaultParallelism * _MAX_BLOCK_RATINGS
     return max(1, room // max(1, n_ratings))
 
 
-def _number_ids(ratings: DataFrame, kind: str) -> DataFrame:
-    """Each id with its ``n_ratings`` and, in a column named ``kind``, a distinct and nearly dense number."""
-    key = f"{kind}_id"
+def _number_ids(ratings: DataFrame, key: str) -> DataFrame:
+    """Each id with its ``n_ratings`` and a distinct and nearly dense ``number``."""
     bucket = F.pmod(F.xxhash64(key), F.lit(_ID_BUCKETS))
     place = F.row_number().over(Window.partitionBy(bucket).orderBy(key)).cast("long") - 1
     counts = ratings.groupBy(key).agg(F.count("*").alias("n_ratings"))
-    return checkpoint(counts.withColumn(kind, place * _ID_BUCKETS + bucket))
+    return checkpoint(counts.withColumn("number", place * _ID_BUCKETS + bucket))
 
 
 def fit(ratings: DataFrame, settings: AlsSettings) -> FactorModel:
-    """Fit one model. Repeated ratings all count."""
-    return Trainer(ratings).fit(settings)
+    """Fit one model. Ids may be of any type, and repeated ratings all count."""
+    trainer = TRAINERS[settings.solver](ratings)
+    return trainer.with_own_ids(trainer.fit(settings))
 
 
 def model_errors(model: FactorModel, tallied: DataFrame) -> Row:
@@ -126,36 +141,40 @@ def model_errors(model: FactorModel, tallied: DataFrame) -> Row:
 
 @dataclass(frozen=True)
 class Grid:
-    """The values to try for each of the ``AlsSettings`` of the same name."""
+    """The values to try for each of the ``AlsSettings`` of the same name, and the solver for all of them."""
 
     factors: Sequence[int] = (8, 12)
     reg: Sequence[float] = (0.1, 10.0)
     iterations: Sequence[int] = (10, 20)
+    solver: str = AlsSettings.solver
 
     def settings(self) -> list[AlsSettings]:
         """Every combination, the iterations changing fastest."""
-        return [AlsSettings(*values) for values in product(self.factors, self.reg, self.iterations)]
+        combinations = product(self.factors, self.reg, self.iterations)
+        return [AlsSettings(*values, solver=self.solver) for values in combinations]
 
 
 @dataclass(frozen=True)
 class Trial:
     """One fitted setting and its ``error_figures`` on the validation set."""
 
-    model: FactorModel
+    settings: AlsSettings
     errors: Row
 
 
-def grid_search(training: DataFrame, validation: DataFrame, grid: Grid) -> tuple[list[Trial], Trial]:
-    """Fit all settings. Returns every trial and the winner: lowest ``rmse``, then earliest."""
-    trainer = Trainer(training)
-    held_out = checkpoint(tally(validation))
+def grid_search(training: DataFrame, validation: DataFrame, grid: Grid) -> tuple[list[Trial], Trial, FactorModel]:
+    """Fit all settings. Returns every trial, the winner (lowest ``rmse``, then earliest) and the winner's model."""
+    spark, candidates = training.sparkSession, grid.settings()
+    trainer = TRAINERS[grid.solver](training)
+    held_out = checkpoint(trainer.with_working_ids(tally(validation)))
 
-    def run(settings: AlsSettings) -> Trial:
+    def run(settings: AlsSettings) -> tuple[Trial, FactorModel]:
         model = trainer.fit(settings)
-        return Trial(model, model_errors(model, held_out))
-
-    fits = [partial(run, settings) for settings in grid.settings()]
-    trials = concurrently(trainer.spark, *fits, at_once=fits_at_once(trainer.spark, trainer.n_ratings))
-    for trial in trials:
-        log.info("Validation RMSE %s with %s", trial.errors.rmse, trial.model.settings)
-    return trials, min(trials, key=lambda trial: math.inf if trial.errors.rmse is None else trial.errors.rmse)
+        trial = Trial(settings, model_errors(model, held_out))
+        log.info("Validation RMSE %s with %s", trial.errors.rmse, settings)
+        return trial, model
+
+    fits = [partial(run, settings) for settings in candidates]
+    results = concurrently(spark, *fits, at_once=fits_at_once(spark, trainer.n_ratings))
+    winner, model = min(results, key=lambda result: (result[0].errors.rmse is None, result[0].errors.rmse))
+    return [trial for trial, _ in results], winner, trainer.with_own_ids(model)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from corate.cluster import concurrently
 from corate.functions.arrays import dot
 from corate.operators.skew import lookup
-from corate.sources.store import Store
+from corate.sources.store import Commit, Store
+
+SOLVERS = ("blocks", "sums")
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,8 @@ class AlsSettings:
         alpha: If set, feedback is implicit: a rated pair has preference 1 and confidence
             1 + alpha·rating, and every other pair has preference 0 and confidence 1.
         seed: Seed of the starting vectors.
+        solver: ``"blocks"`` for Spark ML's, which holds all ratings of an id in one task, or ``"sums"`` for
+            joins and sums, which spread them. The two start from different vectors, so their models differ.
     """
 
     factors: int = 8
@@ -29,8 +33,11 @@ class AlsSettings:
     iterations: int = 10
     alpha: float | None = None
     seed: int = 42
+    solver: str = "blocks"
 
     def __post_init__(self):
+        if self.solver not in SOLVERS:
+            raise ValueError(f"solver must be one of {SOLVERS}, not {self.solver!r}.")
         if self.factors < 1 or self.iterations < 1 or self.reg <= 0:
             raise ValueError("factors, iterations and reg must be positive.")
 
@@ -55,17 +62,21 @@ class FactorModel:
         users = self.users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "n_ratings", "features")
         return users.union(self.items.select(F.lit("item"), "item_id", "n_ratings", "features"))
 
-    def save(self, store: Store, batch: str | None = None) -> "FactorModel":
-        """Make this the store's model, settings included, and return it as loaded again."""
-        with store.commit(batch) as commit:
-            concurrently(
-                store.spark,
-                lambda: commit.replace("user_factors", self.users),
-                lambda: commit.replace("item_factors", self.items),
-            )
-            commit.record(als=asdict(self.settings))
+    def save(self, store: Store) -> "FactorModel":
+        """Make this the store's model, and return it as loaded again."""
+        with store.commit() as commit:
+            self.write(commit)
         return self.load(store)
 
+    def write(self, commit: Commit) -> None:
+        """Put the vectors and the settings in a commit."""
+        concurrently(
+            commit.store.spark,
+            lambda: commit.replace("user_factors", self.users),
+            lambda: commit.replace("item_factors", self.items),
+        )
+        commit.record(als=asdict(self.settings))
+
     @classmethod
     def load(cls, store: Store) -> "FactorModel":
         """The store's current model."""

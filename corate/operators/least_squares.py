@@ -8,7 +8,7 @@ ordinary aggregation, whatever the number of ratings; only the small final solve
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.functions.arrays import dot
@@ -26,35 +26,52 @@ def solve_vectors(
     key's ``load``, ordinary ids are sent those vectors rather than the much wider partial sums. Returns ``key``,
     ``n_ratings``, ``features`` and, meaningful for explicit feedback, the remaining ``squared_error``.
     """
-    sums = _normal_equations(settings, others)
+    return solve_equations(normal_equations(joined, key, settings, load), key, settings, others)
+
+
+def normal_equations(joined: DataFrame, key: str, settings: AlsSettings, load: KeyLoad | None = None) -> DataFrame:
+    """Per ``key`` its ``n_ratings``, ``squares``, Gram matrix and right-hand side, with a column for each sum.
+
+    Being sums, the equations of two sets of cells add up, and cells with negated counts take theirs away.
+    """
+    if settings.alpha is None:
+        weight, target = "n", "total"
+    else:
+        weight = f"{settings.alpha!r}D * total"
+        target = f"(n + {weight})"
+    terms = {name: f"{weight} * {product}" for name, product in _gram_products(settings).items()}
+    terms |= {f"target_{i}": f"{target} * features[{i}]" for i in range(settings.factors)}
+    sums = [F.expr(f"coalesce(sum({term}), 0D) AS {name}") for name, term in terms.items()]
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(key).agg(F.sum("n").alias("n_ratings"), F.sum("squares").alias("squares"), *sums)
 
-    equations = add_up(joined) if load is None else load.reduce(joined, add_up)
-    solve = F.arrow_udf(solve_ridge, "features array<float>, explained double")
-    solved = equations.withColumn("solution", solve("upper", "target", F.col("n_ratings") * float(settings.reg)))
-    squared_error = F.greatest(F.col("squares") - F.col("solution.explained"), F.lit(0.0))
-    return solved.select(key, "n_ratings", "solution.features", squared_error.alias("squared_error"))
+    return add_up(joined) if load is None else load.reduce(joined, add_up)
 
 
-def _normal_equations(settings: AlsSettings, others: DataFrame) -> list[Column]:
-    """Aggregates: the ``upper`` triangle of the Gram matrix, and the right-hand side ``target``.
+def solve_equations(equations: DataFrame, key: str, settings: AlsSettings, others: DataFrame) -> DataFrame:
+    """The result of ``solve_vectors`` from ``normal_equations``.
 
     With implicit feedback every unrated pair counts too. Those add the same matrix for every id, the Gram
     matrix of all ``others`` (Hu, Koren and Volinsky, ICDM 2008).
     """
+    products = _gram_products(settings)
+    shared = [0.0] * len(products)
+    if settings.alpha is not None:
+        shared = others.selectExpr(*(f"coalesce(sum({product}), 0D)" for product in products.values())).first()
+    upper = ", ".join(f"{name} + {base!r}D" for name, base in zip(products, shared))
+    target = ", ".join(f"target_{i}" for i in range(settings.factors))
+    solve = F.arrow_udf(solve_ridge, "features array<float>, explained double")
+    solution = solve(F.expr(f"array({upper})"), F.expr(f"array({target})"), F.col("n_ratings") * float(settings.reg))
+    squared_error = F.greatest(F.col("squares") - F.col("solution.explained"), F.lit(0.0))
+    solved = equations.withColumn("solution", solution)
+    return solved.select(key, "n_ratings", "solution.features", squared_error.alias("squared_error"))
+
+
+def _gram_products(settings: AlsSettings) -> dict[str, str]:
+    """The upper triangle of a vector's outer product, row by row."""
     span = range(settings.factors)
-    products = [f"double(features[{i}]) * features[{j}]" for i in span for j in span if i <= j]
-    if settings.alpha is None:
-        weight, target, shared = "n", "total", [0.0] * len(products)
-    else:
-        weight = f"{settings.alpha!r}D * total"
-        target = f"(n + {weight})"
-        shared = others.selectExpr(*(f"coalesce(sum({product}), 0D)" for product in products)).first()
-    upper = [f"coalesce(sum({weight} * {product}), 0D) + {base!r}D" for product, base in zip(products, shared)]
-    targets = [f"coalesce(sum({target} * features[{i}]), 0D)" for i in span]
-    return [F.expr(f"array({', '.join(upper)})").alias("upper"), F.expr(f"array({', '.join(targets)})").alias("target")]
+    return {f"gram_{i}_{j}": f"double(features[{i}]) * features[{j}]" for i in span for j in span if i <= j}
 
 
 @contextmanager

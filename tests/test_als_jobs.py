@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from corate.operators.als import Grid
-from corate.operators.factors import AlsSettings, FactorModel
+from corate.operators.factors import SOLVERS, AlsSettings, FactorModel
 from corate.plans import als_evaluation, als_serving, als_training, comparison, holdout_sql
 from corate.plans import shared_sql as sql
 from corate.plans.inputs import MOVIE_CUTOFF
-from corate.sources.lines import InputError
+from corate.sources.files import InputError
 from corate.sources.store import Store
+from corate.sources.tables import FILES_PER_BATCH_SETTING
 from corate.streaming.models import stream_als_update
 from tests import awkward
 from tests import factor_checks as check
@@ -21,8 +22,10 @@ TRAINING_WITH_PERSONAL = f"FROM ({sql.HOLDOUT_WITH_PERSONAL}) WHERE split = 'tra
 CUTOFF = MOVIE_CUTOFF.timestamp()
 
 
-def test_training_saves_a_model_that_another_job_can_score_with(spark, medium_dir, tmp_path):
-    vectors = als_training.als_train(spark, medium_dir, str(tmp_path))
+@pytest.mark.parametrize("solver", SOLVERS)
+def test_training_saves_a_model_that_another_job_can_score_with(spark, medium_dir, tmp_path, solver):
+    vectors = als_training.als_train(spark, medium_dir, str(tmp_path), settings=AlsSettings(solver=solver))
+    assert FactorModel.load(Store(spark, f"{tmp_path}/model")).settings.solver == solver
     training = fetch(medium_dir, TRAINING_WITH_PERSONAL)
     users, items = check.saved_vectors(spark, tmp_path / "model")
     counts = [(kind, *entry) for kind in ("item", "user") for entry in training[f"{kind}_id"].value_counts().items()]
@@ -144,6 +147,24 @@ def test_a_streamed_batch_solves_its_own_ids_again_and_no_others(spark, tmp_path
     assert users[7777] @ items[8888] == pytest.approx(4, abs=0.5)
 
 
+def test_every_streamed_batch_counts_all_earlier_ratings_once(spark, medium_dir, tmp_path, configure):
+    configure(FILES_PER_BATCH_SETTING, 1)
+    ratings, store = fetch(medium_dir, sql.HOLDOUT), Store(spark, f"{tmp_path}/out")
+    for start in range(3):
+        data_dir = write_tables(tmp_path / "data", movie_ratings=ratings.iloc[start::3, :4].itertuples(index=False))
+    stream_als_update(spark, data_dir, store.path)
+
+    earlier, counts, errors = ratings[ratings.ts < CUTOFF], [], []
+    for batch in store.batches():
+        users, items = (store.read(f"{kind}_factors", after=batch) for kind in ("user", "item"))
+        counts.append(FactorModel(AlsSettings(), users, items).vectors().toPandas().set_index(["kind", "id"]).n_ratings)
+        errors.append(check.rmse(check.predictions(earlier, *map(check.vectors_of, (users, items))) - earlier.rating))
+    counts = pd.concat(counts, axis=1).fillna(0).to_numpy()
+    assert counts.shape[1] == 4 and (np.diff(counts) >= 0).all()
+    assert (counts[:, 0].sum(), counts[:, -1].sum()) == (2 * len(earlier), 2 * len(ratings))
+    assert max(errors) < 1.15 * errors[0]
+
+
 def test_every_fold_beats_the_mean(spark, medium_dir):
     folds = als_evaluation.als_cross_validation(spark, medium_dir).orderBy("fold").collect()
     ratings = fetch(medium_dir, sql.HOLDOUT)

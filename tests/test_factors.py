@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from corate.cluster import small_table
 from corate.operators import als
 from corate.operators.factor_search import approximate_best_items, best_matches, similar_items
-from corate.operators.factors import AlsSettings, FactorModel
+from corate.operators.factors import SOLVERS, AlsSettings, FactorModel
 from corate.operators.kernels import best_in_tile
 from corate.operators.segments import segment_vectors
 from corate.plans import shared_sql as sql
@@ -17,8 +17,8 @@ from corate.plans.inputs import song_ratings
 from tests import factor_checks as check
 from tests.support import fetch, plan_of, rows_of
 
-# With shards of 10 rows, the busiest ids have too many ratings for Spark ML's blocks.
-both_solvers = pytest.mark.parametrize(("shard_size", "in_blocks"), [(100_000, True), (10, False)])
+# Shards of 10 rows make the solver that splits hot ids do so.
+both_solvers = pytest.mark.parametrize(("shard_size", "solver"), [(100_000, "blocks"), (10, "sums")])
 
 
 def table_of(spark, key, vectors):
@@ -31,11 +31,9 @@ def random_vectors(seed, count, length=4):
 
 
 @both_solvers
-def test_explicit_user_vectors_have_the_least_loss(spark, awkward_dir, shard_rows, shard_size, in_blocks):
+def test_explicit_user_vectors_have_the_least_loss(spark, awkward_dir, shard_rows, shard_size, solver):
     shard_rows(shard_size)
-    trainer = als.Trainer(song_ratings(spark, awkward_dir))
-    assert bool(trainer.blocks) == in_blocks
-    model = trainer.fit(AlsSettings(factors=4, iterations=3))
+    model = als.fit(song_ratings(spark, awkward_dir), AlsSettings(factors=4, iterations=3, solver=solver))
 
     ratings, users, items = fetch(awkward_dir, sql.SONGS), check.vectors_of(model.users), check.vectors_of(model.items)
     assert (set(users), set(items)) == (set(ratings.user_id), set(ratings.item_id))
@@ -44,14 +42,13 @@ def test_explicit_user_vectors_have_the_least_loss(spark, awkward_dir, shard_row
 
 
 @both_solvers
-def test_implicit_user_vectors_have_the_least_loss(spark, shard_rows, shard_size, in_blocks):
+def test_implicit_user_vectors_have_the_least_loss(spark, shard_rows, shard_size, solver):
     shard_rows(shard_size)
     counts = np.random.default_rng(0).poisson(0.3, size=(520, 12))
     counts[:, 0] += 1
     rows = [(int(user), int(item), float(counts[user, item])) for user, item in zip(*counts.nonzero())]
-    trainer = als.Trainer(small_table(spark, rows, "user_id long, item_id long, rating double"))
-    assert bool(trainer.blocks) == in_blocks
-    model = trainer.fit(AlsSettings(factors=3, iterations=2, alpha=10.0))
+    ratings = small_table(spark, rows, "user_id long, item_id long, rating double")
+    model = als.fit(ratings, AlsSettings(factors=3, iterations=2, alpha=10.0, solver=solver))
 
     items = np.array([vector for _, vector in sorted(check.vectors_of(model.items).items())])
     for user, vector in check.vectors_of(model.users).items():
@@ -60,6 +57,21 @@ def test_implicit_user_vectors_have_the_least_loss(spark, shard_rows, shard_size
         np.testing.assert_allclose(vector, np.linalg.solve(gram, items.T @ (confidence * liked)), atol=1e-4)
 
 
+@pytest.mark.parametrize("solver", SOLVERS)
+def test_the_shard_size_does_not_change_the_model(spark, awkward_dir, shard_rows, solver):
+    models = []
+    for shard_size in (100_000, 10):
+        shard_rows(shard_size)
+        model = als.fit(song_ratings(spark, awkward_dir), AlsSettings(factors=3, iterations=1, solver=solver))
+        models.append([vector for _, vector in sorted(check.vectors_of(model.users).items())])
+    np.testing.assert_allclose(*models, atol=1e-4)
+
+
+def test_an_unknown_solver_is_refused():
+    with pytest.raises(ValueError, match="solver"):
+        AlsSettings(solver="automatic")
+
+
 # Few distinct whole values, so that exact ties and zero vectors are common.
 coarse_vectors = st.dictionaries(st.integers(0, 12), st.tuples(st.integers(-1, 2), st.integers(-1, 2)))
 
