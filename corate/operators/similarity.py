@@ -19,7 +19,7 @@ from corate.cluster import checkpoint
 from corate.functions import measures
 from corate.functions.arrays import sorted_entries
 from corate.operators.lists import DEFAULT_CAP, DEFAULT_SEED, cap_groups
-from corate.operators.ranking import top_k
+from corate.operators.ranking import top_k, top_k_of_scan
 from corate.operators.skew import KeyLoad, Step
 
 
@@ -92,6 +92,18 @@ def nearest_neighbors(baskets: DataFrame, settings: Neighborhood, only: Step | N
     return neighbors_by_support(baskets, settings, [settings.min_common], only).drop("min_common")
 
 
+def nearest_by_moments(as_smaller: DataFrame, as_larger: DataFrame, settings: Neighborhood) -> DataFrame:
+    """``id``, ``neighbor_id`` and ``weight`` of ``nearest_neighbors``, from stored ``pair_moments``.
+
+    The two tables hold all pairs in which the wanted members are the smaller id, and the larger one.
+    """
+    is_trusted, weight = F.col("n_common") >= settings.min_common, measures.weight(settings.measure).alias("weight")
+    entries = as_smaller.where(is_trusted).select("id", "neighbor_id", weight)
+    if settings.symmetric:
+        entries = entries.union(as_larger.where(is_trusted).select("neighbor_id", "id", weight))
+    return top_k_of_scan(entries, ["id"], [F.desc("weight"), "neighbor_id"], settings.k).drop("rank")
+
+
 def neighbors_by_support(
     baskets: DataFrame, settings: Neighborhood, thresholds: list[int], only: Step | None = None
 ) -> DataFrame:
