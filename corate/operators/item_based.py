@@ -32,6 +32,11 @@ class ItemBased:
         baskets = user_baskets(ratings, settings)
         return cls(settings, ratings, baskets, nearest_neighbors(baskets, settings))
 
+    @classmethod
+    def of(cls, neighbors: DataFrame, ratings: DataFrame, settings: Neighborhood = Neighborhood()) -> "ItemBased":
+        """Score the ``ratings`` with neighbour lists found earlier, given as ``id``, ``neighbor_id`` and ``weight``."""
+        return cls(settings, ratings, user_baskets(ratings, settings), neighbors)
+
     def reusable(self) -> "ItemBased":
         """The model with its neighbours checkpointed, for more than one use."""
         return replace(self, neighbors=checkpoint(self.neighbors))

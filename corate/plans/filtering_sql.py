@@ -17,6 +17,21 @@ HYBRID_CF_RECOMMEND = sql.statement(
     FROM by_users u FULL JOIN by_items i USING (user_id, item_id)""",
 )
 
+_CURRENT_RATINGS = f"""FROM (SELECT user_id, item_id, rating FROM ({sql.SONGS})
+    UNION ALL SELECT user_id, item_id, rating FROM ({sql.SONG_LINES}))"""
+_BY_SAVED_USERS = sql.statement(
+    sql.best(sql.USER_VOTES, 100),
+    neighbors=sql.statement("FROM neighbors", **sql.user_model(sql.SONGS)),
+    ratings=_CURRENT_RATINGS,
+)
+_BY_SAVED_ITEMS = sql.statement(
+    sql.best(sql.ITEM_VOTES, 500),
+    neighbors=sql.statement("FROM neighbors", **sql.item_model(sql.SONGS)),
+    kept=sql.capped(_CURRENT_RATINGS, "user_id"),
+)
+RECOMMEND_FROM_SAVED_NEIGHBORS = f"""
+SELECT 'user' AS method, * FROM ({_BY_SAVED_USERS}) UNION ALL SELECT 'item', * FROM ({_BY_SAVED_ITEMS})"""
+
 USER_CF_UNSEEN = sql.statement(sql.best(sql.USER_VOTES, 10, "ratings"), **sql.user_model(sql.SONGS, min_common=2))
 
 ITEM_CF_EXPLAINED = sql.statement(

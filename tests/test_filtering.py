@@ -10,9 +10,10 @@ from corate.operators.item_based import ItemBased
 from corate.operators.lists import cap_groups
 from corate.operators.similarity import Neighborhood, item_baskets, nearest_neighbors, pair_similarities, user_baskets
 from corate.operators.user_based import UserBased, rank_neighbors_by_mean
-from corate.plans import filtering, filtering_sql
+from corate.plans import filtering, filtering_sql, neighbors
 from corate.plans import shared_sql as sql
 from corate.plans.inputs import movie_ratings
+from corate.sources.files import InputError
 from tests.support import assert_matches_sql, plan_of, rows_of, write_tables
 
 MATRIX = {
@@ -148,6 +149,33 @@ def test_sparing_long_histories_changes_no_result(spark, tmp_path, shard_rows, e
     assert_matches_sql(model.recommend(5, exclude_seen), statement, data_dir)
 
 
+def test_several_long_histories_are_not_copied_to_their_followers(spark, tmp_path, shard_rows):
+    draw, heavy, followers, length = random.Random(5), range(3), range(3, 43), 2000
+    rows = [(user, user * (length - 5) + n, draw.randint(1, 5), 0) for user in heavy for n in range(1, length)]
+    rows += [(user, 0, 3, 0) for user in [*heavy, *followers]]
+    data_dir = write_tables(tmp_path, movie_ratings=rows)
+    shard_rows(25_000)
+
+    model = UserBased.fit(movie_ratings(spark, data_dir), Neighborhood(k=3))
+    n_votes = model._ballots_sparing_long_histories(None, 5).agg(F.sum(F.size("votes"))).first()[0]
+    assert n_votes < 0.02 * len(followers) * length
+    statement = sql.statement(sql.best(sql.USER_VOTES, 5), **sql.user_model(sql.MOVIES, k=3))
+    assert_matches_sql(model.recommend(5), statement, data_dir)
+
+
+def test_saved_neighbor_tables_give_the_lists_of_a_fresh_model_unless_incomplete(spark, small_dir, tmp_path):
+    neighbors.user_neighbors(spark, small_dir, str(tmp_path), settings=Neighborhood(min_common=2))
+    with pytest.raises(InputError, match="item_neighbors is missing"):
+        filtering.recommend_from_saved_neighbors(spark, small_dir, model_dir=str(tmp_path))
+    neighbors.item_neighbors(spark, small_dir, str(tmp_path))
+    for job in (filtering.user_cf_unseen, filtering.item_cf_explained):
+        assert rows_of(job(spark, small_dir, model_dir=str(tmp_path))) == rows_of(job(spark, small_dir))
+
+    next((tmp_path / "user_neighbors").glob("part-*")).unlink()
+    with pytest.raises(InputError, match="incomplete"):
+        filtering.user_cf_unseen(spark, small_dir, model_dir=str(tmp_path))
+
+
 def test_item_lists_too_large_to_broadcast_give_the_same_result(spark, awkward_dir, shard_rows):
     shard_rows(30)
     assert_matches_sql(filtering.item_cf_explained(spark, awkward_dir), filtering_sql.ITEM_CF_EXPLAINED, awkward_dir)
