@@ -15,6 +15,7 @@ from corate.plans import (
     als_serving,
     als_training,
     comparison,
+    erasure,
     filtering,
     graphs,
     holdout,
@@ -26,7 +27,7 @@ from corate.plans import (
     serving,
 )
 from corate.session import job_session
-from corate.sources.lines import InputError
+from corate.sources.files import InputError
 from corate.streaming import models, ratings
 
 JOB_MODULES = (
@@ -43,6 +44,7 @@ JOB_MODULES = (
     comparison,
     graphs,
     maintenance,
+    erasure,
     ratings,
     models,
 )
@@ -63,13 +65,17 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs. Their help texts are their docstrings."""
+    """The parser for all jobs. Their help texts are their docstrings, and settings of one name share an option."""
     parser = argparse.ArgumentParser(prog="corate", description="Recommendation jobs for rating tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
-            name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+            conflict_handler="resolve",
         )
         _, location, *options = inspect.signature(job).parameters.values()
         command.add_argument("location", metavar=location.name.upper())
