@@ -3,6 +3,9 @@
 # A notice that grants nothing. It also stands in many licence headers, so any other match outranks it.
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# How one-line notices usually begin.
+OPENINGS = ["Licensed under the", "Released under the", "Distributed under the", "This work is licensed under the"]
+
 # The names by which one-line notices refer to each licence.
 NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
@@ -71,7 +74,7 @@ PARAGRAPHS = {
 
 # Pairs of a licence and one wording of it.
 TEMPLATES = (
-    *((spdx_id, f"Licensed under the {name}") for spdx_id, names in NAMES.items() for name in names),
+    *((spdx_id, f"{opening} {name}") for spdx_id, names in NAMES.items() for name in names for opening in OPENINGS),
     *((spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in NAMES),
     *((spdx_id, paragraph) for spdx_id, paragraphs in PARAGRAPHS.items() for paragraph in paragraphs),
     (RIGHTS_RESERVED, "All rights reserved."),

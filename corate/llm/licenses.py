@@ -19,7 +19,7 @@ LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)([-_][^/.]*(\.\d+)?)?(\.
 def scan_licenses(
     files: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
-    threshold: float = 0.6,
+    threshold: float = 0.7,
     id_column: str = "doc_id",
 ) -> DataFrame:
     """Add the ``license`` of each file with a ``path`` and a ``text``, and where that comes from.
@@ -105,7 +105,8 @@ def _inherited(own: DataFrame) -> DataFrame:
     depths = F.explode(F.sequence(F.lit(0), F.size("directory"))).alias("depth")
     ancestors = own.select("directory").dropna().distinct().select("directory", depths)
     ancestors = ancestors.withColumn("ancestor", F.slice("directory", 1, F.col("depth")))
-    return ancestors.join(licensed, "ancestor").groupBy("directory").agg(F.max_by("inherited", "depth").alias("inherited"))
+    nearest = F.max_by("inherited", "depth").alias("inherited")
+    return ancestors.join(licensed, "ancestor").groupBy("directory").agg(nearest)
 
 
 def _finding(spdx_id: Column, similarity: Column) -> Column:

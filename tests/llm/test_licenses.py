@@ -21,7 +21,8 @@ def scan(spark, files, **options):
 
 def as_comment(paragraph):
     # The holder is made up for the test.
-    return textwrap.indent(f"Copyright 2020 A. Author. All rights reserved.\n\n{textwrap.fill(paragraph, 60)}\n\n", "# ")
+    header = f"Copyright 2020 A. Author. All rights reserved.\n\n{textwrap.fill(paragraph, 60)}\n\n"
+    return textwrap.indent(header, "# ")
 
 
 def test_every_standard_header_is_told_from_its_relatives(spark):
