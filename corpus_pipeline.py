@@ -5,18 +5,21 @@ given, extra ones included whatever their names. Empty tables stay empty, nulls
 otherwise, texts are read whole, and rows with null or repeated ids are documents of their own.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.llm.frames import stored
+from corate.llm.frames import stored, text_of
 from corate.llm.language_id import TextModel, keep_known_languages
 from corate.llm.mixing import mix_sources
 from corate.llm.near_dedup import drop_near_duplicates
 from corate.llm.suffix_dedup import remove_repeated_bytes
 from corate.llm.tables import read_corpus_table
-from corate.llm.tokenization import encode_documents, load_tokenizer
+from corate.llm.tokenization import decode_documents, encode_documents, load_tokenizer
+from corate.session import job_session
+from corate.sources.sinks import write_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +55,14 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``, which take the place of any columns of those names."""
-    return encode_documents(docs, load_tokenizer()).drop("text")
+    """Replace each text by its ``token_ids`` and ``n_tokens``, and note whether it ``round_trips`` when decoded.
+
+    These three take the place of any columns of their names. Null and empty texts have no tokens.
+    """
+    tokenizer = load_tokenizer()
+    decoded = decode_documents(encode_documents(_with_original(docs), tokenizer), tokenizer)
+    outputs = {"token_ids": F.col("token_ids"), "n_tokens": F.col("n_tokens")}
+    return _restored(decoded, **outputs, round_trips=F.col("decoded_text") == text_of()).drop("text")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -66,11 +75,12 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, storing each result as Parquet in the shared folder."""
+    """Apply all stages to the table ``documents``, passing each result on as Parquet in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *earlier, (_, last_stage) = STAGES
+    for _, stage in earlier:
         docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return last_stage(spark, docs, sf_dir)
 
 
 def _with_original(docs: DataFrame) -> DataFrame:
@@ -79,6 +89,21 @@ def _with_original(docs: DataFrame) -> DataFrame:
 
 
 def _restored(rows: DataFrame, **changes: Column) -> DataFrame:
-    original = F.col("original")
-    names = rows.schema["original"].dataType.names
-    return rows.select(*(changes.get(name, original[name]).alias(name) for name in names))
+    """The original columns again, with the ``changes`` in place of those of their names or else after them."""
+    original = {name: F.col("original")[name] for name in rows.schema["original"].dataType.names}
+    columns = {name.lower(): value.alias(name) for name, value in (original | changes).items()}
+    return rows.select(*columns.values())
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write its result."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="where to write the tokenised documents, as Parquet")
+    arguments = parser.parse_args()
+    with job_session() as spark:
+        write_table(run(spark, arguments.data_dir), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
