@@ -61,7 +61,7 @@ def score_documents(
     vocabulary = Vocabulary.of(counts, max_common_words)
 
     encoding = over_texts(vocabulary.encode, Vocabulary.ENCODING, F.col("text"), limit=_SLICE_BYTES)
-    encoded = stored(texts.select("row", "training", encoding.alias("encoding")).select("row", "training", "encoding.*"))
+    encoded = stored(texts.withColumn("encoding", encoding).select("row", "training", "encoding.*"))
     model = train(encoded.where("training"), vocabulary, settings).normalised()
 
     def score_symbols(sequences: pa.Array) -> pa.Array:

@@ -40,9 +40,7 @@ def quantize(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(vector).alias("vector"))
 
 
-def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int = 20, block_size: int = 20_000
-) -> DataFrame:
+def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20, block_size: int = 20_000) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables are as ``quantize`` makes them. A query never finds its own id, and ties go to the smaller id.

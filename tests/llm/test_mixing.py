@@ -41,7 +41,8 @@ def test_default_shares_follow_the_square_root_of_size_from_the_start(docs):
     assert len(sources) == pytest.approx(4 * sum(SIZES.values()), rel=0.03)
     for part in sources, sources[:3000]:
         for source, count in Counter(part).items():
-            assert count / len(part) == pytest.approx(SIZES[source] ** 0.5 / sum(map(math.sqrt, SIZES.values())), abs=0.03)
+            target = math.sqrt(SIZES[source]) / sum(map(math.sqrt, SIZES.values()))
+            assert count / len(part) == pytest.approx(target, abs=0.03)
 
 
 def test_the_order_depends_on_the_seed_but_not_on_the_partitioning(docs):
@@ -51,7 +52,8 @@ def test_the_order_depends_on_the_seed_but_not_on_the_partitioning(docs):
 
 
 def test_shares_are_shares_of_characters(spark):
-    rows = [(n, "x" * 99_999, "en", "long", None) for n in range(5)] + [(n, "y" * 9_999, "en", "short", 0) for n in range(50)]
+    rows = [(n, "x" * 99_999, "en", "long", None) for n in range(5)]
+    rows += [(n, "y" * 9_999, "en", "short", 0) for n in range(50)]
     counts = dict(mix_sources(table(spark, rows, DOCUMENTS), epochs=40.0).groupBy("source").count().collect())
     assert counts == pytest.approx({"long": 200, "short": 2000}, rel=0.2)
 

@@ -28,7 +28,8 @@ def first_reachable(fingerprints, radius):
         frontier = [] if first in labels else [first]
         while frontier:
             own = fingerprints[frontier.pop()]
-            found = [at for at, other in enumerate(fingerprints) if at not in labels and bits_apart(own, other) <= radius]
+            near = (at for at, other in enumerate(fingerprints) if bits_apart(own, other) <= radius)
+            found = [at for at in near if at not in labels]
             labels.update(dict.fromkeys(found, first))
             frontier += found
     return [labels[at] for at in range(len(fingerprints))]
@@ -52,7 +53,7 @@ def test_some_table_misses_all_differing_bits(bits, n_fingerprints):
 def test_links_connect_what_brute_force_connects_across_shards(spark):
     values = clustered_fingerprints(1)
     links = fingerprint_links(table(spark, [(value,) for value in values], "fingerprint long"), 3, shard_size=40)
-    expected = {value: values[first] for value, first in zip(values, first_reachable(values, 3)) if values[first] < value}
+    expected = {values[at]: values[first] for at, first in enumerate(first_reachable(values, 3)) if first < at}
     assert sorted(map(tuple, component_stars(links).collect())) == sorted(expected.items())
 
 

@@ -65,6 +65,7 @@ def test_a_match_needs_the_full_length_inside_one_document(spark):
 
 def test_kept_text_drops_characters_that_are_partly_removed(spark):
     shared = prose(random.Random(2), 60)
+    # é ends in the same byte as ũ and starts with the same as è, so the repeat reaches into both.
     first, _ = remove_repeated_bytes(documents(spark, [f"aé{shared}éb", f"cũ{shared}èd"])).orderBy("doc_id").collect()
     assert bytes(first.kept_bytes) == b"a\xc3\xa9b"
     assert first.kept_text == "ab"

@@ -18,7 +18,8 @@ def brute_force(rows, k):
         if None not in (vec_id, embedding) and all(x is not None and math.isfinite(x) for x in embedding):
             vectors[vec_id] = max(vectors.get(vec_id, []), [math.floor(64 * x) for x in embedding])
     for query in sorted(vec_id for vec_id in vectors if vec_id % 20 == 0):
-        sums = {other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in vectors if other != query}
+        others = vectors.keys() - {query}
+        sums = {other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in others}
         best = sorted((-min(max(score, -(2**63)), 2**63 - 1), other) for other, score in sums.items())[:k]
         yield from ((query, rank, other, -score) for rank, (score, other) in enumerate(best, 1))
 
