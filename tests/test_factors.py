@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from corate.cluster import small_table
-from corate.operators import als
+from corate.operators import als, factor_search
 from corate.operators.factor_search import approximate_best_items, best_matches, similar_items
 from corate.operators.factors import SOLVERS, AlsSettings, FactorModel
 from corate.operators.kernels import best_in_tile
@@ -122,6 +122,19 @@ def test_a_zero_vector_is_equally_unlike_everything(spark):
     assert rows_of(nearest) == [(1, 1, 2, 0.0), (1, 2, 3, 0.0), (2, 1, 3, 1.0), (2, 2, 1, 0.0)]
 
 
+def test_similar_items_are_exact_though_most_shells_are_skipped(spark, shard_rows, monkeypatch):
+    shard_rows(200)
+    vectors = random_vectors(5, 1500, length=3) | {1500: np.zeros(3), 1501: np.zeros(3)}
+    n_visits, search = [], factor_search._search_tiles
+    monkeypatch.setattr(factor_search, "_search_tiles", lambda *args: n_visits.append(args[0].count()) or search(*args))
+    items = table_of(spark, "item_id", vectors)
+    nearest = similar_items(FactorModel(AlsSettings(factors=3), items, items), 4)
+
+    directions = {item: vector / (np.linalg.norm(vector) or 1) for item, vector in vectors.items()}
+    check.assert_best_matches(nearest, directions, directions, {(item, item) for item in vectors}, 4)
+    assert n_visits[-1] < 0.2 * len(vectors) * len(vectors) / 40
+
+
 def test_the_shortlist_grows_until_it_reaches_the_recall_and_leaves_nobody_short(spark):
     users, items = random_vectors(3, 1500), random_vectors(4, 3000)
     dullest = sorted(items, key=lambda item: np.linalg.norm(items[item]))[:5]
