@@ -163,7 +163,8 @@ def test_communities(spark, awkward_dir):
 
 
 def test_random_walk(spark, awkward_dir):
-    links = {row[:2] for row in TIMED if row[2] > 0}
+    in_odd_lines = {(7, 2), (3, 4), (-(2**63), 1)}
+    links = {row[:2] for row in TIMED if row[2] > 0} | in_odd_lines
     items_of, users_of = plain.grouped(links), plain.grouped((item, user) for user, item in links)
     starts = plain.grouped({row[:2] for row in PERSONAL if row[3] is not None and row[1] in users_of})
 
