@@ -10,11 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.cluster import checkpoint, concurrently, fits_broadcast
+from corate.cluster import checkpoint, concurrently, fits_broadcast, shard_rows
 from corate.operators.ratings import PAIR
 from corate.operators.scoring import count_ballots, predictions_from, spread_pairs, with_vetoes
 from corate.operators.similarity import Neighborhood, kept_ratings, nearest_neighbors, user_baskets
-from corate.operators.skew import KeyLoad, lookup
+from corate.operators.skew import SAMPLES_PER_SHARD, KeyLoad, lookup
 
 
 @dataclass(frozen=True)
@@ -81,9 +81,19 @@ def score_histories(
 
 def votes_for(pairs: DataFrame, baskets: DataFrame, neighbors: DataFrame) -> DataFrame:
     """The unpacked votes on the given user and item pairs only, each with its neighbour entry's columns."""
-    rated = _history(baskets).withColumnRenamed("item_id", "id")
+    keys, pairs = ["id", "item_id"], spread_pairs(pairs)
     links = checkpoint(neighbors.withColumnRenamed("neighbor_id", "item_id"))
-    return lookup(lookup(spread_pairs(pairs), rated, ["user_id"]), links, ["id", "item_id"])
+
+    def with_history(asked: DataFrame) -> DataFrame:
+        packed = lookup(asked, baskets, ["user_id"])
+        return packed.select(*PAIR, F.lit(1).alias("n"), F.inline("members").alias("id", "total"))
+
+    if fits_broadcast(links):
+        return with_history(pairs).join(F.broadcast(links), keys)
+    # The load is measured on a sample of the pairs, so that all of them fan out only once.
+    stride = max(1, shard_rows(pairs.sparkSession) // SAMPLES_PER_SHARD)
+    load = KeyLoad.measure(with_history(pairs.sample(1 / stride, seed=0)), keys, F.lit(stride))
+    return load.join(with_history(pairs), links)
 
 
 def _history(baskets: DataFrame) -> DataFrame:

@@ -139,8 +139,8 @@ def parse_lines(lines: DataFrame, layout: LineFormat) -> ParsedLines:
     # Each generator yields exactly one row. It keeps later filters from repeating the parsing.
     split = lines.select("*", F.explode(F.array(texts)).alias("texts"))
     typed = split.select("*", F.inline(F.array(F.struct(*values))))
-    judged = typed.withColumn("reason", reason).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-    return ParsedLines(layout.table, judged.drop("texts"))
+    marked = typed.withColumn("reason", reason).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    return ParsedLines(layout.table, marked.drop("texts"))
 
 
 def read_lines(spark: SparkSession, location: str, layout: LineFormat) -> ParsedLines:
