@@ -115,11 +115,11 @@ class ByteBpe:
         The merges that made the two are undone, latest first. At no point may the parts that face each other have a
         merge of their own that would have come before the one just undone. Of equal merges the left one comes first.
         """
-        verdicts, pending = np.ones(len(lefts), bool), np.arange(len(lefts))
+        accepted, pending = np.ones(len(lefts), bool), np.arange(len(lefts))
         limits = np.full(len(lefts), self.no_rank)
         while len(pending):
             crossed = self._ranks(lefts, rights) < limits
-            verdicts[pending[crossed]] = False
+            accepted[pending[crossed]] = False
             left_born, right_born = self.born[lefts], self.born[rights]
             undo_left, latest = left_born > right_born, np.maximum(left_born, right_born)
             more = np.flatnonzero(~crossed & (latest >= 0))
@@ -127,7 +127,7 @@ class ByteBpe:
             lefts = np.where(undo_left, self.rights[latest], lefts[more])
             rights = np.where(undo_left, rights[more], self.lefts[latest])
             limits = latest + ~undo_left
-        return verdicts
+        return accepted
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(words)

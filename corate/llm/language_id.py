@@ -100,7 +100,7 @@ def identify_languages(
     alphabetical order.
     """
     keyed = Keyed.of(docs, id_column)
-    return keyed.attach(_verdicts(keyed, model, text, declared, address))
+    return keyed.attach(_decisions(keyed, model, text, declared, address))
 
 
 def identify_page_languages(pages: DataFrame, model: TextModel) -> DataFrame:
@@ -116,9 +116,9 @@ def keep_known_languages(docs: DataFrame, model: TextModel, min_confidence: floa
     reject one, and only the documents without letters go.
     """
     keyed = Keyed.of(docs)
-    verdicts = _verdicts(keyed, model, None, F.col("lang"), F.col("source"))
+    decisions = _decisions(keyed, model, None, F.col("lang"), F.col("source"))
     is_known = (F.col("language") != UNDETERMINED) | F.lit(model.languages == [UNDETERMINED])
-    rejected = verdicts.where(~(F.col("has_letters") & is_known & (F.col("language_confidence") >= min_confidence)))
+    rejected = decisions.where(~(F.col("has_letters") & is_known & (F.col("language_confidence") >= min_confidence)))
     return keyed.attach(stored(rejected.select("row")), "left_anti")
 
 
@@ -130,7 +130,7 @@ def visible_text(html: Column) -> Column:
     return F.regexp_replace(content, rf"{unseen}|<[^<>]*>|&#?\w+;", " ")
 
 
-def _verdicts(
+def _decisions(
     keyed: Keyed, model: TextModel, text: Column | None, declared: Column | None, address: Column | None
 ) -> DataFrame:
     languages = model.languages

@@ -21,10 +21,10 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     A row has a ``page_id`` or a ``doc_id``. Documents have no markup, and their source stands for the host.
     """
     documents = read_corpus_table(spark, data_dir, "documents")
-    model, verdict = TextModel.fit(documents), ["language", "language_confidence", "has_letters"]
-    of_pages = identify_page_languages(read_corpus_table(spark, data_dir, "pages"), model).select("page_id", *verdict)
-    of_documents = identify_languages(documents, model, address=F.col("source")).select("doc_id", *verdict)
-    return of_documents.unionByName(of_pages, allowMissingColumns=True).select("doc_id", "page_id", *verdict)
+    model, outputs = TextModel.fit(documents), ["language", "language_confidence", "has_letters"]
+    of_pages = identify_page_languages(read_corpus_table(spark, data_dir, "pages"), model).select("page_id", *outputs)
+    of_documents = identify_languages(documents, model, address=F.col("source")).select("doc_id", *outputs)
+    return of_documents.unionByName(of_pages, allowMissingColumns=True).select("doc_id", "page_id", *outputs)
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

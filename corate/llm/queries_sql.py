@@ -7,8 +7,8 @@ windows AS (
     SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS sequence
     FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ),
-judged AS (SELECT *, sequence IS NOT NULL AND count(*) OVER (PARTITION BY sequence) > 1 AS repeated FROM windows),
-covered AS (SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS gone FROM judged)
+marked AS (SELECT *, sequence IS NOT NULL AND count(*) OVER (PARTITION BY sequence) > 1 AS repeated FROM windows),
+covered AS (SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS gone FROM marked)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
