@@ -104,8 +104,8 @@ class LogBilinear:
         on_contexts, on_targets, on_mappings, on_biases = self._parts(gradient)
         _add_rows(on_targets, symbols, pull * predicted)
         _add_rows(on_targets, noise, push.mT @ predicted)
-        np.add.at(on_biases, symbols.ravel(), pull.ravel())
-        np.add.at(on_biases, noise.ravel(), push.sum(axis=1).ravel())
+        _add_rows(on_biases, symbols, pull)
+        _add_rows(on_biases, noise, np.einsum("gen->gn", push))
         for position, context in enumerate(before):
             on_mappings[position] = (inputs[position].mT @ on_predicted).sum(axis=0)
             _add_rows(on_contexts, context, on_predicted @ mappings[position].T)
@@ -154,6 +154,6 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add to rows that may repeat. NumPy does this much faster on flat arrays."""
-    width = matrix.shape[1]
-    np.add.at(matrix.ravel(), (rows[..., None] * width + np.arange(width)).ravel(), values.ravel())
+    """Add to rows that may repeat. ``np.add.at`` would be many times slower on weights that came out of a pickle."""
+    cells = np.arange(matrix.size).reshape(len(matrix), -1).take(rows, axis=0)
+    matrix += np.bincount(cells.ravel(), values.ravel(), matrix.size).reshape(matrix.shape)
