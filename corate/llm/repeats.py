@@ -10,13 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
-from corate.cluster import shuffle_partitions
+from corate.cluster import MAX_TASKS
 from corate.llm.batches import binary_array, flat_bytes, list_array, run_starts, scramble, text_slices
 
-RECORDS_PER_BUCKET = 400_000
-BUCKETS_PER_PARTITION = 4
+RECORDS_PER_TASK = 400_000
+# Buckets reach tasks by hash, and several per task even out its collisions.
+BUCKETS_PER_TASK = 4
 
 _PACKED = "bucket long, records binary"
 _PLACE = np.dtype([("row", "i8"), ("place", "i4")])
@@ -38,9 +39,9 @@ def repeated_places(
     ``mark`` takes the fingerprints, of ``key_width`` numbers each, from a slice of ``texts``. ``n_expected``
     estimates their total and only sizes the buckets.
     """
-    n_buckets = max(
-        math.ceil(n_expected / RECORDS_PER_BUCKET), BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession)
-    )
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(n_expected / RECORDS_PER_TASK), 2 * n_cores)
+    n_buckets = BUCKETS_PER_TASK * n_tasks
     layout = np.dtype([("key", "u8", (key_width,)), *_PLACE.descr, ("repeated", "?")])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,19 +63,22 @@ def repeated_places(
         places = list_array(found["place"].copy(), np.append(firsts, len(found)))
         return pa.table({"row": found["row"][firsts], "places": places})
 
-    repeated = texts.mapInArrow(deal, _PACKED).groupBy("bucket").applyInArrow(keep_repeated, _PACKED)
-    return repeated.groupBy("bucket").applyInArrow(list_by_row, "row long, places array<int>")
+    def by_bucket(packs: DataFrame) -> GroupedData:
+        return packs.repartition(min(n_tasks, MAX_TASKS), "bucket").groupBy("bucket")
+
+    repeated = by_bucket(texts.mapInArrow(deal, _PACKED)).applyInArrow(keep_repeated, _PACKED)
+    return by_bucket(repeated).applyInArrow(list_by_row, "row long, places array<int>")
 
 
 def _gathered(all_marks: Iterator[Marks], layout: np.dtype) -> Iterator[np.ndarray]:
-    """The marks as records, about a bucket's worth at a time."""
+    """The marks as records, about a task's worth at a time."""
     waiting, n_waiting = [], 0
     for marks in all_marks:
         records = np.zeros(len(marks.rows), layout)
         records["key"], records["row"], records["place"] = marks
         waiting.append(records)
         n_waiting += len(records)
-        if n_waiting >= RECORDS_PER_BUCKET:
+        if n_waiting >= RECORDS_PER_TASK:
             yield np.concatenate(waiting)
             waiting, n_waiting = [], 0
     if n_waiting:

@@ -40,7 +40,7 @@ from corate.llm.batches import (
     text_slices,
 )
 from corate.llm.frames import Keyed, stored, text_bytes, text_of
-from corate.llm.repeats import BUCKETS_PER_PARTITION, Marks, repeated_places
+from corate.llm.repeats import BUCKETS_PER_TASK, Marks, repeated_places
 from corate.operators.skew import lookup
 
 PIECES_PER_BUCKET = 500
@@ -228,9 +228,7 @@ def _repeats_in_pieces(pieces: DataFrame, length: int) -> DataFrame:
 
     All windows of a piece overlap, so everything in between is covered.
     """
-    n_buckets = max(
-        pieces.count() // PIECES_PER_BUCKET, BUCKETS_PER_PARTITION * shuffle_partitions(pieces.sparkSession)
-    )
+    n_buckets = max(pieces.count() // PIECES_PER_BUCKET, BUCKETS_PER_TASK * shuffle_partitions(pieces.sparkSession))
     distinct = pieces.groupBy("core", "digest", "piece").agg(F.sum("copies").alias("copies"))
 
     def merge_bucket(bucket: pa.Table) -> pa.Table:
@@ -240,7 +238,8 @@ def _repeats_in_pieces(pieces: DataFrame, length: int) -> DataFrame:
         # Pieces of one core go to different shards, so that sorting a shard seldom meets a long match.
         bucket = bucket.take(np.argsort(np.arange(len(bucket)) % SHARDS_PER_BUCKET, kind="stable"))
         found, heads, tails = _repeats_by_merge(bucket["piece"].combine_chunks(), np.asarray(bucket["copies"]), length)
-        return bucket.select(["core", "digest"]).take(found).append_column("head", [heads]).append_column("tail", [tails])
+        names = bucket.select(["core", "digest"]).take(found)
+        return names.append_column("head", [heads]).append_column("tail", [tails])
 
     buckets = distinct.withColumn("bucket", F.pmod("core", F.lit(n_buckets))).groupBy("bucket")
     return buckets.applyInArrow(merge_bucket, "core long, digest long, head long, tail long")
