@@ -65,7 +65,8 @@ class Keyed:
         """The original rows joined with ``findings``, which has at most one row per ``row``."""
         findings = findings.withColumnRenamed("row", self.key)
         replaced = [name for name in findings.columns if name != self.key]
-        return self.rows.drop(*replaced).join(findings, self.key, how).drop(self.key)
+        # Findings compress so well that the size of their files is no guide to whether they can be broadcast.
+        return self.rows.drop(*replaced).join(findings.hint("merge"), self.key, how).drop(self.key)
 
 
 def text_bytes(rows: DataFrame) -> int:

@@ -80,7 +80,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, cover: DifferenceCo
     anchors = stored(repeated_places(texts, partial(_mark_anchors, window=window, cover=cover), n_anchors))
     n_windows = (anchors.agg(F.sum(F.size("places"))).first()[0] or 0) * cover.period / len(cover.remainders)
     extend = partial(_extend_anchors, window=window, period=cover.period)
-    windows = stored(repeated_places(texts.join(anchors, "row"), extend, n_windows, len(_BASES)))
+    windows = stored(repeated_places(texts.join(anchors.hint("merge"), "row"), extend, n_windows, len(_BASES)))
 
     work = spare_name(keyed.rows, "cut")
     result = ", ".join(f"{name} {kind}" for name, kind in _OUTPUTS.items())

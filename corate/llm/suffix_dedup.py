@@ -74,7 +74,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, pieces_per_core: i
 
     n_cores = 2 * text_bytes(texts) / _widest_piece(length)
     shared = stored(repeated_places(texts, partial(_mark_cores, length=length), n_cores))
-    pieces = texts.join(shared, "row").mapInArrow(partial(_cut_pieces, length=length), _PIECES)
+    pieces = texts.join(shared.hint("merge"), "row").mapInArrow(partial(_cut_pieces, length=length), _PIECES)
     pieces = _without_crowds(pieces, length, pieces_per_core)
     covered = pieces.join(stored(_repeats_in_pieces(pieces, length)), ["core", "digest"]).select(
         "row", (F.col("start") + F.col("head")).alias("start"), (F.col("stop") - F.col("tail")).alias("stop")
