@@ -66,7 +66,9 @@ def repeated_places(
     def by_bucket(packs: DataFrame) -> GroupedData:
         return packs.repartition(min(n_tasks, MAX_TASKS), "bucket").groupBy("bucket")
 
-    repeated = by_bucket(texts.mapInArrow(deal, _PACKED)).applyInArrow(keep_repeated, _PACKED)
+    # Where a record goes depends on those around it, so a retried task must meet its rows in the same order.
+    dealt = texts.sortWithinPartitions("row").mapInArrow(deal, _PACKED)
+    repeated = by_bucket(dealt).applyInArrow(keep_repeated, _PACKED)
     return by_bucket(repeated).applyInArrow(list_by_row, "row long, places array<int>")
 
 
@@ -87,7 +89,7 @@ def _gathered(all_marks: Iterator[Marks], layout: np.dtype) -> Iterator[np.ndarr
 
 def _flag_repeats(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The records in key order, flagged if they share a key, and whether each is the first of its key."""
-    records = records.take(np.argsort(records["key"][:, 0]))
+    records = records.take(np.argsort(records["key"][:, 0], kind="stable"))
     first = run_starts(*records["key"].T)
     if not np.array_equal(first, run_starts(records["key"][:, 0])):
         records = records.take(np.lexsort(records["key"].T))
