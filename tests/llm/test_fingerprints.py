@@ -1,43 +1,32 @@
 import random
-import re
 from collections import Counter
 
 import pytest
-import xxhash
 
 from corate.llm.fingerprints import fingerprint_documents, near_fingerprints
+from tests.llm.brute_force import term_simhash
 from tests.llm.corpora import (
     bits_apart,
     clustered_fingerprints,
     documents,
     prose,
     runs_python,
-    signed,
     table,
     texts_with_repeats,
 )
 
 
-def simhash(text):
-    votes = [0] * 64
-    for term, count in Counter(re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())).items():
-        hashed, weight = xxhash.xxh64_intdigest(term.encode(), 42), min(count, 2) * min(len(term), 12)
-        for bit in range(64):
-            votes[bit] += weight if hashed >> bit & 1 else -weight
-    return signed(sum(1 << bit for bit in range(64) if votes[bit] > 0))
-
-
 def test_fingerprints_equal_a_plain_vote(spark):
     texts = [*texts_with_repeats(0), "Tied VOTE", prose(random.Random(0), 100_000) + " last"]
     result = fingerprint_documents(documents(spark, texts))
-    assert [row.fingerprint for row in result.orderBy("doc_id").collect()] == [simhash(text) for text in texts]
+    assert [row.fingerprint for row in result.orderBy("doc_id").collect()] == [term_simhash(text) for text in texts]
     assert not runs_python(result)
 
 
 def test_rows_fold_only_if_id_and_text_agree(spark):
     docs = documents(spark, ["a", "a", "b", "c", "d"], ids=[1, 1, 1, None, None]).withColumnRenamed("lang", "weight")
     result = fingerprint_documents(docs, keep=["doc_id", "weight"]).collect()
-    expected = [(doc_id, "en", simhash(text)) for doc_id, text in [(1, "a"), (1, "b"), (None, "c"), (None, "d")]]
+    expected = [(doc_id, "en", term_simhash(text)) for doc_id, text in [(1, "a"), (1, "b"), (None, "c"), (None, "d")]]
     assert Counter(map(tuple, result)) == Counter(expected)
 
 

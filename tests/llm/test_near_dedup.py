@@ -1,9 +1,7 @@
 import random
-import re
 
 import numpy as np
 import pytest
-import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -11,28 +9,8 @@ from corate.llm.bk_tree import BkTree
 from corate.llm.components import component_stars
 from corate.llm.hamming import table_masks
 from corate.llm.near_dedup import drop_near_duplicates, fingerprint_links, near_duplicate_groups
-from tests.llm.corpora import bits_apart, clustered_fingerprints, documents, signed, table, texts_with_repeats, words
-
-
-def simhash(text):
-    all_words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-    shingles = [b" ".join(all_words[at : at + 3]) for at in range(max(len(all_words) - 2, bool(all_words)))]
-    hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
-    return signed(sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)))
-
-
-def first_reachable(fingerprints, radius):
-    """For each position, the first position that steps within the radius lead to."""
-    labels = {}
-    for first in range(len(fingerprints)):
-        frontier = [] if first in labels else [first]
-        while frontier:
-            own = fingerprints[frontier.pop()]
-            near = (at for at, other in enumerate(fingerprints) if bits_apart(own, other) <= radius)
-            found = [at for at in near if at not in labels]
-            labels.update(dict.fromkeys(found, first))
-            frontier += found
-    return [labels[at] for at in range(len(fingerprints))]
+from tests.llm.brute_force import first_reachable, shingle_simhash
+from tests.llm.corpora import bits_apart, clustered_fingerprints, documents, table, texts_with_repeats, words
 
 
 @pytest.mark.parametrize("radius", [0, 3, 10, 63])
@@ -70,7 +48,7 @@ def test_groups_equal_brute_force(spark):
         drifting[rng.randrange(600)] = "edit"
         texts.append(" ".join(drifting))
     texts += ["Two WORDS", "two\twords", "É", "é", "one two three four"]
-    fingerprints = [simhash(text) for text in texts]
+    fingerprints = [shingle_simhash(text) for text in texts]
     labels = first_reachable(fingerprints, 3)
     result = near_duplicate_groups(documents(spark, texts)).orderBy("doc_id").collect()
     assert [(row.fingerprint, row.component_id) for row in result] == list(zip(fingerprints, labels))

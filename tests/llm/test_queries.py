@@ -1,4 +1,4 @@
-"""The queries on the sample tables, against SQL, brute force, the tokenizers library and held-out accuracy."""
+"""The queries on the sample tables, against SQL, brute force, a round trip and held-out accuracy."""
 
 import hashlib
 import zlib
@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from corate.llm import queries, queries_sql
-from tests.llm import test_near_dedup, test_suffix_dedup
+from tests.llm import brute_force
 from tests.support import rows_of
 
 
@@ -33,7 +33,7 @@ def test_the_result_is_what_the_sql_states(spark, medium_dir, query, statement):
 
 
 def test_byte_digests_equal_brute_force(spark, small_dir, sample):
-    outcomes = zip(sample["doc_id"], test_suffix_dedup.brute_force(sample["text"], 200))
+    outcomes = zip(sample["doc_id"], brute_force.without_repeated_bytes(sample["text"], 200))
     assert rows_of(queries.suffix_array_dedup(spark, small_dir)) == [
         (doc_id, n_bytes, n_removed, len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, (n_bytes, n_removed, spans, kept) in outcomes
@@ -41,10 +41,10 @@ def test_byte_digests_equal_brute_force(spark, small_dir, sample):
 
 
 def test_hexadecimal_fingerprints_and_components_equal_brute_force(spark, small_dir, sample):
-    ids, fingerprints = sample["doc_id"], [test_near_dedup.simhash(text) for text in sample["text"]]
+    ids, fingerprints = sample["doc_id"], [brute_force.shingle_simhash(text) for text in sample["text"]]
     assert rows_of(queries.simhash_near_dedup(spark, small_dir)) == [
         (doc_id, f"{fingerprint % 2**64:016x}", ids[first])
-        for doc_id, fingerprint, first in zip(ids, fingerprints, test_near_dedup.first_reachable(fingerprints, 3))
+        for doc_id, fingerprint, first in zip(ids, fingerprints, brute_force.first_reachable(fingerprints, 3))
     ]
 
 

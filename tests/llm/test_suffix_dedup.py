@@ -1,5 +1,4 @@
 import random
-import re
 from collections import Counter
 
 import numpy as np
@@ -9,21 +8,10 @@ from hypothesis import strategies as st
 
 from corate.llm import bwt
 from corate.llm.suffix_dedup import remove_repeated_bytes
+from tests.llm.brute_force import without_repeated_bytes
 from tests.llm.corpora import documents, prose, texts_with_repeats
 
 
-def brute_force(texts, length):
-    contents = [(text or "").encode() for text in texts]
-    counts = Counter(raw[at : at + length] for raw in contents for at in range(len(raw) - length + 1))
-    for raw in contents:
-        removed = bytearray(len(raw))
-        for at in range(len(raw) - length + 1):
-            if counts[raw[at : at + length]] > 1:
-                removed[at : at + length] = b"\1" * length
-        spans = [match.span() for match in re.finditer(b"\1+", removed)]
-        yield len(raw), sum(removed), spans, bytes(byte for byte, gone in zip(raw, removed) if not gone)
-
-
 def outcomes(result):
     return [
         (row.n_bytes, row.n_removed, [tuple(span) for span in row.removed_spans], bytes(row.kept_bytes))
@@ -52,7 +40,7 @@ def test_merged_transforms_order_all_rotations_and_mark_their_common_prefixes(sh
 def test_removed_bytes_equal_brute_force(spark, length, pieces_per_core):
     texts = texts_with_repeats(length)
     result = remove_repeated_bytes(documents(spark, texts), length, pieces_per_core)
-    assert outcomes(result) == list(brute_force(texts, length))
+    assert outcomes(result) == without_repeated_bytes(texts, length)
 
 
 def test_a_match_needs_the_full_length_inside_one_document(spark):
