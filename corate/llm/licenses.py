@@ -48,7 +48,7 @@ def scan_licenses(
     finding = F.coalesce("own", "inherited")
     origin = F.when(F.col("own").isNotNull(), "own").when(F.col("inherited").isNotNull(), "inherited")
     return keyed.attach(
-        own.join(stored(_inherited(own)), "directory", "left").select(
+        own.join(stored(_inherited(own)).hint("merge"), "directory", "left").select(
             "row",
             finding["match"]["license"].alias("license"),
             origin.alias("license_origin"),
@@ -75,7 +75,7 @@ def _best_matches(texts: DataFrame, templates: Sequence[tuple[str, str]], thresh
     cosines = products.groupBy("header", "template", "license").agg(cosine.alias("similarity"))
     matches = cosines.where(F.col("similarity") >= threshold).groupBy("header")
     matches = stored(matches.agg(F.min(_finding(F.col("license"), F.col("similarity"))).alias("match")))
-    return headers.join(matches, "header").groupBy("row").agg(F.min("match").alias("match"))
+    return headers.join(matches.hint("merge"), "header").groupBy("row").agg(F.min("match").alias("match"))
 
 
 def _headers(texts: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def _inherited(own: DataFrame) -> DataFrame:
     ancestors = own.select("directory").dropna().distinct().select("directory", depths)
     ancestors = ancestors.withColumn("ancestor", F.slice("directory", 1, F.col("depth")))
     nearest = F.max_by("inherited", "depth").alias("inherited")
-    return ancestors.join(licensed, "ancestor").groupBy("directory").agg(nearest)
+    return ancestors.join(licensed.hint("merge"), "ancestor").groupBy("directory").agg(nearest)
 
 
 def _finding(spdx_id: Column, similarity: Column) -> Column:
