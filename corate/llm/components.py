@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corate.llm.frames import stored
+from corate.llm.joins import salted_join
 
 
 def local_stars(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -24,15 +25,17 @@ def component_stars(links: DataFrame) -> DataFrame:
     """Turn links from ``node`` to a smaller ``root`` into one link per node to the smallest of its component.
 
     That smallest node itself has no row. Large-star and small-star steps alternate (Kiveris et al., SoCC 2014), so
-    long chains take few passes. Minima are aggregated partially and joined back; no neighbourhood is ever collected.
+    long chains take few passes. Minima are aggregated partially and joined back with a salt, so no task ever gets a
+    large neighbourhood whole.
     """
     links = stored(links.distinct())
     while not _are_stars(links):
         # Large star: the larger neighbours of each node move to the smallest node around it.
         above = _lowest_roots(links).toDF("root", "lowest")
-        moved = links.join(above, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+        moved = salted_join(links, above, ["root"], ["node"], "left")
+        moved = stored(moved.select("node", F.coalesce("lowest", "root").alias("root")))
         # Small star: each node and its smaller neighbours move to the smallest of them.
-        around = moved.join(_lowest_roots(moved), "node")
+        around = salted_join(moved, _lowest_roots(moved), ["node"], ["root"])
         mover = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
         links = stored(around.select(mover.alias("node"), F.col("lowest").alias("root")).distinct())
     return links

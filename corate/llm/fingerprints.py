@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corate.llm.frames import stored, text_of
 from corate.llm.hamming import BITS, bit_distance, table_masks
+from corate.llm.joins import salted_join
 
 # Weights saturate, so that neither frequent function words nor one huge token can outvote the rest of a text.
 SATURATING_COUNT = 2
@@ -57,7 +58,7 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = 3, shard_size: int
 
     sizes = entries.groupBy("table", "prefix").count().where(F.col("count") > 1)
     n_shards = F.ceil(F.col("count") / shard_size)
-    entries = stored(entries.join(sizes, ["table", "prefix"]))
+    entries = stored(salted_join(entries, sizes, ["table", "prefix"], ["fingerprint"]))
     shards = entries.groupBy("table", "prefix", F.pmod(F.xxhash64(own), n_shards).alias("shard")).agg(
         F.collect_list(own).alias("members")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from corate.llm.batches import flat_bytes, list_array, over_texts, owners_of, run_sums, text_slices
 from corate.llm.frames import Keyed, stored, text_of
+from corate.llm.joins import salted_join
 
 # Stands for every language that the model wasn't trained on. All trigrams are equally likely in it.
 UNDETERMINED = "und"
@@ -158,7 +159,7 @@ def _decisions(
         return prior * text_factor * F.when(F.col("claim") == index + 1, claim_odds).otherwise(1.0)
 
     priors = _smoothed(F.col("prior"), F.col("host_votes"), F.col("vote"))
-    fused = evidence.join(_host_priors(evidence, languages), "host").select(
+    fused = salted_join(evidence, _host_priors(evidence, languages), ["host"], ["row"]).select(
         "row",
         _normalised(F.transform(priors, joint)).alias("posterior"),
         F.col("likelihoods").isNotNull().alias("has_letters"),
@@ -176,16 +177,18 @@ def _host_priors(evidence: DataFrame, languages: list[str]) -> DataFrame:
         return votes.groupBy(*levels).agg(sums.alias(f"{levels[-1] if levels else 'all'}_votes"))
 
     hosts = stored(tally(evidence, "vote", _LEVELS))
-    domains, suffixes = tally(hosts, "host_votes", _LEVELS[:2]), tally(hosts, "host_votes", _LEVELS[:1])
+    domains, suffixes = stored(tally(hosts, "host_votes", _LEVELS[:2])), tally(hosts, "host_votes", _LEVELS[:1])
     overall = tally(hosts, "host_votes", []).first()[0]
     expected = [
         (votes + 1) * F.when(F.col("suffix").isin(COUNTRY_SUFFIXES.get(language, [])), SUFFIX_ODDS).otherwise(1.0)
         for language, votes in zip(languages, overall)
     ]
     by_suffix = _smoothed(_normalised(F.array(expected)), F.col("suffix_votes"), F.col("domain_votes"))
-    domains = domains.join(stored(suffixes), "suffix").select("domain", "domain_votes", by_suffix.alias("prior"))
+    domains = salted_join(domains, suffixes, ["suffix"], ["domain"])
+    domains = domains.select("domain", "domain_votes", by_suffix.alias("prior"))
     by_domain = _smoothed(F.col("prior"), F.col("domain_votes"), F.col("host_votes"))
-    return stored(hosts.join(domains, "domain").select("host", "host_votes", by_domain.alias("prior")))
+    hosts = salted_join(hosts, domains, ["domain"], ["host"])
+    return stored(hosts.select("host", "host_votes", by_domain.alias("prior")))
 
 
 def _smoothed(prior: Column, votes: Column, own_votes: Column) -> Column:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corate.cluster import small_table
 from corate.llm.frames import Keyed, stored, text_of
+from corate.llm.joins import salted_join
 from corate.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 
 # The licence of a licence file that matches no template. It hides those further up like any other.
@@ -48,7 +48,7 @@ def scan_licenses(
     finding = F.coalesce("own", "inherited")
     origin = F.when(F.col("own").isNotNull(), "own").when(F.col("inherited").isNotNull(), "inherited")
     return keyed.attach(
-        own.join(stored(_inherited(own)).hint("merge"), "directory", "left").select(
+        salted_join(own, stored(_inherited(own)), ["directory"], ["row"], "left").select(
             "row",
             finding["match"]["license"].alias("license"),
             origin.alias("license_origin"),
@@ -65,8 +65,9 @@ def _best_matches(texts: DataFrame, templates: Sequence[tuple[str, str]], thresh
 
     headers = stored(_headers(texts).withColumn("header", F.md5("text")))
     header_vectors = _unit_vectors(headers.select("header", "text").distinct(), ["header"], frequencies, n_files)
-    numbered = [(number, spdx_id, wording.lower()) for number, (spdx_id, wording) in enumerate(templates)]
-    wordings = small_table(texts.sparkSession, numbered, "template long, license string, text string")
+    listed = F.lit([[spdx_id, wording.lower()] for spdx_id, wording in templates]).cast("array<array<string>>")
+    numbered = texts.sparkSession.range(0, 1, numPartitions=1).select(F.posexplode(listed).alias("template", "entry"))
+    wordings = numbered.select("template", F.get("entry", 0).alias("license"), F.get("entry", 1).alias("text"))
     # No larger than the templates themselves, so safe to broadcast.
     template_vectors = stored(_unit_vectors(wordings, ["template", "license"], frequencies, n_files))
 
@@ -75,7 +76,7 @@ def _best_matches(texts: DataFrame, templates: Sequence[tuple[str, str]], thresh
     cosines = products.groupBy("header", "template", "license").agg(cosine.alias("similarity"))
     matches = cosines.where(F.col("similarity") >= threshold).groupBy("header")
     matches = stored(matches.agg(F.min(_finding(F.col("license"), F.col("similarity"))).alias("match")))
-    return headers.join(matches.hint("merge"), "header").groupBy("row").agg(F.min("match").alias("match"))
+    return salted_join(headers, matches, ["header"], ["row"]).groupBy("row").agg(F.min("match").alias("match"))
 
 
 def _headers(texts: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def _unit_vectors(texts: DataFrame, keys: list[str], frequencies: DataFrame, n_f
     """The ``keys``, ``term`` and ``weight`` of each text's TF-IDF vector of length 1."""
     counts = texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term")).groupBy(*keys, "term").count()
     rarity = 1 + F.log((1 + n_files) / (1 + F.coalesce("n_files", F.lit(0))))
-    weighed = counts.where(F.col("term") != "").join(frequencies, "term", "left")
+    weighed = salted_join(stored(counts.where(F.col("term") != "")), frequencies, ["term"], keys, "left")
     weighed = weighed.select(*keys, "term", ((1 + F.log("count")) * rarity).alias("weight"))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(*keys)))
     return weighed.withColumn("weight", F.col("weight") / length)
@@ -106,7 +107,7 @@ def _inherited(own: DataFrame) -> DataFrame:
     ancestors = own.select("directory").dropna().distinct().select("directory", depths)
     ancestors = ancestors.withColumn("ancestor", F.slice("directory", 1, F.col("depth")))
     nearest = F.max_by("inherited", "depth").alias("inherited")
-    return ancestors.join(licensed.hint("merge"), "ancestor").groupBy("directory").agg(nearest)
+    return salted_join(ancestors, licensed, ["ancestor"], ["directory"]).groupBy("directory").agg(nearest)
 
 
 def _finding(spdx_id: Column, similarity: Column) -> Column:

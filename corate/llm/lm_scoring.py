@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from corate.cluster import MAX_TASKS
 from corate.llm.batches import Words, binary_array, flat_bytes, list_array, over_texts, run_sums, text_slices
 from corate.llm.frames import Keyed, stored, text_of
+from corate.llm.joins import salted_join
 from corate.llm.log_bilinear import LogBilinear, TrainingSettings
 
 SMOOTHING = 0.1
@@ -71,7 +72,9 @@ def score_documents(
 
     # Multiples of 2^-32 add up exactly, so the order in which rare words arrive does not change a score.
     log_count = F.log10(F.col("count") + SMOOTHING) - math.log10(SMOOTHING)
-    rare = encoded.select("row", F.explode("rare_words").alias("word")).join(counts, "word").groupBy("row")
+    # A word that tasks don't carry can still be hot: a long one, or one that only held-out documents use.
+    rare = encoded.select("row", F.explode("rare_words").alias("word"))
+    rare = salted_join(rare, counts, ["word"], ["row"]).groupBy("row")
     rare = rare.agg(F.count("*").alias("n_rare"), F.sum(F.rint(log_count * 2**32) / 2**32).alias("rare_log_counts"))
     n_tokens = (F.octet_length("symbols") / 2).cast("long")
     scored = encoded.withColumns(

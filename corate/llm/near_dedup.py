@@ -21,6 +21,7 @@ from corate.llm.bk_tree import BkTree
 from corate.llm.components import component_stars, local_stars
 from corate.llm.frames import Keyed, stored, text_of
 from corate.llm.hamming import BITS, table_masks
+from corate.llm.joins import salted_join
 
 SHINGLE_SEED = 42
 FINGERPRINTS_PER_BUCKET = 200
@@ -56,7 +57,8 @@ def fingerprint_links(fingerprints: DataFrame, radius: int, shard_size: int = 50
     buckets = [F.pmod(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)), n_buckets) for mask in masks]
     entries = fingerprints.select("fingerprint", F.explode(F.array(buckets)).alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / shard_size).alias("n_shards"))
-    sharded = entries.join(sizes, "bucket").withColumn("shard", F.pmod(F.xxhash64("fingerprint"), "n_shards"))
+    entries = salted_join(entries, sizes, ["bucket"], ["fingerprint"])
+    sharded = entries.withColumn("shard", F.pmod(F.xxhash64("fingerprint"), "n_shards"))
     trees = stored(
         sharded.groupBy("bucket", "shard").applyInArrow(
             _grow_tree, "bucket long, shard long, n_shards long, nodes array<long>, edges array<long>"
@@ -83,8 +85,9 @@ def _groups(keyed: Keyed, shingle_words: int, radius: int) -> DataFrame:
 
     stars = component_stars(fingerprint_links(distinct, radius)).toDF("fingerprint", "root")
     rooted = stored(distinct.join(stars, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
-    leaders = rooted.drop("first").join(rooted.groupBy("root").agg(F.min("first").alias("first")), "root")
-    return prints.join(leaders, "fingerprint").select(
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    leaders = salted_join(rooted.drop("first"), firsts, ["root"], ["fingerprint"])
+    return salted_join(prints, leaders, ["fingerprint"], ["row"]).select(
         "row",
         "fingerprint",
         F.col("first.doc_id").alias("component_id"),

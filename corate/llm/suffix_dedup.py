@@ -40,6 +40,7 @@ from corate.llm.batches import (
     text_slices,
 )
 from corate.llm.frames import Keyed, stored, text_bytes, text_of
+from corate.llm.joins import salted_join
 from corate.llm.repeats import BUCKETS_PER_TASK, Marks, repeated_places
 from corate.operators.skew import lookup
 
@@ -76,7 +77,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, pieces_per_core: i
     shared = stored(repeated_places(texts, partial(_mark_cores, length=length), n_cores))
     pieces = texts.join(shared.hint("merge"), "row").mapInArrow(partial(_cut_pieces, length=length), _PIECES)
     pieces = _without_crowds(pieces, length, pieces_per_core)
-    covered = pieces.join(stored(_repeats_in_pieces(pieces, length)), ["core", "digest"]).select(
+    covered = salted_join(pieces, stored(_repeats_in_pieces(pieces, length)), ["core", "digest"], ["row"]).select(
         "row", (F.col("start") + F.col("head")).alias("start"), (F.col("stop") - F.col("tail")).alias("stop")
     )
 
