@@ -93,7 +93,8 @@ def _unit_vectors(texts: DataFrame, keys: list[str], frequencies: DataFrame, n_f
     """The ``keys``, ``term`` and ``weight`` of each text's TF-IDF vector of length 1."""
     counts = texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term")).groupBy(*keys, "term").count()
     rarity = 1 + F.log((1 + n_files) / (1 + F.coalesce("n_files", F.lit(0))))
-    weighed = salted_join(stored(counts.where(F.col("term") != "")), frequencies, ["term"], keys, "left")
+    # Both sides come straight from a shuffle, so adaptive execution can split a hot term.
+    weighed = counts.where(F.col("term") != "").join(frequencies, "term", "left")
     weighed = weighed.select(*keys, "term", ((1 + F.log("count")) * rarity).alias("weight"))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(*keys)))
     return weighed.withColumn("weight", F.col("weight") / length)
