@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from corate.cluster import new_folder
+from corate.cluster import fits_broadcast, new_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -25,16 +25,19 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, rows_per_group: int | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, so that reuse and lost executors cost a read.
 
     Nothing needs the shuffle files behind the table afterwards, so Spark is told to free them at once.
+    ``rows_per_group`` bounds how many rows are read at a time, for tables whose rows are megabytes wide.
     """
-    spark = rows.sparkSession
+    spark, options = rows.sparkSession, {"compression": "zstd", "parquet.block.size": 16 * 2**20}
+    if rows_per_group:
+        options["parquet.block.row.count.limit"] = rows_per_group
     path, before = new_folder(spark, "corpus"), spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.options(**{"compression": "zstd", "parquet.block.size": 16 * 2**20}).parquet(path)
+        rows.write.options(**options).parquet(path)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
@@ -68,6 +71,12 @@ class Keyed:
         # Findings compress so well that the size of their files is no guide to whether they can be broadcast.
         return self.rows.drop(*replaced).join(findings.hint("merge"), self.key, how).drop(self.key)
 
+    def without(self, dropped: DataFrame) -> DataFrame:
+        """The original rows but for each ``row`` in ``dropped``. While those are few, the texts aren't shuffled."""
+        keys = stored(dropped.select(F.col("row").alias(self.key)))
+        keys = keys.hint("broadcast" if fits_broadcast(keys) else "merge")
+        return self.rows.join(keys, self.key, "left_anti").drop(self.key)
+
 
 def text_bytes(rows: DataFrame) -> int:
     """The size of all values of the column ``text``."""

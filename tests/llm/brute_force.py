@@ -1,5 +1,6 @@
 """Plain versions of the corpus operators, which look at every window and every pair."""
 
+import math
 import re
 from collections import Counter
 
@@ -8,6 +9,7 @@ import xxhash
 from tests.llm.corpora import bits_apart, signed
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 def without_repeats(sequences, length):
@@ -58,3 +60,17 @@ def first_reachable(fingerprints, radius):
             labels.update(dict.fromkeys(found, first))
             frontier += found
     return [labels[at] for at in range(len(fingerprints))]
+
+
+def terms(text):
+    return TERM.findall((text or "").encode().lower().decode())
+
+
+def quantized(embedding, scale):
+    """The integer vector, or None if the embedding takes no part."""
+    if embedding is not None and all(x is not None and math.isfinite(x) for x in embedding):
+        return [math.floor(scale * x) for x in embedding]
+
+
+def inner_product(left, right):
+    return min(max(sum(a * b for a, b in zip(left, right)), -(2**63)), 2**63 - 1)
