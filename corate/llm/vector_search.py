@@ -7,6 +7,7 @@ as soon as one resolution, from coarse to fine, shows that it can't beat the que
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +29,16 @@ _PAIRS_AT_ONCE = 2048
 _ROUNDING_MARGIN = 1e-9
 
 
-def quantize(embeddings: DataFrame, scale: int = 64) -> DataFrame:
-    """``vec_id`` and the integer ``vector`` floor(``scale`` × x) of each ``embedding``; other columns are ignored.
+def quantize(embeddings: DataFrame, scale: int = 64, keep: Sequence[str] = ()) -> DataFrame:
+    """``vec_id``, the integer ``vector`` floor(``scale`` × x) of each ``embedding``, and the columns to ``keep``.
 
-    Rows with a null id, a null vector or a null or non-finite component are left out. An id in several rows counts
-    once, with the greatest of its vectors. Components beyond 64 bits saturate.
+    Rows with a null in any of these or with a null or non-finite component are left out. An id in several rows counts
+    once, with the greatest of its vectors. Components beyond 64 bits saturate. Other columns are ignored.
     """
     unusable = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == math.inf))
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    usable = embeddings.where(F.col("vec_id").isNotNull() & ~unusable)
-    return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(vector).alias("vector"))
+    usable = embeddings.where(~unusable).select(F.col("vec_id").cast("long"), vector.alias("vector"), *keep).dropna()
+    return usable.groupBy("vec_id").agg(F.max(F.struct("vector", *keep)).alias("row")).select("vec_id", "row.*")
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20, block_size: int = 20_000) -> DataFrame:
