@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corate.llm.decontamination import remove_benchmark_spans
 from corate.llm.hamming import as_hex
+from corate.llm.hard_negatives import mine_hard_negatives
 from corate.llm.language_id import TextModel, identify_languages, identify_page_languages
+from corate.llm.lexical_search import Bm25, search_documents
 from corate.llm.lm_scoring import score_documents
 from corate.llm.mixing import mix_sources
 from corate.llm.near_dedup import near_duplicate_groups
@@ -72,3 +75,35 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint of 3-word shingles, and the smallest id that steps of up to 3 bits lead to."""
     grouped = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, radius=3)
     return grouped.select("doc_id", as_hex("fingerprint").alias("fingerprint"), "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words lie in 10-word sequences of the benchmark, and a digest of those items' ids."""
+    documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    listed = F.concat_ws(",", F.sort_array(F.col("item_ids").cast("array<string>")))
+    return remove_benchmark_spans(documents, benchmark, window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100, 5 positives with up to 10 negatives at 30% to 90% of each.
+
+    Rows whose id is divisible by 7 count under the next of the ten labels, so the triples show what label noise does.
+    """
+    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
+    vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"), scale=256, keep=["label"])
+    vectors = vectors.withColumn("label", F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label))
+    anchors = vectors.where(vec_id % 100 == 0)
+    return mine_hard_negatives(anchors, vectors, n_positives=5, n_negatives=10, percent=(30, 90))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the 50 documents with the highest BM25 score."""
+    documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search_documents(documents, benchmark, k=50, bm25=Bm25(k1=200, b=50))

@@ -24,3 +24,68 @@ scores AS (
 )
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
 FROM scores QUALIFY rank <= 20"""
+
+_TERMS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+)"""
+
+WORDS_IN_BENCHMARK_WINDOWS = f"""
+WITH texts AS (SELECT doc_id, {_TERMS} AS words FROM documents),
+items AS (SELECT item_id, {_TERMS} AS words, least(len(words), 10) AS size FROM benchmark WHERE size > 0),
+ngrams AS (
+    SELECT item_id, size, unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
+        AS ngram
+    FROM items
+),
+windows AS (
+    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,
+        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS ngram
+    FROM texts, (SELECT DISTINCT size FROM items)
+),
+hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + size)) AS place
+    FROM windows JOIN ngrams USING (size, ngram)
+)
+SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""
+
+NEGATIVES_NEAR_POSITIVES = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector,
+        CASE WHEN vec_id % 7 = 0 THEN (label + 1) % 10 ELSE label END AS class
+    FROM embeddings WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.class = b.class AS same,
+        list_dot_product(a.vector, b.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors b ON a.vec_id <> b.vec_id WHERE a.vec_id % 100 = 0
+),
+positives AS (
+    SELECT * FROM scores WHERE same QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INTEGER AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.same AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score QUALIFY rank <= 10"""
+
+HIGHEST_BM25_SCORES = f"""
+WITH words AS (SELECT doc_id, unnest({_TERMS}) AS term FROM documents),
+corpus AS (SELECT count(DISTINCT doc_id) AS n_docs, count(*) AS n_terms FROM words),
+norms AS (
+    SELECT doc_id, 50 + 50 * count(*) * n_docs // n_terms AS m FROM words, corpus GROUP BY doc_id, n_docs, n_terms
+),
+postings AS (SELECT doc_id, term, count(*) AS tf FROM words GROUP BY ALL),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term, n_docs
+),
+asked AS (SELECT DISTINCT item_id, unnest({_TERMS}) AS term FROM benchmark),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50"""

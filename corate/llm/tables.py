@@ -19,6 +19,6 @@ def size_batches_for_documents(spark: SparkSession) -> None:
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``pages`` or ``embeddings``, with the session set up for rows of that size."""
+    """The table ``documents``, ``pages``, ``benchmark`` or ``embeddings``, with the session set up for wide rows."""
     size_batches_for_documents(spark)
     return spark.read.parquet(table_path(data_dir, name))

@@ -22,12 +22,15 @@ def sample(small_dir):
     [
         (queries.substring_dedup, queries_sql.WORDS_OUTSIDE_REPEATS),
         (queries.exact_top_k, queries_sql.HIGHEST_INNER_PRODUCTS),
+        (queries.benchmark_contamination, queries_sql.WORDS_IN_BENCHMARK_WINDOWS),
+        (queries.hard_negatives, queries_sql.NEGATIVES_NEAR_POSITIVES),
+        (queries.benchmark_search, queries_sql.HIGHEST_BM25_SCORES),
     ],
-    ids=["substring_dedup", "exact_top_k"],
+    ids=["substring_dedup", "exact_top_k", "benchmark_contamination", "hard_negatives", "benchmark_search"],
 )
 def test_the_result_is_what_the_sql_states(spark, medium_dir, query, statement):
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "benchmark"):
             connection.read_parquet(f"{medium_dir}/{name}.parquet").create_view(name)
         assert rows_of(query(spark, medium_dir)) == sorted(connection.sql(statement).fetchall())
 
