@@ -3,8 +3,9 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import PurePosixPath
 from urllib.parse import urlparse
 
@@ -29,6 +30,8 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 STEPS_PER_CHECKPOINT = 4
 
+_CONFINEMENT = "corate.confinedTo"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder, which every executor can reach and which outlives any of them.
@@ -50,11 +53,41 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_confinement(spark) or shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def confined_to(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Put all checkpoints and new folders of this thread, and of the steps that it runs, inside ``folder``."""
+    before = _confinement(spark)
+    spark.sparkContext.setLocalProperty(_CONFINEMENT, folder)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_CONFINEMENT, before)
+
+
+def _confinement(spark: SparkSession) -> str | None:
+    return spark.sparkContext.getLocalProperty(_CONFINEMENT)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in those of the ``settings`` that the session leaves open, until the block ends."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that reuse and lost executors cost a read."""
+    if _confinement(rows.sparkSession):
+        return checkpoint_table(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

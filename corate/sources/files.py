@@ -38,6 +38,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    system, located = _locate(spark, folder)
+    return system.getContentSummary(located).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    system, located = _locate(spark, path)
+    if not system.mkdirs(located):
+        raise OSError(f"Could not create {path}.")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = _locate(spark, path)

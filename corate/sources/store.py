@@ -2,7 +2,7 @@
 
 A commit writes new folders and then one small manifest that names the folders making up each table.
 Readers follow the newest manifest, so a run that stops halfway changes nothing they see. An upsert
-writes only the changed rows, not the whole table.
+writes only the changed rows, not the whole table, and in a table with a ``Layout`` finding them reads little else.
 
 A store expects one writer at a time.
 """
@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict
 from functools import reduce
 from urllib.parse import quote, unquote
 
@@ -19,18 +20,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corate.cluster import fits_broadcast
+from corate.operators.skew import among
 from corate.sources import files
+from corate.sources.layout import Layout, read_slots
 
-# Reading merges a table's change sets; this many of them are folded into a new base.
+# Reading merges a table's change sets. At this many, the newest are folded into one, and so are small appended folders.
 MAX_CHANGE_SETS = 8
+# A fold reaches back to a folder only if that is at most this many times as large as all later ones together.
+FOLD_RATIO = 2
+SMALL_FOLDER_BYTES = 128 * 2**20
 
 KeyFilter = Callable[[DataFrame], DataFrame]
 
 
-def _all_rows(rows: DataFrame) -> DataFrame:
-    return rows
-
-
 def _batch_name(manifest_name: str) -> str:
     return unquote(manifest_name.partition("-")[2].removesuffix(".json"))
 
@@ -39,6 +41,12 @@ def _base_folders(entry: dict) -> list[str]:
     return [entry["base"], *entry.get("appended", [])]
 
 
+def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of each key's versions the one of least ``_age``."""
+    newest = F.min_by(F.struct(*versions.drop(*keys, "_age").columns), "_age").alias("newest")
+    return versions.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+
+
 class Store:
     """A folder of named tables that change together."""
 
@@ -109,28 +117,35 @@ class Store:
         folders = [f"{name}/{part}" for name in commits for part in files.list_names(self.spark, f"{self.path}/{name}")]
         return [f"{self.path}/{folder}" for folder in folders if folder not in needed]
 
-    def assemble(self, entry: dict, only: KeyFilter = _all_rows) -> DataFrame:
+    def assemble(self, entry: dict, only: KeyFilter | None = None, slots: list[int] | None = None) -> DataFrame:
         """The rows that a manifest entry describes: its base, overlaid with each key's last change."""
         schema = StructType.fromJson(entry["schema"])
-        paths = [f"{self.path}/{folder}" for folder in _base_folders(entry)]
-        base = only(self.spark.read.schema(schema).parquet(*paths))
+        if "layout" in entry:
+            base = read_slots(self.spark, f"{self.path}/{entry['base']}", schema, slots)
+        else:
+            base = self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in _base_folders(entry)))
         if not entry["changes"]:
-            return base
-        keys = entry["keys"]
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]).add("_deleted", "boolean"))
-        change_sets = [
-            reader.parquet(f"{self.path}/{folder}").withColumn("_age", F.lit(age))
-            for age, folder in enumerate(reversed(entry["changes"]))
-        ]
-        changes = only(reduce(DataFrame.unionByName, change_sets))
+            return only(base) if only else base
+        keys, changes = entry["keys"], self.change_sets(entry, entry["changes"], slots)
+        if only:
+            oldest = base.withColumns({"_deleted": F.lit(False), "_age": F.lit(len(entry["changes"]))})
+            return _newest(only(oldest.unionByName(changes)), keys).where(~F.col("_deleted")).select(*schema.names)
         # Keys compress so well that the size of their files is no guide to whether they can be broadcast.
         changed = changes.select(*keys)
         untouched = base.join(changed.hint("broadcast" if fits_broadcast(changed) else "merge"), keys, "left_anti")
-        if len(change_sets) > 1:
-            newest = F.min_by(F.struct(*changes.drop(*keys).columns), "_age").alias("newest")
-            changes = changes.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+        if len(entry["changes"]) > 1:
+            changes = _newest(changes, keys)
         return untouched.select(*schema.names).union(changes.where(~F.col("_deleted")).select(*schema.names))
 
+    def change_sets(self, entry: dict, folders: Sequence[str], slots: list[int] | None = None) -> DataFrame:
+        """The rows of some of a table's change sets, with ``_deleted`` and their ``_age``, 0 for the last."""
+        schema = StructType.fromJson(entry["schema"]).add("_deleted", "boolean")
+        versions = [
+            read_slots(self.spark, f"{self.path}/{folder}", schema, slots).withColumn("_age", F.lit(age))
+            for age, folder in enumerate(reversed(folders))
+        ]
+        return reduce(DataFrame.unionByName, versions)
+
     def _history(self) -> list[str]:
         return files.list_names(self.spark, f"{self.path}/manifests")
 
@@ -155,13 +170,22 @@ class Commit:
         """Whether this commit or an earlier one has written the table."""
         return table in self.manifest["tables"]
 
-    def read(self, table: str, only: KeyFilter = _all_rows) -> DataFrame:
+    def read(self, table: str, only: KeyFilter | None = None, near: Sequence[DataFrame] = ()) -> DataFrame:
         """The table with this commit's changes so far.
 
-        ``only`` filters on key columns. It is applied before the base and the changes are merged, so that
-        picking a few keys from a large table takes a scan but no shuffle.
+        ``only`` picks rows by their keys. It is applied before the base and the changes are merged, so that only
+        those rows are shuffled. If all of them match one of the tables of keys ``near``, only their slots are read.
         """
-        return self.store.assemble(self.manifest["tables"][table], only)
+        entry = self.manifest["tables"][table]
+        slots = Layout(**entry["layout"]).slots_of(*near) if near and "layout" in entry else None
+        return self.store.assemble(entry, only, slots)
+
+    def find(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys``, a checkpointed table of distinct values of some or all key columns."""
+        if set(keys.columns) < set(self.manifest["tables"][table].get("keys", ())):
+            return self.read(table, among(keys), [keys])
+        hinted = keys.hint("broadcast" if fits_broadcast(keys) else "merge")
+        return self.read(table, lambda rows: rows.join(hinted, keys.columns, "left_semi"), [keys])
 
     def record(self, **properties) -> None:
         """Keep JSON values, such as settings, with the tables."""
@@ -173,38 +197,91 @@ class Commit:
             if self.manifest["properties"].setdefault(name, value) != value:
                 raise ValueError(f"{self.store.path} was built with {name} = {self.manifest['properties'][name]}.")
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         folder = f"{self.folder}/{table}"
-        written = self._write(rows, folder)
-        self.manifest["tables"][table] = {"schema": written.schema.jsonValue(), "base": folder, "changes": []}
+        written = self._write(rows, folder, layout, in_parts=True)
+        entry = {"schema": written.schema.jsonValue(), "base": folder, "changes": []}
+        self.manifest["tables"][table] = entry | ({"layout": asdict(layout)} if layout else {})
         return written
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table without keys, which is created if need be, and return them as written."""
-        if not self.has_table(table):
-            return self.replace(table, rows)
         folder = f"{self.folder}/{table}"
-        self.manifest["tables"][table].setdefault("appended", []).append(folder)
-        return self._write(rows, folder)
+        return self._add_folder(table, folder, self._write(rows, folder))
+
+    def append_each(self, rows: DataFrame, table: Column, columns: dict[str, Sequence[str]]) -> list[DataFrame]:
+        """In one pass, ``append`` each row to the ``table`` that it names, which has the given ``columns``."""
+        spark, root, written = self.store.spark, self.store.path, []
+        rows.withColumn("table", table).write.mode("append").partitionBy("table").parquet(f"{root}/{self.folder}")
+        for name, own in columns.items():
+            folder = f"{self.folder}/table={name}"
+            files.make_folder(spark, f"{root}/{folder}")
+            part = spark.read.schema(rows.select(*own).schema).parquet(f"{root}/{folder}")
+            written.append(self._add_folder(name, folder, part))
+        return written
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], delete_if: Column | None = None) -> DataFrame:
+    def upsert(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        delete_if: Column | None = None,
+        layout: Layout | None = None,
+    ) -> DataFrame:
         """Put ``rows`` in place of the stored rows with the same ``keys``, and return them as written.
 
-        Keys must be unique in ``rows`` and not null. Rows that match ``delete_if`` remove their key.
-        A table that doesn't exist yet is created.
+        Keys must be unique in ``rows`` and not null. Rows that match ``delete_if`` remove their key. A table that
+        doesn't exist yet is created, with the ``layout`` if one is given, which then grows with the table.
         """
         deleted = F.lit(False) if delete_if is None else delete_if
         entry = self.manifest["tables"].get(table)
         if entry is None:
-            return self.replace(table, rows.where(~deleted))
-        folder = f"{self.folder}/{table}-changes"
-        written = self._write(rows.withColumn("_deleted", deleted), folder)
+            written = self.replace(table, rows.where(~deleted), layout)
+            self.manifest["tables"][table]["keys"] = list(keys)
+            return written
+        folder, layout = f"{self.folder}/{table}-changes", Layout(**entry["layout"]) if "layout" in entry else None
+        written = self._write(rows.withColumn("_deleted", deleted), folder, layout)
         entry.update(keys=list(keys), changes=[*entry["changes"], folder])
         if len(entry["changes"]) >= MAX_CHANGE_SETS:
-            self.replace(table, self.read(table))
+            self._fold_changes(table, entry, layout)
         return written.drop("_deleted")
 
-    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
-        rows.write.parquet(f"{self.store.path}/{folder}")
-        return self.store.spark.read.schema(rows.schema).parquet(f"{self.store.path}/{folder}")
+    def _fold_changes(self, table: str, entry: dict, layout: Layout | None) -> None:
+        """Fold the newest change sets into one. The base is rewritten only once the changes rival it in size."""
+        sizes = [self._size(folder) for folder in [entry["base"], *entry["changes"]]]
+        rivalled = (place for place, size in enumerate(sizes) if size <= FOLD_RATIO * sum(sizes[place + 1 :]))
+        first = min(next(rivalled, len(sizes)), len(sizes) - 2)
+        if first:
+            kept, folder = entry["changes"][: first - 1], f"{self.folder}/{table}-folded"
+            folded = _newest(self.store.change_sets(entry, entry["changes"][len(kept) :]), entry["keys"])
+            self._write(folded, folder, layout)
+            entry["changes"] = [*kept, folder]
+        else:
+            rows = self.read(table)
+            grown = layout and Layout.sized(self.store.spark, layout.columns, rows.count(), layout.row_width)
+            self.replace(table, rows, grown)
+            self.manifest["tables"][table]["keys"] = entry["keys"]
+
+    def _add_folder(self, table: str, folder: str, written: DataFrame) -> DataFrame:
+        first = {"schema": written.schema.jsonValue(), "base": folder, "changes": []}
+        entry = self.manifest["tables"].setdefault(table, first)
+        folders = [folder] if entry is first else [*_base_folders(entry), folder]
+        last = folders[-MAX_CHANGE_SETS:]
+        if len(last) == MAX_CHANGE_SETS and all(self._size(name) < SMALL_FOLDER_BYTES for name in last):
+            folders[-MAX_CHANGE_SETS:] = [f"{self.folder}/{table}-folded"]
+            rows = self.store.assemble(entry | {"base": last[0], "appended": last[1:]})
+            self._write(rows.hint("rebalance"), folders[-1])
+        entry.update(base=folders[0], appended=folders[1:])
+        return written
+
+    def _size(self, folder: str) -> int:
+        return files.total_bytes(self.store.spark, f"{self.store.path}/{folder}")
+
+    def _write(self, rows: DataFrame, folder: str, layout: Layout | None = None, in_parts: bool = False) -> DataFrame:
+        path = f"{self.store.path}/{folder}"
+        if layout:
+            layout.write(rows, path, in_parts)
+        else:
+            rows.write.parquet(path)
+        return read_slots(self.store.spark, path, rows.schema, None)

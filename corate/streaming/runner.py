@@ -1,12 +1,11 @@
 """Running a stream into a store, each micro-batch exactly once."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from corate.cluster import checkpoint
+from corate.cluster import checkpoint, default_settings
 from corate.sources.store import Commit, Store
 
 # State is never evicted, so by default it is kept on the executors' disks instead of in their heaps.
@@ -34,7 +33,7 @@ def drain(stream: DataFrame, store: Store, apply: Callable[[Commit, DataFrame],
                 apply(commit, rows)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(availableNow=True)
-    with _state_defaults(store.spark):
+    with default_settings(store.spark, STATE_DEFAULTS):
         query = writer.option("checkpointLocation", f"{store.path}/progress").start()
     query.awaitTermination()
     if not any(name.startswith(_BATCH_PREFIX) for name in store.batches()):
@@ -54,16 +53,3 @@ def distinct_rows(stream: DataFrame) -> DataFrame:
             yield from groups.aggregate([]).to_batches()
 
     return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, for as long as it takes to start a query."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -1,6 +1,9 @@
 import os
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from corate.cluster import SHARD_ROWS_SETTING
 from corate.session import local_session
@@ -72,6 +75,20 @@ def shard_rows(configure):
     return lambda n_rows: configure(SHARD_ROWS_SETTING, n_rows)
 
 
+@pytest.fixture
+def opened(monkeypatch):
+    """A list that gets the path of every Parquet file each time that a scan of it is set up."""
+    paths, read = [], DataFrameReader.parquet
+
+    def read_and_note(*arguments):
+        rows = read(*arguments)
+        paths.extend(Path(unquote(urlparse(url).path)) for url in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_and_note)
+    return paths
+
+
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Make the n-th store commit from now raise ``Stopped``, just before or just after it takes effect."""

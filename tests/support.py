@@ -94,6 +94,13 @@ def text_lines(folder: Path) -> list[str]:
     return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().split("\n")[:-1]]
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run a plan without shuffles or joins, and return how many rows its scans took from their files."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -84,3 +84,25 @@ def test_required_settings_cannot_change(store):
 def test_a_fingerprint_ignores_order_but_not_repeats(table):
     assert fingerprint(table(("a", 1), ("b", 2))) == fingerprint(table(("b", 2), ("a", 1)))
     assert fingerprint(table(("a", 1), ("a", 1), ("b", 2))) != fingerprint(table(("a", 1), ("b", 2), ("b", 2)))
+
+
+def test_small_change_sets_are_folded_without_rewriting_the_base(spark, tmp_path, table, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 3)
+    store = Store(spark, str(tmp_path))
+    with store.commit() as commit:
+        commit.replace("numbers", spark.range(5000).selectExpr("string(id) AS key", "id AS value"))
+    for change in [("1", None), ("2", -2), ("3", -3), ("2", None), ("new", -9)]:
+        with store.commit() as commit:
+            commit.upsert("numbers", table(change), ["key"], delete_if=F.col("value").isNull())
+        assert len(commit.manifest["tables"]["numbers"]["changes"]) < 3
+    assert rows_of(store.read("numbers").where("value < 5")) == [("0", 0), ("3", -3), ("4", 4), ("new", -9)]
+    assert len(list(tmp_path.glob("*/numbers"))) == 1
+
+
+def test_small_appended_folders_are_folded(store, table, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 3)
+    for number in range(6):
+        with store.commit() as commit:
+            commit.append("log", table(("entry", number)))
+    assert rows_of(store.read("log")) == [("entry", number) for number in range(6)]
+    assert len(store.read("log").inputFiles()) == 2
