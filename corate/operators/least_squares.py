@@ -18,9 +18,9 @@ from corate.operators.skew import KeyLoad, Step, pinned
 
 
 def solve_vectors(
-    joined: DataFrame, key: str, settings: AlsSettings, others: DataFrame, load: KeyLoad | None = None
+    joined: DataFrame, key: str, settings: AlsSettings, others: DataFrame | None, load: KeyLoad | None = None
 ) -> DataFrame:
-    """For each ``key``, the vector of least loss given the ``others``, the table of the other kind's vectors.
+    """For each ``key``, the vector of least loss. Implicit feedback needs all of the other kind's vectors, ``others``.
 
     ``joined`` holds rating cells with the other kind's ``features``; null counts as the zero vector. Given the
     key's ``load``, ordinary ids are sent those vectors rather than the much wider partial sums. Returns ``key``,
@@ -49,7 +49,7 @@ def normal_equations(joined: DataFrame, key: str, settings: AlsSettings, load: K
     return add_up(joined) if load is None else load.reduce(joined, add_up)
 
 
-def solve_equations(equations: DataFrame, key: str, settings: AlsSettings, others: DataFrame) -> DataFrame:
+def solve_equations(equations: DataFrame, key: str, settings: AlsSettings, others: DataFrame | None) -> DataFrame:
     """The result of ``solve_vectors`` from ``normal_equations``.
 
     With implicit feedback every unrated pair counts too. Those add the same matrix for every id, the Gram

@@ -12,14 +12,14 @@ shuffle. Members found in very many baskets take the usual route of partial sums
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corate.cluster import checkpoint
 from corate.functions import measures
 from corate.functions.arrays import sorted_entries
 from corate.operators.lists import DEFAULT_CAP, DEFAULT_SEED, cap_groups
-from corate.operators.ranking import top_k, top_k_of_scan
+from corate.operators.ranking import top_k
 from corate.operators.skew import KeyLoad, Step
 
 
@@ -52,9 +52,14 @@ class Neighborhood:
             raise ValueError("cap, k and min_common must be at least 1.")
 
 
+def members_of(member: str) -> Column:
+    """Aggregate: a group's capped ratings as its sorted ``members`` (``id``, ``rating``)."""
+    return sorted_entries(F.col(member).alias("id"), "rating").alias("members")
+
+
 def pack_baskets(kept: DataFrame, owner: str, member: str) -> DataFrame:
-    """Already capped ratings as ``owner`` and its sorted ``members`` (``id``, ``rating``), checkpointed."""
-    return checkpoint(kept.groupBy(owner).agg(sorted_entries(F.col(member).alias("id"), "rating").alias("members")))
+    """Already capped ratings as ``owner`` and its ``members``, checkpointed."""
+    return checkpoint(kept.groupBy(owner).agg(members_of(member)))
 
 
 def user_baskets(ratings: DataFrame, settings: Neighborhood) -> DataFrame:
@@ -92,18 +97,6 @@ def nearest_neighbors(baskets: DataFrame, settings: Neighborhood, only: Step | N
     return neighbors_by_support(baskets, settings, [settings.min_common], only).drop("min_common")
 
 
-def nearest_by_moments(as_smaller: DataFrame, as_larger: DataFrame, settings: Neighborhood) -> DataFrame:
-    """``id``, ``neighbor_id`` and ``weight`` of ``nearest_neighbors``, from stored ``pair_moments``.
-
-    The two tables hold all pairs in which the wanted members are the smaller id, and the larger one.
-    """
-    is_trusted, weight = F.col("n_common") >= settings.min_common, measures.weight(settings.measure).alias("weight")
-    entries = as_smaller.where(is_trusted).select("id", "neighbor_id", weight)
-    if settings.symmetric:
-        entries = entries.union(as_larger.where(is_trusted).select("neighbor_id", "id", weight))
-    return top_k_of_scan(entries, ["id"], [F.desc("weight"), "neighbor_id"], settings.k).drop("rank")
-
-
 def neighbors_by_support(
     baskets: DataFrame, settings: Neighborhood, thresholds: list[int], only: Step | None = None
 ) -> DataFrame:

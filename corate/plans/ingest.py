@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corate.cluster import new_folder
 from corate.operators.ratings import RATING
 from corate.sources import lines
-from corate.sources.deliveries import Delivery, file_name
+from corate.sources.deliveries import Delivery, Load, file_name
 from corate.sources.files import InputError
 from corate.sources.sinks import write_table
 from corate.sources.store import Commit, Store
@@ -26,8 +26,8 @@ def ingest_song_ratings(
     Ids are text and stay exactly as written. Returns ``line_no``, ``user_id``, ``item_id`` and ``rating``.
     """
     output_dir = output_dir or new_folder(spark, "song-ratings")
-    records = lines.read_lines(spark, source, lines.SONG_RATINGS).accept(strict, output_dir)
-    return write_table(records.drop("rated_at"), f"{output_dir}/ratings")
+    with lines.scan_lines(spark, source, lines.SONG_RATINGS) as parsed:
+        return write_table(parsed.accept(strict, output_dir).drop("rated_at"), f"{output_dir}/ratings")
 
 
 def ingest_rating_folder(
@@ -37,34 +37,36 @@ def ingest_rating_folder(
 
     A file is known by its name, so it must be complete when it appears; empty files and names that start with
     ``_`` or ``.`` are passed over. The store at ``output_dir`` gets the tables ``ratings``, ``quarantine`` and
-    ``ledger``, which has each file's ``n_good`` and ``n_malformed`` lines. All three change together, so a stopped
-    load can be run again. Returns all ratings so far with ``file_name``, ``file_line`` and ``load_no``, from 1.
+    ``ledger``, which has each file's ``n_good`` and ``n_malformed`` lines. All three change together, for up to
+    ``spark.corate.filesPerBatch`` files at a time, and a stopped load goes on under its number when run again.
+    Returns all ratings so far with ``file_name``, ``file_line`` and ``load_no``, from 1.
     """
     store = Store(spark, output_dir or new_folder(spark, "rating-folder"))
-    delivery, is_first = Delivery.at(spark, folder), not store.has_table("ledger")
-    if not is_first:
-        delivery = delivery.without(Delivery.recorded(store.read("ledger"), folder))
-    if is_first or delivery.sizes:
-        with store.commit() as commit:
-            _load_files(commit, delivery, len(store.batches()) + 1, strict)
+    loaded = store.read("ledger") if store.has_table("ledger") else None
+    delivery = Delivery.at(spark, folder, loaded)
+    if delivery.n_files or loaded is None:
+        load_no = store.properties().get("n_finished_loads", len(store.batches())) + 1
+        for load in delivery.loads():
+            with store.commit() as commit:
+                _load_files(commit, load, load_no, strict)
+                commit.record(n_finished_loads=load_no if load.is_last else load_no - 1)
     return store.read("ratings")
 
 
-def _load_files(commit: Commit, delivery: Delivery, load_no: int, strict: bool) -> None:
-    spark, is_good = delivery.spark, F.col("reason").isNull()
-    text = spark.read.text(delivery.path).where(delivery.holds_row())
-    parsed = lines.parse_text(text, lines.SONG_RATINGS, numbered_by=file_name(spark, delivery.path))
-    load = F.lit(load_no).cast("long").alias("load_no")
-    origin = ["file_name", F.col("line_no").alias("file_line"), load]
-    malformed = parsed.where(~is_good).select(*origin, "line", "reason")
+def _load_files(commit: Commit, load: Load, load_no: int, strict: bool) -> None:
+    spark, number, origin = load.spark, F.lit(load_no).cast("long"), ["file_name", "file_line", "load_no"]
+    tables = {"ratings": [*origin, *RATING], "quarantine": [*origin, "line", "reason"]}
+    with lines.numbered_lines(load.scan(spark.read.format("text")), file_name(spark, load.path)) as numbered:
+        parsed = lines.parse_lines(numbered.withColumnRenamed("line_no", "file_line"), lines.SONG_RATINGS).lines
+        table = F.when(F.col("reason").isNull(), "ratings").otherwise("quarantine")
+        good, malformed = commit.append_each(parsed.drop("rated_at").withColumn("load_no", number), table, tables)
     if strict and (first := malformed.orderBy("file_name", "file_line").first()):
         raise InputError(f"{first.file_name}, line {first.file_line}: {first.reason}: {first.line!r:.200}")
 
-    n_lines = F.count_if(is_good).alias("n_good"), F.count_if(~is_good).alias("n_malformed")
-    counts = parsed.groupBy("file_name").agg(*n_lines)
-    commit.append("ledger", delivery.table().join(counts, "file_name", "left").fillna(0).select("*", load))
-    commit.append("ratings", parsed.where(is_good).select(*origin, *RATING))
-    lines.log_skipped(delivery.path, commit.append("quarantine", malformed).count())
+    n_lines = F.count("rating").alias("n_good"), F.count("reason").alias("n_malformed")
+    counts = good.unionByName(malformed, allowMissingColumns=True).groupBy("file_name").agg(*n_lines)
+    commit.append("ledger", load.ledger().join(counts, "file_name", "left").fillna(0).withColumn("load_no", number))
+    lines.log_skipped(load.path, malformed.count())
 
 
 def ingest_movie_ratings(
@@ -75,8 +77,8 @@ def ingest_movie_ratings(
     Ids and times are 64-bit integers. Returns ``line_no``, ``user_id``, ``item_id``, ``rating`` and ``ts``.
     """
     output_dir = output_dir or new_folder(spark, "movie-ratings")
-    records = lines.read_lines(spark, source, lines.MOVIE_RATINGS).accept(strict, output_dir)
-    return write_table(records, f"{output_dir}/ratings")
+    with lines.scan_lines(spark, source, lines.MOVIE_RATINGS) as parsed:
+        return write_table(parsed.accept(strict, output_dir), f"{output_dir}/ratings")
 
 
 def ingest_catalog(

@@ -6,13 +6,14 @@ Spark's CSV reader is of no use here, because it refuses the extra fields that t
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corate.cluster import checkpoint_table
+from corate.cluster import checkpoint_table, default_settings
 from corate.functions.text import parse_decimal, parse_epoch_seconds, parse_integer, strip
 from corate.operators.ranking import running_total
 from corate.operators.skew import lookup
@@ -144,7 +145,14 @@ def parse_lines(lines: DataFrame, layout: LineFormat) -> ParsedLines:
 
 
 def read_lines(spark: SparkSession, location: str, layout: LineFormat) -> ParsedLines:
-    """Read one raw input, parse it once, and keep the result in the shared folder.
+    """``scan_lines`` for jobs that use the lines several times: they are parsed once, into the shared folder."""
+    with scan_lines(spark, location, layout) as parsed:
+        return replace(parsed, lines=checkpoint_table(parsed.lines))
+
+
+@contextmanager
+def scan_lines(spark: SparkSession, location: str, layout: LineFormat) -> Iterator[ParsedLines]:
+    """One raw input, parsed as it is read and without a copy. It must be used before the block ends.
 
     ``location`` is the input itself, as a file, a folder of text files or a pattern like ``export/part-*``, or else
     a data folder that holds it under one of the format's two names. Text lines are numbered from 1 through the
@@ -152,10 +160,10 @@ def read_lines(spark: SparkSession, location: str, layout: LineFormat) -> Parsed
     """
     path = _locate_input(spark, location, layout)
     if path.endswith(".parquet"):
-        lines = checkpoint_table(parse_lines(spark.read.schema(LINE_SCHEMA).parquet(path), layout).lines)
+        yield parse_lines(spark.read.schema(LINE_SCHEMA).parquet(path), layout)
     else:
-        lines = parse_text(spark.read.text(path), layout, numbered_by=F.lit("")).drop("file_name")
-    return ParsedLines(layout.table, lines)
+        with numbered_lines(spark.read.text(path), numbered_by=F.lit("")) as lines:
+            yield parse_lines(lines.drop("file_name"), layout)
 
 
 def _locate_input(spark: SparkSession, location: str, layout: LineFormat) -> str:
@@ -173,26 +181,29 @@ def _locate_input(spark: SparkSession, location: str, layout: LineFormat) -> str
     return location
 
 
-def parse_text(text: DataFrame, layout: LineFormat, numbered_by: Column) -> DataFrame:
-    """Parse a scan of UTF-8 text. ``line_no`` starts from 1 for each value of ``numbered_by``, kept as ``file_name``.
+@contextmanager
+def numbered_lines(text: DataFrame, numbered_by: Column) -> Iterator[DataFrame]:
+    """A scan of text as ``line`` and a ``line_no`` from 1 for each value of ``numbered_by``, kept as ``file_name``.
 
-    Lines are numbered within each file split and moved up by the sizes of the splits before, so they are never
-    sorted. The parsed lines are stored in between, so that counting and numbering see the same splits.
+    A first pass counts the lines of each file split. Lines are then numbered within their split and moved up by the
+    splits before, so they are never sorted or copied. Until the block ends, splits don't follow the cluster's size,
+    so that every pass sees the same ones; one that doesn't is an error.
     """
-    split = ["file_name", "file", "start"]
+    spark, split, place = text.sparkSession, ["file_name", "file", "start"], F.col("place")
     lines = text.select(
         numbered_by.alias("file_name"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("line_no"),
+        F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
-    parsed = checkpoint_table(parse_lines(lines, layout).lines)
-    sizes = checkpoint_table(parsed.groupBy(*split).agg(F.count("*").alias("size"), F.max("line_no").alias("last")))
-    ends = running_total(sizes, ["file_name"], ["file", "start"], F.col("size"))
-    offsets = checkpoint_table(ends.select(*split, (F.col("position") - F.col("last")).alias("offset")))
-    numbered = lookup(parsed, offsets, split).withColumn("line_no", F.col("line_no") + F.col("offset"))
-    return numbered.drop("file", "start", "offset")
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}):
+        sizes = checkpoint_table(lines.groupBy(*split).agg(F.count("*").alias("size"), F.max(place).alias("last")))
+        ends = checkpoint_table(running_total(sizes, ["file_name"], ["file", "start"], F.col("size")))
+        n_after = F.col("last") - place
+        line_no = F.when(n_after.between(0, F.col("size") - 1), F.col("position") - n_after)
+        checked = line_no.otherwise(F.raise_error("The text files or their splits changed while they were read."))
+        yield lookup(lines, ends, split, "left").select("file_name", checked.alias("line_no"), "line")
 
 
 def last_titles(entries: DataFrame) -> DataFrame:

@@ -32,10 +32,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def files_per_batch(spark: SparkSession) -> int:
+    """The most files in a stream's micro-batch, or in one load from a folder."""
+    return int(spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH)))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table as a stream of its files, oldest first, a bounded number per batch."""
-    per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch(spark))
     path = table_path(data_dir, name)
     if files.names_files(spark, path):
         # A file stream takes a folder or a pattern, so name the single file by a pattern.
