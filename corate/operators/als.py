@@ -2,12 +2,14 @@
 
 The settings name the solver, and it is saved with the model; the data never choose it. Spark ML's is the faster,
 but it holds all ratings of an id in the memory of one task. The other runs the same alternation as joins and sums.
+With either, the same ratings and settings give the same model on a cluster of any size.
 """
 
 import logging
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import ChainMap, defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
 
@@ -20,6 +22,7 @@ from corate.functions.numbers import total
 from corate.operators.evaluation import error_figures
 from corate.operators.factors import AlsSettings, FactorModel
 from corate.operators.least_squares import alternation
+from corate.operators.lists import count_up
 from corate.operators.ratings import PAIR, RATING, cells, tally
 from corate.operators.skew import lookup
 
@@ -29,10 +32,16 @@ log = logging.getLogger(__name__)
 _ID_BUCKETS = 4099
 _MAX_NUMBER = 2**31 - 1
 # The solver routes ratings through blocks² pairs, and keeps each block in the memory of one task.
-_MIN_BLOCKS, _MAX_BLOCKS = 2, 2000
+_MIN_BLOCKS, _AMPLE_BLOCKS, _MAX_BLOCKS = 2, 64, 2000
 _MIN_BLOCK_RATINGS, _MAX_BLOCK_RATINGS = 100_000, 5_000_000
 
 
+def blocks_for(n_ratings: int) -> int:
+    """The default number of blocks: small ones until there are enough to keep many cores busy, then full ones."""
+    small = min(n_ratings / _MIN_BLOCK_RATINGS, _AMPLE_BLOCKS)
+    return min(math.ceil(max(_MIN_BLOCKS, small, n_ratings / _MAX_BLOCK_RATINGS)), _MAX_BLOCKS)
+
+
 class BlockTrainer:
     """Ratings prepared once for any number of fits by Spark ML, which needs the ids as 32-bit numbers."""
 
@@ -55,13 +64,19 @@ class BlockTrainer:
             rows = lookup(rows, numbers.drop("n_ratings"), [key], "left").drop(key).withColumnRenamed("number", key)
         return rows
 
+    def runs(self, candidates: Sequence[AlsSettings]) -> list[list[AlsSettings]]:
+        """Each candidate alone, since Spark ML shows its vectors only when it has finished."""
+        return [[settings] for settings in candidates]
+
+    def snapshots(self, run: Sequence[AlsSettings]) -> Iterator[FactorModel]:
+        return map(self.fit, run)
+
     def fit(self, settings: AlsSettings) -> FactorModel:
-        """A model over the working ids, in which the user vectors have been solved last."""
+        """A model over the working ids, in which the user vectors have been solved last. Its ``blocks`` are set."""
+        settings = replace(settings, blocks=settings.blocks or blocks_for(self.n_ratings))
         if not self.n_ratings:
             empty = (small_table(self.spark, [], f"{key} long, features array<float>") for key in PAIR)
             return FactorModel(settings, *empty)
-        to_use_all_cores = min(self.spark.sparkContext.defaultParallelism, self.n_ratings / _MIN_BLOCK_RATINGS)
-        blocks = min(math.ceil(max(_MIN_BLOCKS, to_use_all_cores, self.n_ratings / _MAX_BLOCK_RATINGS)), _MAX_BLOCKS)
         fitted = ALS(
             userCol="user_id",
             itemCol="item_id",
@@ -71,9 +86,9 @@ class BlockTrainer:
             implicitPrefs=settings.alpha is not None,
             alpha=settings.alpha or 0.0,
             seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(self.prepared)
+            numUserBlocks=settings.blocks,
+            numItemBlocks=settings.blocks,
+        ).fit(self.prepared if settings.alpha is None else _one_preference_per_pair(self.prepared, settings.alpha))
         users, items = fitted.userFactors.toDF("user_id", "features"), fitted.itemFactors.toDF("item_id", "features")
         return FactorModel(settings, users, items)
 
@@ -97,15 +112,30 @@ class SumTrainer:
     def with_working_ids(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def runs(self, candidates: Sequence[AlsSettings]) -> list[list[AlsSettings]]:
+        """The candidates that differ only in their iterations together, fewest first: one fit passes through all."""
+        runs = defaultdict(list)
+        for settings in sorted(candidates, key=lambda settings: settings.iterations):
+            runs[replace(settings, iterations=1)].append(settings)
+        return list(runs.values())
+
     def fit(self, settings: AlsSettings) -> FactorModel:
         """A model in which the user vectors have been solved last."""
+        (model,) = self.snapshots([settings])
+        return model
+
+    def snapshots(self, run: Sequence[AlsSettings]) -> Iterator[FactorModel]:
+        """The model of each of a run's settings, taken as one fit reaches its number of iterations."""
+        settings, done = run[0], 0
         draws = [F.xxhash64(F.lit(settings.seed), F.lit(i), "user_id") / 2.0**63 for i in range(settings.factors)]
         users = self.prepared.select("user_id").distinct().withColumn("features", F.array(*draws))
         with alternation(self.prepared, settings) as (users_given, items_given):
-            for _ in range(settings.iterations if self.n_ratings else 1):
-                items = checkpoint(items_given(users).drop("squared_error"))
-                users = checkpoint(users_given(items).drop("squared_error"))
-        return FactorModel(settings, users, items)
+            for stop in run:
+                for _ in range(stop.iterations - done if self.n_ratings else 1):
+                    items = checkpoint(items_given(users).drop("squared_error"))
+                    users = checkpoint(users_given(items).drop("squared_error"))
+                done = stop.iterations
+                yield FactorModel(stop, users, items)
 
     def with_own_ids(self, model: FactorModel) -> FactorModel:
         return model
@@ -128,6 +158,21 @@ def _number_ids(ratings: DataFrame, key: str) -> DataFrame:
     return checkpoint(counts.withColumn("number", place * _ID_BUCKETS + bucket))
 
 
+def _one_preference_per_pair(ratings: DataFrame, alpha: float) -> DataFrame:
+    """Implicit feedback as rows on which Spark ML counts a pair's preference once, and its rows in the penalty.
+
+    For a row rated r > 0 it adds α·r to the pair's confidence, 1 + α·r to its target and 1 to the rating counts. A row
+    rated below 0 adds α·|r| to the confidence alone. So each further row of a pair hands 1/α over to such a row.
+    """
+    n, handed_over = F.col("n"), (F.col("n") - 1) / alpha
+    too_weak = F.raise_error("With so small an alpha, repeated ratings need the solver 'sums'.")
+    shared = F.when((n == 1) | (F.col("total") > handed_over), (F.col("total") - handed_over) / n).otherwise(too_weak)
+    pairs = checkpoint(cells(ratings).select(*PAIR, shared.alias("rating"), "n"))
+    repeated = pairs.where(n > 1)
+    further = count_up(repeated, n - 1, "copy").select(*RATING)
+    return pairs.select(*RATING).union(further).union(repeated.select(*PAIR, -handed_over))
+
+
 def fit(ratings: DataFrame, settings: AlsSettings) -> FactorModel:
     """Fit one model. Ids may be of any type, and repeated ratings all count."""
     trainer = TRAINERS[settings.solver](ratings)
@@ -141,17 +186,18 @@ def model_errors(model: FactorModel, tallied: DataFrame) -> Row:
 
 @dataclass(frozen=True)
 class Grid:
-    """The values to try for each of the ``AlsSettings`` of the same name, and the solver for all of them."""
+    """The values to try for each of the ``AlsSettings`` of the same name, and the solver and blocks for all."""
 
     factors: Sequence[int] = (8, 12)
     reg: Sequence[float] = (0.1, 10.0)
     iterations: Sequence[int] = (10, 20)
     solver: str = AlsSettings.solver
+    blocks: int | None = None
 
     def settings(self) -> list[AlsSettings]:
         """Every combination, the iterations changing fastest."""
         combinations = product(self.factors, self.reg, self.iterations)
-        return [AlsSettings(*values, solver=self.solver) for values in combinations]
+        return [AlsSettings(*values, solver=self.solver, blocks=self.blocks) for values in combinations]
 
 
 @dataclass(frozen=True)
@@ -168,13 +214,16 @@ def grid_search(training: DataFrame, validation: DataFrame, grid: Grid) -> tuple
     trainer = TRAINERS[grid.solver](training)
     held_out = checkpoint(trainer.with_working_ids(tally(validation)))
 
-    def run(settings: AlsSettings) -> tuple[Trial, FactorModel]:
-        model = trainer.fit(settings)
-        trial = Trial(settings, model_errors(model, held_out))
-        log.info("Validation RMSE %s with %s", trial.errors.rmse, settings)
+    def tried(model: FactorModel) -> tuple[Trial, FactorModel]:
+        trial = Trial(model.settings, model_errors(model, held_out))
+        log.info("Validation RMSE %s with %s", trial.errors.rmse, model.settings)
         return trial, model
 
-    fits = [partial(run, settings) for settings in candidates]
-    results = concurrently(spark, *fits, at_once=fits_at_once(spark, trainer.n_ratings))
+    def try_run(run: Sequence[AlsSettings]) -> dict[AlsSettings, tuple[Trial, FactorModel]]:
+        return dict(zip(run, map(tried, trainer.snapshots(run)), strict=True))
+
+    fits = [partial(try_run, run) for run in trainer.runs(candidates)]
+    outcomes = ChainMap(*concurrently(spark, *fits, at_once=fits_at_once(spark, trainer.n_ratings)))
+    results = [outcomes[settings] for settings in candidates]
     winner, model = min(results, key=lambda result: (result[0].errors.rmse is None, result[0].errors.rmse))
     return [trial for trial, _ in results], winner, trainer.with_own_ids(model)

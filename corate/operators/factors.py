@@ -22,10 +22,12 @@ class AlsSettings:
         reg: λ. A vector's penalty is λ times its rating count times its squared length.
         iterations: How often the item vectors and then the user vectors are solved.
         alpha: If set, feedback is implicit: a rated pair has preference 1 and confidence
-            1 + alpha·rating, and every other pair has preference 0 and confidence 1.
+            1 + alpha·(its ratings' total), and every other pair has preference 0 and confidence 1.
         seed: Seed of the starting vectors.
         solver: ``"blocks"`` for Spark ML's, which holds all ratings of an id in one task, or ``"sums"`` for
             joins and sums, which spread them. The two start from different vectors, so their models differ.
+        blocks: Into how many blocks Spark ML's solver cuts the users, and the items. Each block draws its own
+            starting vectors, so the number is saved with the model. If unset, it follows the number of ratings.
     """
 
     factors: int = 8
@@ -34,12 +36,13 @@ class AlsSettings:
     alpha: float | None = None
     seed: int = 42
     solver: str = "blocks"
+    blocks: int | None = None
 
     def __post_init__(self):
         if self.solver not in SOLVERS:
             raise ValueError(f"solver must be one of {SOLVERS}, not {self.solver!r}.")
-        if self.factors < 1 or self.iterations < 1 or self.reg <= 0:
-            raise ValueError("factors, iterations and reg must be positive.")
+        if self.factors < 1 or self.iterations < 1 or self.reg <= 0 or (self.blocks is not None and self.blocks < 1):
+            raise ValueError("factors, iterations, reg and blocks must be positive.")
 
 
 @dataclass(frozen=True)

@@ -38,7 +38,7 @@ def normal_equations(joined: DataFrame, key: str, settings: AlsSettings, load: K
         weight, target = "n", "total"
     else:
         weight = f"{settings.alpha!r}D * total"
-        target = f"(n + {weight})"
+        target = f"(sign(n) + {weight})"
     terms = {name: f"{weight} * {product}" for name, product in _gram_products(settings).items()}
     terms |= {f"target_{i}": f"{target} * features[{i}]" for i in range(settings.factors)}
     sums = [F.expr(f"coalesce(sum({term}), 0D) AS {name}") for name, term in terms.items()]

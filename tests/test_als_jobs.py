@@ -1,5 +1,7 @@
 """The factor-model jobs, against numpy on the vectors that they save, and by held-out accuracy."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -47,7 +49,8 @@ def test_grid_search_saves_the_model_with_the_lowest_validation_error(spark, awk
     assert [(trial.n_factors, trial.reg, trial.iterations) for trial in trials] == grid
     (winner,) = [trial for trial in trials if trial.best]
     assert winner == min(trials, key=lambda trial: trial.rmse)
-    assert FactorModel.load(Store(spark, f"{tmp_path}/model")).settings == AlsSettings(*grid[winner.grid_index])
+    saved = FactorModel.load(Store(spark, f"{tmp_path}/model"))
+    assert saved.settings == AlsSettings(*grid[winner.grid_index], blocks=2)
 
     validation = fetch(awkward_dir, sql.VALIDATION)
     errors = check.predictions(validation, *check.saved_vectors(spark, tmp_path / "model")) - validation.rating
@@ -147,6 +150,27 @@ def test_a_streamed_batch_solves_its_own_ids_again_and_no_others(spark, tmp_path
     assert users[7777] @ items[8888] == pytest.approx(4, abs=0.5)
 
 
+def test_a_small_streamed_batch_opens_only_some_files_and_each_once(spark, tmp_path, shard_rows, opened):
+    shard_rows(200)
+    ratings = [(user, (7 * user + step) % 300, 4.0, 1) for user in range(300) for step in range(3)]
+    data_dir, store = write_tables(tmp_path / "data", movie_ratings=ratings), Store(spark, f"{tmp_path}/out")
+    stream_als_update(spark, data_dir, store.path, settings=AlsSettings(iterations=2))
+    tables = ["cells", "user_factors", "item_factors", "item_equations"]
+    stored = {table: set(tmp_path.glob(f"out/*/{table}/**/*.parquet")) for table in tables}
+
+    opened.clear()
+    write_tables(tmp_path / "data", movie_ratings=[(3, 21, 1.0, 9)])
+    # The result is the whole model, which isn't part of the update.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(FactorModel, "load", lambda store: Mock())
+        stream_als_update(spark, data_dir, store.path)
+    for table, paths in stored.items():
+        own = [path for path in opened if path in paths]
+        assert 0 < len(own) == len(set(own)) <= 3 < len(paths), table
+    _, items = check.saved_vectors(spark, store.path)
+    np.testing.assert_allclose(store.properties()["item_sums"], [len(items), *sum(items.values())])
+
+
 def test_every_streamed_batch_counts_all_earlier_ratings_once(spark, medium_dir, tmp_path, configure):
     configure(FILES_PER_BATCH_SETTING, 1)
     ratings, store = fetch(medium_dir, sql.HOLDOUT), Store(spark, f"{tmp_path}/out")

@@ -1,5 +1,9 @@
 """The solvers, the search and the clustering that the factor jobs are built from."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,15 +11,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from corate.cluster import small_table
-from corate.operators import als, factor_search
+from corate.operators import als, factor_search, least_squares
 from corate.operators.factor_search import approximate_best_items, best_matches, similar_items
 from corate.operators.factors import SOLVERS, AlsSettings, FactorModel
 from corate.operators.kernels import best_in_tile
+from corate.operators.ratings import tally
 from corate.operators.segments import segment_vectors
 from corate.plans import shared_sql as sql
-from corate.plans.inputs import song_ratings
+from corate.plans.als_training import als_train
+from corate.plans.inputs import movie_holdout, song_ratings
+from corate.sources.store import Store
 from tests import factor_checks as check
-from tests.support import fetch, plan_of, rows_of
+from tests.support import fetch, plan_of, rows_of, write_tables
 
 # Shards of 10 rows make the solver that splits hot ids do so.
 both_solvers = pytest.mark.parametrize(("shard_size", "solver"), [(100_000, "blocks"), (10, "sums")])
@@ -57,6 +64,51 @@ def test_implicit_user_vectors_have_the_least_loss(spark, shard_rows, shard_size
         np.testing.assert_allclose(vector, np.linalg.solve(gram, items.T @ (confidence * liked)), atol=1e-4)
 
 
+@pytest.mark.parametrize("solver", SOLVERS)
+def test_repeated_implicit_rows_share_a_preference_but_all_weight_the_penalty(spark, solver):
+    counts = np.random.default_rng(1).poisson(0.8, size=(40, 12))
+    counts[:, 0] += 1
+    rows = [(user, item, 1.0) for (user, item), count in np.ndenumerate(counts) for _ in range(count)]
+    ratings = small_table(spark, rows, "user_id long, item_id long, rating double")
+    model = als.fit(ratings, AlsSettings(factors=3, iterations=2, alpha=10.0, solver=solver))
+
+    items = np.array([vector for _, vector in sorted(check.vectors_of(model.items).items())])
+    for user, vector in check.vectors_of(model.users).items():
+        confidence, liked = 1 + 10 * counts[user], counts[user] > 0
+        gram = items.T * confidence @ items + 0.1 * counts[user].sum() * np.eye(3)
+        np.testing.assert_allclose(vector, np.linalg.solve(gram, items.T @ (confidence * liked)), atol=1e-4)
+
+
+def test_the_number_of_cores_does_not_change_the_model(spark, tmp_path):
+    columns = "id % 9001 AS user_id", "id % 499 AS item_id", "double(pmod(hash(id), 5)) AS rating", "0L AS ts"
+    spark.range(350_000).selectExpr(*columns).write.parquet(f"{tmp_path}/movie_ratings.parquet")
+    write_tables(tmp_path, personal_ratings=[])
+    on_one_core = (
+        "from corate.plans.als_training import als_train; from corate.session import local_session;"
+        f"als_train(local_session(1, '2g', **{{'spark.checkpoint.dir': '{tmp_path}'}}), '{tmp_path}', '{tmp_path}/one')"
+    )
+    with subprocess.Popen([sys.executable, "-c", on_one_core], cwd=Path(__file__).parents[1]) as other_cluster:
+        als_train(spark, str(tmp_path), f"{tmp_path}/four")
+    assert other_cluster.returncode == 0
+
+    one, four = (FactorModel.load(Store(spark, f"{tmp_path}/{cores}/model")) for cores in ("one", "four"))
+    assert one.settings == four.settings == AlsSettings(blocks=4)
+    np.testing.assert_allclose(*([row[-1] for row in rows_of(model.vectors())] for model in (one, four)), atol=1e-5)
+
+
+def test_a_grid_of_sums_takes_its_shorter_fits_from_the_longer_ones(spark, awkward_dir, monkeypatch):
+    holdout, solves, solve = movie_holdout(spark, awkward_dir), [], least_squares.solve_vectors
+    monkeypatch.setattr(least_squares, "solve_vectors", lambda *arguments: solves.append(1) or solve(*arguments))
+    grid = als.Grid(factors=[2], reg=[0.1, 10.0], iterations=[3, 1], solver="sums")
+    trials, _, _ = als.grid_search(holdout.training, holdout.validation, grid)
+    assert len(solves) == 2 * (3 + 3) and [trial.settings for trial in trials] == grid.settings()
+
+    trainer = als.SumTrainer(holdout.training)
+    for trial in trials[:2]:
+        assert als.model_errors(trainer.fit(trial.settings), tally(holdout.validation)) == pytest.approx(trial.errors)
+    assert sum(run[-1].iterations for run in trainer.runs(als.Grid(solver="sums").settings())) == 80
+
+
 @pytest.mark.parametrize("solver", SOLVERS)
 def test_the_shard_size_does_not_change_the_model(spark, awkward_dir, shard_rows, solver):
     models = []
