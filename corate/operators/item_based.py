@@ -10,11 +10,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.cluster import checkpoint, concurrently, fits_broadcast, shard_rows
+from corate.cluster import checkpoint, concurrently, fits_broadcast, shuffle_partitions
+from corate.functions.numbers import floor_div
+from corate.operators.ranking import running_total
 from corate.operators.ratings import PAIR
-from corate.operators.scoring import count_ballots, predictions_from, spread_pairs, with_vetoes
+from corate.operators.scoring import count_ballots, predictions_from, with_vetoes
 from corate.operators.similarity import Neighborhood, kept_ratings, nearest_neighbors, user_baskets
-from corate.operators.skew import SAMPLES_PER_SHARD, KeyLoad, lookup
+from corate.operators.skew import KeyLoad, lookup
+
+ASKED_PER_PAGE = 500
 
 
 @dataclass(frozen=True)
@@ -80,20 +84,41 @@ def score_histories(
 
 
 def votes_for(pairs: DataFrame, baskets: DataFrame, neighbors: DataFrame) -> DataFrame:
-    """The unpacked votes on the given user and item pairs only, each with its neighbour entry's columns."""
-    keys, pairs = ["id", "item_id"], spread_pairs(pairs)
-    links = checkpoint(neighbors.withColumnRenamed("neighbor_id", "item_id"))
-
-    def with_history(asked: DataFrame) -> DataFrame:
-        packed = lookup(asked, baskets, ["user_id"])
-        return packed.select(*PAIR, F.lit(1).alias("n"), F.inline("members").alias("id", "total"))
-
-    if fits_broadcast(links):
-        return with_history(pairs).join(F.broadcast(links), keys)
-    # The load is measured on a sample of the pairs, so that all of them fan out only once.
-    stride = max(1, shard_rows(pairs.sparkSession) // SAMPLES_PER_SHARD)
-    load = KeyLoad.measure(with_history(pairs.sample(1 / stride, seed=0)), keys, F.lit(stride))
-    return load.join(with_history(pairs), links)
+    """The unpacked votes on the given user and item pairs only, each with its neighbour entry's columns.
+
+    A user's asked items travel as one array, which meets the packed list of each item that they rated. Only the
+    intersection is unpacked, so there is a row per rating and per vote, and none per rating and asked pair.
+    """
+    pages, lists = concurrently(pairs.sparkSession, partial(asked_pages, pairs), partial(_packed_lists, neighbors))
+    voters = voters_on(pages, baskets)
+    if fits_broadcast(lists):
+        met = voters.join(F.broadcast(lists), "id")
+    else:
+        met = KeyLoad.measure(voters, ["id"], F.size("asked")).join(voters, lists)
+    hits = met.withColumn("item_id", F.explode(F.array_intersect("asked", "listed")))
+    entries = F.get("entries", F.array_position("listed", F.col("item_id")).cast("int") - 1)
+    return hits.select(*PAIR, "id", F.lit(1).alias("n"), "total", F.inline(entries))
+
+
+def asked_pages(pairs: DataFrame) -> DataFrame:
+    """Each ``user_id`` with the distinct items ``asked`` for them, in as many rows as keeps those arrays bounded."""
+    placed = running_total(checkpoint(pairs.select(*PAIR).distinct()), ["user_id"], ["item_id"])
+    pages = placed.groupBy("user_id", floor_div(F.col("position") - 1, ASKED_PER_PAGE).alias("page"))
+    return checkpoint(pages.agg(F.collect_list("item_id").alias("asked")))
+
+
+def voters_on(pages: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Each of ``asked_pages`` once for every sampled rating of its user, with the item ``id`` and rating ``total``."""
+    spread = pages.repartition(shuffle_partitions(pages.sparkSession), "user_id", "page")
+    return lookup(spread, baskets, ["user_id"]).select("user_id", "asked", F.inline("members").alias("id", "total"))
+
+
+def _packed_lists(neighbors: DataFrame) -> DataFrame:
+    """Per ``id`` the distinct neighbours ``listed``, and for each its ``entries``: one for each list that has it."""
+    entries = F.collect_list(F.struct(*neighbors.drop("id", "neighbor_id").columns)).alias("entries")
+    links = neighbors.groupBy("id", "neighbor_id").agg(entries)
+    packed = links.groupBy("id").agg(F.collect_list(F.struct("neighbor_id", "entries")).alias("links"))
+    return checkpoint(packed.select("id", F.col("links.neighbor_id").alias("listed"), "links.entries"))
 
 
 def _history(baskets: DataFrame) -> DataFrame:

@@ -3,14 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corate.cluster import checkpoint, shard_rows
 from corate.functions.arrays import sorted_entries
 from corate.functions.numbers import floor_div
-from corate.operators.ranking import running_total, top_k, top_k_of_scan
+from corate.operators.ranking import contenders, running_total, top_k
 from corate.operators.ratings import by_kind, tally
+from corate.operators.skew import KeyLoad, among
 
 DEFAULT_CAP = 500
 DEFAULT_SEED = 42
 _RUN_LENGTH = 10_000
+# Keeps a small cap from running short by chance.
+_SPARE_LOTS = 20
+# As many hexadecimal digits as a double holds exactly.
+_LOT_DIGITS = 13
 
 
 def cap_groups(ratings: DataFrame, owner: str, cap: int = DEFAULT_CAP, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -18,9 +24,29 @@ def cap_groups(ratings: DataFrame, owner: str, cap: int = DEFAULT_CAP, seed: int
 
     The draw is the order of ``md5('<seed>:<user_id>:<item_id>')``. It ignores row order, and a sample
     of a sample plus new rows equals the sample of all rows, which incremental jobs rely on.
+
+    Of a hot group, only the lots below a threshold are sorted: by its estimated size, about twice the cap. These are
+    the group's first in the draw, so they hold its sample if they are enough. Otherwise the rest is sorted after all.
     """
     lot = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("user_id").cast("string"), F.col("item_id").cast("string")))
-    return top_k_of_scan(ratings, [owner], [F.unhex(lot), "rating"], cap).drop("rank")
+    order, n_wanted = [F.unhex(lot), "rating"], 2 * cap + _SPARE_LOTS
+
+    def drawn(rows: DataFrame) -> DataFrame:
+        return top_k(rows.select(*ratings.columns), [owner], order, cap)
+
+    load = KeyLoad.measure(ratings, [owner], limit=max(shard_rows(ratings.sparkSession), n_wanted))
+    kept = drawn(load.ordinary_rows(ratings))
+    if load.hot is None:
+        return kept.drop("rank")
+
+    hot, share = load.join_hot(ratings), F.conv(lot.substr(1, _LOT_DIGITS), 16, 10).cast("long") / 16**_LOT_DIGITS
+    is_early = share < n_wanted / F.col("_load")
+    of_hot = checkpoint(drawn(contenders(hot.where(is_early), [owner], order, cap)))
+    short = checkpoint(load.hot.select(owner).join(of_hot.where(F.col("rank") == cap), owner, "left_anti"))
+    if not short.isEmpty():
+        late = contenders(among(short)(hot).where(~is_early), [owner], order, cap)
+        of_hot = drawn(of_hot.unionByName(late, allowMissingColumns=True))
+    return kept.union(of_hot).drop("rank")
 
 
 def count_up(rows: DataFrame, last: Column, name: str) -> DataFrame:

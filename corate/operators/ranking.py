@@ -35,12 +35,18 @@ def top_k_of_scan(rows: DataFrame, keys: Sequence[str], order: Order, k: int) ->
     """
     n_tasks = _SCAN_TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     if k * n_tasks > shard_rows(rows.sparkSession) and (load := KeyLoad.measure(rows, keys)).hot is not None:
-        salted = load.hot_rows(rows).withColumn("_salt", F.spark_partition_id() % math.isqrt(n_tasks))
-        thinned = top_k(salted, [*keys, "_salt"], order, k).drop("_salt", "rank")
+        thinned = contenders(load.hot_rows(rows), keys, order, k)
         rows = load.ordinary_rows(rows).unionByName(thinned).select(*rows.columns)
     return top_k(rows, keys, order, k)
 
 
+def contenders(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
+    """The first ``k`` rows in each of several salted parts of every group, which are few enough for ``top_k``."""
+    n_parts = math.isqrt(_SCAN_TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % n_parts)
+    return top_k(salted, [*keys, "_salt"], order, k).drop("_salt", "rank")
+
+
 def _first_rows(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corate.cluster import small_table
+from corate.operators import item_based, lists
 from corate.operators.item_based import ItemBased
 from corate.operators.lists import cap_groups
 from corate.operators.similarity import Neighborhood, item_baskets, nearest_neighbors, pair_similarities, user_baskets
@@ -14,6 +15,7 @@ from corate.plans import filtering, filtering_sql, neighbors
 from corate.plans import shared_sql as sql
 from corate.plans.inputs import movie_ratings
 from corate.sources.files import InputError
+from tests import plain
 from tests.support import assert_matches_sql, plan_of, rows_of, write_tables
 
 MATRIX = {
@@ -133,6 +135,38 @@ def test_a_sample_ignores_row_order_and_can_be_extended(spark):
     assert rows_of(cap_groups(ratings, "user_id", seed=1)) != rows_of(kept)
 
 
+@pytest.mark.parametrize("copied_user", [None, 0, -1], ids=["no copies", "first lot copied", "last lot copied"])
+def test_a_hit_is_sampled_exactly_from_its_early_lots(spark, shard_rows, monkeypatch, copied_user):
+    shard_rows(500)
+    rows = [(user, 0, user % 5) for user in range(20_000)] + [(user, 1 + user % 7, 3) for user in range(700)]
+    if copied_user is not None:
+        in_draw_order = plain.sample([(user, 99, 1) for user in range(60)], owner=1)
+        rows += in_draw_order + [in_draw_order[copied_user]] * 5000
+    n_sorted, contenders = [], lists.contenders
+    monkeypatch.setattr(lists, "contenders", lambda *given: n_sorted.append(given[0].count()) or contenders(*given))
+
+    assert rows_of(cap_groups(ratings_of(spark, rows), "item_id", 50)) == sorted(plain.sample(rows, owner=1, cap=50))
+    assert len(n_sorted) == (2 if copied_user == -1 else 1), "only a group that runs short is sorted further"
+    assert sum(n_sorted) < len(rows) - 20_000
+
+
+@pytest.mark.parametrize("shard_size", [100_000, 4], ids=["broadcast", "shuffled"])
+def test_asked_pairs_meet_histories_in_pages(spark, shard_rows, monkeypatch, shard_size):
+    shard_rows(shard_size)
+    monkeypatch.setattr(item_based, "ASKED_PER_PAGE", 25)
+    draw = random.Random(6)
+    rows = [(user, draw.randrange(60), draw.randint(1, 5)) for user in range(10) for _ in range(40)]
+    asked = [(user, item) for user in (0, 1, 77) for item in range(-5, 70)] + [(2, 3), (2, 3)]
+    model = ItemBased.fit(ratings_of(spark, rows), Neighborhood(k=5))
+    pairs = small_table(spark, asked, "user_id long, item_id long")
+
+    kept = plain.exact(rows)
+    scores = plain.item_scores(kept, plain.nearest(plain.similarities(kept), k=5))
+    expected = {pair: float(scores[pair]) for pair in asked if pair in scores}
+    assert {row[:2]: row[2] for row in rows_of(model.predictions(pairs))} == pytest.approx(expected)
+    assert item_based.voters_on(item_based.asked_pages(pairs), model.baskets).count() == (3 + 3 + 1) * 40
+
+
 @pytest.mark.parametrize("exclude_seen", [False, True])
 def test_sparing_long_histories_changes_no_result(spark, tmp_path, shard_rows, exclude_seen):
     draw = random.Random(4)
