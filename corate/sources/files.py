@@ -1,11 +1,12 @@
 """Small operations on any file system that Spark can read: local, HDFS or an object store."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from corate.cluster import new_folder
+from corate.cluster import confined_to, new_folder
 
 
 class InputError(ValueError):
@@ -38,6 +39,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
+def list_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths of all files below ``folder``, relative to it."""
+    system, located = _locate(spark, folder)
+    for status in system.listStatus(located):
+        name = status.getPath().getName()
+        if status.isFile():
+            yield name
+        else:
+            yield from (f"{name}/{inner}" for inner in list_files(spark, f"{folder}/{name}"))
+
+
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files below ``folder``."""
     system, located = _locate(spark, folder)
@@ -78,7 +90,7 @@ def publish_text(spark: SparkSession, text: str, draft: str, path: str) -> None:
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
-    """Give a finished file or folder its final name, which must be free."""
+    """Give a finished file its final name, which must be free."""
     system, draft_path = _locate(spark, draft)
     _, final_path = _locate(spark, path)
     system.mkdirs(final_path.getParent())
@@ -94,12 +106,27 @@ def url_path(spark: SparkSession, path: str) -> str:
 
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """Make a new folder in the shared one, and remove it again when the block ends."""
+    """Make a new folder in the shared one. It takes all checkpoints of the block, and is removed when that ends."""
     path = new_folder(spark, label)
-    system, located = _locate(spark, path)
-    if system.exists(located) or not system.mkdirs(located):
-        raise OSError(f"Could not create {path}.")
+    system, located = _create(spark, path)
     try:
-        yield path
+        with confined_to(spark, path):
+            yield path
     finally:
         system.delete(located, True)
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new hidden folder in ``parent`` and yield its name. It is removed if the block ends without error."""
+    name = f"_draft-{uuid.uuid4().hex[:12]}"
+    system, located = _create(spark, f"{parent}/{name}")
+    yield name
+    system.delete(located, True)
+
+
+def _create(spark: SparkSession, path: str):
+    system, located = _locate(spark, path)
+    if system.exists(located) or not system.mkdirs(located):
+        raise OSError(f"Could not create {path}.")
+    return system, located

@@ -1,20 +1,28 @@
-"""Write-once outputs, which appear whole or not at all and are never overwritten; see ``store`` for updates.
+"""Write-once outputs of plain files, which are never overwritten; see ``store`` for updates.
 
-Each attempt writes to a hidden folder of its own, which is renamed when it is complete. An output that already
-holds the same rows is left as it is, so a stopped job can run again into its folder. Any other is an error.
+An object store renames a folder by copying its files one by one, and can be stopped halfway. So no folder is renamed.
+An attempt writes to a hidden draft folder, and then claims the output with one small file that names the draft. From
+then on the output is decided: whoever finds the claim moves the draft's remaining files over, ``_SUCCESS`` after all
+the data. Readers that may meet an unfinished output should wait for that marker, as ``is_complete`` does.
+
+An output that already holds the same rows is left as it is, so a stopped job can run again into its folder. Any other
+is an error.
 """
 
 import hashlib
-import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.sources import files
 
+_CLAIM = "_CLAIM"
 # Lists the files that an output had when it was finished.
 _CONTENTS = "_CONTENTS"
+_MARKERS = ("_SUCCESS", _CONTENTS)
+_FILES_PER_MOVER, _MAX_MOVERS = 64, 32
 
 
 def fingerprint(rows: DataFrame) -> str:
@@ -54,17 +62,37 @@ def _listing(spark: SparkSession, folder: str) -> str:
 
 
 def _write_once(rows: DataFrame, path: str, write: Callable[[str], None], read: Callable[[], DataFrame]) -> None:
-    spark = rows.sparkSession
-    if not files.exists(spark, path):
-        folder, slash, name = path.rstrip("/").rpartition("/")
-        draft = f"{folder}{slash}_draft-{name}-{uuid.uuid4().hex[:12]}"
-        write(draft)
-        files.write_text(spark, _listing(spark, draft), f"{draft}/{_CONTENTS}")
-        files.publish(spark, draft, path)
-    elif not is_complete(spark, path) or _content(read()) != _content(rows):
+    spark, path = rows.sparkSession, path.rstrip("/")
+    parent, claim = path.rpartition("/")[0] if "/" in path else ".", f"{path}/{_CLAIM}"
+    if not files.list_names(spark, path):
+        with files.draft_folder(spark, parent) as name:
+            draft = f"{parent}/{name}/files"
+            write(draft)
+            files.write_text(spark, _listing(spark, draft), f"{draft}/{_CONTENTS}")
+            files.write_text(spark, name, f"{parent}/{name}/{_CLAIM}")
+            files.publish(spark, f"{parent}/{name}/{_CLAIM}", claim)
+            _move_remaining(spark, draft, path)
+        return
+    if files.exists(spark, claim) and not files.exists(spark, f"{path}/{_CONTENTS}"):
+        _move_remaining(spark, f"{parent}/{files.read_text(spark, claim)}/files", path)
+    if not is_complete(spark, path) or _content(read()) != _content(rows):
         raise FileExistsError(f"{path} already exists and holds something else.")
 
 
+def _move_remaining(spark: SparkSession, draft: str, path: str) -> None:
+    """Publish the draft's files that the output lacks. One that was copied but not yet deleted is in both."""
+    remaining = set(files.list_files(spark, draft)) - set(files.list_files(spark, path))
+
+    def move(name: str) -> None:
+        files.publish(spark, f"{draft}/{name}", f"{path}/{name}")
+
+    with ThreadPoolExecutor(min(1 + len(remaining) // _FILES_PER_MOVER, _MAX_MOVERS)) as movers:
+        list(movers.map(move, sorted(remaining.difference(_MARKERS))))
+    for marker in _MARKERS:
+        if marker in remaining:
+            move(marker)
+
+
 def _content(rows: DataFrame) -> str:
     """The fingerprint at single precision, since the last bits of a sum differ between runs."""
     rounded = {name: rows[name].cast("float") for name, kind in rows.dtypes if kind == "double"}

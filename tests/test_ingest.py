@@ -96,7 +96,7 @@ def test_a_stopped_job_runs_again_into_its_folder_but_replaces_no_other_result(s
     publish = files.publish
 
     def stop_at_ratings(session, draft, path):
-        if path.endswith("/ratings"):
+        if "/out/ratings/" in path:
             raise Stopped
         publish(session, draft, path)
 
