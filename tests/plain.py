@@ -2,7 +2,7 @@
 
 import hashlib
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import product
 
@@ -48,6 +48,21 @@ def similarities(kept):
     return {pair: (six_decimals(xy / (xx * yy).sqrt()) if xx * yy else 0, n) for pair, (xy, xx, yy, n) in sums.items()}
 
 
+def correlations(kept):
+    """``similarities`` with Pearson's correlation in place of the cosine."""
+    sums = defaultdict(lambda: [0] * 6)
+    for basket in grouped((owner, (member, rating)) for owner, member, rating in kept).values():
+        for ((a, x), m), ((b, y), n) in product(Counter(basket).items(), repeat=2):
+            if a != b:
+                sums[a, b] = [so_far + m * n * term for so_far, term in zip(sums[a, b], (1, x, y, x * x, y * y, x * y))]
+
+    def correlation(n, x, y, xx, yy, xy):
+        spreads = (n * xx - x * x) * (n * yy - y * y)
+        return six_decimals((n * xy - x * y) / spreads.sqrt()) if spreads else 0, n
+
+    return {pair: correlation(*own) for pair, own in sums.items()}
+
+
 def nearest(pairs, k=50, min_common=1):
     entries = grouped((a, (-sim, b)) for (a, b), (sim, n) in pairs.items() if n >= min_common)
     return {a: {b: -negated for negated, b in sorted(others)[:k]} for a, others in entries.items()}

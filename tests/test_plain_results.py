@@ -7,7 +7,7 @@ from statistics import fmean
 
 import pytest
 
-from corate.plans import filtering, graphs, holdout, neighbors, serving
+from corate.plans import filtering, graphs, holdout, matrix, neighbors, profiling, serving
 from tests import awkward, plain
 from tests.support import numbered, rows_of, write_tables
 
@@ -180,3 +180,85 @@ def test_random_walk(spark, awkward_dir):
             mass = {item: 0.85 * value + 0.15 * (item in own) / len(own) for item, value in walked.items()}
         expected += [(user, item, value) for item, value in mass.items() if item not in own]
     assert_rows(graphs.personal_random_walk(spark, awkward_dir), expected)
+
+
+def ordered_lists(ratings):
+    return plain.grouped((owner, (member, float(rating))) for owner, member, rating in sorted(ratings))
+
+
+def test_histories(spark, awkward_dir):
+    expected = [(user, len(own), len(dict(own)), own) for user, own in ordered_lists(SONGS).items()]
+    assert rows_of(matrix.user_histories(spark, awkward_dir)) == expected
+
+
+@pytest.mark.parametrize(("job", "turn"), [(matrix.user_history_pages, list), (matrix.item_raters, plain.transposed)])
+def test_pages(spark, awkward_dir, job, turn):
+    lists = ordered_lists(turn(SONGS)).items()
+    pages = [(key, 1 + at // 500, len(own), own[at : at + 500]) for key, own in lists for at in range(0, len(own), 500)]
+    assert rows_of(job(spark, awkward_dir)) == pages
+
+
+def test_first_pairs(spark, awkward_dir):
+    kinds = {"item": ordered_lists(plain.transposed(SONGS)), "user": ordered_lists(SONGS)}
+    expected = [(kind, key, *own[0], *own[1]) for kind in kinds for key, own in kinds[kind].items() if len(own) > 1]
+    assert rows_of(matrix.first_pair_per_group(spark, awkward_dir)) == expected
+
+
+def test_holdout_sets(spark, awkward_dir):
+    sets = {"training": TRAINING, "validation": VALIDATION, "test": TEST}
+    expected = [(*row[:3], name, False) for name, rows in sets.items() for row in rows]
+    expected += [(*row[:3], "training", True) for row in PERSONAL]
+    assert_rows(holdout.holdout_split(spark, awkward_dir), expected)
+
+
+def test_user_based_error(spark, awkward_dir):
+    scores = plain.user_based(plain.exact(TRAINING))
+    errors = [float(scores[row[:2]]) - row[2] for row in TEST if row[:2] in scores]
+    expected = len(TEST), len(errors), root_mean(errors, len(TEST)), root_mean(errors, len(errors))
+    assert_rows(holdout.user_cf_holdout_rmse(spark, awkward_dir), [expected])
+
+
+@pytest.mark.parametrize(
+    ("job", "model"),
+    [(holdout.item_cf_ranking_metrics, plain.item_based), (holdout.user_cf_ranking_metrics, plain.user_based)],
+)
+def test_ranking_metrics(spark, awkward_dir, job, model):
+    seen, liked = {row[:2] for row in TRAINING}, plain.grouped({row[:2] for row in TEST if row[2] >= 4})
+    unseen = {pair: score for pair, score in model(plain.exact(TRAINING)).items() if pair not in seen}
+    lists = plain.top_lists(unseen, 10)
+    hits = {user: len(set(items) & set(lists.get(user, ()))) for user, items in liked.items()}
+    assert_rows(job(spark, awkward_dir), [(u, len(liked[u]), n, n / 10, n / len(liked[u])) for u, n in hits.items()])
+
+
+def test_lists_by_correlation(spark, awkward_dir):
+    kept = plain.sample(plain.exact(MOVIES))
+    lists = plain.top_lists(plain.item_scores(kept, plain.nearest(plain.correlations(kept))), 10).items()
+    expected = [(user, item, float(own[item]), rank) for user, own in lists for rank, item in enumerate(own, 1)]
+    assert_rows(filtering.item_cf_pearson_recommend(spark, awkward_dir), expected)
+
+
+def test_audit(spark, awkward_dir):
+    rows, titles = awkward.movie_ratings(), dict(awkward.tables()["movies"])
+    keys = [row[:2] for row in rows if None not in row[:2]]
+    finite = [row[2] for row in rows if row[2] is not None and math.isfinite(row[2])]
+    counts = {
+        "null_id": len(rows) - len(keys),
+        "null_ts": sum(row[3] is None for row in rows),
+        "no_rating": len(rows) - len(finite),
+        "out_of_range": sum(not 0 <= rating <= 5 for rating in finite),
+        "repeated_row": len(rows) - len(set(map(repr, rows))),
+        "repeated_key": len(keys) - len(set(keys)),
+        "unknown_item": sum(row[1] is not None and row[1] not in titles for row in rows),
+        "untitled_item": sum(titles.get(row[1], "") is None for row in rows),
+    }
+    assert_rows(profiling.rating_quality_audit(spark, awkward_dir), [(*count, len(rows)) for count in counts.items()])
+
+
+def test_pair_volume(spark, awkward_dir):
+    expected = []
+    for (side, kind), cap in product(enumerate(["user", "item"]), (20, 100, 500, 2000)):
+        sizes = list(Counter(row[side] for row in SONGS).values())
+        kept = [min(size, cap) for size in sizes]
+        n_pairs = (sum(math.comb(size, 2) for size in own) for own in (kept, sizes))
+        expected.append((kind, cap, len(sizes), sum(size > cap for size in sizes), sum(kept), *n_pairs))
+    assert rows_of(profiling.pair_volume_by_cap(spark, awkward_dir)) == sorted(expected)
