@@ -25,8 +25,8 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def stored(rows: DataFrame, rows_per_group: int | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, so that reuse and lost executors cost a read.
+def stored(rows: DataFrame, rows_per_group: int | None = None, path: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new ``path`` in the shared folder and read them back, so that reuse costs a read.
 
     Nothing needs the shuffle files behind the table afterwards, so Spark is told to free them at once.
     ``rows_per_group`` bounds how many rows are read at a time, for tables whose rows are megabytes wide.
@@ -34,7 +34,7 @@ def stored(rows: DataFrame, rows_per_group: int | None = None) -> DataFrame:
     spark, options = rows.sparkSession, {"compression": "zstd", "parquet.block.size": 16 * 2**20}
     if rows_per_group:
         options["parquet.block.row.count.limit"] = rows_per_group
-    path, before = new_folder(spark, "corpus"), spark.conf.get(_SHUFFLE_CLEANUP)
+    path, before = path or new_folder(spark, "corpus"), spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         rows.write.options(**options).parquet(path)

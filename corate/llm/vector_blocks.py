@@ -1,8 +1,9 @@
 """Integer vectors in bounded blocks, and the routing of exact inner-product searches to the blocks that matter.
 
 Vectors are sorted so that alike ones share a block, and a block is known by its box: the least and greatest value of
-each dimension. A query first visits the block whose box promises most, which gives it a score to beat. It is then
-copied only to the blocks whose boxes can still reach that score. A block is shuffled once for each round.
+each dimension. A query first visits the block whose box promises most, which gives it a score to beat. The other
+blocks follow in waves of growing size, each of which raises that score, and a query is copied only to those whose boxes
+can still reach it. A block is shuffled twice, however many queries visit it.
 """
 
 import math
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ BLOCK_COMPONENTS = 2**20
 
 _MIN_WIDTH = 16
 _BOXES_PER_PAGE = 1024
+_WAVE_GROWTH = 16
 # Far more than rounding can take from a sum of products, as a share of the sum of their sizes.
 _ROUNDING_MARGIN = 1e-9
 _BLOCKS = "vectors binary, low array<long>, high array<long>, first_group long, last_group long"
@@ -58,7 +61,8 @@ class VectorBlocks:
                 columns = [pa.array([_to_bytes(rows)]), *box, groups[:1], groups[-1:]]
                 yield pa.record_batch(columns, ["vectors", "low", "high", "first_group", "last_group"])
 
-        blocks = stored(ordered.mapInArrow(pack, _BLOCKS).withColumn("block", F.monotonically_increasing_id()), 1)
+        numbered = ordered.mapInArrow(pack, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
+        blocks = stored(numbered, rows_per_group=1)
         return cls(blocks, blocks.count(), components)
 
     def search(self, queries: DataFrame, kernel: Kernel, k: int, own_group: bool = False) -> DataFrame:
@@ -67,15 +71,20 @@ class VectorBlocks:
         ``queries`` is a stored table of a unique ``query`` number, a ``vector``, the ``floor`` below which scores are
         of no use, and whatever else the kernel needs. With ``own_group`` they visit only blocks with their ``group``.
         """
-        order = [F.desc("score"), "vec_id"]
-        seeds = top_k_of_scan(self._visit(queries, kernel, own_group, first=True), ["query"], order, k)
-        to_beat = seeds.where(F.col("rank") == k).select("query", "score")
-        raised = queries.join(to_beat.hint("merge"), "query", "left").withColumn("floor", F.greatest("floor", "score"))
-        others = self._visit(stored(raised.drop("score")), kernel, own_group, first=False)
-        return top_k_of_scan(seeds.drop("rank").union(others), ["query"], order, k)
-
-    def route(self, queries: DataFrame, own_group: bool, first: bool) -> DataFrame:
-        """Rows of a ``block`` and a pack of ``queries`` for it: those that visit it ``first``, or else the others.
+        order, queries = [F.desc("score"), "vec_id"], queries.withColumn("floor_id", F.lit(HIGHEST))
+        best = stored(top_k_of_scan(self._visit(queries, kernel, own_group, None), ["query"], order, k))
+        wave = range(0)
+        while self.n_blocks > max(wave.stop, 1):
+            wave = range(wave.stop, _WAVE_GROWTH * max(wave.stop, 1))
+            last = best.where(F.col("rank") == k).selectExpr("query", "score AS last_score", "vec_id AS last_id")
+            floors = {"floor": F.coalesce("last_score", "floor"), "floor_id": F.coalesce("last_id", "floor_id")}
+            raised = queries.join(last.hint("merge"), "query", "left").withColumns(floors).select(*queries.columns)
+            found = self._visit(stored(raised), kernel, own_group, wave)
+            best = stored(top_k_of_scan(best.drop("rank").union(found), ["query"], order, k))
+        return best
+
+    def route(self, queries: DataFrame, own_group: bool, wave: range | None) -> DataFrame:
+        """Rows of a ``block`` and a pack of the ``queries`` that visit it in the ``wave``, or without one first of all.
 
         Boxes are dealt to pages of bounded size, and a query has a first block on each page.
         """
@@ -83,32 +92,36 @@ class VectorBlocks:
         n_pages, n_lots = max(1, math.ceil(self.n_blocks / _BOXES_PER_PAGE)), _tasks_for(queries, components)
         lots = queries.withColumns({"lot": _one_of(n_lots, "vec_id"), "page": _all_of(n_pages)})
         pages = self.blocks.drop("vectors").withColumns({"lot": _all_of(n_lots), "page": _one_of(n_pages, "block")})
+        columns, order = queries.columns, [("width", "ascending"), ("vec_id", "ascending")]
 
         def deal(lot: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = pa.Table.from_batches(lot)
             boxes = rows.filter(rows["block"].is_valid()).sort_by("block")
-            asked = rows.filter(rows["block"].is_null()).select(columns).sort_by([("width", "ascending"), by_id])
+            asked = rows.filter(rows["block"].is_null()).select(columns).sort_by(order)
             for pack in _bounded_tables(asked.to_batches(), components):
-                for block, visitors in _visitors(pack, boxes, own_group, first):
+                for block, visitors in _visitors(pack, boxes, own_group, first=wave is None):
                     yield pa.record_batch([[block], [_to_bytes(pack.filter(visitors))]], ["block", "queries"])
 
-        columns, by_id = queries.columns, ("vec_id", "ascending")
-        both = lots.unionByName(pages, allowMissingColumns=True)
+        both = lots.unionByName(pages.withColumn("is_due", self._is_due(wave)), allowMissingColumns=True)
         both = both.repartition(min(n_lots * n_pages, MAX_TASKS), "lot", "page")
         return both.groupBy("lot", "page").applyInArrow(deal, "block long, queries binary")
 
-    def _visit(self, queries: DataFrame, kernel: Kernel, own_group: bool, first: bool) -> DataFrame:
+    def _is_due(self, wave: range | None) -> Column:
+        return F.lit(True) if wave is None else _one_of(self.n_blocks, "block").between(wave.start, wave.stop - 1)
+
+    def _visit(self, queries: DataFrame, kernel: Kernel, own_group: bool, wave: range | None) -> DataFrame:
         def scan(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in tiles:
-                for pack, vectors in zip(batch["queries"], batch["vectors"]):
+                for packed, vectors in zip(batch["queries"], batch["vectors"]):
                     if vectors.is_valid:
                         block = _from_bytes(vectors)
                     else:
-                        yield from kernel(_from_bytes(pack), block).to_batches()
+                        pack = _from_bytes(packed)
+                        yield from _above_floors(kernel(pack, block), pack).to_batches()
 
         # Each block reaches its task once, right before the packs that visit it.
-        packs, blocks = self.route(queries, own_group, first), self.blocks.select("block", "vectors")
-        tiles = packs.unionByName(blocks, allowMissingColumns=True)
+        blocks = self.blocks.where(self._is_due(wave)).select("block", "vectors")
+        tiles = self.route(queries, own_group, wave).unionByName(blocks, allowMissingColumns=True)
         tiles = tiles.repartition(min(max(1, 2 * self.n_blocks), MAX_TASKS), "block")
         return stored(tiles.sortWithinPartitions("block", F.isnull("vectors")).mapInArrow(scan, _FOUND))
 
@@ -138,29 +151,37 @@ def found_table(queries: Sequence[int], ids: Sequence[int], scores: Sequence[int
     return pa.table(columns, ["query", "vec_id", "score"])
 
 
+def _above_floors(found: pa.Table, pack: pa.Table) -> pa.Table:
+    """Without the rows that tie with their query's k-th best so far but have a greater id."""
+    askers = pack.select(["floor", "floor_id"]).take(pc.index_in(found["query"], pack["query"].combine_chunks()))
+    wins_tie = pc.less_equal(found["vec_id"], askers["floor_id"])
+    return found.filter(pc.or_(pc.greater(found["score"], askers["floor"]), wins_tie))
+
+
 def _visitors(pack: pa.Table, boxes: pa.Table, own_group: bool, first: bool) -> Iterator[tuple[int, np.ndarray]]:
-    """The blocks that any query of the pack has to visit, each with a mask of those queries."""
+    """The due blocks that any query of the pack has to visit, each with a mask of those queries."""
     vectors = padded(pack["vector"]).astype(np.float64)
     above, below, floors = vectors.clip(min=0), vectors.clip(max=0), np.asarray(pack["floor"])
 
-    def reaches() -> Iterator[tuple[int, np.ndarray]]:
-        for box in (boxes.slice(row, 1) for row in range(len(boxes))):
-            low, high = (padded(box[corner], vectors.shape[1])[0].astype(np.float64) for corner in ("low", "high"))
-            slack = _ROUNDING_MARGIN * np.maximum(-low, high)
-            reach = (above @ (high + slack) + below @ (low - slack)).clip(min=LOWEST)
-            if own_group:
-                groups = np.asarray(pack["group"])
-                reach[(groups < box["first_group"][0].as_py()) | (groups > box["last_group"][0].as_py())] = -np.inf
-            yield box["block"][0].as_py(), reach
+    def reach_in(place: int) -> np.ndarray:
+        box = boxes.slice(place, 1)
+        low, high = (padded(box[corner], vectors.shape[1])[0].astype(np.float64) for corner in ("low", "high"))
+        slack = _ROUNDING_MARGIN * np.maximum(-low, high)
+        reach = (above @ (high + slack) + below @ (low - slack)).clip(min=LOWEST)
+        if own_group:
+            groups = np.asarray(pack["group"])
+            reach[(groups < box["first_group"][0].as_py()) | (groups > box["last_group"][0].as_py())] = -np.inf
+        return reach
 
     furthest, favourite = np.full(len(pack), -np.inf), np.full(len(pack), -1)
-    for block, reach in reaches():
-        favourite[reach > furthest] = block
+    for place in range(len(boxes)):
+        reach = reach_in(place)
+        favourite[reach > furthest] = place
         furthest = np.maximum(furthest, reach)
-    for block, reach in reaches():
-        visitors = (reach >= floors) & ((favourite == block) == first)
+    for place in np.flatnonzero(boxes["is_due"]):
+        visitors = (reach_in(place) >= floors) & ((favourite == place) == first)
         if visitors.any():
-            yield block, visitors
+            yield boxes["block"][place].as_py(), visitors
 
 
 def _bounded_tables(batches: Iterable[pa.RecordBatch], components: int) -> Iterator[pa.Table]:

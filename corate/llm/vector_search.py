@@ -8,23 +8,23 @@ as soon as one resolution, from coarse to fine, shows that it can't beat the que
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.cluster import MAX_TASKS
-from corate.llm.batches import flat_values
 from corate.llm.frames import stored
-from corate.operators.ranking import top_k
+from corate.llm.vector_blocks import BLOCK_COMPONENTS, HIGHEST, LOWEST, VectorBlocks, exact_type, found_table, padded
 
-SEGMENT_LENGTHS = (16, 4, 2)
+SEGMENT_LENGTHS = (16, 4)
 
-_LONG = np.iinfo(np.int64)
 _QUERIES_AT_ONCE = 256
 _CANDIDATES_AT_ONCE = 1024
-_PAIRS_AT_ONCE = 2048
+_COMPONENTS_AT_ONCE = 2**17
+# From this share of surviving pairs on, one matrix product is cheaper than scoring them one by one.
+_DENSE_SHARE = 0.1
 # Far more than rounding can take from a bound, as a share of the product of the two lengths.
 _ROUNDING_MARGIN = 1e-9
 
@@ -41,47 +41,33 @@ def quantize(embeddings: DataFrame, scale: int = 64, keep: Sequence[str] = ()) -
     return usable.groupBy("vec_id").agg(F.max(F.struct("vector", *keep)).alias("row")).select("vec_id", "row.*")
 
 
-def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 20, block_size: int = 20_000) -> DataFrame:
+def top_inner_products(
+    queries: DataFrame, candidates: DataFrame, k: int = 20, block_components: int = BLOCK_COMPONENTS
+) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables are as ``quantize`` makes them. A query never finds its own id, and ties go to the smaller id.
-    Shorter vectors are padded with zeros, and scores beyond 64 bits saturate. Each task takes one block of queries
-    and one of candidates, of about ``block_size`` vectors at most.
+    Shorter vectors are padded with zeros, and scores beyond 64 bits saturate. Queries take their k-th best score from
+    block to block, and skip those that can't reach it; ``block_components`` bounds a block however long a vector is.
     """
-    queries, candidates = stored(queries.select("vec_id", "vector")), stored(candidates.select("vec_id", "vector"))
-    n_columns = max(1, math.ceil(candidates.count() / block_size))
-    n_cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_rows = math.ceil(max(queries.count() / block_size, 2 * n_cores / n_columns))
-
-    def one_of(n_blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), n_blocks).cast("int")
-
-    def all_of(n_blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-
-    def search(tile: pa.Table) -> pa.Table:
-        return search_tile(tile.filter(tile["is_query"]), tile.filter(~np.asarray(tile["is_query"])), k)
-
-    tiles = queries.withColumns({"is_query": F.lit(True), "row": one_of(n_rows), "column": all_of(n_columns)}).union(
-        candidates.withColumns({"is_query": F.lit(False), "row": all_of(n_rows), "column": one_of(n_columns)})
+    blocks = VectorBlocks.of(stored(candidates.select("vec_id", "vector")), block_components)
+    queries = stored(queries.select("vec_id", "vector", F.col("vec_id").alias("query"), F.lit(LOWEST).alias("floor")))
+    return blocks.search(queries, partial(search_tile, k=k), k).selectExpr(
+        "query AS query_id", "int(rank)", "vec_id", "score"
     )
-    tiles = tiles.repartition(min(n_rows * n_columns, MAX_TASKS), "row", "column").groupBy("row", "column")
-    found = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
-    best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
 def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` best among the candidates of one tile."""
+    """Each query's ``k`` best among the candidates of one block that reach its ``floor``."""
     candidates = candidates.sort_by("vec_id")
-    query_ids, candidate_ids = np.asarray(queries["vec_id"]), np.asarray(candidates["vec_id"])
-    vectors = _padded(pa.concat_tables([candidates, queries])["vector"].combine_chunks())
-    space = _Space(np.concatenate([candidate_ids, query_ids]), vectors)
-    found = [np.empty((3, 0), np.int64)]
-    for start in range(len(candidates), len(vectors), _QUERIES_AT_ONCE):
-        found.append(space.best(np.arange(start, min(start + _QUERIES_AT_ONCE, len(vectors))), len(candidates), k))
+    block, floors = padded(candidates["vector"]), np.asarray(queries["floor"]).astype(np.float64)
+    ids = np.concatenate([candidates["vec_id"], queries["vec_id"]])
+    space, found = _Space(ids, np.vstack([block, padded(queries["vector"], block.shape[1])])), []
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        own = np.arange(start, min(start + _QUERIES_AT_ONCE, len(queries)))
+        found.append(space.best(len(block) + own, floors[own], len(block), k))
     askers, answers, scores = np.hstack(found)
-    return pa.table({"query_id": space.ids[askers], "vec_id": space.ids[answers], "score": scores})
+    return found_table(np.asarray(queries["query"])[askers - len(block)], ids[answers], scores)
 
 
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
@@ -97,50 +83,42 @@ class _Space:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids = ids
         self.resolutions = [segment_statistics(vectors, length) for length in SEGMENT_LENGTHS]
-        # The fastest type in which no sum of products is rounded or overflows.
-        largest = np.square(self.resolutions[0]).sum(axis=1).max()
-        self.vectors = vectors.astype(np.float32 if largest < 2**24 else np.int64 if largest < 2**62 else object)
+        self.vectors = vectors.astype(exact_type(vectors, vectors))
 
-    def best(self, queries: np.ndarray, n_candidates: int, k: int) -> np.ndarray:
+    def best(self, queries: np.ndarray, to_beat: np.ndarray, n_candidates: int, k: int) -> np.ndarray:
         """Three rows: query, candidate and score of the queries' ``k`` best. ``queries`` must be consecutive."""
-        best, to_beat = np.empty((3, 0), np.int64), np.full(len(queries), -np.inf)
-        start = 0
+        best, start = np.empty((3, 0), np.int64), 0
         while start < n_candidates:
             # Early batches are small, so that there soon is a score to beat.
             stop = min(start + min(max(start, 2 * k), _CANDIDATES_AT_ONCE), n_candidates)
-            askers, answers = self._survivors(queries, np.arange(start, stop), to_beat)
-            found = np.stack([askers, answers, self._scores(askers, answers)])
-            best = np.hstack([best, found[:, found[2] >= to_beat[askers - queries[0]]]])
+            best = np.hstack([best, self._reaching(queries, np.arange(start, stop), to_beat)])
             best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
             ranks = np.arange(1, best.shape[1] + 1) - np.searchsorted(best[0], best[0])
             # Later candidates have greater ids, so a tie won't do for them.
-            to_beat[best[0, ranks == k] - queries[0]] = best[2, ranks == k] + 1.0
+            to_beat[best[0, ranks == k] - queries[0]] = best[2, ranks == k] + 0.5
             best, start = best[:, ranks <= k], stop
         return best
 
-    def _survivors(self, queries: np.ndarray, candidates: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _reaching(self, queries: np.ndarray, candidates: np.ndarray, needed: np.ndarray) -> np.ndarray:
+        """Query, candidate and exact score of the pairs that reach what their query has ``needed``."""
         alive = self.ids[queries, None] != self.ids[candidates]
         for statistics in self.resolutions:
             alive &= statistics[queries] @ statistics[candidates].T >= needed[:, None]
             rows, columns = alive.any(axis=1), alive.any(axis=0)
             queries, needed, candidates = queries[rows], needed[rows], candidates[columns]
             alive = alive[rows] if columns.all() else alive[np.ix_(rows, columns)]
-        rows, columns = np.nonzero(alive)
-        return queries[rows], candidates[columns]
-
-    def _scores(self, askers: np.ndarray, answers: np.ndarray) -> np.ndarray:
-        scores = np.empty(len(askers), np.int64)
-        for start in range(0, len(askers), _PAIRS_AT_ONCE):
-            part = slice(start, start + _PAIRS_AT_ONCE)
-            sums = np.einsum("ij,ij->i", self.vectors.take(askers[part], 0), self.vectors.take(answers[part], 0))
-            scores[part] = sums.clip(_LONG.min, _LONG.max)
-        return scores
-
-
-def _padded(vectors: pa.Array) -> np.ndarray:
-    """The vectors as a matrix, filled with zeros to a whole number of the longest segments."""
-    values, offsets = flat_values(vectors)
-    lengths, unit = np.diff(offsets), SEGMENT_LENGTHS[0]
-    matrix = np.zeros((len(vectors), unit * math.ceil(lengths.max(initial=1) / unit)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
+        scores = self._scores(queries, candidates, alive)
+        rows, columns = np.nonzero(alive & (scores >= needed[:, None]))
+        return np.stack([queries[rows], candidates[columns], scores[rows, columns].astype(np.int64)])
+
+    def _scores(self, queries: np.ndarray, candidates: np.ndarray, alive: np.ndarray) -> np.ndarray:
+        """Queries × candidates, with exact scores wherever they are ``alive``."""
+        left, right = self.vectors[queries], self.vectors[candidates]
+        if np.count_nonzero(alive) >= _DENSE_SHARE * alive.size:
+            scores = left @ right.T
+        else:
+            scores, pairs = np.zeros(alive.shape, left.dtype), np.argwhere(alive)
+            for part in np.array_split(pairs, 1 + len(pairs) * left.shape[1] // _COMPONENTS_AT_ONCE):
+                rows, columns = part.T
+                scores[rows, columns] = np.einsum("ij,ij->i", left[rows], right[columns])
+        return scores.clip(LOWEST, HIGHEST).astype(np.int64) if scores.dtype == object else scores
