@@ -111,9 +111,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of the bytes of each non-empty span."""
-    chunks, hashes = eight_bytes(data), scramble(lengths.astype(np.uint64))
+    chunks, hashes = eight_bytes(data), scramble(lengths.astype(np.uint64) ^ np.uint64(seed))
     masks = np.array([2 ** (8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
     unfinished = np.flatnonzero(lengths <= _LONGEST_VECTORISED_SPAN)
     for done in range(0, _LONGEST_VECTORISED_SPAN, 8):
@@ -122,7 +122,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
         hashes[unfinished] = scramble(hashes[unfinished] ^ chunk)
         unfinished = unfinished[left > 8]
     for span in np.flatnonzero(lengths > _LONGEST_VECTORISED_SPAN):
-        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : starts[span] + lengths[span]])
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : starts[span] + lengths[span]], seed)
     return hashes
 
 
@@ -150,9 +150,9 @@ class Words:
         starts, stops = np.flatnonzero(edge & inside[1:]), np.flatnonzero(edge & inside[:-1])
         return cls(data, byte_offsets, starts, stops, np.searchsorted(starts, byte_offsets))
 
-    def hashes(self) -> np.ndarray:
+    def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return hash_spans(self.data, self.starts, self.stops - self.starts)
+        return hash_spans(self.data, self.starts, self.stops - self.starts, seed)
 
     def values(self) -> pa.Array:
         """The words themselves, as a binary array."""

@@ -1,11 +1,13 @@
 """Finding the fingerprints that occur more than once, among hundreds per document.
 
 Fingerprints outnumber documents by far, so they travel packed: one shuffled row holds all that a task has for a
-bucket. The number of buckets grows with the corpus, which keeps each of them small.
+bucket. The number of buckets grows with the corpus, which keeps each of them small. Once there are so many that a task
+would have only a few fingerprints for each, packs take two hops, so that they stay full.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -16,11 +18,14 @@ from corate.cluster import MAX_TASKS
 from corate.llm.batches import binary_array, flat_bytes, list_array, run_starts, scramble, text_slices
 
 RECORDS_PER_TASK = 400_000
-# Buckets reach tasks by hash, and several per task even out its collisions.
 BUCKETS_PER_TASK = 4
+# The most buckets that a task sends to.
+MAX_FAN_OUT = 32_768
 
-_PACKED = "bucket long, records binary"
+_PACKED = "bucket int, records binary"
 _PLACE = np.dtype([("row", "i8"), ("place", "i4")])
+# What is known of a record: nothing yet, that it is the one witness of a repeated key, or that it is another copy.
+_OPEN, _WITNESS, _SETTLED = range(3)
 
 
 class Marks(NamedTuple):
@@ -41,20 +46,16 @@ def repeated_places(
     """
     n_cores = texts.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(math.ceil(n_expected / RECORDS_PER_TASK), 2 * n_cores)
-    n_buckets = BUCKETS_PER_TASK * n_tasks
-    layout = np.dtype([("key", "u8", (key_width,)), *_PLACE.descr, ("repeated", "?")])
+    layout = np.dtype([("key", "u8", (key_width,)), *_PLACE.descr, ("state", "u1")])
+    by_key, by_row = _Exchange(n_tasks, layout, _route_by_key), _Exchange(n_tasks, _PLACE, _route_by_row)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _gathered(map(mark, text_slices(batches)), layout):
-            records, first = _flag_repeats(records)
-            # One witness of a key is enough for its bucket. The others are settled, and spread to level the load.
-            route = np.where(first, scramble(records["key"][:, 0]), scramble(np.arange(len(records), dtype=np.uint64)))
-            yield _packed(records, route % np.uint64(n_buckets))
+            yield by_key.packs(_flag_repeats(records))
 
     def keep_repeated(bucket: pa.Table) -> pa.Table:
-        records, _ = _flag_repeats(_unpacked(bucket, layout))
-        found = records[records["repeated"]][["row", "place"]].astype(_PLACE)
-        return pa.table(_packed(found, scramble(found["row"].astype(np.uint64)) % np.uint64(n_buckets)))
+        records = _flag_repeats(_unpacked(bucket, layout))
+        return pa.table(by_row.packs(records[records["state"] != _OPEN][["row", "place"]].astype(_PLACE)))
 
     def list_by_row(bucket: pa.Table) -> pa.Table:
         found = _unpacked(bucket, _PLACE)
@@ -63,13 +64,58 @@ def repeated_places(
         places = list_array(found["place"].copy(), np.append(firsts, len(found)))
         return pa.table({"row": found["row"][firsts], "places": places})
 
-    def by_bucket(packs: DataFrame) -> GroupedData:
-        return packs.repartition(min(n_tasks, MAX_TASKS), "bucket").groupBy("bucket")
-
     # Where a record goes depends on those around it, so a retried task must meet its rows in the same order.
     dealt = texts.sortWithinPartitions("row").mapInArrow(deal, _PACKED)
-    repeated = by_bucket(dealt).applyInArrow(keep_repeated, _PACKED)
-    return by_bucket(repeated).applyInArrow(list_by_row, "row long, places array<int>")
+    repeated = by_key.buckets(dealt).applyInArrow(keep_repeated, _PACKED)
+    return by_row.buckets(repeated).applyInArrow(list_by_row, "row long, places array<int>")
+
+
+@dataclass(frozen=True)
+class _Exchange:
+    """A shuffle that brings records of the same ``route`` together.
+
+    With two hops the buckets form a square. A sender picks one of its lines and sends each record to the right column
+    of that line, which passes it on to the right line.
+    """
+
+    n_tasks: int
+    layout: np.dtype
+    route: Callable[[np.ndarray], np.ndarray]
+
+    @property
+    def side(self) -> int | None:
+        n_buckets = BUCKETS_PER_TASK * self.n_tasks
+        return math.isqrt(n_buckets) if n_buckets > MAX_FAN_OUT else None
+
+    def packs(self, records: np.ndarray) -> pa.RecordBatch:
+        """The records packed for their first hop."""
+        routes = self.route(records)
+        if self.side is None:
+            return _packed(records, routes % (BUCKETS_PER_TASK * self.n_tasks))
+        return _packed(records, routes.sum() % self.side * self.side + routes % self.side)
+
+    def buckets(self, packs: DataFrame) -> GroupedData:
+        """The ``packs`` at the end of their way."""
+
+        def pass_on(bucket: pa.Table) -> pa.Table:
+            records = _unpacked(bucket, self.layout)
+            return pa.table(_packed(records, self.route(records) % self.side**2))
+
+        def hop(rows: DataFrame) -> GroupedData:
+            # Buckets are equally full, so dealing them in turn gives equal tasks, which a hash would not.
+            return rows.repartitionById(min(self.n_tasks, MAX_TASKS), "bucket").groupBy("bucket")
+
+        return hop(packs) if self.side is None else hop(hop(packs).applyInArrow(pass_on, _PACKED))
+
+
+def _route_by_row(records: np.ndarray) -> np.ndarray:
+    return scramble(records["row"].astype(np.uint64))
+
+
+def _route_by_key(records: np.ndarray) -> np.ndarray:
+    """One witness of a key is enough for its bucket. The other copies are spread, to level the load."""
+    anywhere = _route_by_row(records) + records["place"].astype(np.uint64)
+    return scramble(np.where(records["state"] == _SETTLED, anywhere, records["key"][:, 0]))
 
 
 def _gathered(all_marks: Iterator[Marks], layout: np.dtype) -> Iterator[np.ndarray]:
@@ -87,20 +133,21 @@ def _gathered(all_marks: Iterator[Marks], layout: np.dtype) -> Iterator[np.ndarr
         yield np.concatenate(waiting)
 
 
-def _flag_repeats(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The records in key order, flagged if they share a key, and whether each is the first of its key."""
+def _flag_repeats(records: np.ndarray) -> np.ndarray:
+    """The records in key order. Of those that share a key, the first is the witness and the others are settled."""
     records = records.take(np.argsort(records["key"][:, 0], kind="stable"))
     first = run_starts(*records["key"].T)
     if not np.array_equal(first, run_starts(records["key"][:, 0])):
         records = records.take(np.lexsort(records["key"].T))
         first = run_starts(*records["key"].T)
-    records["repeated"] |= ~(first & np.append(first[1:], True))
-    return records, first
+    records["state"][:-1][~first[1:]] = _WITNESS
+    records["state"][~first] = _SETTLED
+    return records
 
 
 def _packed(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(buckets)
-    buckets = buckets[order].astype(np.int64)
+    buckets = buckets[order].astype(np.int32)
     firsts = np.flatnonzero(run_starts(buckets))
     packs = binary_array(records.take(order), np.append(firsts, len(records)) * records.itemsize)
     return pa.record_batch({"bucket": buckets[firsts], "records": packs})

@@ -32,7 +32,7 @@ from corate.llm.repeats import Marks, repeated_places
 
 # A low guess, used only to size buckets.
 _BYTES_PER_WORD = 5
-# Odd bases of the two polynomial hashes that make a window's 128-bit fingerprint.
+# Odd bases of the two polynomial hashes that make a window's 128-bit fingerprint. Each also seeds its word hashes.
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 _OUTPUTS = {
     "n_words": "long",
@@ -61,7 +61,8 @@ class DifferenceCover:
 def remove_repeated_words(docs: DataFrame, window: int = 35, cover: DifferenceCover = DifferenceCover()) -> DataFrame:
     """Cut from each ``text`` all words covered by a sequence of ``window`` words that also starts anywhere else.
 
-    Words are the runs between ASCII white space and compare exactly; sequences compare by 128-bit fingerprints.
+    Words are the runs between ASCII white space, as written. Sequences compare by 128-bit fingerprints, whose halves
+    hash the words independently; they rule out chance, but aren't cryptographic.
     All occurrences go, overlapping ones and those in the same document too, so repeated rows erase each other.
     Sequences never cross documents, and shorter, null or empty texts stay as they are. Adds
 
@@ -124,8 +125,7 @@ def _extend_anchors(batch: pa.RecordBatch, window: int, period: int) -> Marks:
     starts = np.maximum(anchors - period + 1, words.offsets[owners])
     starts[1:] = np.maximum(starts[1:], stops[:-1])
     windows, owners = ranges(starts, stops - starts), np.repeat(owners, stops - starts)
-    hashes = words.hashes()
-    keys = np.column_stack([_sequence_hashes(hashes, windows, window, base) for base in _BASES])
+    keys = np.column_stack([_sequence_hashes(words.hashes(seed=base), windows, window, base) for base in _BASES])
     return Marks(keys, np.asarray(batch["row"])[owners], windows - words.offsets[owners])
 
 
