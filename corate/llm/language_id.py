@@ -19,7 +19,10 @@ from corate.llm.joins import salted_join
 
 # Stands for every language that the model wasn't trained on. All trigrams are equally likely in it.
 UNDETERMINED = "und"
+# The model travels with the tasks, and takes 256 kB for each language.
 MAX_LANGUAGES = 256
+# What a page's navigation, asides and footers count beside its other text, since they often aren't translated.
+MARGIN_WEIGHT = 0.2
 # The share of a text that may be anything, such as names and quotations.
 FOREIGN_SHARE = 0.1
 # How many documents the level above, or a first guess, is worth.
@@ -54,13 +57,16 @@ class TextModel:
     log_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: DataFrame) -> "TextModel":
-        """Count the trigrams of every ``text`` that has a ``lang``. With none, the model knows no language."""
+    def fit(cls, labelled: DataFrame, max_languages: int = MAX_LANGUAGES) -> "TextModel":
+        """Count the trigrams of every ``text`` that has a ``lang``. With none, the model knows no language.
+
+        More than ``max_languages`` distinct labels are an error; none is ever left out.
+        """
         examples = labelled.select(_language_code(F.col("lang")).alias("lang"), text_of().alias("text"))
         examples = examples.where(F.col("lang") != UNDETERMINED)
-        languages = sorted(row.lang for row in examples.select("lang").distinct().take(MAX_LANGUAGES + 1))
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"There are more than {MAX_LANGUAGES} language labels.")
+        languages = sorted(row.lang for row in examples.select("lang").distinct().take(max_languages + 1))
+        if len(languages) > max_languages:
+            raise ValueError(f"There are more than {max_languages} language labels; raise max_languages.")
 
         def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(len(languages) << _GRAM_BITS, np.int64)
@@ -76,13 +82,16 @@ class TextModel:
         ratios = counts / np.maximum(counts.mean(axis=1, keepdims=True), 2.0**-_GRAM_BITS)
         return cls([*languages, UNDETERMINED], np.log((1 - FOREIGN_SHARE) * ratios + FOREIGN_SHARE).astype(np.float32))
 
-    def weigh(self, texts: pa.Array) -> pa.Array:
-        """Per text the log-likelihood of each language, or null if it has no letters."""
-        grams, offsets = _trigrams(texts)
-        # Every byte is in three trigrams.
-        sums = np.column_stack([run_sums(ratios.take(grams), offsets) for ratios in self.log_ratios]) / 3
+    def weigh(self, texts: pa.Array, margins: pa.Array) -> pa.Array:
+        """Per text and its margin the log-likelihood of each language, or null if they have no letters."""
+        sums, n_grams = 0, 0
+        for part, weight in [(texts, 1.0), (margins, MARGIN_WEIGHT)]:
+            grams, offsets = _trigrams(part)
+            # Every byte is in three trigrams.
+            sums += weight / 3 * np.column_stack([run_sums(ratios.take(grams), offsets) for ratios in self.log_ratios])
+            n_grams += np.diff(offsets)
         lists = list_array(sums.ravel(), np.arange(len(texts) + 1) * len(self.languages))
-        return lists.take(pa.array(np.arange(len(texts)), mask=np.diff(offsets) == 0))
+        return lists.take(pa.array(np.arange(len(texts)), mask=n_grams == 0))
 
 
 def identify_languages(
@@ -92,22 +101,28 @@ def identify_languages(
     declared: Column | None = None,
     address: Column | None = None,
     id_column: str = "doc_id",
+    margin: Column | None = None,
 ) -> DataFrame:
     """Add each row's likeliest ``language``, its posterior ``language_confidence``, and whether it ``has_letters``.
 
     ``declared`` is a language tag and ``address`` a URL or a host. A null declaration says nothing, and null
     addresses count as one host. A null, empty or letterless text is judged by the other evidence and casts no vote;
     repeated rows all vote. A text that fits no known language is ``UNDETERMINED``. Ties go to the first language in
-    alphabetical order.
+    alphabetical order. A ``margin`` is further text that counts with ``MARGIN_WEIGHT``.
     """
     keyed = Keyed.of(docs, id_column)
-    return keyed.attach(_decisions(keyed, model, text, declared, address))
+    return keyed.attach(_decisions(keyed, model, text, declared, address, margin))
 
 
 def identify_page_languages(pages: DataFrame, model: TextModel) -> DataFrame:
-    """``identify_languages`` for web pages with ``page_id``, ``url`` and ``html``."""
+    """``identify_languages`` for web pages with ``page_id``, ``url`` and ``html``.
+
+    All text of a page is read, in whatever element it stands. Only markup, entities, comments, scripts and styles are
+    left out, and navigation, asides and footers are its margin. Null HTML is an empty page, judged by its address.
+    """
     declared = F.regexp_extract(text_of("html"), r"""(?i)<html\b[^<>]*?\blang\s*=\s*["']?([a-z]+)""", 1)
-    return identify_languages(pages, model, visible_text(text_of("html")), declared, F.col("url"), "page_id")
+    text, margin = visible_text(text_of("html"))
+    return identify_languages(pages, model, text, declared, F.col("url"), "page_id", margin)
 
 
 def keep_known_languages(docs: DataFrame, model: TextModel, min_confidence: float = 0.5) -> DataFrame:
@@ -120,26 +135,31 @@ def keep_known_languages(docs: DataFrame, model: TextModel, min_confidence: floa
     decisions = _decisions(keyed, model, None, F.col("lang"), F.col("source"))
     is_known = (F.col("language") != UNDETERMINED) | F.lit(model.languages == [UNDETERMINED])
     rejected = decisions.where(~(F.col("has_letters") & is_known & (F.col("language_confidence") >= min_confidence)))
-    return keyed.attach(stored(rejected.select("row")), "left_anti")
+    return keyed.without(rejected)
 
 
-def visible_text(html: Column) -> Column:
-    """The text of a page's articles, or of the whole page if it has none, without markup, scripts and navigation."""
-    unseen = r"(?is)<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
-    articles = F.regexp_extract_all(html, F.lit(r"(?is)<(article|main)\b.*?(?:</\1\s*>|\z)"), 0)
-    content = F.coalesce(F.nullif(F.array_join(articles, " "), F.lit("")), html)
-    return F.regexp_replace(content, rf"{unseen}|<[^<>]*>|&#?\w+;", " ")
+def visible_text(html: Column) -> tuple[Column, Column]:
+    """All text that a page shows, in two parts: that outside navigation, asides and footers, and that inside them."""
+    shown = F.regexp_replace(html, r"(?is)<(script|style)[\s>].*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)", " ")
+    margin, markup = r"(?is)<(nav|aside|footer)[\s>].*?(?:</\1\s*>|\z)", r"<[a-zA-Z/!?][^<>]*>|&#?\w+;"
+    margins = F.array_join(F.regexp_extract_all(shown, F.lit(margin), 0), " ")
+    return F.regexp_replace(shown, f"{margin}|{markup}", " "), F.regexp_replace(margins, markup, " ")
 
 
 def _decisions(
-    keyed: Keyed, model: TextModel, text: Column | None, declared: Column | None, address: Column | None
+    keyed: Keyed,
+    model: TextModel,
+    text: Column | None,
+    declared: Column | None,
+    address: Column | None,
+    margin: Column | None = None,
 ) -> DataFrame:
     languages = model.languages
     text = text_of() if text is None else F.coalesce(text, F.lit(""))
     # Positions count from 1, and a declared language that the model lacks is the undetermined one.
     claim = _position(languages, _language_code(F.lit(declared)))
     evidence = keyed.select(
-        likelihoods=over_texts(model.weigh, "array<double>", text),
+        likelihoods=over_texts(model.weigh, "array<double>", text, F.coalesce(F.lit(margin), F.lit(""))),
         claim=F.when(claim == 0, len(languages)).otherwise(claim).cast("int"),
         **_address_levels(F.lit(address)),
     )
@@ -184,9 +204,11 @@ def _host_priors(evidence: DataFrame, languages: list[str]) -> DataFrame:
         for language, votes in zip(languages, overall)
     ]
     by_suffix = _smoothed(_normalised(F.array(expected)), F.col("suffix_votes"), F.col("domain_votes"))
-    domains = domains.join(stored(suffixes), "suffix").select("domain", "domain_votes", by_suffix.alias("prior"))
+    domains = salted_join(stored(domains), suffixes, ["suffix"], ["domain"])
+    domains = domains.select("domain", "domain_votes", by_suffix.alias("prior"))
     by_domain = _smoothed(F.col("prior"), F.col("domain_votes"), F.col("host_votes"))
-    return stored(hosts.join(domains, "domain").select("host", "host_votes", by_domain.alias("prior")))
+    hosts = salted_join(hosts, domains, ["domain"], ["host"])
+    return stored(hosts.select("host", "host_votes", by_domain.alias("prior")))
 
 
 def _smoothed(prior: Column, votes: Column, own_votes: Column) -> Column:

@@ -43,7 +43,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """The first document of each component of ``near_duplicate_groups``, with its columns unchanged."""
     keyed = Keyed.of(docs)
-    return keyed.attach(_groups(keyed, shingle_words, radius).where("is_first").select("row"), "left_semi")
+    return keyed.without(_groups(keyed, shingle_words, radius).where(~F.col("is_first")))
 
 
 def fingerprint_links(fingerprints: DataFrame, radius: int, shard_size: int = 500) -> DataFrame:
