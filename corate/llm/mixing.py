@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from corate.cluster import shuffle_partitions
 from corate.llm.frames import spare_name, stored, text_of
+from corate.operators.ranking import running_total
 from corate.operators.skew import lookup
 
 # A document with more copies than this is dealt to several tasks before it is multiplied.
@@ -37,7 +38,7 @@ def mix_sources(
     tables = stored(_count_tables(_source_rates(docs, weights, temperature, epochs)))
     names = [spare_name(docs, name) for name in [*tables.columns, "draw", "count"]]
     source, least, cumulative, draw, count = names
-    drawn = docs.withColumns({source: _source_key(), draw: F.xxhash64(F.lit(seed), "doc_id", text_of())})
+    drawn = docs.withColumns({source: _source_key(), draw: _draw(seed)})
     uniform = F.shiftrightunsigned(draw, 11) / 2.0**53
     n_copies = F.col(least) + F.size(F.filter(cumulative, lambda share: share <= uniform))
     counted = lookup(drawn, tables.toDF(source, least, cumulative), [source]).withColumn(count, n_copies)
@@ -53,6 +54,21 @@ def mix_sources(
     return copies.withColumn("shuffle_key", F.xxhash64(draw, "copy_no")).drop(*names).orderBy("shuffle_key")
 
 
+def with_order_key(mixed: DataFrame, seed: int = 0) -> DataFrame:
+    """Rows that ``mix_sources`` made, and that have since lost its columns, with their ``shuffle_key`` again.
+
+    Copies of a document are alike, so numbering them anew gives the same keys, whatever order the rows are in.
+    """
+    placed = mixed.select(F.struct("*"), _draw(seed), F.monotonically_increasing_id()).toDF("row", "draw", "place")
+    numbered = running_total(placed, ["draw"], ["place"])
+    rekeyed = F.col("row").withField("shuffle_key", F.xxhash64("draw", F.col("position") - 1))
+    return numbered.select(rekeyed.alias("row")).select("row.*")
+
+
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", text_of())
+
+
 def _source_rates(
     docs: DataFrame, weights: Mapping[str | None, float] | None, temperature: float, epochs: float
 ) -> DataFrame:
