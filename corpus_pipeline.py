@@ -11,14 +11,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corate.cluster import new_folder
 from corate.llm.frames import stored, text_of
 from corate.llm.language_id import TextModel, keep_known_languages
-from corate.llm.mixing import mix_sources
+from corate.llm.mixing import mix_sources, with_order_key
 from corate.llm.near_dedup import drop_near_duplicates
 from corate.llm.suffix_dedup import remove_repeated_bytes
 from corate.llm.tables import read_corpus_table
 from corate.llm.tokenization import decode_documents, encode_documents, load_tokenizer
 from corate.session import job_session
+from corate.sources.files import scratch_folder
 from corate.sources.sinks import write_table
 
 
@@ -57,11 +59,12 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and ``n_tokens``, and note whether it ``round_trips`` when decoded.
 
-    These three take the place of any columns of their names. Null and empty texts have no tokens.
+    Sorting by ``order_key`` gives the seeded order of the mixing stage, however the files were read. These four take
+    the place of any columns of their names. Null and empty texts have no tokens.
     """
     tokenizer = load_tokenizer()
-    decoded = decode_documents(encode_documents(_with_original(docs), tokenizer), tokenizer)
-    outputs = {"token_ids": F.col("token_ids"), "n_tokens": F.col("n_tokens")}
+    decoded = decode_documents(encode_documents(with_order_key(_with_original(docs)), tokenizer), tokenizer)
+    outputs = {"token_ids": F.col("token_ids"), "n_tokens": F.col("n_tokens"), "order_key": F.col("shuffle_key")}
     return _restored(decoded, **outputs, round_trips=F.col("decoded_text") == text_of()).drop("text")
 
 
@@ -76,11 +79,17 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, passing each result on as Parquet in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    *earlier, (_, last_stage) = STAGES
-    for _, stage in earlier:
-        docs = stored(stage(spark, docs, sf_dir))
-    return last_stage(spark, docs, sf_dir)
+    return STAGES[-1][1](spark, _after_stages(spark, sf_dir, len(STAGES) - 1), sf_dir)
+
+
+def _after_stages(spark: SparkSession, sf_dir: str, n_stages: int) -> DataFrame:
+    """The stored result of the first stages. A stage's input and working tables are removed once it is written."""
+    if not n_stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    name, stage = STAGES[n_stages - 1]
+    path = new_folder(spark, name)
+    with scratch_folder(spark, "work"):
+        return stored(stage(spark, _after_stages(spark, sf_dir, n_stages - 1), sf_dir), path=path)
 
 
 def _with_original(docs: DataFrame) -> DataFrame:
