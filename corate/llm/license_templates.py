@@ -14,13 +14,28 @@ NAMES = {
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-NC-ND-4.0": [
+        "CC BY-NC-ND 4.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "CC BY-NC-SA 4.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
+    "GFDL-1.2": ["GNU Free Documentation License, version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, version 1.3"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2"],
     "GPL-3.0": ["GNU General Public License, version 3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1"],
     "MPL-2.0": ["Mozilla Public License, version 2.0"],
     "Unlicense": ["Unlicense"],
 }
@@ -57,6 +72,8 @@ PARAGRAPHS = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ],
+    "LGPL-2.0": [_GNU_HEADER.format("Library General", 2)],
+    "LGPL-2.1": [_GNU_HEADER.format("Lesser General", 2.1)],
     "LGPL-3.0": [_GNU_HEADER.format("Lesser General", 3)],
     "MIT": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -72,10 +89,86 @@ PARAGRAPHS = {
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 
+# The titles under which the long licences are published.
+TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License, Version 1.1",
+    "MPL-2.0": "Mozilla Public License, Version 2.0",
+}
+
+_BSD_DISCLAIMER = (
+    'This software is provided by the copyright holders and contributors "as is" and any express or implied '
+    "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a "
+    "particular purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any "
+    "direct, indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, "
+    "procurement of substitute goods or services; loss of use, data, or profits; or business interruption) however "
+    "caused and on any theory of liability, whether in contract, strict liability, or tort (including negligence or "
+    "otherwise) arising in any way out of the use of this software, even if advised of the possibility of such damage."
+)
+
+# What follows the granting paragraph in the full texts of the short licences, which need have no title.
+CLOSINGS = {
+    "BSD-2-Clause": _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_DISCLAIMER,
+    "ISC": (
+        'The software is provided "as is" and the author disclaims all warranties with regard to this software '
+        "including all implied warranties of merchantability and fitness. In no event shall the author be liable for "
+        "any special, direct, indirect, or consequential damages or any damages whatsoever resulting from loss of "
+        "use, data or profits, whether in an action of contract, negligence or other tortious action, arising out of "
+        "or in connection with the use or performance of this software."
+    ),
+    "MIT": (
+        "The above copyright notice and this permission notice shall be included in all copies or substantial "
+        'portions of the Software. The software is provided "as is", without warranty of any kind, express or '
+        "implied, including but not limited to the warranties of merchantability, fitness for a particular purpose "
+        "and noninfringement. In no event shall the authors or copyright holders be liable for any claim, damages or "
+        "other liability, whether in an action of contract, tort or otherwise, arising from, out of or in connection "
+        "with the software or the use or other dealings in the software."
+    ),
+}
+
+# Patterns, over lower-cased words between single spaces, for the families that a wording may name.
+FAMILIES = [
+    "apache",
+    "bsd",
+    "cc|creative commons",
+    "cc0",
+    "gnu|[al]?gpl(v\\d)?|gfdl",
+    "isc",
+    "mit",
+    "mozilla|mpl",
+    "unlicense|unencumbered",
+]
+# Patterns for what tells a licence from its relatives, or turns a wording into something else.
+QUALIFIERS = [
+    "advertising",
+    "affero|agpl(v\\d)?",
+    "commercial(ly)?|nc|noncommercial",
+    "commons clause",
+    "endorse",
+    "free documentation|gfdl",
+    "lesser|lgpl(v\\d)?|library general",
+    "nd|no ?deriv(ative)?s",
+    "never|no longer|not(?! limited)|\\w+n t",
+    "sa|share ?alike",
+]
+
 # Pairs of a licence and one wording of it.
 TEMPLATES = (
     *((spdx_id, f"{opening} {name}") for spdx_id, names in NAMES.items() for name in names for opening in OPENINGS),
     *((spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in NAMES),
     *((spdx_id, paragraph) for spdx_id, paragraphs in PARAGRAPHS.items() for paragraph in paragraphs),
+    *((spdx_id, f"{PARAGRAPHS[spdx_id][0]} {closing}") for spdx_id, closing in CLOSINGS.items()),
+    *TITLES.items(),
     (RIGHTS_RESERVED, "All rights reserved."),
 )

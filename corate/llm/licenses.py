@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corate.cluster import small_table
 from corate.llm.frames import Keyed, stored, text_of
 from corate.llm.joins import salted_join
-from corate.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from corate.llm.license_templates import FAMILIES, QUALIFIERS, RIGHTS_RESERVED, TEMPLATES
 
-# The licence of a licence file that matches no template. It hides those further up like any other.
+# The licence of a licence file or a notice that is no template's. It hides those further up like any other.
 UNRECOGNISED = "NOASSERTION"
-# What makes a sentence or paragraph a legal header, and a file a licence file.
-HEADER_CUE = r"licen[sc]e|copyright|rights reserved|permission|redistribut|public domain"
+# What makes a file a licence file, and how many of its first paragraphs may hold its title.
+TITLE_PARAGRAPHS = 2
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)([-_][^/.]*(\.\d+)?)?(\.(txt|md|rst|lesser))?$"
 
 
@@ -24,9 +25,12 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the ``license`` of each file with a ``path`` and a ``text``, and where that comes from.
 
-    Every legal sentence and paragraph, anywhere in a text, and the whole text of a licence file, is compared with the
-    ``templates`` by the cosine of TF-IDF vectors, with document frequencies from all files. The best match from
-    ``threshold`` up is the file's own licence. A file without one, such as a null or empty text, inherits from the
+    Every sentence and paragraph, anywhere in a text, is compared with the ``templates`` by the cosine of TF-IDF
+    vectors, with document frequencies from all files. A licence file quotes and names other licences, so it is judged
+    only whole and by its title. A match from ``threshold`` up gives the template's licence if both name the same
+    families, qualifiers and versions and agree in negation, and otherwise ``UNRECOGNISED``.
+
+    The best match is the file's own licence. A file without one, such as a null or empty text, inherits from the
     licence file in the nearest directory at or above its own. Among several matches or licence files a grant beats a
     mere reservation of rights, then the higher similarity wins, then the first licence and path in alphabetical order.
 
@@ -35,7 +39,7 @@ def scan_licenses(
     with a repeated path are files of their own.
     """
     keyed = Keyed.of(files, id_column)
-    texts = keyed.select(path=F.col("path").cast("string"), text=F.lower(text_of()))
+    texts = keyed.select(path=F.col("path").cast("string"), text=text_of())
     texts = texts.withColumn("is_license_file", F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False)))
 
     # Findings are structs that sort best first.
@@ -63,30 +67,61 @@ def _best_matches(texts: DataFrame, templates: Sequence[tuple[str, str]], thresh
     terms = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
     frequencies, n_files = stored(terms.groupBy("term").agg(F.count("*").alias("n_files"))), texts.count()
 
-    headers = stored(_headers(texts).withColumn("header", F.md5("text")))
-    header_vectors = _unit_vectors(headers.select("header", "text").distinct(), ["header"], frequencies, n_files)
-    listed = F.lit([[spdx_id, wording.lower()] for spdx_id, wording in templates]).cast("array<array<string>>")
-    numbered = texts.sparkSession.range(0, 1, numPartitions=1).select(F.posexplode(listed).alias("template", "entry"))
-    wordings = numbered.select("template", F.get("entry", 0).alias("license"), F.get("entry", 1).alias("text"))
+    wordings = small_table(texts.sparkSession, templates, "license string, text string").distinct()
+    wordings = wordings.withColumns({"template": F.xxhash64("license", "text"), "marks": _marks(F.col("text"))})
     # No larger than the templates themselves, so safe to broadcast.
-    template_vectors = stored(_unit_vectors(wordings, ["template", "license"], frequencies, n_files))
+    template_vectors = stored(_unit_vectors(wordings.coalesce(1), ["template"], frequencies, n_files))
 
+    headers = stored(_headers(texts, _cues(template_vectors, threshold)).withColumn("header", F.md5("text")))
+    header_vectors = _unit_vectors(headers.select("header", "text").distinct(), ["header"], frequencies, n_files)
     products = header_vectors.join(F.broadcast(template_vectors.withColumnRenamed("weight", "wanted")), "term")
-    cosine = F.round(F.sum(F.col("weight") * F.col("wanted")), 6)
-    cosines = products.groupBy("header", "template", "license").agg(cosine.alias("similarity"))
-    matches = cosines.where(F.col("similarity") >= threshold).groupBy("header")
-    matches = stored(matches.agg(F.min(_finding(F.col("license"), F.col("similarity"))).alias("match")))
-    return salted_join(headers, matches, ["header"], ["row"]).groupBy("row").agg(F.min("match").alias("match"))
+    cosine = F.round(F.sum(F.col("weight") * F.col("wanted")), 6).alias("similarity")
+    near = products.groupBy("header", "template").agg(cosine).where(F.col("similarity") >= threshold)
+    near = near.join(F.broadcast(wordings), "template").groupBy("header")
+    near = stored(near.agg(F.collect_list(F.struct("license", "marks", "similarity")).alias("near")))
+
+    marked = salted_join(headers, near, ["header"], ["row"]).withColumn("own_marks", _marks(F.col("text")))
+    spdx_id = F.when(F.col("marks") == F.col("own_marks"), F.col("license")).otherwise(UNRECOGNISED)
+    matches = marked.select("row", "own_marks", F.inline("near")).groupBy("row")
+    return matches.agg(F.min(_finding(spdx_id, F.col("similarity"))).alias("match"))
+
+
+def _cues(template_vectors: DataFrame, threshold: float) -> list[str]:
+    """Terms of which every match has one: each template's rarest, until the others alone can't reach the threshold."""
+    commonest_first = Window.partitionBy("template").orderBy(F.desc_nulls_last("n_files"), "term")
+    reach = F.round(F.sqrt(F.sum(F.col("weight") ** 2).over(commonest_first)), 6)
+    cues = template_vectors.withColumn("reach", reach).where(F.col("reach") >= threshold)
+    return cues.agg(F.collect_set("term")).first()[0]
+
+
+def _headers(texts: DataFrame, cues: list[str]) -> DataFrame:
+    """``row`` and the ``text`` of each part that is compared and has a cue."""
+    blank_line, cues = r"\n[^\p{L}\p{N}\n]*\n", F.split(F.lit(" ".join(cues)), " ")
+    # A line that goes on in lower case continues the one before.
+    sentences = F.split("text", r"\n(?![^\p{L}\p{N}\n]*\p{Ll})|[.!?]\s+")
+    whole = F.regexp_replace("text", r"(?im)^[^\w\n]*copyright\s+(\(c\)|©|\d).*$", "")
+    opening = F.slice(F.filter(F.split(whole, blank_line), lambda part: part.rlike(r"\p{L}")), 1, TITLE_PARAGRAPHS)
+    titles = F.filter(opening, lambda part: _has(part, "|".join(FAMILIES)))
+    parts = F.when(F.col("is_license_file"), F.array_append(titles, whole))
+    parts = parts.otherwise(F.concat(F.split("text", blank_line), sentences))
+    has_cue = F.arrays_overlap(_terms(F.col("text")), cues)
+    return texts.where(has_cue).select("row", F.explode_outer(F.array_distinct(parts)).alias("text")).where(has_cue)
+
+
+def _marks(text: Column) -> Column:
+    """Which of the families and qualifiers a wording has, and its version numbers without a trailing ``.0``."""
+    version = r"(?<![\d.])\d(\.[1-9]\b|(?=\.0\b)|(?= clause))|(?<=version |\bv |v)\d\b(?!\.)"
+    versions = F.array_sort(F.array_distinct(F.regexp_extract_all(_spaced(text), F.lit(version), 0)))
+    return F.concat_ws(" ", *(_has(text, pattern).cast("int") for pattern in FAMILIES + QUALIFIERS), versions)
+
+
+def _has(text: Column, pattern: str) -> Column:
+    return _spaced(text).rlike(rf"\b({pattern})\b")
 
 
-def _headers(texts: DataFrame) -> DataFrame:
-    """``row`` and the ``text`` of each legal sentence, line and paragraph, and of each whole licence file."""
-    paragraphs = F.split("text", r"\n[^\p{L}\p{N}\n]*\n")
-    sentences = F.split("text", r"\n|[.!?]\s+")
-    whole = F.array(F.when(F.col("is_license_file"), F.col("text")))
-    parts = F.explode_outer(F.array_distinct(F.concat(whole, paragraphs, sentences)))
-    is_legal = F.col("text").rlike(HEADER_CUE)
-    return texts.where(is_legal).select("row", parts.alias("text")).where(is_legal)
+def _spaced(text: Column) -> Column:
+    """Lower-cased words and decimal numbers between single spaces."""
+    return F.regexp_replace(F.regexp_replace(F.lower(text), r"(?<!\d)\.|\.(?!\d)", " "), r"[^\p{L}\p{N}.]+", " ")
 
 
 def _unit_vectors(texts: DataFrame, keys: list[str], frequencies: DataFrame, n_files: int) -> DataFrame:
@@ -95,7 +130,7 @@ def _unit_vectors(texts: DataFrame, keys: list[str], frequencies: DataFrame, n_f
     rarity = 1 + F.log((1 + n_files) / (1 + F.coalesce("n_files", F.lit(0))))
     # Both sides come straight from a shuffle, so adaptive execution can split a hot term.
     weighed = counts.where(F.col("term") != "").join(frequencies, "term", "left")
-    weighed = weighed.select(*keys, "term", ((1 + F.log("count")) * rarity).alias("weight"))
+    weighed = weighed.select(*keys, "term", "n_files", ((1 + F.log("count")) * rarity).alias("weight"))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(*keys)))
     return weighed.withColumn("weight", F.col("weight") / length)
 
@@ -117,7 +152,7 @@ def _finding(spdx_id: Column, similarity: Column) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    return F.split(F.replace(text, F.lit("licence"), F.lit("license")), r"[^\p{L}\p{N}]+")
+    return F.split(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"[^\p{L}\p{N}]+")
 
 
 def _directory_of(path: str) -> Column:

@@ -3,10 +3,11 @@ import random
 import re
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
-from corate.llm.license_templates import PARAGRAPHS, RIGHTS_RESERVED
+from corate.llm.license_templates import CLOSINGS, PARAGRAPHS, RIGHTS_RESERVED
 from corate.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.llm.corpora import prose, runs_python, table
 
@@ -29,7 +30,7 @@ def test_every_standard_header_is_told_from_its_relatives(spark):
     rng = random.Random(0)
     files = [(spdx_id, as_comment(texts[0]) + prose(rng, 200)) for spdx_id, texts in PARAGRAPHS.items()]
     files += [(None, prose(rng, 50)) for _ in range(50)]
-    assert all(row.license == row.path for row in scan(spark, files))
+    assert [(row.path, row.license) for row in scan(spark, files) if row.license != row.path] == []
 
 
 def test_files_inherit_from_the_nearest_licence_file(spark):
@@ -55,6 +56,41 @@ def test_files_inherit_from_the_nearest_licence_file(spark):
         assert (row.license, row.license_origin, row.license_path) == expected[row.path, row.text], row.path
 
 
+def test_a_relative_or_a_negation_is_never_taken_for_another_licence(spark):
+    mit = f"Copyright (c) 2020 A. Author\n\n{PARAGRAPHS['MIT'][0]}\n\n{CLOSINGS['MIT']}"
+    # The notices and the added conditions are made up for the test, and none is worded like a template.
+    notices = {
+        "These photos are licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "The text is licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
+        "This work is licensed under CC BY-SA 3.0": UNRECOGNISED,
+        "It is released under the terms of the MIT license.": "MIT",
+        "Not licensed under the MIT License.": UNRECOGNISED,
+        "# This work is not\n# licensed under the MIT License.": UNRECOGNISED,
+        "This work is licensed under the Foo License.": UNRECOGNISED,
+        "Distributed under the GNU Lesser General Public License (LGPL), version 2.1.": "LGPL-2.1",
+        "Licensed under the Apache License, Version 1.1.": UNRECOGNISED,
+    }
+    license_files = {mit: "MIT", f"{mit} Not for sale.": UNRECOGNISED, f"{mit} Non-commercial use only.": UNRECOGNISED}
+    files = [(None, text) for text in notices] + [(f"{n}/LICENSE", text) for n, text in enumerate(license_files)]
+    filler = [(None, prose(random.Random(n), 5)) for n in range(1000)]
+    assert {row.text: row.license for row in scan(spark, files + filler) if row.license} == notices | license_files
+
+
+def test_published_licence_texts_get_their_own_id_or_no_claim(spark):
+    published = Path("/usr/share/common-licenses")
+    if not published.is_dir():
+        pytest.skip("This system has no folder of licence texts.")
+    other_ids = {"Artistic": UNRECOGNISED, "BSD": "BSD-3-Clause"}
+    texts = {path.name: path.read_text() for path in published.iterdir() if not path.is_symlink()}
+    found = {row.path: row.license for row in scan(spark, [(f"{name}/LICENSE", text) for name, text in texts.items()])}
+    assert found == {f"{name}/LICENSE": other_ids.get(name, name if "." in name else f"{name}.0") for name in texts}
+
+
+def test_templates_need_no_legal_word(spark):
+    found = scan(spark, [("a", "Hi.\nDo as you please"), ("b", "Do come")], templates=[("Free", "Do as you please.")])
+    assert sorted((row.path, row.license) for row in found) == [("a", "Free"), ("b", None)]
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     texts = ["open open license for all", "all for one", "open door", "one more"]
     frequencies = Counter(term for text in texts for term in set(text.split()))
@@ -63,8 +99,11 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
         counts = Counter(re.findall(r"\w+", text))
         return {term: (1 + math.log(n)) * (1 + math.log(5 / (1 + frequencies[term]))) for term, n in counts.items()}
 
-    own, wanted = vector(texts[0]), vector("an open license")
-    product = sum(own[term] * wanted.get(term, 0) for term in own)
+    def cosine(text):
+        own, wanted = vector(text), vector("an open license")
+        product = sum(own[term] * wanted.get(term, 0) for term in own)
+        return product / math.hypot(*own.values()) / math.hypot(*wanted.values())
+
     found = scan(spark, [("file", text) for text in texts], templates=[("Open", "An open license")], threshold=0.1)
-    cosine = product / math.hypot(*own.values()) / math.hypot(*wanted.values())
-    assert [row.license_similarity for row in found if row.license] == [pytest.approx(cosine, abs=1e-6)]
+    expected = {text: cosine(text) for text in texts if cosine(text) >= 0.1}
+    assert {row.text: row.license_similarity for row in found if row.license} == pytest.approx(expected, abs=1e-6)
