@@ -2,7 +2,8 @@
 
 The network predicts a token's *symbol* from the two before it. The most frequent words are symbols of their own, and
 all others share the symbol of their ending. Within a symbol, words are as likely as their smoothed counts, with room
-for one unknown word. So the network has a fixed size, while the vocabulary is exact and grows with the corpus.
+for one unknown word. So the vocabulary is exact and grows with the corpus, while the size of the network is a setting,
+from a thousand symbols up to one for every word.
 """
 
 import math
@@ -22,11 +23,9 @@ from corate.cluster import MAX_TASKS
 from corate.llm.batches import Words, binary_array, flat_bytes, list_array, over_texts, run_sums, text_slices
 from corate.llm.frames import Keyed, stored, text_of
 from corate.llm.joins import salted_join
-from corate.llm.log_bilinear import LogBilinear, TrainingSettings
+from corate.llm.log_bilinear import LogBilinear, TrainingSettings, examples_of
 
 SMOOTHING = 0.1
-WORD_SYMBOLS = 384
-ENDING_SYMBOLS = 638
 ENDING_BYTES = 3
 # Only words up to this length travel with the tasks, which bounds that table in bytes too.
 MAX_COMMON_WORD_BYTES = 32
@@ -59,16 +58,16 @@ def score_documents(
     texts = keyed.select(text=text_of(), training=F.lit(True) if training is None else training)
     partial_counts = texts.where("training").select("text").mapInArrow(_count_tokens, "word binary, count long")
     counts = stored(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    vocabulary = Vocabulary.of(counts, max_common_words)
+    vocabulary = Vocabulary.of(counts, max_common_words, settings)
 
     encoding = over_texts(vocabulary.encode, Vocabulary.ENCODING, F.col("text"), limit=_SLICE_BYTES)
     encoded = stored(texts.withColumn("encoding", encoding).select("row", "training", "encoding.*"))
     model = train(encoded.where("training"), vocabulary, settings).normalised()
 
     def score_symbols(sequences: pa.Array) -> pa.Array:
-        symbols, offsets = _symbols_of(sequences)
-        shares = run_sums(np.log10(vocabulary.masses)[symbols], offsets)
-        return pa.array(model.log10_of_sequences(symbols, offsets) - shares)
+        symbols, offsets = _symbols_of(sequences, len(vocabulary.masses))
+        of_symbols = run_sums(model.log_probabilities(examples_of(symbols)), offsets) / math.log(10)
+        return pa.array(of_symbols - run_sums(np.log10(vocabulary.masses)[symbols], offsets))
 
     # Multiples of 2^-32 add up exactly, so the order in which rare words arrive does not change a score.
     log_count = F.log10(F.col("count") + SMOOTHING) - math.log10(SMOOTHING)
@@ -76,7 +75,7 @@ def score_documents(
     rare = encoded.select("row", F.explode("rare_words").alias("word"))
     rare = salted_join(rare, counts, ["word"], ["row"]).groupBy("row")
     rare = rare.agg(F.count("*").alias("n_rare"), F.sum(F.rint(log_count * 2**32) / 2**32).alias("rare_log_counts"))
-    n_tokens = (F.octet_length("symbols") / 2).cast("long")
+    n_tokens = (F.octet_length("symbols") / _symbol_type(len(vocabulary.masses)).itemsize).cast("long")
     scored = encoded.withColumns(
         {"n_tokens": n_tokens, "symbol_score": over_texts(score_symbols, "double", F.col("symbols"))}
     )
@@ -111,7 +110,7 @@ class Vocabulary:
     smoothed_total: float
 
     @classmethod
-    def of(cls, counts: DataFrame, max_common_words: int) -> "Vocabulary":
+    def of(cls, counts: DataFrame, max_common_words: int, settings: TrainingSettings) -> "Vocabulary":
         """Summarise a stored table of every ``word`` and its ``count``."""
         is_end = F.col("word") == F.lit(_END_TOKEN)
         totals = counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count")))).first()
@@ -119,12 +118,14 @@ class Vocabulary:
         is_common = (F.col("count") >= n_tokens / max_common_words) & (F.length("word") <= MAX_COMMON_WORD_BYTES)
         common = counts.where(is_common & ~is_end).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
         words = pa.concat_arrays([pa.array([_END_TOKEN]), common["word"].combine_chunks().cast(pa.binary())])
-        common_counts, n_own = np.append(n_texts, common["count"]), min(len(words), 1 + WORD_SYMBOLS)
+        common_counts, n_own = np.append(n_texts, common["count"]), 1 + len(common[: settings.word_symbols])
 
-        shared = counts.where(~F.col("word").isin(words[:n_own].to_pylist()))
+        count, least = F.col("count"), int(common_counts[n_own - 1]) if n_own > 1 else n_tokens + 1
+        is_own = is_common & ((count > least) | ((count == least) & (F.col("word") <= words[n_own - 1].as_py())))
+        shared = counts.where(~is_own & ~is_end)
         by_ending = shared.groupBy(F.substring("word", -ENDING_BYTES, ENDING_BYTES).alias("ending"))
         endings = by_ending.agg((F.sum("count") + SMOOTHING * F.count("*")).alias("mass"))
-        endings = endings.orderBy(F.desc("mass"), "ending").limit(ENDING_SYMBOLS).toArrow()
+        endings = endings.orderBy(F.desc("mass"), "ending").limit(settings.ending_symbols).toArrow()
         masses = np.append(common_counts[:n_own] + SMOOTHING, endings["mass"])
         masses = np.append(masses, max(n_tokens + SMOOTHING * n_types - masses.sum(), 0))
         masses[n_own:] += SMOOTHING
@@ -143,8 +144,9 @@ class Vocabulary:
         symbols = np.where(ranks < self.n_own, ranks, self.n_own + np.asarray(endings.fill_null(len(self.endings))))
         counts = np.append(self.counts, 0)[ranks]
         rare = np.flatnonzero((ranks == len(self.words))[tokens])
+        symbols = symbols.astype(_symbol_type(len(self.masses)))
         columns = [
-            binary_array(symbols.astype(np.uint16)[tokens], 2 * offsets),
+            binary_array(symbols[tokens], symbols.itemsize * offsets),
             run_sums((counts > 0)[tokens], offsets, np.int64),
             run_sums(np.log10(counts + SMOOTHING)[tokens], offsets),
             list_array(distinct.take(tokens[rare]), np.searchsorted(rare, offsets)),
@@ -175,7 +177,7 @@ def _train_task(
     batches: Iterator[pa.RecordBatch], model: LogBilinear, rate: float, settings: TrainingSettings, sync: int
 ) -> Iterator[pa.RecordBatch]:
     rng = np.random.default_rng([settings.seed, sync, TaskContext.get().partitionId()])
-    chunks = (_symbols_of(batch["text"])[0] for batch in text_slices(batches))
+    chunks = (_symbols_of(batch["text"], len(model.frequencies))[0] for batch in text_slices(batches))
     model, n_seen = model.trained(chunks, rate, settings, rng)
     if n_seen:
         n_lines, width = model.weights.shape
@@ -195,6 +197,10 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from summed.rename_columns(["word", "count"]).to_batches()
 
 
-def _symbols_of(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(sequences)
-    return data.view(np.uint16), offsets // 2
+def _symbol_type(n_symbols: int) -> np.dtype:
+    return np.dtype(np.uint16 if n_symbols <= 2**16 else np.uint32)
+
+
+def _symbols_of(sequences: pa.Array, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    (data, offsets), kind = flat_bytes(sequences), _symbol_type(n_symbols)
+    return data.view(kind), offsets // kind.itemsize

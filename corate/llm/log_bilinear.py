@@ -10,18 +10,22 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from corate.llm.batches import run_sums
-
 # Ends every sequence, and stands for the context before its start.
 END = 0
 # This many examples share their noise samples, which turns the noise terms into matrix products.
 EXAMPLES_PER_DRAW = 64
+# Up to this many symbols, the normalisers of all contexts are worked out once. With more, tasks find those they need.
+MAX_TABULATED_SYMBOLS = 2048
+_SCORES_AT_ONCE = 2**22
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
     """The size of the model and how it is trained.
 
+    The ``word_symbols`` most frequent words have vectors of their own, or with None all words that tasks carry. The
+    others share those of the ``ending_symbols`` most frequent endings. Time per token grows with their sum.
+
     An epoch is cut into ``syncs`` shares. Tasks train on ``tokens_per_task`` of a share each, and then their models
     are averaged. The learning rate falls from its first to its last value over all shares.
     """
@@ -35,6 +39,8 @@ class TrainingSettings:
     first_rate: float = 0.04
     last_rate: float = 0.005
     seed: int = 0
+    word_symbols: int | None = 384
+    ending_symbols: int = 638
 
 
 def examples_of(symbols: np.ndarray) -> np.ndarray:
@@ -111,12 +117,27 @@ class LogBilinear:
             _add_rows(on_contexts, context, on_predicted @ mappings[position].T)
         return gradient
 
-    def normalised(self) -> "NextSymbol":
-        """The model with exact probabilities.
+    def log_probabilities(self, examples: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each example's probability, normalised once for each distinct context."""
+        contexts, targets, mappings, biases = self._parts(self.weights)
+        (last, second_last), context = np.unique(examples[:2], axis=1, return_inverse=True)
+        predicted = contexts[last] @ mappings[0] + contexts[second_last] @ mappings[1]
+        offsets, log_totals = (biases + np.log(self.frequencies)).astype(predicted.dtype), []
+        for part in np.array_split(predicted, 1 + len(predicted) * len(targets) // _SCORES_AT_ONCE):
+            scores = part @ targets.T + offsets
+            highest = scores.max(axis=1)
+            log_totals.append(highest + np.log(np.exp(scores - highest[:, None]).sum(axis=1)))
+        own = np.einsum("ij,ij->i", predicted[context], targets[examples[2]]) + offsets[examples[2]]
+        return own - np.concatenate(log_totals)[context]
+
+    def normalised(self) -> "NextSymbol | LogBilinear":
+        """The model in the form whose ``log_probabilities`` are quickest: as tables, if those stay small.
 
         The exponential of a score is a product of one factor per context position, so a single matrix product
         sums it over all symbols for every possible context.
         """
+        if len(self.frequencies) > MAX_TABULATED_SYMBOLS:
+            return self
         contexts, targets, mappings, biases = self._parts(self.weights.astype(np.float64))
         scores = contexts @ mappings @ targets.T
         scores[0] += biases + np.log(self.frequencies)
@@ -144,10 +165,6 @@ class NextSymbol:
         last, second_last, symbols = examples
         return self.last[last, symbols] + self.second_last[second_last, symbols] - self.log_totals[last, second_last]
 
-    def log10_of_sequences(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The decimal logarithm of each sequence's probability."""
-        return run_sums(self.log_probabilities(examples_of(symbols)), offsets) / math.log(10)
-
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corate.llm import lm_scoring
 from corate.llm.lm_scoring import Vocabulary, score_documents
 from corate.llm.log_bilinear import LogBilinear, TrainingSettings
 from tests.llm.corpora import documents, prose, table, texts_with_repeats
@@ -33,7 +34,8 @@ def test_probabilities_are_the_softmax_of_the_scores():
     for context in [(0, 0), (3, 5), (6, 1)]:
         weights = model.frequencies * np.exp([plain_score(model, *context, symbol) for symbol in range(7)])
         examples = np.array([(*context, symbol) for symbol in range(7)]).T
-        assert np.exp(model.normalised().log_probabilities(examples)) == pytest.approx(weights / weights.sum(), 1e-5)
+        for form in (model, model.normalised()):
+            assert np.exp(form.log_probabilities(examples)) == pytest.approx(weights / weights.sum(), 1e-5)
 
 
 def test_the_gradient_is_that_of_the_noise_contrastive_objective():
@@ -55,7 +57,7 @@ def test_the_gradient_is_that_of_the_noise_contrastive_objective():
 
 def test_the_words_of_each_symbol_share_all_its_probability(spark):
     counts = Counter(tokens(prose(random.Random(0), 5000, "de")))
-    vocabulary = Vocabulary.of(table(spark, counts.items(), "word binary, count long"), 10**6)
+    vocabulary = Vocabulary.of(table(spark, counts.items(), "word binary, count long"), 10**6, TrainingSettings())
     encoded = vocabulary.encode(pa.array([word.decode() for word in counts])).field("symbols").to_pylist()
     masses = np.where(np.arange(len(vocabulary.masses)) < vocabulary.n_own, 0, 0.1)
     for symbols, count in zip(encoded, counts.values()):
@@ -77,6 +79,34 @@ def test_counts_and_base_scores_equal_brute_force(spark, max_common_words):
         assert -math.inf < row.score < 0
 
 
+@pytest.mark.parametrize("word_symbols", [20, None], ids=["few words", "every word"])
+def test_a_score_is_the_product_of_its_tokens_normalised_probabilities(spark, monkeypatch, word_symbols):
+    rng, learnt, train = random.Random(3), [], lm_scoring.train
+    monkeypatch.setattr(lm_scoring, "train", lambda *given: learnt.extend([given[1], train(*given)]) or learnt[1])
+    texts = [prose(rng, 3000, lang) for lang in ("en", "de", "fr")] + [f"{prose(rng, 12)} Unheard-of", None]
+    settings = TrainingSettings(word_symbols=word_symbols, ending_symbols=10)
+    scored = score_documents(documents(spark, texts), F.col("doc_id") < 3, settings).where("doc_id >= 3").collect()
+
+    (vocabulary, model), counts = learnt, Counter(token for text in texts[:3] for token in tokens(text))
+    own = [b"", *sorted(counts.keys() - {b""}, key=lambda word: (-counts[word], word))[:word_symbols]]
+    places, endings = {word: place for place, word in enumerate(own)}, vocabulary.endings.to_pylist()
+    assert len(model.frequencies) == len(own) + len(endings) + 1
+
+    def symbol_of(word):
+        return places.get(word, len(own) + [*endings, word[-3:]].index(word[-3:]))
+
+    for row in scored:
+        context, expected = (0, 0), 0
+        for token in tokens(row.text):
+            symbol = symbol_of(token)
+            scores = [plain_score(model, *context, other) for other in range(len(model.frequencies))]
+            weights = model.frequencies * np.exp(scores)
+            mass = sum(n + 0.1 for word, n in counts.items() if symbol_of(word) == symbol) + 0.1 * (token not in places)
+            expected += math.log10(weights[symbol] / weights.sum() * (counts[token] + 0.1) / mass)
+            context = symbol, context[0]
+        assert row.score == pytest.approx(expected, rel=1e-5)
+
+
 def test_held_out_text_in_the_right_order_beats_word_counts_and_its_shuffle(spark):
     rng = random.Random(2)
     texts = [" ".join(f"part{at % 5}word{rng.randrange(8)}" for at in range(100)) for _ in range(400)]
