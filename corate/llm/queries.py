@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.llm.decontamination import remove_benchmark_spans
-from corate.llm.hamming import as_hex
+from corate.llm.fingerprints import fingerprint_documents, near_fingerprints
+from corate.llm.frames import stored
+from corate.llm.hamming import as_hex, likeness
 from corate.llm.hard_negatives import mine_hard_negatives
+from corate.llm.joins import salted_join
 from corate.llm.language_id import TextModel, identify_languages, identify_page_languages
 from corate.llm.lexical_search import Bm25, search_documents
 from corate.llm.lm_scoring import score_documents
@@ -50,6 +53,34 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_corpus_table(spark, data_dir, "documents"), temperature=2.0)
 
 
+def likeness_of_edits(texts: DataFrame, edits: DataFrame) -> DataFrame:
+    """How like each text's fingerprint is to that of its edited form, and to that of the text that the edit drew on.
+
+    ``texts`` has ``row`` and ``text``. ``edits`` has the edited ``text`` of each ``row``, the ``next_row`` that it drew
+    on, and any columns to keep. ``n_near_fingerprints`` counts the texts' other distinct fingerprints within 3 bits.
+    """
+    kept, own = edits.drop("row", "next_row", "text").columns, F.col("fingerprint")
+    originals = stored(fingerprint_documents(texts, ["row"]))
+    digested = edits.withColumn("edited_sha256", F.sha2("text", 256))
+    edited = fingerprint_documents(digested, ["row", "next_row", *kept, "edited_sha256"])
+    near = near_fingerprints(originals, radius=3).groupBy("fingerprint").agg(F.sum(F.size("near")).alias("n_near"))
+    counted = salted_join(originals, stored(near), ["fingerprint"], ["row"], "left")
+    return (
+        stored(edited.withColumnRenamed("fingerprint", "edited"))
+        .join(originals.toDF("next_row", "next"), "next_row")
+        .join(counted, "row")
+        .select(
+            *kept,
+            "edited_sha256",
+            as_hex(own).alias("fingerprint"),
+            as_hex("edited").alias("edited_fingerprint"),
+            likeness(own, F.col("edited")).alias("near_edited"),
+            likeness(own, F.col("next")).alias("near_next"),
+            F.coalesce("n_near", F.lit(0)).alias("n_near_fingerprints"),
+        )
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in 35-word sequences that occur twice, and a digest of the others."""
     cut = remove_repeated_words(read_corpus_table(spark, data_dir, "documents"), window=35)
@@ -92,14 +123,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every embedding whose id is divisible by 100, 5 positives with up to 10 negatives at 30% to 90% of each.
+    """``training_triples`` of the table of embeddings."""
+    return training_triples(read_corpus_table(spark, data_dir, "embeddings"))
 
-    Rows whose id is divisible by 7 count under the next of the ten labels, so the triples show what label noise does.
-    """
-    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
-    vectors = quantize(read_corpus_table(spark, data_dir, "embeddings"), scale=256, keep=["label"])
-    vectors = vectors.withColumn("label", F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label))
-    anchors = vectors.where(vec_id % 100 == 0)
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every embedding whose id is divisible by 100, 5 positives with up to 10 negatives at 30% to 90% of each."""
+    vectors = quantize(embeddings, scale=256, keep=["label"])
+    anchors = vectors.where(F.col("vec_id") % 100 == 0)
     return mine_hard_negatives(anchors, vectors, n_positives=5, n_negatives=10, percent=(30, 90))
 
 

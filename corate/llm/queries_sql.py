@@ -53,12 +53,11 @@ FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc
 
 NEGATIVES_NEAR_POSITIVES = """
 WITH vectors AS (
-    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector,
-        CASE WHEN vec_id % 7 = 0 THEN (label + 1) % 10 ELSE label END AS class
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector, label
     FROM embeddings WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ),
 scores AS (
-    SELECT a.vec_id AS anchor_id, b.vec_id, a.class = b.class AS same,
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS same,
         list_dot_product(a.vector, b.vector)::BIGINT AS score
     FROM vectors a JOIN vectors b ON a.vec_id <> b.vec_id WHERE a.vec_id % 100 = 0
 ),

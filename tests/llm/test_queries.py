@@ -9,6 +9,7 @@ import pytest
 
 from corate.llm import queries, queries_sql
 from tests.llm import brute_force
+from tests.llm.corpora import DOCUMENTS, table
 from tests.support import rows_of
 
 
@@ -72,3 +73,17 @@ def test_every_page_and_document_gets_its_language(spark, small_dir, sample):
     rows = queries.language_id(spark, small_dir).collect()
     assert len(rows) == len(truth)
     assert sum(row.language == truth[row.doc_id, row.page_id] for row in rows) > 0.98 * len(truth)
+
+
+def test_sources_are_mixed_to_the_square_roots_of_their_sizes(spark, tmp_path):
+    sizes = {"large": 9000, "small": 1000}
+    rows = [(n * size, "text", "en", source, 4) for source, size in sizes.items() for n in range(size)]
+    table(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    mixed = dict(queries.source_mix(spark, str(tmp_path)).groupBy("source").count().collect())
+    assert mixed == pytest.approx({"large": 7500, "small": 2500}, rel=0.06)
+
+
+def test_without_documents_or_pages_no_language_is_named(spark, tmp_path):
+    for name, schema in {"documents": DOCUMENTS, "pages": "page_id long, url string, html string"}.items():
+        table(spark, [], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert queries.language_id(spark, str(tmp_path)).collect() == []
