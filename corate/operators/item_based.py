@@ -4,6 +4,7 @@ An item's score is the similarity-weighted mean of the user's ratings of the ite
 neighbour. Lists aren't mutual, so these are not simply the item's own neighbours.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -83,21 +84,25 @@ def score_histories(
     return by_user.reduce(with_vetoes(blank, seen), fill_and_count)
 
 
-def votes_for(pairs: DataFrame, baskets: DataFrame, neighbors: DataFrame) -> DataFrame:
+def votes_for(pairs: DataFrame, baskets: DataFrame, neighbors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The unpacked votes on the given user and item pairs only, each with its neighbour entry's columns.
 
     A user's asked items travel as one array, which meets the packed list of each item that they rated. Only the
-    intersection is unpacked, so there is a row per rating and per vote, and none per rating and asked pair.
+    intersection is unpacked, so there is a row per rating and per vote, and none per rating and asked pair. An
+    item has one list for each value of the columns ``by``.
     """
-    pages, lists = concurrently(pairs.sparkSession, partial(asked_pages, pairs), partial(_packed_lists, neighbors))
+    values = neighbors.drop("id", "neighbor_id", *by).columns
+    packed = neighbors.groupBy("id", *by).agg(F.collect_list(F.struct("neighbor_id", *values)).alias("entries"))
+    packed = packed.select("id", *by, *(f"entries.{name}" for name in ["neighbor_id", *values]))
+    pages, lists = concurrently(pairs.sparkSession, partial(asked_pages, pairs), partial(checkpoint, packed))
     voters = voters_on(pages, baskets)
     if fits_broadcast(lists):
         met = voters.join(F.broadcast(lists), "id")
     else:
         met = KeyLoad.measure(voters, ["id"], F.size("asked")).join(voters, lists)
-    hits = met.withColumn("item_id", F.explode(F.array_intersect("asked", "listed")))
-    entries = F.get("entries", F.array_position("listed", F.col("item_id")).cast("int") - 1)
-    return hits.select(*PAIR, "id", F.lit(1).alias("n"), "total", F.inline(entries))
+    hits = met.withColumn("item_id", F.explode(F.array_intersect("asked", "neighbor_id")))
+    place = F.array_position("neighbor_id", F.col("item_id")).cast("int") - 1
+    return hits.select(*PAIR, *by, F.lit(1).alias("n"), "total", *(F.get(name, place).alias(name) for name in values))
 
 
 def asked_pages(pairs: DataFrame) -> DataFrame:
@@ -113,13 +118,5 @@ def voters_on(pages: DataFrame, baskets: DataFrame) -> DataFrame:
     return lookup(spread, baskets, ["user_id"]).select("user_id", "asked", F.inline("members").alias("id", "total"))
 
 
-def _packed_lists(neighbors: DataFrame) -> DataFrame:
-    """Per ``id`` the distinct neighbours ``listed``, and for each its ``entries``: one for each list that has it."""
-    entries = F.collect_list(F.struct(*neighbors.drop("id", "neighbor_id").columns)).alias("entries")
-    links = neighbors.groupBy("id", "neighbor_id").agg(entries)
-    packed = links.groupBy("id").agg(F.collect_list(F.struct("neighbor_id", "entries")).alias("links"))
-    return checkpoint(packed.select("id", F.col("links.neighbor_id").alias("listed"), "links.entries"))
-
-
 def _history(baskets: DataFrame) -> DataFrame:
     return kept_ratings(baskets).select(*PAIR, F.lit(1).alias("n"), F.col("rating").alias("total"))

@@ -110,7 +110,8 @@ def item_cf_tuning(
     setting = ["k", "min_common"]
     baskets = user_baskets(holdout.training, settings)
     neighbors = neighbors_by_support(baskets, replace(settings, k=max(ks)), list(min_commons))
-    votes = votes_for(holdout.validation, baskets, neighbors).withColumn("k", F.explode(F.lit(list(ks))))
+    votes = votes_for(holdout.validation, baskets, neighbors, by=["min_common"])
+    votes = votes.withColumn("k", F.explode(F.lit(list(ks))))
     predictions = predictions_from(votes.where(F.col("rank") <= F.col("k")), setting)
 
     # A setting's error is that of the mean, changed only where the setting has a prediction.

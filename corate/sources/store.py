@@ -43,8 +43,8 @@ def _base_folders(entry: dict) -> list[str]:
 
 def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of each key's versions the one of least ``_age``."""
-    newest = F.min_by(F.struct(*versions.drop(*keys, "_age").columns), "_age").alias("newest")
-    return versions.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+    values = versions.drop(*keys, "_age").columns
+    return versions.groupBy(*keys).agg(*(F.min_by(name, "_age").alias(name) for name in values))
 
 
 class Store:
