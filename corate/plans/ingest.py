@@ -4,6 +4,7 @@
 ``quarantine/`` in the output folder, unless ``strict`` is set, which makes the first one an error.
 """
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,5 +109,7 @@ def malformed_line_report(spark: SparkSession, data_dir: str, output_dir: str |
     the first that applies of blank, too_few_fields, bad_id, bad_rating and bad_timestamp.
     """
     output_dir = output_dir or new_folder(spark, "malformed-lines")
-    refused = reduce(DataFrame.union, (lines.read_lines(spark, data_dir, layout).malformed for layout in lines.FORMATS))
-    return write_table(refused, f"{output_dir}/malformed_lines").drop("line")
+    with ExitStack() as scans:
+        inputs = [scans.enter_context(lines.scan_lines(spark, data_dir, layout)) for layout in lines.FORMATS]
+        refused = reduce(DataFrame.union, (parsed.malformed for parsed in inputs))
+        return write_table(refused, f"{output_dir}/malformed_lines").drop("line")

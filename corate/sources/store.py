@@ -115,7 +115,7 @@ class Store:
         # Names start with their version, so this spares the commit that may be under way.
         commits = [name for name in files.list_names(self.spark, self.path) if "0" <= name < f"{len(history):010d}"]
         folders = [f"{name}/{part}" for name in commits for part in files.list_names(self.spark, f"{self.path}/{name}")]
-        return [f"{self.path}/{folder}" for folder in folders if folder not in needed]
+        return [f"{self.path}/{folder}" for folder in folders if folder not in needed and "/_SUCCESS" not in folder]
 
     def assemble(self, entry: dict, only: KeyFilter | None = None, slots: list[int] | None = None) -> DataFrame:
         """The rows that a manifest entry describes: its base, overlaid with each key's last change."""
