@@ -69,7 +69,8 @@ def hash_set(ngrams: DataFrame, n_entries: int) -> DataFrame:
 def suspect_windows(texts: DataFrame, ngrams: DataFrame, max_set_entries: int) -> DataFrame:
     """``row``, ``n_words``, ``start``, ``length`` and ``ngram`` of the windows whose hash is in the set of ``ngrams``.
 
-    Every text also has a row for its start, with a null ``ngram`` unless that is a hit. Nothing is shuffled.
+    Every text also has a row for its start, with an empty ``ngram`` unless that is a hit; unlike null, that is a key
+    which a join can shard. Nothing is shuffled here.
     """
     n_hashes, lengths = ngrams.agg(F.count_distinct("hash"), F.collect_set("length")).first()
     n_entries = 2**58 if n_hashes <= max_set_entries else max_set_entries
@@ -80,7 +81,8 @@ def suspect_windows(texts: DataFrame, ngrams: DataFrame, max_set_entries: int) -
     fits = F.col("start") + F.col("length") <= F.size("words")
     is_suspect = (F.col("members").bitwiseAND(_member_bit()) != 0) & fits
     probed = windows.join(F.broadcast(hash_set(ngrams, n_entries)), "entry", "left")
-    n_words, ngram = F.size("words").cast("long").alias("n_words"), F.when(is_suspect, _ngram()).alias("ngram")
+    n_words = F.size("words").cast("long").alias("n_words")
+    ngram = F.when(is_suspect, _ngram()).otherwise("").alias("ngram")
     return probed.where(is_suspect | (F.col("start") == 0)).select("row", n_words, "start", "length", ngram)
 
 
@@ -98,7 +100,7 @@ def _findings(keyed: Keyed, benchmark: DataFrame, window: int, max_set_entries:
         .groupBy("row")
         .agg(F.max("n_words").alias("n_words"), F.sort_array(F.collect_set("place")).alias("places"))
     )
-    occurring = stored(suspects.select("row", "ngram").dropna().distinct())
+    occurring = stored(suspects.where(F.col("ngram") != "").select("row", "ngram").distinct())
     items = lookup(occurring, ngrams.select("ngram", "item_id"), ["ngram"])
     items = items.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     return covered.join(items.hint("merge"), "row", "left").select(
