@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corate.cluster import shard_rows
+from corate.cluster import default_settings, shard_rows
 from corate.sources import files
 
 PART, SLOT = "key_part", "key_slot"
@@ -26,6 +26,8 @@ MAX_ROW_GROUP_ROWS = 65_536
 # Keys in more slots than this are in most parts of any table, so the table is scanned.
 MAX_WANTED_SLOTS = 20_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -88,5 +90,7 @@ def read_slots(spark: SparkSession, path: str, schema: StructType, slots: list[i
     parts = {name for name in files.list_names(spark, path) if name.startswith(f"{PART}=")}
     wanted = sorted(parts & {f"{PART}={slot // SLOTS_PER_PART}" for slot in slots})
     reader = spark.read.schema(StructType(list(schema)).add(SLOT, "integer"))
-    rows = reader.parquet(*([f"{path}/{name}" for name in wanted] if parts else [path]))
+    # Spark would list each folder in a task of its own.
+    with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        rows = reader.parquet(*([f"{path}/{name}" for name in wanted] if parts else [path]))
     return rows.where(f"{SLOT} IN ({', '.join(map(str, slots))})" if slots else "false").drop(SLOT)
