@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from corate.cluster import MAX_TASKS
 from corate.llm.batches import flat_values, run_starts
 from corate.llm.frames import stored
-from corate.operators.ranking import top_k_of_scan
+from corate.operators.ranking import running_total, top_k_of_scan
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 # The components of a block or of a pack of queries, padding included. A single longer vector travels alone.
@@ -51,17 +51,18 @@ class VectorBlocks:
         if "group" not in vectors.columns:
             vectors = vectors.withColumn("group", F.lit(0))
         vectors = vectors.select("vec_id", "vector", F.col("group").cast("long"), _width().alias("width"))
-        order = ["width", "group", _direction(), "vec_id"]
-        ordered = vectors.repartitionByRange(_tasks_for(vectors, components), *order).sortWithinPartitions(*order)
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in _bounded_tables(batches, components):
-                matrix, groups = padded(rows["vector"]), np.asarray(rows["group"])
-                box = [pa.array([corner], pa.list_(pa.int64())) for corner in (matrix.min(axis=0), matrix.max(axis=0))]
-                columns = [pa.array([_to_bytes(rows)]), *box, groups[:1], groups[-1:]]
-                yield pa.record_batch(columns, ["vectors", "low", "high", "first_group", "last_group"])
-
-        numbered = ordered.mapInArrow(pack, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
+        order = ["group", "direction", "vec_id"]
+        placed = running_total(vectors.withColumn("direction", _direction()), ["width"], order)
+        run = F.floor((F.col("position") - 1) / F.greatest(F.floor(components / F.col("width")), F.lit(1)))
+
+        def pack(rows: pa.Table) -> pa.Table:
+            matrix, groups = padded(rows["vector"]), np.sort(rows["group"])
+            box = [pa.array([corner], pa.list_(pa.int64())) for corner in (matrix.min(axis=0), matrix.max(axis=0))]
+            columns = [pa.array([_to_bytes(rows)]), *box, groups[:1], groups[-1:]]
+            return pa.table(columns, ["vectors", "low", "high", "first_group", "last_group"])
+
+        runs = placed.select(*vectors.columns, run.alias("run")).groupBy("width", "run")
+        numbered = runs.applyInArrow(pack, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
         blocks = stored(numbered, rows_per_group=1)
         return cls(blocks, blocks.count(), components)
 
@@ -122,7 +123,8 @@ class VectorBlocks:
         # Each block reaches its task once, right before the packs that visit it.
         blocks = self.blocks.where(self._is_due(wave)).select("block", "vectors")
         tiles = self.route(queries, own_group, wave).unionByName(blocks, allowMissingColumns=True)
-        tiles = tiles.repartition(min(max(1, 2 * self.n_blocks), MAX_TASKS), "block")
+        n_due = self.n_blocks if wave is None else min(wave.stop, self.n_blocks) - wave.start
+        tiles = tiles.repartition(min(max(1, 2 * n_due), MAX_TASKS), "block")
         return stored(tiles.sortWithinPartitions("block", F.isnull("vectors")).mapInArrow(scan, _FOUND))
 
 
@@ -214,7 +216,7 @@ def _direction() -> Column:
 
 
 def _tasks_for(vectors: DataFrame, components: int) -> int:
-    """As many tasks as the vectors would fill blocks to four fifths, which leaves room for uneven shares."""
+    """As many tasks as the vectors would fill packs to four fifths, which leaves room for uneven shares."""
     return min(max(1, math.ceil((vectors.agg(F.sum("width")).first()[0] or 0) / (0.8 * components))), MAX_TASKS)
 
 
