@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,7 +56,9 @@ _SPANS = "array<struct<start:int,stop:int>>"
 _PIECES = "row long, start long, stop long, copies long, core long, lead long, piece binary"
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 200, pieces_per_core: int = 1000) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, length: int = 200, pieces_per_core: int = 1000, keep_first: bool = False
+) -> DataFrame:
     """Cut from each ``text`` all bytes covered by a string of ``length`` bytes that also starts anywhere else.
 
     All occurrences go, overlapping ones and those in the same document too, so repeated rows erase each other.
@@ -65,6 +68,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, pieces_per_core: i
     - ``removed_spans``, the maximal removed runs as byte positions ``start`` (from 0) and ``stop``;
     - ``kept_bytes``, what is left, and ``kept_text``, the same without the remains of partly removed characters.
 
+    With ``keep_first`` a string is cut only where it has also started earlier, so the corpus keeps one copy of each
+    passage. Documents are in the order of ``doc_id``, or in that of the rows if ids are null, repeated or not integers.
+
     ``pieces_per_core`` bounds what one core may bring to a merge; it doesn't change the result.
     """
     if length < _GRAM_BYTES:
@@ -77,9 +83,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, pieces_per_core: i
     shared = stored(repeated_places(texts, partial(_mark_cores, length=length), n_cores))
     pieces = texts.join(shared.hint("merge"), "row").mapInArrow(partial(_cut_pieces, length=length), _PIECES)
     pieces = _without_crowds(pieces, length, pieces_per_core)
-    covered = salted_join(pieces, stored(_repeats_in_pieces(pieces, length)), ["core", "digest"], ["row"]).select(
-        "row", (F.col("start") + F.col("head")).alias("start"), (F.col("stop") - F.col("tail")).alias("stop")
-    )
+    judged = salted_join(pieces, stored(_repeats_in_pieces(pieces, length, keep_first)), ["core", "digest"], ["row"])
+    covered = _covered_ranges(judged, keep_first)
 
     spans = F.coalesce("removed_spans", F.array().cast(_SPANS))
     return keyed.attach(stored(_maximal_spans(covered))).withColumns(
@@ -224,13 +229,22 @@ def _narrowed(pieces: DataFrame, length: int, width: int) -> DataFrame:
     )
 
 
-def _repeats_in_pieces(pieces: DataFrame, length: int) -> DataFrame:
+def _place() -> Column:
+    """Where a piece starts in the corpus, as one number. Unlike a struct, that can be aggregated without a sort."""
+    return F.col("row").cast("decimal(19)") * 2**31 + F.col("start")
+
+
+def _repeats_in_pieces(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """For each distinct piece that holds a repeat, the bytes at its ``head`` and ``tail`` that no repeat covers.
 
-    All windows of a piece overlap, so everything in between is covered.
+    All windows of a piece overlap, so everything in between is covered. With ``keep_first`` these are about the copy
+    at ``first_place``, and null if it repeats nothing earlier; the piece's ``size`` comes with them.
     """
     n_buckets = max(pieces.count() // PIECES_PER_BUCKET, BUCKETS_PER_TASK * shuffle_partitions(pieces.sparkSession))
-    distinct = pieces.groupBy("core", "digest", "piece").agg(F.sum("copies").alias("copies"))
+    firsts = [F.min(_place()).alias("first_place"), F.octet_length("piece").alias("size")] if keep_first else []
+    distinct = pieces.groupBy("core", "digest", "piece").agg(F.sum("copies").alias("copies"), *firsts)
+    names = distinct.drop("piece", "copies")
+    columns = names.columns
 
     def merge_bucket(bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by("core")
@@ -238,18 +252,24 @@ def _repeats_in_pieces(pieces: DataFrame, length: int) -> DataFrame:
         bucket = bucket.filter(np.bincount(groups, bucket["copies"])[groups] > 1)
         # Pieces of one core go to different shards, so that sorting a shard seldom meets a long match.
         bucket = bucket.take(np.argsort(np.arange(len(bucket)) % SHARDS_PER_BUCKET, kind="stable"))
-        found, heads, tails = _repeats_by_merge(bucket["piece"].combine_chunks(), np.asarray(bucket["copies"]), length)
-        names = bucket.select(["core", "digest"]).take(found)
-        return names.append_column("head", [heads]).append_column("tail", [tails])
+        copies, ranks = np.asarray(bucket["copies"]), np.asarray(pc.rank(bucket["first_place"])) if keep_first else None
+        heads, tails = _repeats_by_merge(bucket["piece"].combine_chunks(), copies, length, ranks)
+        ends = (pa.array(n_bytes, mask=heads < 0) for n_bytes in (heads, tails))
+        judged = pa.table([*bucket.select(columns).columns, *ends], [*columns, "head", "tail"])
+        return judged.filter((heads >= 0) | (copies > 1))
 
     buckets = distinct.withColumn("bucket", F.pmod("core", F.lit(n_buckets))).groupBy("bucket")
-    return buckets.applyInArrow(merge_bucket, "core long, digest long, head long, tail long")
+    return buckets.applyInArrow(merge_bucket, f"{names.schema.toDDL()}, head long, tail long")
+
 
+def _repeats_by_merge(pieces: pa.Array, copies: np.ndarray, length: int, ranks: np.ndarray | None) -> np.ndarray:
+    """The bytes before each piece's first repeated window and those after its last, or -1 if it has none.
 
-def _repeats_by_merge(pieces: pa.Array, copies: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """The numbers of the pieces with a repeated window, and the bytes before their first and after their last."""
+    Given the ``ranks`` of the pieces in the corpus, the earliest window of an interval doesn't count as repeated.
+    """
+    ends = np.full((2, len(pieces)), -1)
     if not len(pieces):
-        return (np.empty(0, np.int64),) * 3
+        return ends
     # UTF-8 leaves the highest byte values unused, which makes room for 1 after a piece and 0 after a shard.
     data, offsets = flat_bytes(pieces)
     text, offsets = np.insert(data + np.uint8(2), offsets[1:], 1), offsets + np.arange(len(offsets))
@@ -264,12 +284,31 @@ def _repeats_by_merge(pieces: pa.Array, copies: np.ndarray, length: int) -> tupl
     n_windows = np.diff(offsets) - length
     windows, owners = ranges(offsets[:-1], n_windows), owners_of(offsets_of(n_windows))
     intervals = interval_at[windows]
-    repeated = np.bincount(intervals, copies[owners])[intervals] > 1
+    if ranks is None:
+        repeated = np.bincount(intervals, copies[owners])[intervals] > 1
+    else:
+        turns = ranks.astype(np.int64)[owners] * len(text) + windows
+        earliest = np.full(len(text) + 1, turns.max())
+        np.minimum.at(earliest, intervals, turns)
+        repeated = turns > earliest[intervals]
 
     windows, owners = windows[repeated], owners[repeated]
     first = run_starts(owners)
     found = owners[first]
-    return found, windows[first] - offsets[found], offsets[found + 1] - 1 - length - windows[np.roll(first, -1)]
+    ends[:, found] = windows[first] - offsets[found], offsets[found + 1] - 1 - length - windows[np.roll(first, -1)]
+    return ends
+
+
+def _covered_ranges(judged: DataFrame, keep_first: bool) -> DataFrame:
+    """``row``, ``start`` and ``stop`` of the bytes that repeats cover in each occurrence of a piece."""
+    start, stop, head, tail = (F.col(name) for name in ("start", "stop", "head", "tail"))
+    if keep_first:
+        # Later copies go whole. In a folded stretch they begin one period after the first.
+        is_first = _place() == F.col("first_place")
+        period = F.try_divide(stop - start - F.col("size"), F.col("copies") - 1).cast("long")
+        head = F.when(is_first, F.coalesce(head, period)).otherwise(0)
+        tail = F.when(is_first & period.isNull(), tail).otherwise(0)
+    return judged.where(head.isNotNull()).select("row", (start + head).alias("start"), (stop - tail).alias("stop"))
 
 
 def _maximal_spans(covered: DataFrame) -> DataFrame:

@@ -12,20 +12,23 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
-def without_repeats(sequences, length):
+def without_repeats(sequences, length, keep_first=False):
     """Per sequence its size, how much repeated windows cover, the covered runs, and the rest."""
     counts = Counter(own[at : at + length] for own in sequences for at in range(len(own) - length + 1))
+    seen = set()
     for own in sequences:
         removed = bytearray(len(own))
         for at in range(len(own) - length + 1):
-            if counts[own[at : at + length]] > 1:
+            window = own[at : at + length]
+            if window in seen if keep_first else counts[window] > 1:
                 removed[at : at + length] = b"\1" * length
+            seen.add(window)
         spans = [match.span() for match in re.finditer(b"\1+", removed)]
         yield len(own), sum(removed), spans, type(own)(part for part, gone in zip(own, removed) if not gone)
 
 
-def without_repeated_bytes(texts, length):
-    return list(without_repeats([(text or "").encode() for text in texts], length))
+def without_repeated_bytes(texts, length, keep_first=False):
+    return list(without_repeats([(text or "").encode() for text in texts], length, keep_first))
 
 
 def without_repeated_words(texts, window):

@@ -43,6 +43,25 @@ def test_removed_bytes_equal_brute_force(spark, length, pieces_per_core):
     assert outcomes(result) == without_repeated_bytes(texts, length)
 
 
+@pytest.mark.parametrize("length, pieces_per_core", [(200, 1000), (200, 2), (31, 3), (8, 1000)])
+def test_bytes_removed_after_their_first_occurrence_equal_brute_force(spark, length, pieces_per_core):
+    texts = [*texts_with_repeats(length), "abc" * 400, "bca" * 300, "q" * 900, None, ""]
+    result = remove_repeated_bytes(documents(spark, texts), length, pieces_per_core, keep_first=True)
+    assert outcomes(result) == without_repeated_bytes(texts, length, keep_first=True)
+
+
+def test_the_smallest_id_keeps_a_passage_and_one_row_does_without_ids(spark):
+    passage = prose(random.Random(5), 60)
+
+    def kept(ids):
+        result = remove_repeated_bytes(documents(spark, [passage] * len(ids), ids=ids), keep_first=True)
+        return [(row.doc_id, row.kept_text) for row in result.collect() if row.kept_text]
+
+    assert kept([2**63 - 1, 1 - 2**63, -(2**63), 0]) == [(-(2**63), passage)]
+    assert [text for _, text in kept([1, 1, None])] == [passage]
+    assert kept([]) == []
+
+
 def test_a_match_needs_the_full_length_inside_one_document(spark):
     rng = random.Random(1)
     short, exact, split = prose(rng, 99)[:199], prose(rng, 99)[:200], prose(rng, 99)[:300]
