@@ -35,11 +35,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all passages of 200 bytes or more that occur twice, and drop the documents that this leaves blank.
+    """Cut all passages of 200 bytes or more that have occurred earlier, and drop the documents that this leaves blank.
 
+    The first occurrence, by ``doc_id``, stays, so near copies that the stage before missed don't erase each other.
     ``n_chars`` follows the new text. Documents without such a passage, null and empty ones too, stay as they are.
     """
-    cut = remove_repeated_bytes(_with_original(docs), length=200)
+    cut = remove_repeated_bytes(_with_original(docs), length=200, keep_first=True)
     untouched = F.col("n_removed") == 0
     return _restored(
         cut.where(untouched | F.col("kept_text").rlike(r"\S")),
