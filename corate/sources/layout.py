@@ -3,32 +3,45 @@
 Each key column is hashed to a *stripe*, and a row's stripes make its *slot*. With two columns the slots form a grid:
 a pair lies in one slot, and all pairs of an id lie in one row and one column, so a hit's pairs are spread out too.
 Runs of slots are folders made by ``partitionBy``. Files are sorted by slot and have small row groups, of which Parquet
-reads only those with a wanted slot.
+reads only those with a wanted slot. Stripes are stored too, so one value asks for a whole row or column of the grid.
 """
 
 import math
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from corate.cluster import default_settings, shard_rows
 from corate.sources import files
 
-PART, SLOT = "key_part", "key_slot"
+PART, SLOT, STRIPE = "key_part", "key_slot", "key_stripe_{}"
 SLOTS_PER_PART = 256
 SLOTS_PER_ROW_GROUP = 8
 MAX_PARTS = 16_384
 MAX_ROW_GROUP_ROWS = 65_536
-# Keys in more slots than this are in most parts of any table, so the table is scanned.
-MAX_WANTED_SLOTS = 20_000
+# Keys with more hashes than this are in most parts of any table, so the table is scanned.
+MAX_WANTED_HASHES = 20_000
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+@dataclass(frozen=True)
+class Slots:
+    """Some of a table's slots: the wanted values of each of its stored ``hashes``, and the ``parts`` that have any."""
+
+    hashes: dict[str, list[int]]
+    parts: set[int]
+
+
+NO_SLOTS = Slots({}, set())
+
+
 @dataclass(frozen=True)
 class Layout:
     """The hashed ``columns``, the ``stripes`` of each, and the rows of a row group.
@@ -50,47 +63,84 @@ class Layout:
         group_rows = math.ceil(min(part_rows * SLOTS_PER_ROW_GROUP / SLOTS_PER_PART, MAX_ROW_GROUP_ROWS / row_width))
         return cls(list(columns), stripes, group_rows, row_width)
 
-    def write(self, rows: DataFrame, path: str, in_parts: bool = True) -> None:
-        """Write the rows in the order of their slots, and unless they are few, ``in_parts``."""
+    @property
+    def n_slots(self) -> int:
+        """The size of the grid."""
+        return self.stripes ** len(self.columns)
+
+    def write(self, rows: DataFrame, path: str, max_folders: int = MAX_PARTS) -> None:
+        """Write the rows in the order of their slots, with a folder for each part.
+
+        To stay within ``max_folders``, a run of parts shares the folder of its first. A single folder is ``path``.
+        """
+        run = math.ceil(self.n_slots / (SLOTS_PER_PART * max_folders)) if max_folders > 1 else 1
         placed = rows.withColumn(SLOT, self._slot([self._stripe(name) for name in self.columns]))
-        placed = placed.withColumn(PART, F.floor(F.col(SLOT) / SLOTS_PER_PART).cast("int"))
-        writer = placed.hint("rebalance", PART).sortWithinPartitions(PART, SLOT).write
-        writer = writer.option("parquet.block.row.count.limit", self.group_rows)
-        (writer.partitionBy(PART) if in_parts else writer).parquet(path)
+        placed = placed.withColumn(PART, F.expr(f"int({SLOT} div {run * SLOTS_PER_PART}) * {run}"))
+        ordered = placed.hint("rebalance", PART).select("*", *self._stored_stripes()).sortWithinPartitions(PART, SLOT)
+        writer = ordered.write.option("parquet.block.row.count.limit", self.group_rows)
+        (writer.partitionBy(PART) if max_folders > 1 else writer).parquet(path)
 
-    def slots_of(self, *keys: DataFrame) -> list[int] | None:
+    def slots_of(self, *keys: DataFrame) -> Slots | None:
         """The slots with all rows that match any of the tables of ``keys``, or None if that is most of the table.
 
         A table of keys has all of the layout's columns or only some.
         """
-        limit = min(self.stripes ** len(self.columns) // SLOTS_PER_ROW_GROUP, MAX_WANTED_SLOTS)
-        slots = reduce(DataFrame.union, map(self._slots, keys)).distinct().limit(limit + 1).toArrow()
-        return sorted(slots[SLOT].to_pylist()) if len(slots) <= limit else None
-
-    def _slots(self, keys: DataFrame) -> DataFrame:
-        stripes = keys.select(*(self._stripe(name).alias(name) for name in self.columns if name in keys.columns))
-        for name in set(self.columns) - set(keys.columns):
-            stripes = stripes.distinct().withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(self.stripes - 1))))
-        return stripes.select(self._slot([F.col(name) for name in self.columns]).alias(SLOT))
+        most = self.n_slots // SLOTS_PER_ROW_GROUP
+        limit = min(most, MAX_WANTED_HASHES)
+        wanted = reduce(DataFrame.union, map(self._hashes, keys)).distinct().limit(limit + 1).toArrow().to_pylist()
+        n_covered = sum(1 if entry["name"] == SLOT else self.n_slots // self.stripes for entry in wanted)
+        if len(wanted) > limit or n_covered > most:
+            return None
+        slots = Slots({}, set())
+        for entry in wanted:
+            slots.hashes.setdefault(entry["name"], []).append(entry["value"])
+            slots.parts.update(slot // SLOTS_PER_PART for slot in self._slots_with(**entry))
+        return slots
+
+    def _hashes(self, keys: DataFrame) -> DataFrame:
+        """The ``name`` of the stored hash that narrows these keys down most, and its ``value`` for each."""
+        given = [name for name in self.columns if name in keys.columns]
+        if len(given) == len(self.columns):
+            name, value = SLOT, self._slot([self._stripe(name) for name in given])
+        else:
+            name, value = STRIPE.format(given[0]), self._stripe(given[0])
+        return keys.select(F.lit(name).alias("name"), value.alias("value"))
+
+    def _slots_with(self, name: str, value: int) -> Iterable[int]:
+        if name == SLOT:
+            return [value]
+        choices = ([value] if STRIPE.format(column) == name else range(self.stripes) for column in self.columns)
+        return map(self._slot, product(*choices))
+
+    def _stored_stripes(self) -> list[Column]:
+        """The stripes again, from the slot, so that they needn't be shuffled. A lone column's stripe is the slot."""
+        return [
+            F.expr(f"int({SLOT} div {self.stripes**power} % {self.stripes})").alias(STRIPE.format(name))
+            for power, name in enumerate(reversed(self.columns))
+            if len(self.columns) > 1
+        ]
 
     def _stripe(self, column: str) -> Column:
         return F.pmod(F.xxhash64(F.col(column).cast("string")), F.lit(self.stripes)).cast("int")
 
-    def _slot(self, stripes: list[Column]) -> Column:
+    def _slot(self, stripes: Sequence[Column | int]) -> Column | int:
         return reduce(lambda slot, stripe: slot * self.stripes + stripe, stripes)
 
 
-def read_slots(spark: SparkSession, path: str, schema: StructType, slots: list[int] | None) -> DataFrame:
+def read_slots(spark: SparkSession, path: str, schema: StructType, slots: Slots | None) -> DataFrame:
     """The rows in the given slots of a table that a layout has written, or with None all rows of any table.
 
     The folders of other parts aren't even listed.
     """
     if slots is None:
         return spark.read.schema(schema).parquet(path).select(*schema.names)
-    parts = {name for name in files.list_names(spark, path) if name.startswith(f"{PART}=")}
-    wanted = sorted(parts & {f"{PART}={slot // SLOTS_PER_PART}" for slot in slots})
-    reader = spark.read.schema(StructType(list(schema)).add(SLOT, "integer"))
+    prefix = f"{PART}="
+    firsts = sorted(int(name.removeprefix(prefix)) for name in files.list_names(spark, path) if name.startswith(prefix))
+    places = {bisect_right(firsts, part) - 1 for part in slots.parts} - {-1}
+    folders = [f"{path}/{prefix}{firsts[place]}" for place in sorted(places)] if firsts else [path]
+    stored = StructType([*schema, *(StructField(name, IntegerType()) for name in slots.hashes)])
     # Spark would list each folder in a task of its own.
     with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-        rows = reader.parquet(*([f"{path}/{name}" for name in wanted] if parts else [path]))
-    return rows.where(f"{SLOT} IN ({', '.join(map(str, slots))})" if slots else "false").drop(SLOT)
+        rows = spark.read.schema(stored).parquet(*folders)
+    tests = (f"{name} IN ({', '.join(map(str, sorted(values)))})" for name, values in slots.hashes.items())
+    return rows.where(" OR ".join(tests) or "false").select(*schema.names)

@@ -8,6 +8,7 @@ A store expects one writer at a time.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 from corate.cluster import fits_broadcast
 from corate.operators.skew import among
 from corate.sources import files
-from corate.sources.layout import Layout, read_slots
+from corate.sources.layout import MAX_PARTS, Layout, Slots, read_slots
 
 # Reading merges a table's change sets. At this many, the newest are folded into one, and so are small appended folders.
 MAX_CHANGE_SETS = 8
@@ -41,6 +42,10 @@ def _base_folders(entry: dict) -> list[str]:
     return [entry["base"], *entry.get("appended", [])]
 
 
+def _folders_for(n_bytes: int) -> int:
+    return math.ceil(n_bytes / SMALL_FOLDER_BYTES)
+
+
 def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of each key's versions the one of least ``_age``."""
     values = versions.drop(*keys, "_age").columns
@@ -117,7 +122,7 @@ class Store:
         folders = [f"{name}/{part}" for name in commits for part in files.list_names(self.spark, f"{self.path}/{name}")]
         return [f"{self.path}/{folder}" for folder in folders if folder not in needed and "/_SUCCESS" not in folder]
 
-    def assemble(self, entry: dict, only: KeyFilter | None = None, slots: list[int] | None = None) -> DataFrame:
+    def assemble(self, entry: dict, only: KeyFilter | None = None, slots: Slots | None = None) -> DataFrame:
         """The rows that a manifest entry describes: its base, overlaid with each key's last change."""
         schema = StructType.fromJson(entry["schema"])
         if "layout" in entry:
@@ -137,7 +142,7 @@ class Store:
             changes = _newest(changes, keys)
         return untouched.select(*schema.names).union(changes.where(~F.col("_deleted")).select(*schema.names))
 
-    def change_sets(self, entry: dict, folders: Sequence[str], slots: list[int] | None = None) -> DataFrame:
+    def change_sets(self, entry: dict, folders: Sequence[str], slots: Slots | None = None) -> DataFrame:
         """The rows of some of a table's change sets, with ``_deleted`` and their ``_age``, 0 for the last."""
         schema = StructType.fromJson(entry["schema"]).add("_deleted", "boolean")
         versions = [
@@ -200,7 +205,7 @@ class Commit:
     def replace(self, table: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         folder = f"{self.folder}/{table}"
-        written = self._write(rows, folder, layout, in_parts=True)
+        written = self._write(rows, folder, layout, MAX_PARTS)
         entry = {"schema": written.schema.jsonValue(), "base": folder, "changes": []}
         self.manifest["tables"][table] = entry | ({"layout": asdict(layout)} if layout else {})
         return written
@@ -242,6 +247,10 @@ class Commit:
             return written
         folder, layout = f"{self.folder}/{table}-changes", Layout(**entry["layout"]) if "layout" in entry else None
         written = self._write(rows.withColumn("_deleted", deleted), folder, layout)
+        # Every later lookup would open all files of a large change set, so it is cut into parts once.
+        if layout and (n_folders := _folders_for(self._size(folder))) > 1:
+            folder = f"{folder}-in-parts"
+            written = self._write(written, folder, layout, n_folders)
         entry.update(keys=list(keys), changes=[*entry["changes"], folder])
         if len(entry["changes"]) >= MAX_CHANGE_SETS:
             self._fold_changes(table, entry, layout)
@@ -255,7 +264,7 @@ class Commit:
         if first:
             kept, folder = entry["changes"][: first - 1], f"{self.folder}/{table}-folded"
             folded = _newest(self.store.change_sets(entry, entry["changes"][len(kept) :]), entry["keys"])
-            self._write(folded, folder, layout)
+            self._write(folded, folder, layout, _folders_for(sum(sizes[first:])))
             entry["changes"] = [*kept, folder]
         else:
             rows = self.read(table)
@@ -278,10 +287,10 @@ class Commit:
     def _size(self, folder: str) -> int:
         return files.total_bytes(self.store.spark, f"{self.store.path}/{folder}")
 
-    def _write(self, rows: DataFrame, folder: str, layout: Layout | None = None, in_parts: bool = False) -> DataFrame:
+    def _write(self, rows: DataFrame, folder: str, layout: Layout | None = None, max_folders: int = 1) -> DataFrame:
         path = f"{self.store.path}/{folder}"
         if layout:
-            layout.write(rows, path, in_parts)
+            layout.write(rows, path, max_folders)
         else:
             rows.write.parquet(path)
         return read_slots(self.store.spark, path, rows.schema, None)

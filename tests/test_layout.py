@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from corate.cluster import small_table
 from corate.sources import store as store_module
-from corate.sources.layout import PART, Layout, read_slots
+from corate.sources.layout import MAX_PARTS, PART, Layout, read_slots
 from corate.sources.store import Store
 from tests.support import rows_of, rows_scanned
 
@@ -37,6 +37,46 @@ def test_a_few_keys_are_found_in_a_few_files_and_row_groups(spark, tmp_path, pai
     assert layout.slots_of(pairs) is None
 
 
+def test_all_pairs_of_several_ids_take_one_filter_value_for_each_end(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr("corate.sources.layout.MAX_WANTED_HASHES", 6)
+    layout = Layout.sized(spark, KEYS, N_ROWS)
+    layout.write(pairs, f"{tmp_path}/pairs")
+    slots = layout.slots_of(*(small_table(spark, [(5,), (7,), (11,)], f"{name} long") for name in KEYS))
+    assert [len(values) for values in slots.hashes.values()] == [3, 3] and layout.stripes > 80
+
+    found, own = read_slots(spark, f"{tmp_path}/pairs", pairs.schema, slots), "a IN (5, 7, 11) OR b IN (5, 7, 11)"
+    assert rows_scanned(found) < N_ROWS / 2
+    assert rows_of(found.where(own)) == rows_of(pairs.where(own))
+    assert layout.slots_of(spark.range(9).toDF("a")) is None
+
+
+def test_the_largest_grid_is_not_scanned_for_the_pairs_of_a_hundred_ids(spark):
+    layout, ids = Layout.sized(spark, KEYS, 10**12), spark.range(100)
+    assert sum(map(len, layout.slots_of(ids.toDF("a"), ids.toDF("b")).hashes.values())) <= 200
+    assert len(layout.slots_of(ids.toDF("a")).parts) <= MAX_PARTS / 20
+
+
+@pytest.mark.parametrize("n_batches", [1, 2], ids=["as written", "folded"])
+def test_a_lookup_opens_only_part_of_a_large_change_set(spark, tmp_path, pairs, monkeypatch, opened, n_batches):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(store_module, "SMALL_FOLDER_BYTES", 20_000)
+    store, value = Store(spark, str(tmp_path)), F.col("value")
+    changes = [pairs.where(value % 10 == digit).withColumn("value", -value) for digit in range(n_batches)]
+    for rows in [pairs, *changes]:
+        with store.commit() as commit:
+            commit.upsert("pairs", rows, KEYS, value == -20, Layout.sized(spark, KEYS, N_ROWS))
+    (folder,) = commit.manifest["tables"]["pairs"]["changes"]
+    change_files = set((tmp_path / folder).glob(f"{PART}=*/*.parquet"))
+    assert 3 <= len(change_files) < 30, "its folders are as many as its size calls for, not as the table's"
+
+    opened.clear()
+    assert rows_of(commit.find("pairs", small_table(spark, [(10, 10)], "a long, b long"))) == [(10, 10, -10)]
+    assert len([path for path in opened if path in change_files]) == 1
+    some = pairs.where(value < 300)
+    expected = [(a, b, -b if b % 10 < n_batches else b) for a, b, _ in rows_of(some) if b != 20]
+    assert rows_of(commit.find("pairs", some.select(*KEYS))) == expected
+
+
 def test_lookups_see_changes_and_the_layout_grows_with_the_table(spark, tmp_path, pairs, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 3)
     store, value = Store(spark, str(tmp_path)), F.col("value")
