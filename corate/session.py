@@ -4,12 +4,16 @@ import os
 
 from pyspark.sql import SparkSession
 
-_LOCAL_DEFAULTS = {
+_JOB_SETTINGS = {
+    # Noting the Python call site of every expression takes several calls to the JVM, which adds up in a small merge.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+_LOCAL_DEFAULTS = _JOB_SETTINGS | {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.shuffle.partitions": "8",
-    "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -24,4 +28,4 @@ def job_session() -> SparkSession:
     """The session that ``spark-submit`` has configured, or a local one if Python was started directly."""
     if "PYSPARK_GATEWAY_PORT" not in os.environ:
         return local_session()
-    return SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.config(map=_JOB_SETTINGS).getOrCreate()
