@@ -12,20 +12,23 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.llm.batches import Words, flat_values, list_array, offsets_of, over_texts, ranges, run_sums
+from corate.llm.batches import Words, flat_bytes, flat_values, list_array, offsets_of, over_texts, ranges, run_sums
 from corate.llm.bk_tree import BkTree
 from corate.llm.components import component_stars, local_stars
 from corate.llm.frames import Keyed, stored, text_of
 from corate.llm.hamming import BITS, table_masks
 from corate.llm.joins import salted_join
+from corate.llm.xxh64 import xxh64_spans
 
 SHINGLE_SEED = 42
 FINGERPRINTS_PER_BUCKET = 200
 
+_LOWEST_BITS = 0x0101010101010101
+_VOTES_PER_BYTE = 255
+
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Add each document's ``fingerprint``, its ``component_id`` and whether it ``is_first`` of its component.
@@ -97,22 +100,26 @@ def _groups(keyed: Keyed, shingle_words: int, radius: int) -> DataFrame:
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     words = Words.of(pc.ascii_lower(texts))
-    widths = words.stops - words.starts + 1
-    spaced, word_starts = np.append(words.data, np.uint8(0))[ranges(words.starts, widths)], offsets_of(widths)
-    spaced[word_starts[1:] - 1] = ord(" ")
+    spaced, _ = flat_bytes(pc.binary_join(list_array(words.values(), words.offsets[[0, -1]]), b" "))
+    word_starts = offsets_of(words.stops - words.starts + 1)
 
     n_words = np.diff(words.offsets)
     n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
     firsts = ranges(words.offsets[:-1], n_shingles)
     pasts = np.minimum(firsts + shingle_words, np.repeat(words.offsets[1:], n_shingles))
-    raw, bounds = spaced.tobytes(), zip(word_starts[firsts].tolist(), (word_starts[pasts] - 1).tolist())
-    hashes = np.array([xxhash.xxh64_intdigest(raw[start:stop], SHINGLE_SEED) for start, stop in bounds], np.uint64)
-
-    fingerprints, offsets = np.zeros(len(texts), np.uint64), offsets_of(n_shingles)
-    for bit in np.arange(BITS, dtype=np.uint64):
-        votes = run_sums((hashes >> bit) & np.uint64(1), offsets, np.uint64)
-        fingerprints |= (2 * votes > n_shingles).astype(np.uint64) << bit
-    return pa.array(fingerprints.view(np.int64))
+    starts = word_starts[firsts]
+    hashes = xxh64_spans(spaced, starts, word_starts[pasts] - 1 - starts, SHINGLE_SEED)
+
+    is_set = 2 * _votes(hashes, offsets_of(n_shingles)) > n_shingles[:, None]
+    return pa.array(np.packbits(is_set, bitorder="little").view("<i8"))
+
+
+def _votes(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many hashes of each run have each bit. One addition counts eight bits, each in a byte of its own."""
+    cuts = np.union1d(offsets, np.arange(0, len(hashes), _VOTES_PER_BYTE))
+    counts = [run_sums((hashes >> bit) & _LOWEST_BITS, cuts, np.uint64).astype("<u8") for bit in range(8)]
+    by_bit = np.column_stack([packed.view(np.uint8) for packed in counts]).reshape(-1, BITS)
+    return run_sums(by_bit, np.searchsorted(cuts, offsets), np.int64)
 
 
 def _grow_tree(shard: pa.Table) -> pa.Table:

@@ -56,6 +56,13 @@ def test_groups_equal_brute_force(spark):
     assert len(set(labels)) < len(set(fingerprints))
 
 
+def test_long_texts_count_every_vote(spark):
+    rng = random.Random(1)
+    texts = [" ".join(words(rng, 20_000)), None, *("same " * n for n in (257, 258, 259, 600)), "", "x" * 999 + " y"]
+    result = near_duplicate_groups(documents(spark, texts).coalesce(1)).orderBy("doc_id").collect()
+    assert [row.fingerprint for row in result] == [shingle_simhash(text) for text in texts]
+
+
 def test_exactly_one_row_of_a_group_stays_whatever_its_ids(spark):
     docs = documents(spark, ["a b c", "a b c", "A B C", "d e f", "d e f", None, ""], ids=[5, 5, None, None, None, 8, 7])
     kept = [(row.doc_id, row.text) for row in drop_near_duplicates(docs).orderBy("text").collect()]
