@@ -7,11 +7,17 @@ from pyspark.sql import SparkSession
 _JOB_SETTINGS = {
     # Noting the Python call site of every expression takes several calls to the JVM, which adds up in a small merge.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has one session and no artifacts. Isolation would have tasks ask the driver for classes as they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A merge generates more classes than the default of 100, so each batch would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 _LOCAL_DEFAULTS = _JOB_SETTINGS | {
+    # Every sort and aggregate clears at least one page, which is tens of megabytes by default.
+    "spark.buffer.pageSize": "2m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
