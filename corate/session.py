@@ -9,7 +9,7 @@ _JOB_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has one session and no artifacts. Isolation would have tasks ask the driver for classes as they compile.
     "spark.sql.artifact.isolation.enabled": "false",
-    # A merge generates more classes than the default of 100, so each batch would compile them all again.
+    # Spark keeps 100 generated classes by default, and every batch of a merge repeats dozens of plans.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
