@@ -90,3 +90,20 @@ def test_a_default_setting_stays_until_the_last_overlapping_block_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get("spark.corate.example", None) == "on"
     assert spark.conf.get("spark.corate.example", None) is None
+
+
+def test_a_large_batch_of_increments_leaves_a_table_that_is_read_without_a_join(spark, tmp_path, shard_rows, wave_rows):
+    shard_rows(50)
+    wave_rows(1000)
+    store, stored = Store(spark, str(tmp_path)), spark.range(1000).withColumn("n", F.lit(1).cast("long"))
+    with store.commit() as commit:
+        commit.upsert("totals", stored, ["id"], layout=Layout.sized(spark, ["id"], 1000))
+    with store.commit() as commit:
+        increments = spark.range(700, 1100).withColumn("n", F.col("id") % 3 - 1)
+        touched = incremental.add_to_totals(commit, "totals", increments, ["id"], F.col("n") == 0)
+        assert rows_of(commit.find("totals", spark.range(701, 704))) == [(701, 2), (703, 1)]
+
+    expected = [(key, (key < 1000) + key % 3 - 1) for key in range(700, 1100)]
+    assert rows_of(touched) == expected
+    assert rows_of(store.read("totals")) == [(key, 1) for key in range(700)] + [row for row in expected if row[1]]
+    assert "Join" not in plan_of(store.read("totals"))
