@@ -107,3 +107,10 @@ def test_a_large_batch_of_increments_leaves_a_table_that_is_read_without_a_join(
     assert rows_of(touched) == expected
     assert rows_of(store.read("totals")) == [(key, 1) for key in range(700)] + [row for row in expected if row[1]]
     assert "Join" not in plan_of(store.read("totals"))
+
+
+def test_caps_are_compared_without_joining_their_lists(spark, tmp_path):
+    data_dir = write_tables(tmp_path, song_ratings=[("u", f"s{item}", 3) for item in range(4)])
+    overlap = neighbors.neighbor_overlap_by_cap(spark, data_dir, caps=(1, 2, 4))
+    assert "Join" not in plan_of(overlap)
+    assert rows_of(overlap) == [(1, 0, 0, 0, None), (2, 2, 2, 2 / 12, 0), (4, 12, 12, 1, 0)]
