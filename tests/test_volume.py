@@ -114,3 +114,9 @@ def test_caps_are_compared_without_joining_their_lists(spark, tmp_path):
     overlap = neighbors.neighbor_overlap_by_cap(spark, data_dir, caps=(1, 2, 4))
     assert "Join" not in plan_of(overlap)
     assert rows_of(overlap) == [(1, 0, 0, 0, None), (2, 2, 2, 2 / 12, 0), (4, 12, 12, 1, 0)]
+
+
+def test_links_to_neighbors_are_stored_compactly(spark, own_checkpoints):
+    ratings = ratings_of(spark, [(user, -1 - user // 60, 3) for user in range(1200)])
+    assert rank_neighbors_by_mean(ratings, Neighborhood()).count() == 1200 * 50
+    assert sum(bytes_in(own_checkpoints).values()) < 1200 * 50 * 8
