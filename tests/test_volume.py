@@ -120,3 +120,12 @@ def test_links_to_neighbors_are_stored_compactly(spark, own_checkpoints):
     ratings = ratings_of(spark, [(user, -1 - user // 60, 3) for user in range(1200)])
     assert rank_neighbors_by_mean(ratings, Neighborhood()).count() == 1200 * 50
     assert sum(bytes_in(own_checkpoints).values()) < 1200 * 50 * 8
+
+
+def test_a_long_history_does_not_get_all_ballots_stored(spark, shard_rows, own_checkpoints):
+    shard_rows(25_000)
+    rows = [(user, item, 3) for user in range(100) for item in range(50)] + [(100, -n, 4) for n in range(1500)]
+    model = UserBased.fit(ratings_of(spark, rows))
+    assert model.lengths.hot is not None
+    assert model.recommend(2).count() == 101 * 2
+    assert sum(bytes_in(own_checkpoints).values()) < 100 * 50 * 50 * 4
