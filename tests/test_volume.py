@@ -129,3 +129,15 @@ def test_a_long_history_does_not_get_all_ballots_stored(spark, shard_rows, own_c
     assert model.lengths.hot is not None
     assert model.recommend(2).count() == 101 * 2
     assert sum(bytes_in(own_checkpoints).values()) < 100 * 50 * 50 * 4
+
+
+def test_neighbors_refreshed_in_waves_equal_a_rebuild(spark, tmp_path, shard_rows, wave_rows):
+    settings, rows, store = Neighborhood(k=3, cap=10), drawn_ratings(60, 60, 12), Store(spark, str(tmp_path))
+    rebuilt = nearest_neighbors(user_baskets(ratings_of(spark, rows), settings), settings)
+    expected = rows_of(rebuilt, "id", "neighbor_id", "weight")
+    shard_rows(200)
+    wave_rows(1200)
+    for batch in (rows[::2], rows[1::2]):
+        with store.commit() as commit:
+            maintenance.refresh_neighbors(commit, ratings_of(spark, batch), settings)
+    assert rows_of(store.read("neighbors")) == expected
