@@ -131,6 +131,19 @@ def test_a_long_history_does_not_get_all_ballots_stored(spark, shard_rows, own_c
     assert sum(bytes_in(own_checkpoints).values()) < 100 * 50 * 50 * 4
 
 
+def test_a_filter_on_members_is_not_given_copies_of_their_baskets(spark):
+    settings, kinds = Neighborhood(k=3), []
+    baskets = user_baskets(ratings_of(spark, drawn_ratings(20, 40, 12)), settings)
+
+    def even(rows):
+        kinds.extend(kind for _, kind in rows.dtypes)
+        return rows.where("id % 2 = 0")
+
+    expected = rows_of(nearest_neighbors(baskets, settings).where("id % 2 = 0"))
+    assert rows_of(nearest_neighbors(baskets, settings, even)) == expected
+    assert not any("array" in kind for kind in kinds)
+
+
 def test_neighbors_refreshed_in_waves_equal_a_rebuild(spark, tmp_path, shard_rows, wave_rows):
     settings, rows, store = Neighborhood(k=3, cap=10), drawn_ratings(60, 60, 12), Store(spark, str(tmp_path))
     rebuilt = nearest_neighbors(user_baskets(ratings_of(spark, rows), settings), settings)
