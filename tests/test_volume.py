@@ -144,6 +144,15 @@ def test_a_filter_on_members_is_not_given_copies_of_their_baskets(spark):
     assert not any("array" in kind for kind in kinds)
 
 
+def test_large_rankings_are_blended_in_waves(spark, wave_rows):
+    wave_rows(50)
+    by_users = spark.range(200).selectExpr("id % 20 AS user_id", "id AS item_id", "double(id % 7) AS score")
+    by_items = spark.range(100, 300).selectExpr("id % 20 AS user_id", "id AS item_id", "double(id % 3) AS score")
+    blended = blend_rankings(by_users, by_items, 7, n_rows=400)
+    assert "Exchange" not in plan_of(blended)
+    assert rows_of(blended.fillna(-1)) == rows_of(blend_rankings(by_users, by_items, 7).fillna(-1))
+
+
 def test_neighbors_refreshed_in_waves_equal_a_rebuild(spark, tmp_path, shard_rows, wave_rows):
     settings, rows, store = Neighborhood(k=3, cap=10), drawn_ratings(60, 60, 12), Store(spark, str(tmp_path))
     rebuilt = nearest_neighbors(user_baskets(ratings_of(spark, rows), settings), settings)
