@@ -163,3 +163,16 @@ def test_neighbors_refreshed_in_waves_equal_a_rebuild(spark, tmp_path, shard_row
         with store.commit() as commit:
             maintenance.refresh_neighbors(commit, ratings_of(spark, batch), settings)
     assert rows_of(store.read("neighbors")) == expected
+
+
+@pytest.mark.parametrize("long_history", [0, 300])
+def test_user_based_scores_are_counted_in_waves(spark, tmp_path, shard_rows, wave_rows, long_history):
+    rows = drawn_ratings(80, 100, 8) + [(-1, item, 1 + item % 5) for item in range(long_history)]
+    data_dir = write_tables(tmp_path, movie_ratings=rows)
+    shard_rows(2500)
+    model = UserBased.fit(movie_ratings(spark, data_dir), Neighborhood(k=6))
+    wave_rows(800)
+    best = model.recommend(5, exclude_seen=True)
+    assert "Exchange" not in plan_of(best)
+    statement = sql.statement(sql.best(sql.USER_VOTES, 5, "ratings"), **sql.user_model(sql.MOVIES, k=6))
+    assert_matches_sql(best, statement, data_dir)
