@@ -165,6 +165,18 @@ def test_neighbors_refreshed_in_waves_equal_a_rebuild(spark, tmp_path, shard_row
     assert rows_of(store.read("neighbors")) == expected
 
 
+def test_scoring_from_saved_neighbors_leaves_no_working_tables(spark, tmp_path, own_checkpoints):
+    songs = [(f"u{user}", f"s{item}", rating) for user, item, rating in drawn_ratings(10, 10, 3)]
+    data_dir, model_dir = write_tables(tmp_path, song_ratings=songs), f"{tmp_path}/model"
+    write_tables(tmp_path, song_rating_lines=numbered(["u1|s2|4"]))
+    with confined_to(spark, f"{tmp_path}/building"):
+        neighbors.user_neighbors(spark, data_dir, model_dir)
+        neighbors.item_neighbors(spark, data_dir, model_dir)
+    best = filtering.recommend_from_saved_neighbors(spark, data_dir, f"{tmp_path}/out", model_dir=model_dir)
+    assert rows_of(best.select("method").distinct()) == [("item",), ("user",)]
+    assert len({path.parent for path in bytes_in(own_checkpoints)}) <= 1, "only the parsed export may stay"
+
+
 @pytest.mark.parametrize("long_history", [0, 300])
 def test_user_based_scores_are_counted_in_waves(spark, tmp_path, shard_rows, wave_rows, long_history):
     rows = drawn_ratings(80, 100, 8) + [(-1, item, 1 + item % 5) for item in range(long_history)]
