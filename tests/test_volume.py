@@ -188,3 +188,13 @@ def test_user_based_scores_are_counted_in_waves(spark, tmp_path, shard_rows, wav
     assert "Exchange" not in plan_of(best)
     statement = sql.statement(sql.best(sql.USER_VOTES, 5, "ratings"), **sql.user_model(sql.MOVIES, k=6))
     assert_matches_sql(best, statement, data_dir)
+
+
+def test_item_based_scores_are_counted_in_waves(spark, shard_rows, wave_rows):
+    model = ItemBased.fit(ratings_of(spark, drawn_ratings(200, 900, 5)), Neighborhood(k=4)).reusable()
+    expected = rows_of(model.recommend(5, exclude_seen=True, explain=True))
+    shard_rows(100)
+    wave_rows(700)
+    best = model.recommend(5, exclude_seen=True, explain=True)
+    assert "Exchange" not in plan_of(best)
+    assert rows_of(best) == expected
