@@ -42,6 +42,16 @@ def blocks_for(n_ratings: int) -> int:
     return min(math.ceil(max(_MIN_BLOCKS, small, n_ratings / _MAX_BLOCK_RATINGS)), _MAX_BLOCKS)
 
 
+def item_blocks_for(n_ratings: int, n_users: int, n_items: int, user_blocks: int) -> int:
+    """The number of item blocks, which has no bearing on the model: items are solved first, from the users' start.
+
+    Every sweep sends a user's vector to each block with an item that they rated. So where items are fewer than users,
+    their blocks are fewer in proportion, as far as the ratings of a block still fit in a task.
+    """
+    in_proportion = user_blocks * n_items / max(1, n_users)
+    return min(math.ceil(max(_MIN_BLOCKS, in_proportion, n_ratings / _MAX_BLOCK_RATINGS)), user_blocks)
+
+
 class BlockTrainer:
     """Ratings prepared once for any number of fits by Spark ML, which needs the ids as 32-bit numbers."""
 
@@ -56,6 +66,7 @@ class BlockTrainer:
         if (heaviest or 0) > _MAX_BLOCK_RATINGS:
             log.warning("One id has %d ratings, which one task must hold; consider the solver 'sums'.", heaviest)
         self.numbers, self.n_ratings = dict(zip(PAIR, (users, items))), counted_twice // 2
+        self.n_users, self.n_items = users.count(), items.count()
         self.prepared = checkpoint(self.with_working_ids(ratings))
 
     def with_working_ids(self, rows: DataFrame) -> DataFrame:
@@ -87,7 +98,7 @@ class BlockTrainer:
             alpha=settings.alpha or 0.0,
             seed=settings.seed,
             numUserBlocks=settings.blocks,
-            numItemBlocks=settings.blocks,
+            numItemBlocks=item_blocks_for(self.n_ratings, self.n_users, self.n_items, settings.blocks),
         ).fit(self.prepared if settings.alpha is None else _one_preference_per_pair(self.prepared, settings.alpha))
         users, items = fitted.userFactors.toDF("user_id", "features"), fitted.itemFactors.toDF("item_id", "features")
         return FactorModel(settings, users, items)

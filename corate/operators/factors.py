@@ -26,7 +26,7 @@ class AlsSettings:
         seed: Seed of the starting vectors.
         solver: ``"blocks"`` for Spark ML's, which holds all ratings of an id in one task, or ``"sums"`` for
             joins and sums, which spread them. The two start from different vectors, so their models differ.
-        blocks: Into how many blocks Spark ML's solver cuts the users, and the items. Each block draws its own
+        blocks: Into how many blocks Spark ML's solver cuts the users, and at most the items. Each block draws its own
             starting vectors, so the number is saved with the model. If unset, it follows the number of ratings.
     """
 

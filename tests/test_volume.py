@@ -198,3 +198,12 @@ def test_item_based_scores_are_counted_in_waves(spark, shard_rows, wave_rows):
     best = model.recommend(5, exclude_seen=True, explain=True)
     assert "Exchange" not in plan_of(best)
     assert rows_of(best) == expected
+
+
+def test_few_items_get_few_blocks_and_the_same_vectors(spark, monkeypatch):
+    trainer, settings = als.BlockTrainer(ratings_of(spark, drawn_ratings(300, 20, 8))), AlsSettings(iterations=2)
+    model = trainer.fit(replace(settings, blocks=6))
+    assert (model.users.rdd.getNumPartitions(), model.items.rdd.getNumPartitions()) == (6, 2)
+    monkeypatch.setattr(als, "item_blocks_for", lambda *sizes: 6)
+    vectors, expected = ([row[1] for row in rows_of(fit.users)] for fit in (model, trainer.fit(model.settings)))
+    np.testing.assert_allclose(vectors, expected, atol=1e-5)
