@@ -207,3 +207,11 @@ def test_few_items_get_few_blocks_and_the_same_vectors(spark, monkeypatch):
     monkeypatch.setattr(als, "item_blocks_for", lambda *sizes: 6)
     vectors, expected = ([row[1] for row in rows_of(fit.users)] for fit in (model, trainer.fit(model.settings)))
     np.testing.assert_allclose(vectors, expected, atol=1e-5)
+
+
+def test_no_task_sends_more_than_its_share_of_co_ratings(spark, shard_rows):
+    baskets = item_baskets(ratings_of(spark, drawn_ratings(2000, 400, 8)), Neighborhood()).coalesce(1)
+    shard_rows(2000)
+    anchors, _ = similarity._measured_anchors(baskets, both_ways=True)
+    sent = anchors.groupBy(F.spark_partition_id()).agg(F.sum(F.size("partners")).alias("n"))
+    assert sent.agg(F.max("n")).first()[0] < 1.5 * cluster.SHARDS_PER_SENDER * 2000
