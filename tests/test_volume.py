@@ -215,3 +215,17 @@ def test_no_task_sends_more_than_its_share_of_co_ratings(spark, shard_rows):
     anchors, _ = similarity._measured_anchors(baskets, both_ways=True)
     sent = anchors.groupBy(F.spark_partition_id()).agg(F.sum(F.size("partners")).alias("n"))
     assert sent.agg(F.max("n")).first()[0] < 1.5 * cluster.SHARDS_PER_SENDER * 2000
+
+
+def test_a_hot_member_is_unpacked_in_its_few_shards_and_not_in_every_task(spark):
+    partners = F.transform(F.sequence(F.lit(1), F.lit(100)), lambda number: F.struct(number.alias("other_id")))
+    rows = spark.range(200, numPartitions=20).select((F.col("id") % 5).alias("id"), partners.alias("partners"))
+
+    def count(anchors):
+        pairs = anchors.select("id", F.spark_partition_id().alias("task"), F.inline_outer("partners"))
+        return pairs.groupBy("id").agg(F.count("other_id"), F.count_distinct("task"))
+
+    load = KeyLoad.measure(rows, ["id"], F.size("partners"), limit=2000)
+    found = rows_of(load.reduce_packed(rows, "partners", count))
+    assert [row[:2] for row in found] == [(member, 4000) for member in range(5)]
+    assert max(n_tasks for *_, n_tasks in found) == 2
