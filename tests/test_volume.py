@@ -1,6 +1,7 @@
 """How much the large steps shuffle and keep on disk, and that sparing it changes no result."""
 
 import random
+import threading
 from dataclasses import replace
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from corate.operators.scoring import blend_rankings
 from corate.operators.similarity import Neighborhood, item_baskets, nearest_neighbors, user_baskets
 from corate.operators.skew import KeyLoad
 from corate.operators.user_based import UserBased, rank_neighbors_by_mean
-from corate.plans import filtering, maintenance, neighbors, neighbors_sql
+from corate.plans import comparison, filtering, maintenance, neighbors, neighbors_sql
 from corate.plans import shared_sql as sql
 from corate.plans.inputs import movie_ratings
 from corate.sources.layout import Layout
@@ -229,3 +230,18 @@ def test_a_hot_member_is_unpacked_in_its_few_shards_and_not_in_every_task(spark)
     found = rows_of(load.reduce_packed(rows, "partners", count))
     assert [row[:2] for row in found] == [(member, 4000) for member in range(5)]
     assert max(n_tasks for *_, n_tasks in found) == 2
+
+
+def test_large_recommenders_take_turns_and_leave_no_tables(spark, tmp_path, wave_rows, own_checkpoints, monkeypatch):
+    rows = [(*row, ts) for ts, row in enumerate(drawn_ratings(10, 10, 5))]
+    data_dir, threads = write_tables(tmp_path, movie_ratings=rows, personal_ratings=rows[:1]), set()
+
+    def scorecard(name, recommender, holdout, *_):
+        threads.add(threading.get_ident())
+        return name, cluster.checkpoint(holdout.test).count(), 0, *[0.0] * 8
+
+    monkeypatch.setattr(comparison, "_scorecard", scorecard)
+    wave_rows(100)
+    assert rows_of(comparison.recommender_comparison(spark, data_dir), "n_total") == [(10,)] * 4
+    assert len(threads) == 1
+    assert not bytes_in(own_checkpoints)
