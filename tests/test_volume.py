@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from corate import cluster
 from corate.cluster import checkpoint_table, confined_to, default_settings, small_table
-from corate.operators import als, incremental, similarity
+from corate.operators import als, incremental, similarity, skew
 from corate.operators.factors import AlsSettings
 from corate.operators.item_based import ItemBased
 from corate.operators.scoring import blend_rankings
 from corate.operators.similarity import Neighborhood, item_baskets, nearest_neighbors, user_baskets
 from corate.operators.skew import KeyLoad
 from corate.operators.user_based import UserBased, rank_neighbors_by_mean
-from corate.plans import comparison, filtering, maintenance, neighbors, neighbors_sql
+from corate.plans import comparison, filtering, filtering_sql, maintenance, neighbors, neighbors_sql
 from corate.plans import shared_sql as sql
 from corate.plans.inputs import movie_ratings
 from corate.sources.layout import Layout
@@ -56,6 +56,27 @@ def own_checkpoints(spark):
     return cluster.shared_folder(spark).removeprefix("file:")
 
 
+@pytest.fixture
+def packed_fields(monkeypatch):
+    """A set that gets the name and type of every field that is shuffled in copies of arrays."""
+    noted, pack = set(), skew.to_columns
+
+    def pack_and_note(entries, fields):
+        noted.update(field.simpleString() for field in fields)
+        return pack(entries, fields)
+
+    monkeypatch.setattr(skew, "to_columns", pack_and_note)
+    return noted
+
+
+@pytest.fixture
+def songs_dir(tmp_path):
+    """Song ratings with many ties, whose ids sort differently as texts and as numbers."""
+    odd = {1: "", 2: "\U0001f3a7", 3: "\uff53", 4: "S4"}
+    songs = [(f"u{user}", odd.get(item, f"s{item}"), rating) for user, item, rating in drawn_ratings(40, 30, 6)]
+    return write_tables(tmp_path, song_ratings=songs)
+
+
 def test_lists_that_the_heads_of_baskets_settle_need_no_other_co_ratings(spark, monkeypatch):
     baskets = item_baskets(ratings_of(spark, [(user, 0, 1 + user % 5) for user in range(300)]), Neighborhood())
     loads, measure = [], KeyLoad.measure
@@ -245,3 +266,26 @@ def test_large_recommenders_take_turns_and_leave_no_tables(spark, tmp_path, wave
     assert rows_of(comparison.recommender_comparison(spark, data_dir), "n_total") == [(10,)] * 4
     assert len(threads) == 1
     assert not bytes_in(own_checkpoints)
+
+
+def test_unseen_songs_are_voted_on_by_number(spark, songs_dir, packed_fields):
+    assert_matches_sql(filtering.user_cf_unseen(spark, songs_dir), filtering_sql.USER_CF_UNSEEN, songs_dir)
+    assert {field for field in packed_fields if field.startswith("item_id")} == {"item_id:bigint"}
+
+
+def test_a_user_based_model_keeps_only_its_links_and_histories(spark, own_checkpoints):
+    model = UserBased.fit(ratings_of(spark, [(user, 0, 3) for user in range(20)]), Neighborhood(k=3))
+    assert len({path.parent for path in bytes_in(own_checkpoints)}) == 2
+    assert (model.links.count(), model.histories.count()) == (20 * 3, 20)
+
+
+def test_long_histories_are_consulted_in_waves(spark, shard_rows, wave_rows, monkeypatch):
+    shard_rows(2500)
+    rows = drawn_ratings(20, 40, 8) + [(-1, item, 1 + item % 5) for item in range(300)]
+    model, stored = UserBased.fit(ratings_of(spark, rows)), []
+    monkeypatch.setattr(skew, "checkpoint_table", lambda rows: stored.append(checkpoint_table(rows)) or stored[-1])
+    wave_rows(1200)
+    model._ballots_sparing_long_histories(None, 5)
+    waves = [rows_of(table.select("user_id").distinct()) for table in stored]
+    assert len(waves) > 1
+    assert sorted(user for wave in waves for (user,) in wave) == list(range(20))
