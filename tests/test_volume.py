@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from corate import cluster
 from corate.cluster import checkpoint_table, confined_to, default_settings, small_table
+from corate.functions.arrays import from_columns, to_columns
 from corate.operators import als, incremental, similarity, skew
 from corate.operators.factors import AlsSettings
 from corate.operators.item_based import ItemBased
@@ -44,6 +45,13 @@ def shuffle_files(spark):
     return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
 
 
+def shuffled_bytes(result):
+    """Compute a result, and return the size of the shuffle files that this adds."""
+    before = shuffle_files(result.sparkSession)
+    result.collect()
+    return sum(path.stat().st_size for path in shuffle_files(result.sparkSession) - before)
+
+
 @pytest.fixture
 def wave_rows(configure):
     return lambda n_rows: configure(cluster.WAVE_ROWS_SETTING, n_rows)
@@ -289,3 +297,31 @@ def test_long_histories_are_consulted_in_waves(spark, shard_rows, wave_rows, mon
     waves = [rows_of(table.select("user_id").distinct()) for table in stored]
     assert len(waves) > 1
     assert sorted(user for wave in waves for (user,) in wave) == list(range(20))
+
+
+def test_votes_with_small_ids_and_star_ratings_take_under_four_bytes(spark):
+    votes = F.collect_list(F.struct("item_id", "rating")).alias("votes")
+    histories = checkpoint_table(ratings_of(spark, drawn_ratings(100, 30_000, 200)).groupBy("user_id").agg(votes))
+    packed = histories.select(to_columns(F.col("votes"), histories.schema["votes"].dataType.elementType))
+    assert shuffled_bytes(packed.repartition(2)) < 100 * 200 * 4
+
+
+def test_values_that_have_no_short_form_are_packed_without_loss(spark):
+    numbers = [2**15 - 1, 2**15, -(2**15), -(2**15) - 1, 2**31 - 1, 2**31, -(2**31) - 1, -(2**63), 2**63 - 1, None]
+    ratings = [3.7, -12.7, 12.7, 12.8, 0.25, 0.1 + 0.2, 1e308, 5e-324, float("inf"), None]
+    texts = ["", "a\x1fb", None, *"abcdefg"]
+    odd = list(zip(numbers, ratings, texts, strict=True))
+    given = [[], None, *([entry] for entry in odd), *([(1, 4.5, "s"), entry] for entry in odd)]
+    rows = spark.createDataFrame(enumerate(given), "n long, entries array<struct<id: long, x: double, text: string>>")
+    entries, fields = F.col("entries"), rows.schema["entries"].dataType.elementType
+    sent = rows.withColumn("entries", to_columns(entries, fields)).repartition(2)
+    assert rows_of(sent.withColumn("entries", from_columns(entries, fields))) == list(enumerate(given))
+
+
+def test_pairs_from_the_ends_of_packed_baskets_are_exact(spark, tmp_path):
+    # Made-up ids that are empty or hold the character with which packed ids are joined.
+    odd = {1: "", 2: "a\x1fb", 3: "\x1f"}
+    rows = drawn_ratings(30, 12, 4, stars=(1, 3.7, 0.25, 40)) + [(30, 1, 2), (30, 1, 3), (31, 5, 4)]
+    songs = [(f"u{user}", odd.get(item, f"s{item}"), rating) for user, item, rating in rows]
+    data_dir = write_tables(tmp_path, song_ratings=songs)
+    assert_matches_sql(neighbors.item_cosine(spark, data_dir), neighbors_sql.ITEM_COSINE, data_dir)
