@@ -19,7 +19,16 @@ from corate.operators.scoring import blend_rankings
 from corate.operators.similarity import Neighborhood, item_baskets, nearest_neighbors, user_baskets
 from corate.operators.skew import KeyLoad
 from corate.operators.user_based import UserBased, rank_neighbors_by_mean
-from corate.plans import comparison, filtering, filtering_sql, maintenance, neighbors, neighbors_sql
+from corate.plans import (
+    comparison,
+    filtering,
+    filtering_sql,
+    maintenance,
+    neighbors,
+    neighbors_sql,
+    serving,
+    serving_sql,
+)
 from corate.plans import shared_sql as sql
 from corate.plans.inputs import movie_ratings
 from corate.sources.layout import Layout
@@ -325,3 +334,10 @@ def test_pairs_from_the_ends_of_packed_baskets_are_exact(spark, tmp_path):
     songs = [(f"u{user}", odd.get(item, f"s{item}"), rating) for user, item, rating in rows]
     data_dir = write_tables(tmp_path, song_ratings=songs)
     assert_matches_sql(neighbors.item_cosine(spark, data_dir), neighbors_sql.ITEM_COSINE, data_dir)
+
+
+def test_exposure_copies_no_text_ids(spark, songs_dir, packed_fields, monkeypatch):
+    monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", 0)
+    exposure = serving.recommendation_exposure(spark, songs_dir)
+    assert_matches_sql(exposure, serving_sql.RECOMMENDATION_EXPOSURE, songs_dir)
+    assert packed_fields == {"id:bigint", "rating:double", "item_id:bigint", "weight:int"}
