@@ -341,3 +341,9 @@ def test_exposure_copies_no_text_ids(spark, songs_dir, packed_fields, monkeypatc
     exposure = serving.recommendation_exposure(spark, songs_dir)
     assert_matches_sql(exposure, serving_sql.RECOMMENDATION_EXPOSURE, songs_dir)
     assert packed_fields == {"id:bigint", "rating:double", "item_id:bigint", "weight:int"}
+
+
+def test_published_lists_are_scored_without_copying_text_ids(spark, songs_dir, packed_fields, monkeypatch):
+    monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", 0)
+    assert_matches_sql(serving.publish_ranked_lists(spark, songs_dir), serving_sql.PUBLISH_RANKED_LISTS, songs_dir)
+    assert packed_fields == {"id:bigint", "rating:double", "item_id:bigint", "weight:int"}
