@@ -347,3 +347,23 @@ def test_published_lists_are_scored_without_copying_text_ids(spark, songs_dir, p
     monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", 0)
     assert_matches_sql(serving.publish_ranked_lists(spark, songs_dir), serving_sql.PUBLISH_RANKED_LISTS, songs_dir)
     assert packed_fields == {"id:bigint", "rating:double", "item_id:bigint", "weight:int"}
+
+
+def test_asked_items_reach_each_neighbor_in_one_array(spark, shard_rows):
+    rows = [(user, item, 1 + item % 5) for user in range(60) for item in range(100)]
+    model = UserBased.fit(ratings_of(spark, rows))
+    asked = drawn_ratings(60, 30_000, 300)
+    shard_rows(1000)
+    predictions = model.predictions(ratings_of(spark, asked))
+    assert shuffled_bytes(predictions) < 60 * 50 * 300 * 3
+    assert rows_of(predictions) == sorted({(user, item, 1 + item % 5) for user, item, _ in asked if item < 100})
+
+
+def test_predictions_are_the_same_whether_or_not_a_history_counts_as_long(spark, shard_rows):
+    ratings = ratings_of(spark, drawn_ratings(20, 40, 8) + [(-1, item, 1 + item % 5) for item in range(300)])
+    asked = ratings_of(spark, drawn_ratings(20, 60, 10))
+    expected = rows_of(UserBased.fit(ratings).predictions(asked))
+    shard_rows(2500)
+    model = UserBased.fit(ratings)
+    assert rows_of(model.lengths.hot, "neighbor_id") == [(-1,)]
+    assert rows_of(model.predictions(asked)) == expected
