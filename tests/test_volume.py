@@ -23,6 +23,8 @@ from corate.plans import (
     comparison,
     filtering,
     filtering_sql,
+    graphs,
+    graphs_sql,
     maintenance,
     neighbors,
     neighbors_sql,
@@ -367,3 +369,8 @@ def test_predictions_are_the_same_whether_or_not_a_history_counts_as_long(spark,
     model = UserBased.fit(ratings)
     assert rows_of(model.lengths.hot, "neighbor_id") == [(-1,)]
     assert rows_of(model.predictions(asked)) == expected
+
+
+def test_pagerank_copies_no_text_ids(spark, songs_dir, packed_fields):
+    assert_matches_sql(graphs.item_graph_pagerank(spark, songs_dir), graphs_sql.ITEM_GRAPH_PAGERANK, songs_dir)
+    assert packed_fields == {"id:bigint", "rating:double"}
