@@ -15,6 +15,7 @@ from corate.functions.arrays import from_columns, to_columns
 from corate.operators import als, incremental, similarity, skew
 from corate.operators.factors import AlsSettings
 from corate.operators.item_based import ItemBased
+from corate.operators.lists import cap_groups
 from corate.operators.scoring import blend_rankings
 from corate.operators.similarity import Neighborhood, item_baskets, nearest_neighbors, user_baskets
 from corate.operators.skew import KeyLoad
@@ -374,3 +375,8 @@ def test_predictions_are_the_same_whether_or_not_a_history_counts_as_long(spark,
 def test_pagerank_copies_no_text_ids(spark, songs_dir, packed_fields):
     assert_matches_sql(graphs.item_graph_pagerank(spark, songs_dir), graphs_sql.ITEM_GRAPH_PAGERANK, songs_dir)
     assert packed_fields == {"id:bigint", "rating:double"}
+
+
+def test_sampling_does_not_shuffle_the_lots(spark):
+    kept = cap_groups(ratings_of(spark, drawn_ratings(2000, 100, 10)), "item_id")
+    assert shuffled_bytes(kept) < 2000 * 10 * 16
