@@ -5,7 +5,7 @@ Pairing all vectors that share a feature is quadratic in the most common feature
 rare to common, and call the length of what is left from a feature onward its *reach*. The features
 from there on add at most the product of two vectors' reaches to their cosine. So pairs are only formed
 while that product is large, which rules out common features unless they make up most of both vectors.
-A 64-bit outline of each vector rules out most chance pairs, and the rest are verified exactly.
+Two 64-bit outlines of each vector rule out most chance pairs, and the rest are verified exactly.
 """
 
 import math
@@ -20,6 +20,7 @@ from corate.operators.skew import KeyLoad, lookup
 # Pairing goes on until this much below the threshold, so a true pair has gathered at least this much.
 _EVIDENCE = 0.05
 _FLOAT_SLACK = 1e-9
+_OUTLINES = {"bits": F.hash, "other_bits": F.xxhash64}
 
 
 def cosine_pairs(entries: DataFrame, threshold: float, min_energy: float = 0.0) -> DataFrame:
@@ -51,7 +52,7 @@ def _unit_vectors(entries: DataFrame, min_energy: float) -> DataFrame:
     frequencies = checkpoint(entries.groupBy("feature").agg(F.count("*").alias("frequency")))
     value, energy = F.col("value"), F.col("group_total")
     common_first = [F.desc("frequency"), "feature"]
-    summed = running_total(lookup(entries, frequencies, ["feature"]), ["id"], common_first, value * value)
+    summed = running_total(checkpoint(lookup(entries, frequencies, ["feature"])), ["id"], common_first, value * value)
     return checkpoint(
         summed.where((energy > 0) & (energy >= min_energy)).select(
             "id",
@@ -64,16 +65,29 @@ def _unit_vectors(entries: DataFrame, min_energy: float) -> DataFrame:
 
 
 def _prefixes(vectors: DataFrame, min_reach: float) -> DataFrame:
-    """The entries that pairs are formed on, each with its vector's ``smallest`` value and hashed feature ``bits``."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("feature"), F.lit(64)))
-    outlines = checkpoint(vectors.groupBy("id").agg(F.bit_or(bit).alias("bits"), F.min("value").alias("smallest")))
-    return lookup(vectors.where(F.col("reach") >= min_reach), outlines, ["id"])
+    """The entries that pairs are formed on, each with its vector's ``size``, extreme values and outlines."""
+
+    def outline(name: str) -> Column:
+        place = F.pmod(_OUTLINES[name]("feature"), F.lit(64)).cast("int")
+        return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias(name)
+
+    figures = F.count("*").alias("size"), F.min("value").alias("smallest"), F.max("value").alias("largest")
+    outlines = checkpoint(vectors.groupBy("id").agg(*figures, *map(outline, _OUTLINES)))
+    return checkpoint(lookup(vectors.where(F.col("reach") >= min_reach), outlines, ["id"]))
+
+
+def _n_missing(own: str, other: str) -> Column:
+    """The fewest features of one vector that the other lacks: a bit that it lacks is a feature it lacks."""
+    missing = (F.col(f"{name}_{own}").bitwiseAND(F.bitwise_not(f"{name}_{other}")) for name in _OUTLINES)
+    return F.greatest(*map(F.bit_count, missing))
 
 
 def _shareable(own: str, other: str) -> Column:
-    """The most of one vector's squared length that the other can share: a bit that it lacks is a feature it lacks."""
-    n_missing = F.bit_count(F.col(f"bits_{own}").bitwiseAND(F.bitwise_not(f"bits_{other}")))
-    return 1 - n_missing * F.col(f"smallest_{own}") * F.col(f"smallest_{own}")
+    """The most of one vector's squared length that the other can share, given that they share the feature at hand."""
+    value, smallest, largest = (F.col(f"{name}_{own}") for name in ("value", "smallest", "largest"))
+    n_missing = _n_missing(own, other)
+    most_shared = F.least(F.col(f"size_{own}") - n_missing, F.col(f"size_{other}") - _n_missing(other, own))
+    return F.least(1 - n_missing * smallest * smallest, value * value + (most_shared - 1) * largest * largest)
 
 
 def _candidates(vectors: DataFrame, threshold: float) -> DataFrame:

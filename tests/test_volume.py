@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corate import cluster
 from corate.cluster import checkpoint_table, confined_to, default_settings, small_table
 from corate.functions.arrays import from_columns, to_columns
-from corate.operators import als, incremental, similarity, skew
+from corate.operators import als, incremental, overlap, similarity, skew
 from corate.operators.factors import AlsSettings
 from corate.operators.item_based import ItemBased
 from corate.operators.lists import cap_groups
@@ -380,3 +380,11 @@ def test_pagerank_copies_no_text_ids(spark, songs_dir, packed_fields):
 def test_sampling_does_not_shuffle_the_lots(spark):
     kept = cap_groups(ratings_of(spark, drawn_ratings(2000, 100, 10)), "item_id")
     assert shuffled_bytes(kept) < 2000 * 10 * 16
+
+
+def test_pairs_with_one_weak_feature_in_common_are_not_verified(spark):
+    rows = [(member, feature, 3.0) for member in range(100) for feature in (-1, 1000 + member)]
+    rows += [(member, 2000 + member, 0.5) for member in range(100)] + [(100, 1000, 2.0)]
+    entries = small_table(spark, rows, "id long, feature long, value double")
+    assert overlap._candidates(overlap._unit_vectors(entries, 0.0), 0.5).count() < 0.05 * 100 * 99 / 2
+    assert rows_of(overlap.cosine_pairs(entries, 0.5), "id_a", "id_b", "n_common") == [(0, 100, 1)]
