@@ -1,6 +1,7 @@
-"""The two pieces of dense linear algebra that run in Python workers, on Arrow batches."""
+"""The pieces of dense linear algebra that run in Python workers, on Arrow batches."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,17 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SCORES_AT_ONCE = 500_000
+_RATINGS_AT_ONCE = 8192
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
 
 
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def solve_ridge(upper: pa.Array, target: pa.Array, ridge: pa.Array) -> pa.Array:
     """Solve (G + ridge·I)·v = target for each row, given the upper triangle of the Gram matrix G.
 
@@ -30,10 +36,86 @@ def solve_ridge(upper: pa.Array, target: pa.Array, ridge: pa.Array) -> pa.Array:
     systems += ridges[:, None, None] * np.eye(length)
     vectors = np.linalg.solve(systems, targets[:, :, None])[:, :, 0]
     explained = (vectors * (targets + ridges[:, None] * vectors)).sum(axis=1)
-    features = pa.ListArray.from_arrays(np.arange(count + 1) * length, vectors.astype(np.float32).ravel())
+    features = _lists(vectors.astype(np.float32))
     return pa.StructArray.from_arrays([features, pa.array(explained)], ["features", "explained"])
 
 
+def user_vectors(batches: Iterator[pa.RecordBatch], catalog: pa.Table, reg: float) -> Iterator[pa.RecordBatch]:
+    """``user_id`` and the ``features`` of least loss for each history, given the vectors of the ``catalog``."""
+    for batch in filter(len, batches):
+        features = _lists(_solve_histories(batch, catalog, reg))
+        yield pa.record_batch({"user_id": batch["user_id"], "features": features})
+
+
+def item_sums(batches: Iterator[pa.RecordBatch], catalog: pa.Table | None, reg: float) -> Iterator[pa.RecordBatch]:
+    """What a task's histories add to the normal equations of each item.
+
+    Their users are solved from the ``catalog`` first. Without one they count with the ``features`` that they bring.
+    """
+    if not (batches := list(filter(len, batches))):
+        return
+    histories = pa.Table.from_batches(batches)
+    users = _matrix(histories["features"]) if catalog is None else _solve_histories(histories, catalog, reg)
+    sizes, items, ratings = _unpacked(histories)
+    # Numpy sorts 16-bit keys in linear time.
+    order = np.lexsort((items.astype(np.uint16), (items >> 16).astype(np.uint16)))
+    raters, counts = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order], np.bincount(items)
+    ids, (rows, columns) = np.flatnonzero(counts).astype(np.int32), np.triu_indices(users.shape[1])
+    for some, gram, target in _equations(counts[ids], raters, ratings[order], users):
+        sums = {"n_ratings": counts[ids[some]], "upper": _lists(gram[:, rows, columns]), "target": _lists(target)}
+        yield pa.record_batch({"item_id": ids[some], **sums})
+
+
+def solve_item_sums(sums: pa.Table, reg: float) -> pa.Table:
+    """``item_id`` and ``features`` of some items from all their ``item_sums``."""
+    sums = sums.sort_by("item_id")
+    ids, starts = np.unique(np.asarray(sums["item_id"]), return_index=True)
+    upper, target = (_lists(np.add.reduceat(_matrix(sums[name]), starts)) for name in ("upper", "target"))
+    ridge = reg * np.add.reduceat(np.asarray(sums["n_ratings"]), starts)
+    return pa.table({"item_id": ids, "features": solve_ridge(upper, target, pa.array(ridge)).field("features")})
+
+
+def _unpacked(histories: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The length of each history, and all their items and ratings end to end."""
+    items, ratings = (np.asarray(pc.list_flatten(histories[name])) for name in ("items", "ratings"))
+    return np.asarray(pc.list_value_length(histories["items"])), items, ratings
+
+
+def _solve_histories(histories: pa.Table | pa.RecordBatch, catalog: pa.Table, reg: float) -> np.ndarray:
+    sizes, items, ratings = _unpacked(histories)
+    ids, vectors = np.asarray(catalog["item_id"]), _matrix(catalog["features"])
+    place_of = np.zeros(ids.max() + 1, np.int32)
+    place_of[ids] = np.arange(len(ids))
+    users = np.empty((len(sizes), vectors.shape[1]), np.float32)
+    for some, gram, target in _equations(sizes, place_of[items], ratings, vectors):
+        systems = gram + reg * sizes[some, None, None] * np.eye(vectors.shape[1])
+        users[some] = np.linalg.solve(systems, target[:, :, None])[:, :, 0]
+    return users
+
+
+def _equations(
+    sizes: np.ndarray, places: np.ndarray, ratings: np.ndarray, vectors: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Position, Gram matrix and right-hand side of consecutive groups of ratings, some groups at a time.
+
+    A rating's vector is the row of ``vectors`` at its place. Groups of about one size are padded with zeros, so that
+    they multiply as one stack of matrices.
+    """
+    starts, widths = np.cumsum(sizes) - sizes, np.ceil(1.2 ** np.ceil(np.log(sizes) / np.log(1.2))).astype(int)
+    for width in np.unique(widths):
+        alike, at_once = np.flatnonzero(widths == width), max(1, _RATINGS_AT_ONCE // max(width, vectors.shape[1]))
+        for some in np.split(alike, range(at_once, len(alike), at_once)):
+            gram = target = 0.0
+            for first in range(0, width, _RATINGS_AT_ONCE):
+                steps = np.arange(first, min(first + _RATINGS_AT_ONCE, width))
+                slots = starts[some, None] + np.minimum(steps, sizes[some, None] - 1)
+                design = vectors.take(places[slots], axis=0).astype(np.float64, copy=False)
+                design[steps >= sizes[some, None]] = 0
+                gram += design.transpose(0, 2, 1) @ design
+                target += (ratings[slots].astype(np.float64)[:, None] @ design)[:, 0]
+            yield some, gram, target
+
+
 def best_in_tile(tile: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` largest dot products in a tile, ties going to the smaller candidate.
 
