@@ -55,8 +55,9 @@ class FactorModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the unclipped ``prediction``, which is null if the user or item is unknown."""
-        joined = lookup(rows, self.items.select("item_id", F.col("features").alias("_item")), ["item_id"], "left")
-        joined = lookup(joined, self.users.select("user_id", F.col("features").alias("_user")), ["user_id"], "left")
+        # Users are the first to outgrow a broadcast, and rows should carry no vector through that shuffle.
+        joined = lookup(rows, self.users.select("user_id", F.col("features").alias("_user")), ["user_id"], "left")
+        joined = lookup(joined, self.items.select("item_id", F.col("features").alias("_item")), ["item_id"], "left")
         prediction = dot(F.col("_user"), F.col("_item"), self.settings.factors)
         return joined.select(*rows.columns, prediction.alias("prediction"))
 
