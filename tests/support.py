@@ -106,3 +106,12 @@ def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain()
     return printed.getvalue()
+
+
+def bytes_shuffled_by(spark, work) -> int:
+    """Call ``work``, and return how many bytes the tasks of a local session wrote to shuffles meanwhile."""
+    executor = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor").head()
+    written = executor.metricRegistry().counter("shuffleBytesWritten")
+    before = written.getCount()
+    work()
+    return written.getCount() - before
