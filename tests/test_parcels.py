@@ -8,7 +8,10 @@ from pyspark.sql import DataFrameWriter
 from corate import cluster
 from corate.operators import parcels
 from corate.operators.item_based import ItemBased
+from corate.operators.similarity import Neighborhood, pair_moments, user_baskets
 from corate.plans import filtering, filtering_sql
+from corate.sources.layout import Layout
+from corate.streaming import models, models_sql
 from tests.support import assert_matches_sql, bytes_shuffled_by, numbered, rows_of, write_tables
 
 
@@ -65,3 +68,21 @@ def test_lists_counted_in_waves_are_written_once(spark, tmp_path, shard_rows, co
     assert_matches_sql(best, filtering_sql.ITEM_CF_RECOMMEND, data_dir)
     first, second = (path for path, columns in writes if "item_ids" in columns)
     assert first == second and first.startswith(f"{tmp_path}/out")
+
+
+def test_stored_sums_shuffle_under_eight_bytes_for_a_pair_of_text_ids(spark, tmp_path, shard_rows):
+    ratings = cluster.small_table(spark, long_tail(2000, 90_000, 20), "user_id string, item_id string, rating double")
+    baskets, n_pairs = user_baskets(ratings, Neighborhood()), 2000 * 190
+    shard_rows(8000)
+    layout = Layout.sized(spark, ["id", "neighbor_id"], n_pairs)
+    n_bytes = bytes_shuffled_by(spark, lambda: layout.write(pair_moments(baskets, layout), f"{tmp_path}/moments"))
+    assert 0 < n_bytes < 8 * n_pairs
+
+
+def test_similarities_are_exact_after_each_batch_sent_in_parcels(spark, tmp_path, shard_rows):
+    shard_rows(100)
+    rows = long_tail(50, 60, 24)
+    for batch in (rows[::2], rows[1::2]):
+        data_dir = write_tables(tmp_path, song_ratings=batch + [(f"u{user}", "hit", 4) for user in range(50)])
+        result = models.stream_item_cosine(spark, data_dir, f"{tmp_path}/store")
+        assert_matches_sql(result, models_sql.SUPPORTED_ITEM_COSINE, data_dir)
